@@ -9,6 +9,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # One cell and the ';' that ends it. Possessive quantifiers keep long lines linear.
 _CELL = r'((?:[^;"]++|"[^"]*+"|")*+);'
+_NO_QUOTED_SEPARATOR = r'\A(?:[^"]++|"[^";]*+")*+\z'
 
 
 def decode_text(content: Column) -> Column:
@@ -31,12 +32,20 @@ def strip_white_space(text: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """The cells of a line, split at each ';' outside double quotes. Quotes stay in place."""
-    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_CELL), 1)
+    careful = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_CELL), 1)
+    return F.when(line.rlike(_NO_QUOTED_SEPARATOR), F.split(line, ";")).otherwise(careful)
+
+
+def first_cell(line: Column) -> Column:
+    """The first of :func:`split_cells`, found without splitting the rest."""
+    plain = F.substring_index(line, ";", 1)
+    careful = F.regexp_extract(F.concat(line, F.lit(";")), _CELL, 1)
+    return F.when(plain.rlike(_NO_QUOTED_SEPARATOR), plain).otherwise(careful)
 
 
 def unquote(cell: Column) -> Column:
     """A cell without its enclosing double quotes, and with doubled inner quotes made single."""
-    inner = F.regexp_replace(cell, r'\A"|"\z', "")
+    inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 

@@ -1 +1 @@
-"""Grouping entities into pressure profiles, and judging how well the profiles fit."""
+"""Grouping entities into pressure profiles, and scoring how well the profiles fit."""

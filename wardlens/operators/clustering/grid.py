@@ -12,37 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.clustering.space import AXES, vector
-from wardlens.runtime.workspace import lookup
+from wardlens.runtime.workspace import freeze, lookup
 
 CELL_BUDGET = 8_000
 
 # Cells per unit of asinh(coordinate). That scale widens cells towards the outliers and keeps
 # standardised data within 15 units of zero, so the coarsest grid never has over 9**4 cells.
-# The finest grid tells neighbouring doubles apart.
-RESOLUTIONS = (*(2 ** (step / 2) for step in range(-4, 9)), *(4.0**step for step in range(3, 27)))
+# Fine grids are needed only for tightly packed points. The finest tells doubles apart.
+USUAL_RESOLUTIONS = tuple(2 ** (step / 2) for step in range(-4, 9))
+FINE_RESOLUTIONS = tuple(4.0**step for step in range(3, 27))
+
+_WARPED = {f"warped_{axis}": f"asinh({axis})" for axis in AXES}
+_CELL = f"xxhash64({', '.join(f'rint({axis} * resolution)' for axis in _WARPED)}) AS cell"
 
 
 def with_cell(points: DataFrame, by: Sequence[str] = (), budget: int = CELL_BUDGET) -> DataFrame:
-    """Add the id of each point's ``cell``, on a grid that gives a group about ``budget`` at most."""
-    warped = {f"warped_{axis}": F.asinh(axis) for axis in AXES}
-    cell = F.expr(f"xxhash64({', '.join(f'rint({axis} * resolution)' for axis in warped)})")
-    placed = points.withColumns(warped)
-    finest = F.coalesce(
-        F.max(F.when(F.col("cells") <= budget, F.col("resolution"))), F.lit(RESOLUTIONS[0])
-    )
-    grids = (
-        placed.withColumn("resolution", F.explode(vector(RESOLUTIONS)))
-        .select(*by, "resolution", cell.alias("cell"))
-        .groupBy(*by, "resolution")
-        .agg(F.approx_count_distinct("cell").alias("cells"))
-        .groupBy(*by)
-        .agg(finest.alias("resolution"))
-    )
+    """Add the id of each point's ``cell``. A group gets at most about ``budget`` cells."""
+    placed = points.withColumns({name: F.expr(sql) for name, sql in _WARPED.items()})
+    grids = _finest_grids(placed, by, budget, USUAL_RESOLUTIONS)
+    if not grids.where(F.col("resolution") == USUAL_RESOLUTIONS[-1]).isEmpty():
+        grids = _finest_grids(placed, by, budget, USUAL_RESOLUTIONS + FINE_RESOLUTIONS)
     if by:
         placed = placed.join(lookup(grids), list(by))
     else:
         placed = placed.withColumn("resolution", F.lit(grids.first()["resolution"]))
-    return placed.withColumn("cell", cell).drop("resolution", *warped)
+    return placed.selectExpr(*points.columns, _CELL)
 
 
 def condense(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,3 +49,22 @@ def condense(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *(F.expr(f"avg({axis}) AS {axis}") for axis in AXES),
         F.expr(" + ".join(f"var_pop({axis})" for axis in AXES)).alias("scatter"),
     )
+
+
+def _finest_grids(
+    placed: DataFrame, by: Sequence[str], budget: int, resolutions: Sequence[float]
+) -> DataFrame:
+    """Count each group's occupied cells at every resolution in one pass, and pick one."""
+    finest = F.coalesce(
+        F.when(F.max("points") <= budget, FINE_RESOLUTIONS[-1]),
+        F.max(F.when(F.col("cells") <= budget, F.col("resolution"))),
+        F.lit(resolutions[0]),
+    )
+    return freeze(
+        placed.withColumn("resolution", F.explode(vector(resolutions)))
+        .selectExpr(*by, "resolution", _CELL)
+        .groupBy(*by, "resolution")
+        .agg(F.count("*").alias("points"), F.approx_count_distinct("cell").alias("cells"))
+        .groupBy(*by)
+        .agg(finest.alias("resolution"))
+    )

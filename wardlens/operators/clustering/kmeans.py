@@ -6,7 +6,7 @@ k is then iterated on the points themselves, all models sharing each pass, until
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from wardlens.errors import ClusteringError
 from wardlens.operators.clustering import kernels
 from wardlens.operators.clustering.grid import condense
 from wardlens.operators.clustering.space import AXES, smallest_at, squared_distances
+from wardlens.operators.frames import evaluate_once
 from wardlens.runtime.parallel import spread
 from wardlens.runtime.workspace import freeze, lookup
 from wardlens.schemas import BOOLEAN, DOUBLE, LONG, struct_of
@@ -57,20 +58,21 @@ class Models:
 
     def only(self, k: int) -> "Models":
         """The models for one k. It is an error if there is none."""
-        table = self.table.where(F.col("k") == k)
-        if table.isEmpty():
+        if self.table.where(F.col("k") == k).isEmpty():
             raise ClusteringError(f"Cannot form {k} clusters from fewer than {k} distinct points")
-        return Models(table, self.by, [k])
+        return replace(self, ks=[k])
 
-    def assign(self, points: DataFrame, how: str = "inner") -> DataFrame:
+    def assign(self, points: DataFrame, how: str = "inner", models: str = "true") -> DataFrame:
         """One row per point and k, with the nearest ``cluster_id`` and its ``squared_distance``.
 
-        With ``how='left'``, a point whose group has no model stays, with nulls.
+        ``models`` is a condition on the rows of the table. With ``how='left'``, a point for
+        which there is no model stays, with nulls.
         """
+        centres = lookup(self.table).where(models).select(*self.key, "centres")
         per_k = points.withColumn("k", F.explode(F.lit(list(self.ks))))
-        measured = per_k.join(
-            lookup(self.table.select(*self.key, "centres")), self.key, how
-        ).withColumn("squared", squared_distances("centres", max(self.ks)))
+        measured = evaluate_once(
+            per_k.join(centres, self.key, how), squared=squared_distances("centres", max(self.ks))
+        )
         return measured.withColumns(
             {"cluster_id": smallest_at("squared"), "squared_distance": F.array_min("squared")}
         ).drop("squared", "centres")
@@ -84,19 +86,24 @@ def fit(
         raise ValueError("The number of clusters and the number of starts must be positive")
     models = Models(freeze(_best_starts(condense(points, by), ks, by, search)), by, ks)
     for _ in range(MAX_PASSES):
-        moving = Models(models.table.where("NOT settled"), by, ks)
-        if moving.table.isEmpty():
+        if models.table.where("NOT settled").isEmpty():
             break
-        moved = _move_centres(points, moving)
-        models = Models(freeze(models.table.where("settled").unionByName(moved)), by, ks)
+        table = models.table.where("settled").unionByName(_move_centres(points, models))
+        models = replace(models, table=freeze(table))
     return models
 
 
-def cluster_costs(assigned: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's total squared distance from its points to the means of their clusters."""
-    scatter = " + ".join(f"var_pop({axis})" for axis in AXES)
-    clusters = assigned.groupBy(*by, "cluster_id").agg(F.expr(f"count(*) * ({scatter}) AS cost"))
-    return clusters.groupBy(*by).agg(F.sum("cost").alias("cost"))
+def partition_costs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's total squared distance from its points to the means of their clusters.
+
+    It follows exactly from cells condensed per cluster, of which the grid allows only so many.
+    """
+    cluster = f"OVER (PARTITION BY {', '.join([*by, 'cluster_id'])})"
+    offset = " + ".join(
+        f"pow({axis} - sum(weight * {axis}) {cluster} / sum(weight) {cluster}, 2)" for axis in AXES
+    )
+    costs = cells.selectExpr(*by, f"weight * (scatter + {offset}) AS cost")
+    return costs.groupBy(*by).agg(F.sum("cost").alias("cost"))
 
 
 def _best_starts(
@@ -132,7 +139,8 @@ def _best_starts(
         )
         # Cells without scatter are the points themselves, so nothing is left to refine.
         settled = not task["scatter"].any()
-        return pd.DataFrame([(*key, cost, sorted(centres.tolist()), len(task), settled)], None, names)
+        best = (*key, cost, sorted(centres.tolist()), len(task), settled)
+        return pd.DataFrame([best], columns=names)
 
     tried = spread(tasks, *task_key).groupBy(task_key).applyInPandas(try_starts, schema)
     # Costs are compared at single precision, so the order of a sum cannot decide a tie.
@@ -141,10 +149,10 @@ def _best_starts(
 
 
 def _move_centres(points: DataFrame, models: Models) -> DataFrame:
-    """One step of Lloyd's algorithm on all points. A centre without points stays where it is."""
+    """One Lloyd step for the unsettled models. A centre without points stays where it is."""
     scatter = " + ".join(f"var_pop({axis})" for axis in AXES)
     clusters = (
-        models.assign(points)
+        models.assign(points, models="NOT settled")
         .groupBy(*models.key, "cluster_id")
         .agg(
             F.array(*map(F.avg, AXES)).alias("mean"),
@@ -156,7 +164,7 @@ def _move_centres(points: DataFrame, models: Models) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(cluster_id, mean))) AS means"),
         F.expr(f"sum(cost_before) <= sum(cost) * (1 + {SETTLED_GAIN}D) AS settled"),
     )
-    return steps.join(lookup(models.table.drop("settled")), models.key).selectExpr(
+    return steps.join(lookup(models.table).drop("settled"), models.key).selectExpr(
         *models.key,
         "transform(centres, (centre, n) -> coalesce(means[n], centre)) AS centres",
         "cells",

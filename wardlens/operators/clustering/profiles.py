@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import with_position
@@ -31,11 +31,23 @@ def with_profile_name(means: DataFrame, cluster: str, by: Sequence[str] = ()) ->
     The most admissions per bed is high pressure. Of the other two, the longer stay is low
     turnover, and the last has spare capacity. Ties go to the lowest value of ``cluster``.
     """
-    group = Window.partitionBy(*by)
-    busiest = F.row_number().over(group.orderBy(F.desc("admissions_per_bed"), cluster)) == 1
-    place = F.row_number().over(group.orderBy(F.desc("busiest"), F.desc("avg_stay"), cluster))
-    name = F.when(place == 1, HIGH_PRESSURE).when(place == 2, LOW_TURNOVER).otherwise(SPARE_CAPACITY)
-    return means.withColumn("busiest", busiest).withColumn("profile", name).drop("busiest")
+
+    def ranked_by(feature: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(-F.col(feature), cluster)))[cluster]
+
+    busiest = F.get(ranked_by("admissions_per_bed"), 0)
+    groups = means.groupBy(*by).agg(
+        F.collect_list(F.struct(*means.columns)).alias("clusters"),
+        busiest.alias("busiest"),
+        F.get(F.array_remove(ranked_by("avg_stay"), busiest), 0).alias("slowest"),
+    )
+    name = (
+        F.when(F.col(cluster) == F.col("busiest"), HIGH_PRESSURE)
+        .when(F.col(cluster) == F.col("slowest"), LOW_TURNOVER)
+        .otherwise(SPARE_CAPACITY)
+    )
+    clusters = groups.select("busiest", "slowest", F.inline("clusters"))
+    return clusters.select(*means.columns, name.alias("profile"))
 
 
 def with_cluster_name(assigned: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:

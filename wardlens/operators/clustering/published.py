@@ -16,6 +16,7 @@ from wardlens.operators.clustering.space import (
     squared_distances,
     vector,
 )
+from wardlens.operators.frames import evaluate_once
 from wardlens.runtime.workspace import local_table
 from wardlens.schemas import DOUBLE, LONG, STRING, struct_of
 
@@ -59,7 +60,8 @@ class Centres:
         """Add the array of squared distances from each point to the centres."""
         centres = F.array(*map(vector, self.means)).cast("array<array<double>>")
         distances = squared_distances("centres", len(self.names)).cast("array<double>")
-        return points.withColumn("centres", centres).withColumn(name, distances).drop("centres")
+        measured = evaluate_once(points.withColumn("centres", centres), **{name: distances})
+        return measured.drop("centres")
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """Set ``cluster_name``, ``distance`` and ``runner_up``. Ties go to the first name."""

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,8 @@ from wardlens.operators.clustering.space import (
     standardize,
     standardize_within,
 )
-from wardlens.runtime.workspace import local_table, lookup, materialize
+from wardlens.operators.frames import group_by_each
+from wardlens.runtime.workspace import lookup, materialize
 from wardlens.sources.annual_sheet import is_usable
 
 SWEPT_KS = (2, 3, 4, 5, 6)
@@ -43,7 +45,9 @@ def prepare_points(
     return materialize(with_cell(points, by, budget))
 
 
-def partition_with_distances(points: DataFrame, k: int, search: Search = DEFAULT_SEARCH) -> DataFrame:
+def partition_with_distances(
+    points: DataFrame, k: int, search: Search = DEFAULT_SEARCH
+) -> DataFrame:
     """Each point's cluster in the best partition found, and its distance to the cluster's mean."""
     assigned = kmeans.fit(points, [k], search=search).only(k).assign(points)
     means = assigned.groupBy("cluster_id").agg(mean_vector(AXES).alias("mean"))
@@ -55,26 +59,26 @@ def partition_with_distances(points: DataFrame, k: int, search: Search = DEFAULT
     )
 
 
-def label_figures(figures: DataFrame, points: DataFrame, models: Models, k: int) -> DataFrame:
+def label_figures(figures: DataFrame, points: DataFrame, model: Models) -> DataFrame:
     """Every row of figures with its cluster; null for the rows that are not points."""
-    labelled = with_cluster_name(models.only(k).assign(points), k)
+    (k,) = model.ks
+    labelled = with_cluster_name(model.assign(points), k)
     everyone = labelled.unionByName(figures.where(~is_usable()), allowMissingColumns=True)
     return everyone.select(*schemas.CLUSTERS.names)
 
 
 def score_ks(points: DataFrame, models: Models, ks: Sequence[int] = SWEPT_KS) -> DataFrame:
     """Cost and mean silhouette for each k; null unless there are over k distinct points."""
-    assigned = Models(models.table.where("cells > k"), (), ks).assign(points)
-    cells = condense(assigned, ["k", "cluster_id"])
+    assigned = replace(models, ks=ks).assign(points, models="cells > k")
+    cells = materialize(condense(assigned, ["k", "cluster_id"]))
     scores = silhouette.cell_scores(cells, "cluster_id", ["k"])
     means = scores.groupBy("k").agg(silhouette.mean_score().alias("silhouette"))
-    count = points.count()
-    asked = local_table(
-        points.sparkSession,
-        [(k, count) for k in ks],
-        schemas.struct_of(k=schemas.INT, points=schemas.LONG),
+    both = kmeans.partition_costs(cells, ["k"]).unionByName(means, allowMissingColumns=True)
+    return group_by_each(both, "k", ks).agg(
+        F.lit(points.count()).cast("bigint").alias("points"),
+        F.max("cost").alias("cost"),
+        F.max("silhouette").alias("silhouette"),
     )
-    return asked.join(kmeans.cluster_costs(assigned, ["k"]).join(means, "k"), "k", "left")
 
 
 def profiles_within(

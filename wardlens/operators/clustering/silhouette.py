@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.clustering import kernels
@@ -29,6 +29,7 @@ from wardlens.vocabulary import ALL_LABEL
 
 SMALLEST_BLOCK = 1_000
 LARGEST_BLOCK = 16_000
+TILES_PER_CORE = 4
 
 _SCORE = (
     "CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR greatest(a, b) = 0 THEN 0"
@@ -41,7 +42,7 @@ def exact_scores(points: DataFrame) -> DataFrame:
     cells = points.selectExpr(
         "cluster_name", "entity_id AS cell", "1L AS weight", *AXES, "0D AS scatter"
     )
-    return cell_scores(cells, "cluster_name").selectExpr(
+    return cell_scores(materialize(cells), "cluster_name").selectExpr(
         "cell AS entity_id", "cluster_name", "nearest_other", "silhouette"
     )
 
@@ -49,8 +50,8 @@ def exact_scores(points: DataFrame) -> DataFrame:
 def estimated_means(points: DataFrame, budget: int = CELL_BUDGET) -> DataFrame:
     """The mean silhouette of each cluster and of all points, from their condensed cells."""
     by = ["cluster_name"]
-    scores = cell_scores(condense(with_cell(points, by, budget), by), "cluster_name")
-    return _means_per_cluster(scores, "silhouette")
+    cells = materialize(condense(with_cell(points, by, budget), by))
+    return _means_per_cluster(cell_scores(cells, "cluster_name"), "silhouette")
 
 
 def squared_means(points: DataFrame) -> DataFrame:
@@ -82,14 +83,12 @@ def squared_scores(points: DataFrame) -> DataFrame:
 
 
 def cell_scores(cells: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """The silhouette of every weighted cell among the cells of its group.
+    """The silhouette of every weighted cell of a stored table among the cells of its group.
 
     Cells are hashed into blocks, and each pair of blocks is one tile of bounded size. A tile
     returns one total per cell and cluster, so no pair of cells ever becomes a row.
     """
-    cells = materialize(cells)
-    sizes = cells.groupBy(*by).count().agg(F.max("count"), F.count("*")).first()
-    blocks = _block_count(sizes[0] or 0, sizes[1], cells.sparkSession.sparkContext.defaultParallelism)
+    blocks = _block_count(cells, by)
     tile = [*by, "low", "high"]
     tiles = (
         cells.withColumn("block", F.pmod(F.xxhash64("cell", label), F.lit(blocks)))
@@ -112,14 +111,14 @@ def cell_scores(cells: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
         totals.groupBy(key)
         .agg(
             F.expr(f"max(try_divide(total, size - 1)) FILTER (WHERE other = {label}) AS a"),
-            F.expr(f"min(struct(total / size AS b, other)) FILTER (WHERE other <> {label}) AS next"),
+            F.expr(f"min(if(other <> {label}, struct(total / size AS b, other), NULL)) AS next"),
         )
         .selectExpr(*key, "a", "next.b", "next.other AS nearest_other")
         .selectExpr(*key, "nearest_other", f"{_SCORE} AS silhouette")
     )
 
 
-def mean_score():
+def mean_score() -> Column:
     """The aggregate mean of cell scores, each counting for the points in its cell."""
     return F.expr("sum(weight * silhouette) / sum(weight)")
 
@@ -133,11 +132,13 @@ def _means_per_cluster(scores: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _block_count(largest_group: int, groups: int, cores: int) -> int:
-    """Enough blocks to bound a tile and give each core a few, since every block copies the rows."""
-    for_cores = math.ceil(math.sqrt(8 * cores / max(groups, 1)))
-    worthwhile = min(for_cores, largest_group // SMALLEST_BLOCK)
-    return max(1, worthwhile, math.ceil(largest_group / LARGEST_BLOCK))
+def _block_count(cells: DataFrame, by: Sequence[str]) -> int:
+    """As few blocks as bound a tile and give each core some, since every block copies the rows."""
+    sizes = cells.groupBy(*by).count()
+    largest, groups = sizes.agg(F.expr("coalesce(max(count), 0)"), F.count("*")).first()
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    for_cores = math.ceil(math.sqrt(2 * TILES_PER_CORE * cores / max(groups, 1)))
+    return max(1, min(for_cores, largest // SMALLEST_BLOCK), math.ceil(largest / LARGEST_BLOCK))
 
 
 def _tile_totals(key: list[str], label: str):

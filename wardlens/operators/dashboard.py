@@ -15,6 +15,7 @@ from wardlens.operators.completeness import distinct_months, flagged_months
 from wardlens.operators.fact import derive_fact
 from wardlens.operators.ordering import with_position
 from wardlens.operators.population import attach_population
+from wardlens.runtime.workspace import materialize
 from wardlens.vocabulary import ALL_CODE, ALL_LABEL, CLOSED_YEAR, MONTH, NONE_LABEL
 
 DETAIL_MEASURES = ("occupancy_pct", "avg_stay", "avg_cost", "beds_per_1k")
@@ -179,15 +180,14 @@ def most_occupied_per_state(months: DataFrame, top: int = 10) -> DataFrame:
     Spark applies a rank limit inside every task before the shuffle, so a large state sends on
     no more rows than a small one.
     """
-    names = ["occupancy_pct"]
-    totals = measures.pre_aggregate(months, ["state_code", "entity_id"], names)
+    by = ["state_code", "entity_id"]
+    totals = materialize(measures.pre_aggregate(months, by, ["occupancy_pct"]))
     states = totals.groupBy("state_code").agg(
         measures.combined("occupancy_pct").alias("state_occupancy_pct")
     )
     ranking = Window.partitionBy("state_code").orderBy(*occupancy_order())
     leaders = (
-        totals.groupBy("state_code", "entity_id")
-        .agg(measures.combined("occupancy_pct"))
+        totals.withColumn("occupancy_pct", measures.of_group("occupancy_pct"))
         .withColumn("position", F.row_number().over(ranking))
         .where((F.col("position") <= top) & F.isnotnull("occupancy_pct"))
     )

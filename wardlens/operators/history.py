@@ -54,11 +54,12 @@ def totals_as_published(releases: DataFrame, year: int) -> DataFrame:
     """
     first_cut_off = f"greatest(1, (year(published_at) - {year:d}) * 12 + month(published_at) + 1)"
     edition = "struct(published_at, release_id, metric_value)"
+    newest = (f"max(if(metric = '{m}', {edition}, NULL)) AS {m}" for m in _SETTLING_METRICS)
     changes = (
         releases.where(F.col("metric").isin(*_SETTLING_METRICS))
         .where(f"published_at < TIMESTAMP_NTZ '{year:04d}-12-01 00:00:00'")
         .groupBy(*ENTITY_MONTH, F.expr(first_cut_off).alias("cut_off"))
-        .agg(*(F.expr(f"max(if(metric = '{m}', {edition}, NULL)) AS {m}") for m in _SETTLING_METRICS))
+        .agg(*map(F.expr, newest))
     )
     timeline = Window.partitionBy(*ENTITY_MONTH).orderBy("cut_off")
     standings = changes.select(

@@ -58,6 +58,11 @@ def pre_aggregate(months: DataFrame, by: Sequence[str], names: Sequence[str]) ->
     return months.groupBy(*by).agg(*(F.expr(f"{sql} AS total_{t}") for t, sql in needed.items()))
 
 
+def of_group(name: str) -> Column:
+    """A measure for a single pre-aggregated group."""
+    return F.expr(MEASURES[name].format(**{total: f"total_{total}" for total in TOTALS}))
+
+
 def combined(name: str, where: str | None = None) -> Column:
     """A measure as an aggregate over pre-aggregated groups, or over those meeting ``where``."""
     only = f" FILTER (WHERE {where})" if where else ""
@@ -94,8 +99,7 @@ def evaluate_all(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ten measures and the number of strained entity names, in one pass."""
     names = tuple(MEASURES)
     per_name = pre_aggregate(months, list(dict.fromkeys([*by, "entity_name"])), names)
-    own_occupancy = MEASURES["occupancy_pct"].format(**{t: f"total_{t}" for t in TOTALS})
-    strained = F.count_if(F.expr(own_occupancy) > STRAINED_OCCUPANCY_PCT)
+    strained = F.count_if(of_group("occupancy_pct") > STRAINED_OCCUPANCY_PCT)
     return per_name.groupBy(*by).agg(
         *map(combined, names), strained.alias(f"entities_above_{STRAINED_OCCUPANCY_PCT}")
     )

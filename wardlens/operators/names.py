@@ -14,7 +14,8 @@ def shared_name_keys(registry: DataFrame) -> DataFrame:
 
     Only keys that are shared are joined back, so a very common name never meets a window.
     """
-    keys = materialize(registry.select("entity_id", name_key(F.col("entity_name")).alias("name_key")))
+    key = name_key(F.col("entity_name")).alias("name_key")
+    keys = materialize(registry.select("entity_id", key))
     shared = keys.where("name_key <> ''").groupBy("name_key").count().where("count > 1")
     return keys.join(lookup(shared), "name_key", "left").selectExpr(
         "entity_id", "name_key", "if(name_key <> '', coalesce(count, 1), NULL) AS entities_with_key"
@@ -35,7 +36,7 @@ def spelling_variants(panel: DataFrame, registry: DataFrame, year: int = CLOSED_
     )
     variants = (
         entities.join(registry.select(*ENTITY), "entity_id", "left")
-        .withColumn("names", F.expr("array_union(names, array(coalesce(entity_name, latest_name)))"))
+        .withColumn("names", F.expr("array_union(names, array_compact(array(entity_name)))"))
         .where(F.size("names") > 1)
         .withColumn("name", F.explode("names"))
         .withColumn("key", name_key(F.col("name")))

@@ -45,7 +45,7 @@ def load_counts(reports: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT) -> D
 def total_mismatches(reports: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT) -> DataFrame:
     """The months in which a report's own Total line differs from the sum of its lines."""
     additive = reports.where(F.col("metric") != "published_avg_stay")
-    lines = parsing.monthly_lines(additive, layout).where("kind IN ('entity', 'pseudo', 'total')")
+    lines = parsing.monthly_lines(additive, layout).where("kind <> 'other'")
     # Decimals add up to the same total in any order, which doubles would not.
     exact = "try_cast(replace(cell, ',', '.') AS decimal(38, 12))"
     cells = parsing.month_cells(lines).selectExpr(
@@ -126,7 +126,7 @@ def _header_problems(reports: DataFrame, layout: ReportLayout) -> DataFrame:
 
 
 def _line_problems(lines: DataFrame) -> DataFrame:
-    overlong = lines.where("kind = 'overlong'").selectExpr(*_LINE, "'too_many_cells' AS reason")
+    overlong = parsing.overlong_lines(lines).selectExpr(*_LINE, "'too_many_cells' AS reason")
     junk = F.col("metric_value").isNull() & ~strip_blanks(F.col("cell")).isin(
         *parsing.MISSING_CELLS
     )

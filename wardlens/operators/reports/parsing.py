@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions import periods
 from wardlens.functions.numbers import parse_count, parse_number
-from wardlens.functions.text import split_cells, strip_blanks, unquote
+from wardlens.functions.text import first_cell, split_cells, strip_blanks, unquote
 from wardlens.operators.frames import evaluate_once
 from wardlens.runtime.parallel import spread
 from wardlens.vocabulary import POPULATION
@@ -63,10 +63,10 @@ def header_labels(header: Column) -> Column:
 
 
 def monthly_lines(reports: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT) -> DataFrame:
-    """Every line below the header of the monthly reports, split and told apart by ``kind``.
+    """Every line below the header of the monthly reports, told apart by its first cell.
 
-    The kinds are 'overlong' (more cells than the header), 'total', 'pseudo' (an entity that
-    is not a place), 'entity' and 'other'. ``columns`` lists the header's months.
+    ``kind`` is 'entity', 'pseudo' (an entity that is no place), 'total' or 'other'. The rest of
+    the line is not split yet, so that lines can be chosen cheaply first.
     """
 
     def month_column(label: Column) -> Column:
@@ -79,25 +79,28 @@ def monthly_lines(reports: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT) ->
         return F.when(periods.is_month_label(label), fields)
 
     lines = _body_lines(monthly_reports(reports), layout, month_column)
-    lines = lines.withColumn("label", strip_blanks(unquote(F.col("cells")[0])))
     label = F.col("label")
     kind = (
-        F.when(F.col("overlong"), "overlong")
-        .when(label == TOTAL_LABEL, "total")
+        F.when(label == TOTAL_LABEL, "total")
         .when(~label.rlike(rf"\A[0-9]{{{layout.code_width}}}[ \t]"), "other")
         .when(label.startswith(PSEUDO_ENTITY_PREFIX), "pseudo")
         .otherwise("entity")
     )
     return evaluate_once(
-        lines,
+        lines.withColumn("label", strip_blanks(label)),
         kind=kind,
         entity_id=F.substring(label, 1, layout.code_width).try_cast("bigint"),
         entity_name=strip_blanks(F.substr(label, F.lit(layout.code_width + 1))),
-    ).drop("label", "overlong")
+    ).drop("label")
 
 
 def entity_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("kind") == "entity")
+    return lines.where("kind = 'entity'")
+
+
+def overlong_lines(lines: DataFrame) -> DataFrame:
+    """The lines with more cells than their header. They yield no values."""
+    return lines.where(F.size(split_cells(F.col("line"))) > F.col("width"))
 
 
 def month_cells(lines: DataFrame) -> DataFrame:
@@ -119,9 +122,8 @@ def population_values(reports: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT
         return F.when(label.rlike(r"\A[0-9]{4}\z"), fields)
 
     lines = _body_lines(reports.where(F.col("metric") == POPULATION), layout, year_column)
-    code = unquote(F.col("cells")[0])
-    entities = lines.where(~F.col("overlong") & code.rlike(rf"\A[0-9]{{{layout.code_width}}}\z"))
-    cells = _cells(entities.withColumn("entity_id", code.try_cast("bigint")))
+    entities = lines.where(F.col("label").rlike(rf"\A[0-9]{{{layout.code_width}}}\z"))
+    cells = _cells(entities.withColumn("entity_id", F.col("label").try_cast("bigint")))
     return (
         evaluate_once(cells, population=parse_count(F.col("cell")))
         .where("population IS NOT NULL")
@@ -163,19 +165,15 @@ def _body_lines(
         width=F.size("labels"),
         columns=F.filter(described, lambda column: column["heading"].isNotNull()),
     )
-    lines = blocks.select("*", F.posexplode("lines").alias("offset", "line"))
-    return evaluate_once(lines, cells=split_cells(F.col("line"))).selectExpr(
-        "file_path",
-        "metric",
-        "first_line + offset AS line_no",
-        "line",
-        "columns",
-        "cells",
-        "size(cells) > width AS overlong",
+    lines = blocks.select("*", F.posexplode("lines").alias("offset", "line")).selectExpr(
+        "file_path", "metric", "first_line + offset AS line_no", "line", "width", "columns"
     )
+    return lines.withColumn("label", unquote(first_cell(F.col("line"))))
 
 
 def _cells(lines: DataFrame) -> DataFrame:
-    kept = [name for name in lines.columns if name not in ("columns", "cells")]
-    cells = lines.select(*kept, "cells", F.inline("columns"))
+    """One row per described column of each line that fits its header; null past a short line."""
+    kept = [name for name in lines.columns if name not in ("width", "columns")]
+    fitting = evaluate_once(lines, cells=split_cells(F.col("line"))).where("size(cells) <= width")
+    cells = fitting.selectExpr(*kept, "cells", "inline(columns)")
     return cells.select(*kept, "heading.*", unquote(F.get("cells", "at")).alias("cell"))

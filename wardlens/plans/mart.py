@@ -58,7 +58,7 @@ def build_mart(
         fact = run.fact if run else indicators.read_fact_output(spark, output_dir)
         annual = indicators.read_annual_output(spark, output_dir)
         clusters = read_locale_csv(spark, f"{output_dir}/{segmentation.CLUSTERS}", schemas.CLUSTERS)
-        load_warehouse(warehouse, fact, annual, clusters, year, label_key=ENTITY)
+        load_warehouse(warehouse, fact, clusters, annual, year, label_key=ENTITY)
 
     _run_stage(
         spark,

@@ -123,8 +123,8 @@ def run_monthly_update(
 
 def set_aside_unknown(draft: Draft, releases: DataFrame) -> None:
     """Keep each release of an unknown metric, once, for someone to look at."""
-    known_ids = draft.read(SET_ASIDE).select("release_id")
-    draft.append(SET_ASIDE, feed.unknown_releases(releases).join(known_ids, "release_id", "left_anti"))
+    unseen = feed.unknown_releases(releases).join(draft.read(SET_ASIDE), "release_id", "left_anti")
+    draft.append(SET_ASIDE, unseen)
 
 
 def _merge(draft: Draft, releases: DataFrame) -> None:
@@ -137,8 +137,8 @@ def _merge(draft: Draft, releases: DataFrame) -> None:
 
 
 def _replace_summaries(draft: Draft, fact: DataFrame, annual: DataFrame) -> None:
-    run_together(
-        draft.spark,
-        annual=lambda: draft.replace(NATIONAL, rollup.network_totals(draft.replace(ANNUAL, annual))),
-        suspects=lambda: draft.replace(SUSPECTS, suspect_months(fact)),
-    )
+    def totals() -> None:
+        draft.replace(NATIONAL, rollup.network_totals(draft.replace(ANNUAL, annual)))
+
+    suspects = partial(draft.replace, SUSPECTS, suspect_months(fact))
+    run_together(draft.spark, totals=totals, suspects=suspects)

@@ -5,7 +5,7 @@ read again. The ledger and the values are published together, so a stopped load
 and its files are simply new again for the next one.
 """
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql.types import ArrayType
 from wardlens.operators.reports import catalog, parsing
 from wardlens.operators.reports.catalog import SLOT
 from wardlens.operators.reports.parsing import DISTRICT_LAYOUT, ReportLayout
-from wardlens.runtime.parallel import run_together
-from wardlens.runtime.workspace import materialized
+from wardlens.runtime.parallel import run_each
+from wardlens.runtime.workspace import freeze, lookup, materialized
 from wardlens.schemas import DOUBLE, INT, LONG, STRING, struct_of
 from wardlens.sinks.snapshots import Draft, SnapshotStore, Table
 
@@ -56,6 +56,10 @@ POPULATION_VALUES = Table(
     partition_by="shard",
 )
 
+_VALUE_TABLES = {
+    "monthly": (MONTHLY_VALUES, parsing.monthly_values),
+    "population": (POPULATION_VALUES, parsing.population_values),
+}
 _STATUS = """
     CASE WHEN metric IS NULL THEN 'ignored'
          WHEN chosen THEN 'current'
@@ -111,34 +115,37 @@ def _next_ledger(draft: Draft, arrived: DataFrame) -> DataFrame:
 
 
 def _apply(draft: Draft, arrived: DataFrame, ledger: DataFrame, layout: ReportLayout) -> None:
-    current = ledger.where("status = 'current'")
-    incoming = arrived.join(current, "file_path", "left_semi")
-    outgoing = ledger.where("status = 'replaced' AND stored_rows > 0")
-    stale_shards = MONTHLY_VALUES.partitions_of(outgoing.select(F.explode("shards").alias("shard")))
-
-    def exchange(table: Table, values: DataFrame) -> DataFrame:
-        stale = set(stale_shards).intersection(draft.partitions(table))
-        if stale:
-            survivors = draft.read(table, stale).join(outgoing, "file_path", "left_anti")
-            draft.replace(table, survivors.hint("rebalance", "shard"), stale)
-        shard = F.concat(F.lit(f"{draft.version}-"), F.spark_partition_id().cast("string"))
-        return draft.append(table, values.withColumn("shard", shard)).select("file_path", "shard")
-
-    added = run_together(
-        draft.spark,
-        monthly=partial(exchange, MONTHLY_VALUES, parsing.monthly_values(incoming, layout)),
-        population=partial(exchange, POPULATION_VALUES, parsing.population_values(incoming, layout)),
+    """Store the newly chosen files, take out those they replace, and write the ledger."""
+    is_new = F.col("first_run") == draft.version
+    incoming = arrived.join(ledger.where(is_new & F.col("chosen")), "file_path", "left_semi")
+    outgoing = freeze(
+        ledger.where("status = 'replaced'").select("file_path", F.explode("shards").alias("shard"))
     )
-    loaded = (
-        added["monthly"]
-        .unionByName(added["population"])
+    stale = MONTHLY_VALUES.partitions_of(outgoing)
+
+    def exchange(name: str) -> DataFrame:
+        table, parse = _VALUE_TABLES[name]
+        survivors = draft.read(table, stale).join(lookup(outgoing), "file_path", "left_anti")
+        rows = survivors.unionByName(parse(incoming, layout), allowMissingColumns=True)
+        shard = F.expr(f"'{draft.version}-' || spark_partition_id()")
+        stored = draft.replace(table, rows.withColumn("shard", shard), stale)
+        return stored.select("file_path", "shard")
+
+    written = (
+        reduce(DataFrame.union, run_each(draft.spark, exchange, _VALUE_TABLES).values())
+        .groupBy("file_path", "shard")
+        .count()
         .groupBy("file_path")
-        .agg(F.count("*").alias("new_rows"), F.collect_set("shard").alias("new_shards"))
+        .agg(F.sum("count").alias("rows_written"), F.collect_list("shard").alias("new_shards"))
     )
-    counted = ledger.join(loaded, "file_path", "left").withColumns(
+    no_shards = F.array().cast("array<string>")
+    intact = F.array_except(F.coalesce("shards", no_shards), F.split(F.lit(",".join(stale)), ","))
+    row_count = F.coalesce("stored_rows", "rows_written", F.lit(0))
+    current = F.col("status") == "current"
+    entries = ledger.join(written, "file_path", "left").withColumns(
         {
-            "stored_rows": F.expr("if(status = 'current', coalesce(new_rows, stored_rows, 0), 0)"),
-            "shards": F.expr("if(status = 'current', coalesce(new_shards, shards), NULL)"),
+            "stored_rows": F.when(current, row_count).otherwise(0),
+            "shards": F.when(current, F.concat(intact, F.coalesce("new_shards", no_shards))),
         }
     )
-    draft.replace(LEDGER, counted)
+    draft.replace(LEDGER, entries)

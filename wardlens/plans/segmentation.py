@@ -2,14 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.clustering import kmeans, profiles, segmentation
 from wardlens.operators.clustering.kmeans import DEFAULT_SEARCH, Search
 from wardlens.operators.clustering.segmentation import SWEPT_KS
-from wardlens.runtime.parallel import run_together
-from wardlens.runtime.workspace import freeze
+from wardlens.runtime.parallel import run_each, run_together
+from wardlens.runtime.workspace import freeze, materialize
 from wardlens.sinks.locale_csv import write_locale_csv
 from wardlens.sources.annual_sheet import read_sheet_csv, sheet_figures
 
@@ -35,9 +36,11 @@ def segment_csv(
     output_dir: str,
     k: int = profiles.PROFILE_COUNT,
     search: Search = DEFAULT_SEARCH,
+    portuguese: bool = False,
 ) -> SegmentationRun:
     """Run :func:`segment_figures` on a ';' CSV, such as the indicator job's annual table."""
-    return segment_figures(sheet_figures(read_sheet_csv(spark, sheet_path)), output_dir, k, search)
+    figures = sheet_figures(read_sheet_csv(spark, sheet_path))
+    return segment_figures(figures, output_dir, k, search, portuguese)
 
 
 def segment_figures(
@@ -45,6 +48,7 @@ def segment_figures(
     output_dir: str,
     k: int = profiles.PROFILE_COUNT,
     search: Search = DEFAULT_SEARCH,
+    portuguese: bool = False,
 ) -> SegmentationRun:
     """Group entities into k clusters and write them, with the evidence for k, as CSV.
 
@@ -53,31 +57,41 @@ def segment_figures(
     """
     points = segmentation.prepare_points(figures)
     models = kmeans.fit(points, sorted({*SWEPT_KS, k}), search=search)
-    clusters = segmentation.label_figures(figures, points, models, k)
-
-    def export(name: str, build, order):
-        return lambda: write_locale_csv(build(), f"{output_dir}/{name}", order)
-
-    counts = run_together(
-        figures.sparkSession,
-        **{
-            CLUSTERS: export(CLUSTERS, lambda: clusters, profiles.listing_order()),
-            PROFILES: export(
-                PROFILES, lambda: profiles.describe_profiles(clusters), ["cluster_name"]
-            ),
-            MEMBERS: export(
-                MEMBERS, lambda: profiles.member_pages(clusters), ["cluster_name", "page"]
-            ),
-            SCORES: export(SCORES, lambda: freeze(segmentation.score_ks(points, models)), ["k"]),
-        },
-    )
-    log.info("Rows written under %s: %s", output_dir, counts)
-    return SegmentationRun(clusters, counts)
+    chosen = models.only(k)
+
+    def label() -> SegmentationRun:
+        labelled = segmentation.label_figures(figures, points, chosen)
+        return _write_clusters(labelled, output_dir, portuguese)
+
+    score = partial(_write_scores, points, models, output_dir)
+    run, scores = run_together(figures.sparkSession, label=label, score=score).values()
+    output_rows = {**run.output_rows, SCORES: scores.count()}
+    log.info("Rows written under %s: %s", output_dir, output_rows)
+    return SegmentationRun(run.clusters, output_rows)
 
 
 def sweep_sheet(sheet: DataFrame, output_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Score k = 2 to 6, write the scores as CSV and return them."""
     points = segmentation.prepare_points(sheet_figures(sheet))
-    scores = freeze(segmentation.score_ks(points, kmeans.fit(points, SWEPT_KS, search=search)))
-    write_locale_csv(scores, f"{output_dir}/{SCORES}", ["k"])
+    return _write_scores(points, kmeans.fit(points, SWEPT_KS, search=search), output_dir)
+
+
+def _write_scores(points: DataFrame, models: kmeans.Models, output_dir: str) -> DataFrame:
+    scores = freeze(segmentation.score_ks(points, models).orderBy("k"))
+    write_locale_csv(scores.coalesce(1), f"{output_dir}/{SCORES}")
     return scores
+
+
+def _write_clusters(labelled: DataFrame, output_dir: str, portuguese: bool) -> SegmentationRun:
+    clusters = materialize(labelled)
+    outputs = {
+        CLUSTERS: (lambda rows: rows, profiles.listing_order()),
+        PROFILES: (profiles.describe_profiles, ["cluster_name"]),
+        MEMBERS: (profiles.member_pages, ["cluster_name", "page"]),
+    }
+
+    def export(name: str) -> int:
+        derive, order = outputs[name]
+        return write_locale_csv(derive(clusters), f"{output_dir}/{name}", order, portuguese)
+
+    return SegmentationRun(clusters, run_each(clusters.sparkSession, export, outputs))

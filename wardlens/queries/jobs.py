@@ -13,7 +13,7 @@ from wardlens.plans.dashboard import refresh_dashboard
 from wardlens.plans.mart import build_mart
 from wardlens.plans.warehouse import inventory, load_warehouse
 from wardlens.queries.dashboard import EXTRACT_INPUTS
-from wardlens.runtime.workspace import fresh_folder, materialize, materialized
+from wardlens.runtime.workspace import fresh_folder, materialize
 from wardlens.sinks.snapshots import SnapshotStore
 from wardlens.sinks.warehouse import CatalogWarehouse, Warehouse
 from wardlens.sources.annual_sheet import sheet_figures
@@ -49,7 +49,9 @@ def reports_to_monthly_fact(
     )
 
 
-def segment_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_entities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The clustering job on the annual sheet. Returns every entity with its pressure profile."""
     figures = sheet_figures(read_table(spark, data_dir, "annual_sheet"))
     run = segmentation.segment_figures(figures, output_dir or fresh_folder(spark, "profiles"))
@@ -72,8 +74,7 @@ def warehouse_load(
     panel, estimates, labels = read_tables(
         spark, data_dir, "monthly_panel", "population_estimates", "cluster_labels"
     )
-    with materialized(monthly_fact(panel, estimates)) as fact:
-        load_warehouse(warehouse, fact, consolidate_year(fact), labels)
+    load_warehouse(warehouse, monthly_fact(panel, estimates), labels)
     return inventory(warehouse)
 
 
@@ -108,7 +109,9 @@ def reports_to_mart(
 def monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed to the stored tables. Returns the annual table afterwards."""
     store = SnapshotStore(spark, output_dir or fresh_folder(spark, "tables"))
-    inputs = read_tables(spark, data_dir, "monthly_panel", "metric_releases", "population_estimates")
+    inputs = read_tables(
+        spark, data_dir, "monthly_panel", "metric_releases", "population_estimates"
+    )
     return refresh.run_monthly_update(store, *inputs)
 
 
@@ -127,7 +130,9 @@ def reports_incremental_load(
     return report_store.read_ledger(store)
 
 
-def state_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def state_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The indicator job with states as its entities. Returns their annual table."""
     inputs = read_tables(spark, data_dir, *_STATE_INPUTS)
     run = indicators.indicators_for_states(*inputs, output_dir or fresh_folder(spark, "states"))

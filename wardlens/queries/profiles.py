@@ -1,4 +1,4 @@
-"""Queries that find, judge and describe pressure profiles."""
+"""Queries that find, score and describe pressure profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
 

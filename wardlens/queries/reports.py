@@ -46,7 +46,9 @@ def report_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return indicators.load_reports(_files(spark, data_dir), output_dir).panel()
 
 
-def report_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_conflicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The figures that the panel leaves empty because the reports disagree on them."""
     output_dir = output_dir or fresh_folder(spark, "report-conflicts")
     return indicators.load_reports(_files(spark, data_dir), output_dir).conflicts()

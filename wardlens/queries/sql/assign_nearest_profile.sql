@@ -6,6 +6,6 @@ FROM (
     FROM sheet_points
     WHERE cluster_name IS NULL
 ), LATERAL (
-    SELECT list_sort([{'distance': list_distance(point, c.centre), 'name': c.name} FOR c IN centres])
-        AS ranked
+    SELECT list_sort([{'distance': list_distance(point, c.centre), 'name': c.name}
+                      FOR c IN centres]) AS ranked
 )

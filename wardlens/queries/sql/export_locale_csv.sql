@@ -1,5 +1,6 @@
 -- uses: panel_fact
-SELECT 1::BIGINT AS line_no, 'entity_id;entity_name;period;admissions;bed_days;amount;suspect' AS line
+SELECT 1::BIGINT AS line_no,
+       'entity_id;entity_name;period;admissions;bed_days;amount;suspect' AS line
 UNION ALL
 SELECT 1 + row_number() OVER (ORDER BY entity_id, period),
        concat(

@@ -1,6 +1,6 @@
 -- uses: annual_indicators
 WITH figures AS (
-    UNPIVOT (SELECT entity_id, entity_name, occupancy_pct, avg_cost, beds_per_1k FROM annual_indicators)
+    UNPIVOT annual_indicators
     ON occupancy_pct, avg_cost, beds_per_1k INTO NAME indicator VALUE figure
 )
 SELECT indicator, count(figure) AS row_count,

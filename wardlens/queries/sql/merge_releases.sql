@@ -23,5 +23,7 @@ before AS (
 ),
 different AS (FROM merged EXCEPT FROM before)
 SELECT *, 'unchanged' AS outcome FROM (FROM merged INTERSECT FROM before)
-UNION ALL SELECT *, 'updated' FROM different SEMI JOIN before USING (entity_id, ref_year, ref_month)
-UNION ALL SELECT *, 'inserted' FROM different ANTI JOIN before USING (entity_id, ref_year, ref_month)
+UNION ALL
+SELECT *, 'updated' FROM different SEMI JOIN before USING (entity_id, ref_year, ref_month)
+UNION ALL
+SELECT *, 'inserted' FROM different ANTI JOIN before USING (entity_id, ref_year, ref_month)

@@ -14,7 +14,8 @@ full_years AS (
     WHERE valid_months = 12 AND list_count(raw) = 4
 ),
 points AS (
-    SELECT *, [coalesce((raw[i] - means[i]) / nullif(deviations[i], 0), 0) FOR i IN [1, 2, 3, 4]] AS z
+    SELECT *,
+           [coalesce((raw[i] - means[i]) / nullif(deviations[i], 0), 0) FOR i IN [1, 2, 3, 4]] AS z
     FROM full_years
     WHERE centres IS NOT NULL
 ),

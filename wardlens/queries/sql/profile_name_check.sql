@@ -11,9 +11,11 @@ slowest AS (
     SELECT cluster_name FROM means ANTI JOIN busiest USING (cluster_name)
     ORDER BY avg_stay DESC, cluster_name LIMIT 1
 )
-SELECT *,
-       CASE WHEN cluster_name IN (FROM busiest) THEN 'Alta pressão'
-            WHEN cluster_name IN (FROM slowest) THEN 'Baixa rotatividade'
-            ELSE 'Rede folgada' END AS earned_name,
-       earned_name = cluster_name AS name_holds
-FROM means
+SELECT *, earned_name = cluster_name AS name_holds
+FROM (
+    SELECT *,
+           CASE WHEN cluster_name IN (FROM busiest) THEN 'Alta pressão'
+                WHEN cluster_name IN (FROM slowest) THEN 'Baixa rotatividade'
+                ELSE 'Rede folgada' END AS earned_name
+    FROM means
+)

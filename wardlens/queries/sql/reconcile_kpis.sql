@@ -6,7 +6,8 @@ WITH routes AS (
 ),
 figures AS (
     SELECT route, figure, result::VARCHAR::DECIMAL(28, 2) AS result
-    FROM routes UNPIVOT INCLUDE NULLS (result FOR figure IN (admissions, occupancy_pct, avg_stay, avg_cost))
+    FROM routes
+    UNPIVOT INCLUDE NULLS (result FOR figure IN (admissions, occupancy_pct, avg_stay, avg_cost))
 )
 SELECT figure,
        max(result) FILTER (route = 'batch') AS batch_value,

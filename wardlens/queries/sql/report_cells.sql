@@ -20,7 +20,8 @@ SELECT file_path, metric, chosen, line_no, label, cell,
        coded AND NOT starts_with(label, '00') AS kept,
        try_cast(label[1:10] AS BIGINT) AS entity_id,
        trim(label[11:], e' \t') AS entity_name,
-       if(regexp_full_match(cell, '[+-]?[0-9]+([.,][0-9]+)?'), replace(cell, ',', '.'), NULL) AS digits,
+       if(regexp_full_match(cell, '[+-]?[0-9]+([.,][0-9]+)?'), replace(cell, ',', '.'), NULL)
+           AS digits,
        digits::DOUBLE AS metric_value
 FROM trimmed
 WHERE regexp_matches(heading, '^[0-9]{4}/') AND month_no IS NOT NULL

@@ -12,7 +12,9 @@ residents AS (
     HAVING count(DISTINCT population) = 1
 ),
 newest AS (
-    SELECT entity_id, population FROM residents WHERE ref_year = (SELECT max(ref_year) FROM residents)
+    SELECT entity_id, population
+    FROM residents
+    WHERE ref_year = (SELECT max(ref_year) FROM residents)
 )
 SELECT entity_id, entity_name, period[1:4]::INT AS ref_year, period[6:7]::INT AS ref_month, period,
        max(figure) FILTER (metric = 'admissions') AS admissions,

@@ -20,4 +20,5 @@ UNION
 (SELECT file_path, line_no, 'conflict'
  FROM report_monthly_values
  WHERE metric_value IS NOT NULL
- QUALIFY count(DISTINCT metric_value) OVER (PARTITION BY metric, entity_id, entity_name, period) > 1)
+ QUALIFY count(DISTINCT metric_value)
+     OVER (PARTITION BY metric, entity_id, entity_name, period) > 1)

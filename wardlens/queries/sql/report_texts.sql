@@ -8,7 +8,8 @@ decoded AS (
     SELECT file_path,
            coalesce(
                try(decode(unhex(digits))),
-               array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(digits, '..')], '')
+               array_to_string([chr(('0x' || b)::INT)
+                                FOR b IN regexp_extract_all(digits, '..')], '')
            ) AS content
     FROM unmarked
 )

@@ -1,7 +1,8 @@
 -- uses: panel_fact
 WITH flags AS (
     SELECT *, admissions IS NULL OR coalesce(median_ratio < threshold_pct / 100, false) AS dropped
-    FROM (SELECT *, unnest([40, 50, 60, 70, 80]) AS threshold_pct FROM panel_fact WHERE ref_year = 2025)
+    FROM (SELECT *, unnest([40, 50, 60, 70, 80]) AS threshold_pct FROM panel_fact)
+    WHERE ref_year = 2025
 ),
 years AS (
     SELECT threshold_pct, count(*) AS months, sum(admissions) AS admitted, sum(bed_days) AS used,

@@ -1,6 +1,7 @@
 -- uses: panel_fact
 WITH totals AS (
-    SELECT state_code, entity_id, sum(bed_days) AS used, sum(beds_public * days_in_month) AS capacity
+    SELECT state_code, entity_id, sum(bed_days) AS used,
+           sum(beds_public * days_in_month) AS capacity
     FROM panel_fact
     WHERE ref_year = 2025 AND NOT suspect
     GROUP BY ALL

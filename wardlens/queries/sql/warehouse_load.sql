@@ -9,5 +9,6 @@ UNION ALL
 SELECT 'cluster_labels', count(*), count(DISTINCT entity_id), NULL, NULL
 FROM cluster_labels
 UNION ALL
-SELECT 'mart_view', count(*), count(DISTINCT district_code), sum(approved_admissions), sum(total_paid)
+SELECT 'mart_view', count(*), count(DISTINCT district_code),
+       sum(approved_admissions), sum(total_paid)
 FROM mart_view

@@ -1,7 +1,8 @@
 """Keeping the whole cluster busy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,3 +31,10 @@ def run_together(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str,
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}
+
+
+def run_each(
+    spark: SparkSession, action: Callable[[str], Any], names: Iterable[str]
+) -> dict[str, Any]:
+    """Like :func:`run_together`, for one action that is called with each name."""
+    return run_together(spark, **{name: partial(action, name) for name in names})

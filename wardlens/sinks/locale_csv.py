@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardlens.headers import to_portuguese
+
 RECORDS_PER_FILE = 200_000
 """Quoted line breaks make a CSV file unsplittable, so each file is kept to a task's worth."""
 
@@ -13,7 +15,9 @@ RECORDS_PER_FILE = 200_000
 _PLAIN_NOTATION = "'0.0' || repeat('#', 339)"
 
 
-def write_locale_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> int:
+def write_locale_csv(
+    rows: DataFrame, path: str, order: Sequence[Column | str] = (), portuguese: bool = False
+) -> int:
     """Write rows as a folder of CSV files, replacing an earlier export, and count them.
 
     Every file has the header. Read by file name, the files give the rows in ``order``. Numbers
@@ -21,7 +25,8 @@ def write_locale_csv(rows: DataFrame, path: str, order: Sequence[Column | str] =
     """
     written = Observation()
     ordered = rows.orderBy(*order) if order else rows
-    cells = ordered.selectExpr(*(f"{_as_text(field)} AS `{field.name}`" for field in rows.schema))
+    header = to_portuguese(rows.columns) if portuguese else rows.columns
+    cells = ordered.selectExpr(*map(_as_text, rows.schema)).toDF(*header)
     writer = cells.observe(written, F.count("*").alias("rows")).write
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,

@@ -72,14 +72,15 @@ class Draft(Snapshot):
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """Make rows the content of a table, or of some partitions, and return them as stored."""
+        """Swap a whole table, or some partitions of it, for rows, and return them as stored."""
         written = self._write(table, rows)
-        if partitions is not None and not set(written) <= set(partitions):
-            raise ValueError(f"Rows for {table.name} fall outside the partitions being replaced")
-        stored = self.folders.setdefault(table.name, {})
-        for part in list(stored if partitions is None else partitions):
-            stored.pop(part, None)
-        stored.update({part: [folder] for part, folder in written.items()})
+        stored = self.folders.get(table.name, {})
+        kept = set() if partitions is None else set(stored).difference(partitions)
+        if kept.intersection(written):
+            raise ValueError(f"Rows for {table.name} fall into partitions that are not replaced")
+        self.folders[table.name] = {part: stored[part] for part in kept} | {
+            part: [folder] for part, folder in written.items()
+        }
         return self._open(table, written.values())
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from wardlens import schemas
 from wardlens.errors import DataCheckError
 from wardlens.functions.numbers import parse_number
+from wardlens.headers import from_portuguese
+from wardlens.operators.frames import evaluate_once
 from wardlens.sources.locale_csv import read_text_cells
 from wardlens.vocabulary import ENTITY, FEATURES, PROFILE_FIGURES
 
 
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sheet from ';' CSV. Columns are found by name, and further ones are ignored."""
+    """Read a sheet from ';' CSV. Columns go by their English or Portuguese header."""
     cells = read_text_cells(spark, path)
+    cells = cells.toDF(*from_portuguese(cells.columns))
     lacking = [name for name in schemas.ANNUAL_SHEET.names if name not in cells.columns]
     if lacking:
         raise DataCheckError(f"The sheet at {path} lacks the columns {', '.join(lacking)}")
@@ -21,9 +24,9 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def sheet_figures(sheet: DataFrame) -> DataFrame:
     """Turn the sheet's text into numbers; a cell that is no number becomes null."""
-    return sheet.select(
-        *ENTITY, *(parse_number(F.col(name)).alias(name) for name in PROFILE_FIGURES)
-    )
+    numbers = {name: parse_number(F.col(name)) for name in PROFILE_FIGURES}
+    features = {name: numbers.pop(name) for name in FEATURES}
+    return evaluate_once(sheet, **features).withColumns(numbers).select(*ENTITY, *PROFILE_FIGURES)
 
 
 def is_usable() -> Column:

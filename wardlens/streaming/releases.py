@@ -141,8 +141,9 @@ def read_figures(store: SnapshotStore) -> DataFrame:
 
 
 def read_publication_lag(store: SnapshotStore) -> DataFrame:
-    counts = store.read(ARRIVAL_COUNTS)
-    return counts.selectExpr("* EXCEPT (total_lag_days)", "total_lag_days / releases AS mean_lag_days")
+    return store.read(ARRIVAL_COUNTS).selectExpr(
+        "* EXCEPT (total_lag_days)", "total_lag_days / releases AS mean_lag_days"
+    )
 
 
 def _upsert_figures(draft: Draft, delivery: DataFrame) -> list[str]:
