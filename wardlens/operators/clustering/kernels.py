@@ -25,7 +25,7 @@ def kmeans_start(
     labels = None
     for _ in range(MAX_STEPS):
         squared = _squared_distances(centres.T, cells)
-        nearest = squared.argmin(axis=0)
+        nearest = _nearest(squared)
         if np.array_equal(nearest, labels) and not _move_one_cell(squared, weights, nearest):
             break
         labels = nearest
@@ -73,6 +73,16 @@ def _squared_distances(few: np.ndarray, many: np.ndarray) -> np.ndarray:
     return total
 
 
+def _nearest(squared: np.ndarray) -> np.ndarray:
+    """``squared.argmin(axis=0)``, which numpy computes slowly for a few long rows."""
+    nearest = np.zeros(squared.shape[1], np.intp)
+    searching = np.ones(squared.shape[1], bool)
+    for further in squared[:-1] > squared.min(axis=0):
+        searching &= further
+        nearest += searching
+    return nearest
+
+
 def _seed_centres(
     cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:

@@ -17,11 +17,11 @@ from pyspark.sql.types import ArrayType
 from wardlens.errors import ClusteringError
 from wardlens.operators.clustering import kernels
 from wardlens.operators.clustering.grid import condense
-from wardlens.operators.clustering.space import AXES, smallest_at, squared_distances
+from wardlens.operators.clustering.space import AXES, SCATTER, smallest_at, squared_distances
 from wardlens.operators.frames import evaluate_once
-from wardlens.runtime.parallel import spread
+from wardlens.runtime.parallel import deal_out
 from wardlens.runtime.workspace import freeze, lookup
-from wardlens.schemas import BOOLEAN, DOUBLE, LONG, struct_of
+from wardlens.schemas import BOOLEAN, DOUBLE, LONG, struct_of, subset
 
 STARTS_PER_TASK = 7
 MAX_PASSES = 300
@@ -68,7 +68,8 @@ class Models:
         ``models`` is a condition on the rows of the table. With ``how='left'``, a point for
         which there is no model stays, with nulls.
         """
-        centres = lookup(self.table).where(models).select(*self.key, "centres")
+        chosen = lookup(self.table).where(models)
+        centres = chosen.select(*self.key, F.flatten("centres").alias("centres"))
         per_k = points.withColumn("k", F.explode(F.lit(list(self.ks))))
         measured = evaluate_once(
             per_k.join(centres, self.key, how), squared=squared_distances("centres", max(self.ks))
@@ -110,12 +111,12 @@ def _best_starts(
     cells: DataFrame, ks: Sequence[int], by: Sequence[str], search: Search
 ) -> DataFrame:
     axes, starts, seed = list(AXES), search.starts, search.seed
-    task_key = [*by, "k", "first_start"]
-    tasks = cells.withColumn("k", F.explode(F.lit(list(ks)))).withColumn(
-        "first_start", F.explode(F.lit(list(range(0, starts, STARTS_PER_TASK))))
+    first_starts = list(range(0, starts, STARTS_PER_TASK))
+    tasks = cells.select("*", F.posexplode(F.lit(list(ks))).alias("nth_k", "k")).select(
+        "*", F.posexplode(F.lit(first_starts)).alias("nth_task", "first_start")
     )
     schema = struct_of(
-        tasks.select(task_key).schema,
+        subset(tasks.schema, [*by, "k", "first_start"]),
         cost=DOUBLE,
         centres=ArrayType(ArrayType(DOUBLE)),
         cells=LONG,
@@ -139,10 +140,11 @@ def _best_starts(
         )
         # Cells without scatter are the points themselves, so nothing is left to refine.
         settled = not task["scatter"].any()
-        best = (*key, cost, sorted(centres.tolist()), len(task), settled)
+        best = (*key[1:], cost, sorted(centres.tolist()), len(task), settled)
         return pd.DataFrame([best], columns=names)
 
-    tried = spread(tasks, *task_key).groupBy(task_key).applyInPandas(try_starts, schema)
+    number = F.col("nth_k") * len(first_starts) + F.col("nth_task")
+    tried = deal_out(tasks, by, number, "k", "first_start").applyInPandas(try_starts, schema)
     # Costs are compared at single precision, so the order of a sum cannot decide a tie.
     best = F.expr("min_by(struct(centres, cells, settled), struct(float(cost), first_start))")
     return tried.groupBy(*by, "k").agg(best.alias("best")).select(*by, "k", "best.*")
@@ -150,14 +152,13 @@ def _best_starts(
 
 def _move_centres(points: DataFrame, models: Models) -> DataFrame:
     """One Lloyd step for the unsettled models. A centre without points stays where it is."""
-    scatter = " + ".join(f"var_pop({axis})" for axis in AXES)
     clusters = (
         models.assign(points, models="NOT settled")
         .groupBy(*models.key, "cluster_id")
         .agg(
             F.array(*map(F.avg, AXES)).alias("mean"),
             F.sum("squared_distance").alias("cost_before"),
-            F.expr(f"count(*) * ({scatter}) AS cost"),
+            F.expr(f"count(*) * ({SCATTER}) AS cost"),
         )
     )
     steps = clusters.groupBy(*models.key).agg(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from wardlens.errors import ClusteringError
 from wardlens.operators.clustering.space import (
     AXES,
+    SCATTER,
     Scaler,
     mean_vector,
     smallest_at,
@@ -45,11 +47,10 @@ class Centres:
     @classmethod
     def of(cls, points: DataFrame) -> "Centres":
         """Summarise the points that have a ``cluster_name``."""
-        scatter = F.expr(" + ".join(f"var_pop({axis})" for axis in AXES))
         profiles = (
             points.where("cluster_name IS NOT NULL")
             .groupBy("cluster_name")
-            .agg(mean_vector(AXES), F.count("*"), scatter)
+            .agg(mean_vector(AXES), F.count("*"), F.expr(SCATTER))
             .take(MAX_PROFILES + 1)
         )
         if len(profiles) > MAX_PROFILES:
@@ -58,8 +59,8 @@ class Centres:
 
     def measure(self, points: DataFrame, name: str = "squared") -> DataFrame:
         """Add the array of squared distances from each point to the centres."""
-        centres = F.array(*map(vector, self.means)).cast("array<array<double>>")
-        distances = squared_distances("centres", len(self.names)).cast("array<double>")
+        centres = vector(chain(*self.means))
+        distances = squared_distances("centres", len(self.names))
         measured = evaluate_once(points.withColumn("centres", centres), **{name: distances})
         return measured.drop("centres")
 

@@ -21,7 +21,7 @@ from wardlens.operators.clustering.profiles import (
 from wardlens.operators.clustering.space import (
     AXES,
     mean_vector,
-    squared_distance,
+    squared_distances,
     standardize,
     standardize_within,
 )
@@ -54,7 +54,7 @@ def partition_with_distances(
     return (
         with_cluster_name(assigned, k)
         .join(lookup(means), "cluster_id")
-        .withColumn("distance", F.sqrt(F.expr(squared_distance("mean"))))
+        .withColumn("distance", F.sqrt(squared_distances("mean", 1)[0]))
         .select("entity_id", "cluster_id", "cluster_name", "distance")
     )
 

@@ -22,7 +22,7 @@ from wardlens.operators.clustering.grid import CELL_BUDGET, condense, with_cell
 from wardlens.operators.clustering.published import Centres
 from wardlens.operators.clustering.space import AXES
 from wardlens.operators.frames import group_by_each
-from wardlens.runtime.parallel import spread
+from wardlens.runtime.parallel import deal_out
 from wardlens.runtime.workspace import materialize
 from wardlens.schemas import DOUBLE, struct_of
 from wardlens.vocabulary import ALL_LABEL
@@ -89,7 +89,6 @@ def cell_scores(cells: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
     returns one total per cell and cluster, so no pair of cells ever becomes a row.
     """
     blocks = _block_count(cells, by)
-    tile = [*by, "low", "high"]
     tiles = (
         cells.withColumn("block", F.pmod(F.xxhash64("cell", label), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -101,8 +100,7 @@ def cell_scores(cells: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
         cells.select(key).schema, other=cells.schema[label].dataType, total=DOUBLE, size=DOUBLE
     )
     totals = (
-        spread(tiles, *tile)
-        .groupBy(tile)
+        deal_out(tiles, by, F.expr("high * (high + 1) DIV 2 + low"), "low", "high")
         .applyInPandas(_tile_totals(key, label), schema)
         .groupBy(*key, "other")
         .agg(F.sum("total").alias("total"), F.sum("size").alias("size"))

@@ -1,6 +1,6 @@
 """The feature space: putting features on one scale and measuring distances in it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,11 @@ from wardlens.vocabulary import FEATURES, PROFILE_FIGURES
 AXES = tuple(f"z_{feature}" for feature in FEATURES)
 """The columns that hold a point's scaled coordinates."""
 
+SCATTER = " + ".join(f"var_pop({axis})" for axis in AXES)
+"""The aggregate mean squared distance of points from their own mean."""
+
+WRITTEN_OUT_CENTRES = 8
+
 
 def mean_vector(columns: Sequence[str]) -> Column:
     """The aggregate means of columns, as an array. A constant gives exactly its own value."""
@@ -79,23 +84,27 @@ def correlations_with(figures: DataFrame, target: str) -> DataFrame:
     )
 
 
-def vector(values: Sequence[float | None]) -> Column:
+def vector(values: Iterable[float | None]) -> Column:
     """A literal array of doubles."""
     return _array("double(NULL)" if value is None else f"{float(value)!r}D" for value in values)
 
 
-def squared_distance(centre: str) -> str:
-    """SQL for the squared distance from a row's point to an array of coordinates."""
-    gaps = (f"({axis} - {centre}[{at}])" for at, axis in enumerate(AXES))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
 def squared_distances(centres: str, count: int) -> Column:
-    """Squared distances to the first ``count`` centres in an array column; null past its end.
+    """An array of squared distances from a row's point to ``count`` centres.
 
-    The sums are written out, rather than left to a lambda, so that they are compiled.
+    The column ``centres`` holds their coordinates end to end; past its end, distances are null.
+    A few sums are written out so that they are compiled. Many would outgrow the JIT compiler.
     """
-    return _array(squared_distance(f"get({centres}, {n})") for n in range(count))
+
+    def to_centre(n: int | str) -> str:
+        return " + ".join(
+            f"pow({axis} - get({centres}, {len(AXES)} * {n} + {at}), 2)"
+            for at, axis in enumerate(AXES)
+        )
+
+    if count <= WRITTEN_OUT_CENTRES:
+        return _array(map(to_centre, range(count))).cast("array<double>")
+    return F.expr(f"transform(sequence(0, {count - 1}), n -> {to_centre('n')})")
 
 
 def smallest_at(values: str) -> Column:
@@ -103,7 +112,7 @@ def smallest_at(values: str) -> Column:
     return F.expr(f"int(array_position({values}, array_min({values}))) - 1")
 
 
-def _array(elements) -> Column:
+def _array(elements: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(elements)})")
 
 

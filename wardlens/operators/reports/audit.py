@@ -9,7 +9,7 @@ from wardlens.operators.frames import evaluate_once, group_by_each
 from wardlens.operators.reports import parsing
 from wardlens.operators.reports.catalog import SLOT, last_in_path_order
 from wardlens.operators.reports.parsing import DISTRICT_LAYOUT, ReportLayout
-from wardlens.runtime.workspace import materialize
+from wardlens.runtime.workspace import lookup, materialize
 from wardlens.vocabulary import ENTITY, METRICS
 
 _LINE = ("file_path", "line_no", "line")
@@ -82,21 +82,24 @@ def superseded_changes(recognised: DataFrame, layout: ReportLayout = DISTRICT_LA
     """
     reports = parsing.monthly_reports(recognised)
     paths = materialize(reports.drop("text"))
-    contested = last_in_path_order(paths).where("candidates > 1")
-    winners = materialize(contested.selectExpr(*SLOT, "file_path AS chosen_path"))
+    contests = last_in_path_order(paths).where("candidates > 1")
+    winners = lookup(contests.selectExpr(*SLOT, "file_path AS chosen_path"))
     rivals = paths.join(winners, list(SLOT)).where("file_path <> chosen_path")
 
+    # A batch may hold any number of rivals, so here each file is spread as a batch of its own.
+    contenders = reports.join(winners, list(SLOT), "left_semi")
     figures = materialize(
-        parsing.monthly_values(reports.join(winners, list(SLOT), "left_semi"), layout)
+        parsing.monthly_values(contenders.withColumn("batch", F.col("file_path")), layout)
         .groupBy("file_path", "entity_id", "period")
         .agg(F.max("metric_value").alias("value"))
     )
     chosen = figures.selectExpr(
         "file_path AS chosen_path", "entity_id", "period", "value AS new_value", "true AS kept"
-    )
+    ).join(winners, "chosen_path", "left_semi")
+    # Figures compress so well that their stored size would wrongly invite a broadcast.
     compared = (
-        figures.join(rivals.select("file_path", "chosen_path"), "file_path")
-        .join(chosen, ["chosen_path", "entity_id", "period"], "left")
+        figures.join(lookup(rivals.select("file_path", "chosen_path")), "file_path")
+        .join(chosen.hint("merge"), ["chosen_path", "entity_id", "period"], "left")
         .groupBy("file_path")
         .agg(
             F.expr("count_if(kept IS NULL) AS dropped"),
@@ -144,5 +147,5 @@ def _conflicting_lines(lines: DataFrame) -> DataFrame:
     )
     figure = [*_SERIES, "period"]
     spans = cells.groupBy(figure).agg(F.expr("min(metric_value) < max(metric_value) AS disputed"))
-    listed = cells.join(materialize(spans.where("disputed")), figure, "left_semi")
+    listed = cells.join(lookup(spans.where("disputed")), figure, "left_semi")
     return listed.selectExpr(*_LINE, "'conflict' AS reason").distinct()

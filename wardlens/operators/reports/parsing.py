@@ -18,7 +18,7 @@ from wardlens.operators.frames import evaluate_once
 from wardlens.runtime.parallel import spread
 from wardlens.vocabulary import POPULATION
 
-LINES_PER_BLOCK = 2_000
+LINES_PER_BLOCK = 500
 
 # Markers in a report's body: the summary line, the code prefix of 'unknown or abroad', and
 # the cells that stand for a missing figure.

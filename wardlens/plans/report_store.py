@@ -74,13 +74,15 @@ def load_new_reports(
     """Load the files that the ledger does not know yet, and return the number of this run."""
     with store.update() as draft:
         unseen = files.join(draft.read(LEDGER), "file_path", "left_anti")
-        arrivals = catalog.identify_files(unseen).selectExpr(
+        # This filter drops no unseen file, but lets the scan skip the content of older ones.
+        (oldest,) = unseen.agg(F.min("modified_at").cast("string")).first()
+        recent = unseen.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
+        arrivals = catalog.identify_files(recent).selectExpr(
             *SLOT, "file_path", "if(metric IS NOT NULL, text, NULL) AS text"
         )
-        with materialized(arrivals) as arrived:
-            if not arrived.isEmpty():
-                with materialized(_next_ledger(draft, arrived)) as ledger:
-                    _apply(draft, arrived, ledger, layout)
+        if oldest is not None:
+            with materialized(arrivals) as new, materialized(_next_ledger(draft, new)) as ledger:
+                _apply(draft, new, ledger, layout)
     return draft.version
 
 

@@ -1,12 +1,13 @@
 """Keeping the whole cluster busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -15,9 +16,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     This is for rows that cost far more than their size suggests, which adaptive execution
     would otherwise pack into a few tasks.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_partition_count(rows.sparkSession), *keys)
+
+
+def deal_out(rows: DataFrame, by: Sequence[str], number: Column, *keys: str) -> GroupedData:
+    """Group by ``by`` and ``keys``, dealing the groups to the partitions in turn.
+
+    ``number`` counts the values of ``keys`` from zero. With only a few groups per core, hashing
+    would leave some cores idle while others work through several. The grouping key starts with
+    the partition's number.
+    """
+    partitions = _partition_count(rows.sparkSession)
+    first = F.hash(*by).cast("bigint") if by else F.lit(0)
+    dealt = rows.withColumn("hand", F.pmod(first + number, F.lit(partitions)).cast("int"))
+    return dealt.repartitionById(partitions, "hand").groupBy("hand", *by, *keys)
 
 
 def run_together(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str, Any]:
@@ -38,3 +50,9 @@ def run_each(
 ) -> dict[str, Any]:
     """Like :func:`run_together`, for one action that is called with each name."""
     return run_together(spark, **{name: partial(action, name) for name in names})
+
+
+def _partition_count(spark: SparkSession) -> int:
+    """The number of cores, or of shuffle partitions if the session has asked for more."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0
+    return max(int(configured), spark.sparkContext.defaultParallelism)

@@ -10,9 +10,11 @@ from wardlens.runtime.files import Location
 
 TOP_LEVEL_BATCH = "."
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_UTC_MODIFIED_AT = (
-    "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-)
+
+# Taken from the file listing, so that a filter on it skips files without opening them.
+_UTC_MODIFIED_AT = """
+    timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970')
+"""
 
 
 def read_report_folder(spark: SparkSession, folder: str, single_batch: bool = False) -> DataFrame:
