@@ -1 +1,5 @@
 """Builders, brute-force versions and assertions that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.brute_force", "tests.support.comparison")

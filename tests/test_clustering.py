@@ -14,6 +14,7 @@ from wardlens.queries import profiles as queries
 from wardlens.sources.annual_sheet import sheet_figures
 from wardlens.vocabulary import HIGH_PRESSURE, LOW_TURNOVER, PROFILE_FIGURES, SPARE_CAPACITY
 
+PROFILES = [HIGH_PRESSURE, LOW_TURNOVER, SPARE_CAPACITY]
 SMALL_BUDGET = 600
 
 
@@ -52,13 +53,14 @@ def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
 
 def test_plain_and_squared_silhouettes_differ(spark):
     points = labelled(spark, [[x, 1, 1, 1] for x in (0, 1, 4, 6)], "aabb")
-    assert silhouette.exact_scores(points).agg({"silhouette": "avg"}).first()[0] == pytest.approx(0.653734)
+    (plain,) = silhouette.exact_scores(points).agg({"silhouette": "avg"}).first()
+    assert plain == pytest.approx(0.653734)
     overall = silhouette.squared_means(points).where("cluster_name = '(all)'").first()
     assert overall.squared_silhouette == pytest.approx(0.862892)
 
 
 def test_only_members_and_coinciding_clusters_score_zero(spark):
-    points = labelled(spark, [[0.1] * 4] * 6 + [[7] * 4], "aaabbbc")
+    points = labelled(spark, [[0.1] * 4] * 40 + [[7] * 4], "a" * 11 + "b" * 29 + "c")
     assert {row.silhouette for row in silhouette.exact_scores(points).collect()} == {0}
     assert {row.silhouette for row in silhouette.squared_scores(points).collect()} == {0}
     assert {row.silhouette for row in silhouette.estimated_means(points).collect()} == {0}
@@ -86,7 +88,8 @@ def test_silhouettes_estimated_on_a_coarse_grid_are_close(spark, shape):
     exact = brute_force.silhouettes((raw - raw.mean(axis=0)) / raw.std(axis=0), names)
     for row in silhouette.estimated_means(labelled(spark, raw, names), SMALL_BUDGET).collect():
         members = exact if row.cluster_name == "(all)" else exact[names == row.cluster_name]
-        assert (row.points, row.silhouette) == (len(members), pytest.approx(members.mean(), abs=0.02))
+        assert row.points == len(members)
+        assert row.silhouette == pytest.approx(members.mean(), abs=0.02)
 
 
 def test_the_estimate_is_exact_while_every_point_has_a_cell(spark, data_dir):
@@ -96,7 +99,9 @@ def test_the_estimate_is_exact_while_every_point_has_a_cell(spark, data_dir):
     assert_same_rows(queries.silhouette_estimate(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("shape", ["a third are equal", "heavy tails", "one outlier dwarfs the rest"])
+@pytest.mark.parametrize(
+    "shape", ["a third are equal", "heavy tails", "one outlier dwarfs the rest"]
+)
 def test_starts_on_a_coarse_grid_are_refined_to_a_good_partition(spark, shape):
     points = segmentation.prepare_points(figures_of(spark, crowd(shape)), budget=SMALL_BUDGET)
     stored = by_entity(points)
@@ -109,7 +114,8 @@ def test_starts_on_a_coarse_grid_are_refined_to_a_good_partition(spark, shape):
 
 
 def test_the_best_of_many_starts_is_kept(spark, data_dir):
-    sheet, found = brute_force.usable_sheet(data_dir), by_entity(queries.kmeans_restarts(spark, data_dir))
+    sheet = brute_force.usable_sheet(data_dir)
+    found = by_entity(queries.kmeans_restarts(spark, data_dir))
     points, labels = brute_force.scaled(sheet), found["cluster_id"].to_numpy()
     assert list(found.index) == list(sheet.index)
     assert sorted(set(found["cluster_name"])) == [f"Cluster {n}" for n in range(5)]
@@ -138,6 +144,13 @@ def test_fewer_distinct_points_than_clusters_is_an_error(spark):
     assert scores == [(3, 9, None, None), (4, 9, None, None)]
 
 
+def test_many_clusters_can_be_asked_for(spark):
+    corners = [[100 * n, n % 3, n % 4, 1] for n in range(12)]
+    points = segmentation.prepare_points(figures_of(spark, corners * 7))
+    found = segmentation.partition_with_distances(points, 12).groupBy("cluster_id", "distance")
+    assert rows_of(found.count()) == [(n, 0, 7) for n in range(12)]
+
+
 def test_the_sweep_scores_good_partitions(spark, sample_dir, tmp_path):
     points = brute_force.scaled(brute_force.usable_sheet(sample_dir))
     scores = queries.k_sweep(spark, sample_dir, str(tmp_path)).collect()
@@ -146,7 +159,8 @@ def test_the_sweep_scores_good_partitions(spark, sample_dir, tmp_path):
     for row in scores:
         labels = brute_force.best_labels(points, row.k)
         assert row.cost == pytest.approx(brute_force.cost(points, labels), rel=0.01)
-        assert row.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.02)
+        exact = brute_force.silhouettes(points, labels).mean()
+        assert row.silhouette == pytest.approx(exact, abs=0.02)
 
 
 def test_scores_from_coarse_cells_describe_the_real_partition(spark):
@@ -157,7 +171,8 @@ def test_scores_from_coarse_cells_describe_the_real_partition(spark):
         members = assigned[assigned["k"] == row.k]
         scaled, labels = brute_force.scaled(members), members["cluster_id"]
         assert row.cost == pytest.approx(brute_force.cost(scaled, labels))
-        assert row.silhouette == pytest.approx(brute_force.silhouettes(scaled, labels).mean(), abs=0.01)
+        exact = brute_force.silhouettes(scaled, labels).mean()
+        assert row.silhouette == pytest.approx(exact, abs=0.01)
 
 
 def test_every_row_of_the_sheet_is_segmented_or_left_without_a_cluster(spark, data_dir):
@@ -197,7 +212,8 @@ def test_a_warm_start_follows_lloyd_from_the_published_centres(spark, data_dir):
     found = by_entity(queries.kmeans_warm_start(spark, data_dir))
     assert found["published_name"].equals(sheet["cluster_name"])
     assert list(found["cluster_name"]) == list(np.unique(published)[labels])
-    assert found["distance"].to_numpy() == pytest.approx(np.linalg.norm(points - centres[labels], axis=1))
+    gaps = np.linalg.norm(points - centres[labels], axis=1)
+    assert found["distance"].to_numpy() == pytest.approx(gaps)
 
 
 def test_without_published_profiles_nothing_is_assigned(spark, tmp_path):
@@ -214,7 +230,7 @@ def test_only_the_entity_between_two_profiles_is_unstable(spark, tmp_path):
     sheet = [sheet_row(entity, point) for entity, point in enumerate(points)]
     found = by_entity(queries.cluster_stability(spark, write_tables(tmp_path, annual_sheet=sheet)))
     firm, torn = found.iloc[:-1], found.iloc[-1]
-    assert list(firm["cluster_name"]) == [HIGH_PRESSURE] * 40 + [LOW_TURNOVER] * 40 + [SPARE_CAPACITY] * 40
+    assert list(firm["cluster_name"]) == list(np.repeat(PROFILES, 40))
     assert (firm["stability"] == 1).all() and firm["runner_up"].isna().all()
     assert 0 < torn["stability"] < 1
     assert {torn["cluster_name"], torn["runner_up"]} == {LOW_TURNOVER, SPARE_CAPACITY}
@@ -228,7 +244,7 @@ def test_only_the_entity_between_two_profiles_is_unstable(spark, tmp_path):
 def test_profiles_are_named_by_their_means(spark, means):
     clusters = spark.sql(f"FROM VALUES {means} AS t(id, admissions_per_bed, avg_stay)")
     named = profiles.with_profile_name(clusters, "id").orderBy("id")
-    assert [row.profile for row in named.collect()] == [HIGH_PRESSURE, LOW_TURNOVER, SPARE_CAPACITY]
+    assert [row.profile for row in named.collect()] == PROFILES
 
 
 def test_profile_means_take_halves_to_even(spark):

@@ -58,7 +58,8 @@ def test_missing_figures_in_the_annual_table_and_in_measures(spark):
     assert (year.deaths, year.beds_public, year.icu_public, year.beds_all) == (0, 15, 10, 0)
     assert year.icu_share_pct == pytest.approx(200 / 3)
     assert year.public_share_pct is None
-    assert measures.evaluate(dashboard.sliceable_months(months), names=["deaths"]).first() == (None,)
+    total = measures.evaluate(dashboard.sliceable_months(months), names=["deaths"])
+    assert total.first().deaths is None
 
 
 def test_annual_occupancy_averages_beds_while_measures_weight_them_by_days(spark):
@@ -89,11 +90,11 @@ def test_the_headline_query_takes_halves_away_from_zero(spark):
 
 
 def test_strain_starts_strictly_above_sixty(spark):
-    rows = [month(4, entity, bed_days=days, ward_public=100) for entity, days in enumerate([1800, 1803])]
+    rows = [month(4, n, bed_days=days, ward_public=100) for n, days in enumerate([1800, 1803])]
     months = attach_population(dashboard.sliceable_months(panel(spark, rows)), None)
     assert measures.evaluate_all(months).first().entities_above_60 == 1
-    per_name = measures.evaluate_all(months, ["entity_name"])
-    assert rows_of(per_name.select("entity_name", "entities_above_60")) == [("Area 0", 0), ("Area 1", 1)]
+    per_name = measures.evaluate_all(months, ["entity_name"]).orderBy("entity_name")
+    assert [row.entities_above_60 for row in per_name.collect()] == [0, 1]
 
 
 @pytest.mark.parametrize(

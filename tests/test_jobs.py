@@ -44,7 +44,8 @@ def test_state_reports_become_portuguese_indicators_and_then_profiles(spark, tmp
     assert [len(csv_lines(out / name)) for name in ("national_kpis", "suspect_months")] == [2, 1]
 
     cli.main(["segment", str(out / "annual_indicators"), str(out), "-k", "2"])
-    assert [line[:9] for line in csv_lines(out / "cluster_profiles")[1:]] == ["Cluster 0", "Cluster 1"]
+    profiles = csv_lines(out / "cluster_profiles")
+    assert [line[:9] for line in profiles[1:]] == ["Cluster 0", "Cluster 1"]
     assert len(csv_lines(out / "clusters")) == 1 + len(STATES)
     assert csv_lines(out / "k_scores")[-2:] == ["5;5;;", "6;5;;"]
     assert all(label[3:] in "".join(csv_lines(out / "cluster_members")) for label in STATES)
@@ -63,7 +64,8 @@ def test_a_stopped_indicator_job_is_simply_run_again(spark, awkward_dir, tmp_pat
         indicators.indicators_from_reports(files, str(tmp_path))
     with caplog.at_level(logging.WARNING):
         run = indicators.indicators_from_reports(files, str(tmp_path))
-    assert run.output_rows == {name: len(csv_lines(tmp_path / name)) - 1 for name in run.output_rows}
+    for name, rows in run.output_rows.items():
+        assert len(csv_lines(tmp_path / name)) == 1 + rows
     fact = indicators.read_fact_output(spark, str(tmp_path))
     assert_matches_sql(fact, "reports_to_monthly_fact", awkward_dir)
     assert run.metric_rows["amount"] == fact.where("amount IS NOT NULL").count()
@@ -101,14 +103,15 @@ def test_loading_a_warehouse_twice_is_loading_it_once(spark, awkward_dir, tmp_pa
     else:
         warehouse = CatalogWarehouse(spark, "twice", str(tmp_path))
     jobs.warehouse_load(spark, awkward_dir, warehouse)
-    assert_matches_sql(jobs.warehouse_load(spark, awkward_dir, warehouse), "warehouse_load", awkward_dir)
+    reloaded = jobs.warehouse_load(spark, awkward_dir, warehouse)
+    assert_matches_sql(reloaded, "warehouse_load", awkward_dir)
     assert_matches_sql(warehouse.read("mart_view"), "mart_view", awkward_dir)
 
 
 def test_a_mart_that_multiplies_rows_fails_the_load(spark, small_dir):
-    labels = read_table(spark, small_dir, "cluster_labels")
+    fact, labels = monthly_fact(spark, small_dir), read_table(spark, small_dir, "cluster_labels")
     with pytest.raises(DataCheckError, match="mart_view"):
-        load_warehouse(CatalogWarehouse.scratch(spark), monthly_fact(spark, small_dir), labels.union(labels))
+        load_warehouse(CatalogWarehouse.scratch(spark), fact, labels.union(labels))
 
 
 def test_a_repeated_key_or_another_schema_is_refused(spark):
@@ -182,8 +185,9 @@ def test_a_backfill_resumes_and_rebuilds_one_year_alone(spark, small_dir, tmp_pa
     assert_matches_sql(backfill.read_years(store), "annual_backfill", small_dir)
 
 
-def test_an_incremental_load_survives_a_stop_and_then_has_nothing_to_do(spark, awkward_dir, tmp_path):
-    store, files = SnapshotStore(spark, str(tmp_path)), read_table(spark, awkward_dir, "report_files")
+def test_an_incremental_load_survives_a_stop_and_then_rests(spark, awkward_dir, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    files = read_table(spark, awkward_dir, "report_files")
     with stopped_at(Location, "publish_text", after_calls=1):
         jobs.reports_incremental_load(spark, awkward_dir, store.root)
     report_store.load_new_reports(store, files)

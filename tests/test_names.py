@@ -8,7 +8,8 @@ from wardlens.queries import quality
 
 
 def registered_names(data_dir: str) -> dict[int, str | None]:
-    return dict(connect(data_dir).execute("SELECT entity_id, entity_name FROM entity_registry").fetchall())
+    registry = connect(data_dir).table("entity_registry")
+    return dict(registry.select("entity_id, entity_name").fetchall())
 
 
 def test_entities_that_share_a_key_are_counted(spark, data_dir):
@@ -20,7 +21,8 @@ def test_entities_that_share_a_key_are_counted(spark, data_dir):
 
 def test_spellings_are_told_from_renamings(spark, data_dir):
     months, registered = defaultdict(list), registered_names(data_dir)
-    rows = connect(data_dir).execute("SELECT entity_id, ref_year, ref_month, entity_name FROM monthly_panel")
+    panel = connect(data_dir).table("monthly_panel")
+    rows = panel.select("entity_id, ref_year, ref_month, entity_name")
     for entity, *named_month in rows.fetchall():
         months[entity].append(named_month)
     expected = []

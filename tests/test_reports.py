@@ -75,7 +75,7 @@ def test_conflicts_are_null_and_spellings_stay_apart(spark):
 
 
 def test_quarantine_keeps_the_text_of_each_problem_line(spark):
-    lines = ("Área;2024/Jan;2024/Feb", "11 A;1;2;3", "12 B;n/d", "13 C;1", "13 C;2", "13 C;-", "14 D")
+    lines = ("A;2024/Jan;2024/Feb", "11 A;1;2;3", "12 B;n/d", "13 C;1", "13 C;2", "13 C;-", "14 D")
     reports = chosen(spark, report("a/x.csv", "deaths", *lines), report("a/y.csv", "stays"))
     assert_same_rows(
         audit.quarantined_lines(reports, STATES).drop("file_path"),

@@ -45,7 +45,7 @@ def test_values_are_written_for_brazilian_spreadsheets(spark, tmp_path):
 def test_any_name_and_double_survive_a_csv(spark, tmp_path):
     draw = random.Random(1)
     doubles = [math.ldexp(draw.uniform(-1, 1), draw.randrange(-1070, 1024)) for _ in range(500)]
-    rows = [(draw.choice(awkward.NAMES) or None, x, None, None, None, n) for n, x in enumerate(doubles)]
+    rows = [(draw.choice(awkward.NAMES) or None, x, *[None] * 3, n) for n, x in enumerate(doubles)]
     write_locale_csv(local_table(spark, rows, MIXED), str(tmp_path))
     assert rows_of(read_locale_csv(spark, str(tmp_path), MIXED)) == rows_of(rows)
 
@@ -58,7 +58,7 @@ def test_cells_that_do_not_fit_their_type_are_kept_aside(spark, tmp_path):
     assert row.misfits == list(zip(MIXED.names, cells))[1:]
 
 
-def test_an_export_in_many_files_keeps_its_order_and_replaces_the_last(spark, tmp_path, monkeypatch):
+def test_an_export_of_many_files_is_ordered_and_replaces_the_last(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(locale_csv, "RECORDS_PER_FILE", 7)
     for size in (200, 100):
         write_locale_csv(spark.range(size).repartition(3), str(tmp_path), [F.desc("id")])

@@ -1,5 +1,7 @@
 """Decoding, splitting and normalising text."""
 
+import string
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +32,15 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def lower_letters(text: Column, letters: str = string.ascii_lowercase) -> Column:
+    """Text with the capitals of ``letters`` made small.
+
+    This is all that matching against known words needs, and unlike ``lower`` it does not make
+    each new executor spend seconds loading Unicode case tables.
+    """
+    return F.translate(text, letters.upper(), letters)
+
+
 def split_cells(line: Column) -> Column:
     """The cells of a line, split at each ';' outside double quotes. Quotes stay in place."""
     careful = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_CELL), 1)
@@ -57,5 +68,5 @@ def name_key(name: Column) -> Column:
     def decompose(names: pd.Series) -> pd.Series:
         return names.astype("string").str.normalize("NFKD")
 
-    letters = F.lower(F.regexp_replace(decompose(name), r"[^\x00-\x7f]+", ""))
+    letters = lower_letters(F.regexp_replace(decompose(name), r"[^\x00-\x7f]+", ""))
     return F.btrim(F.regexp_replace(letters, "[^a-z0-9]+", "_"), F.lit("_"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.clustering.space import AXES, SCATTER, vector
+from wardlens.operators.clustering.space import AXES, mean_of, scatter, vector
 from wardlens.runtime.workspace import freeze, lookup
 
 CELL_BUDGET = 8_000
@@ -46,8 +46,8 @@ def condense(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     return points.groupBy(*by, "cell").agg(
         F.count("*").alias("weight"),
-        *(F.expr(f"avg({axis}) AS {axis}") for axis in AXES),
-        F.expr(SCATTER).alias("scatter"),
+        *(F.expr(mean_of(axis)).alias(axis) for axis in AXES),
+        scatter().alias("scatter"),
     )
 
 

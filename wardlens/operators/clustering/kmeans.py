@@ -17,7 +17,13 @@ from pyspark.sql.types import ArrayType
 from wardlens.errors import ClusteringError
 from wardlens.operators.clustering import kernels
 from wardlens.operators.clustering.grid import condense
-from wardlens.operators.clustering.space import AXES, SCATTER, smallest_at, squared_distances
+from wardlens.operators.clustering.space import (
+    AXES,
+    mean_vector,
+    scatter,
+    smallest_at,
+    squared_distances,
+)
 from wardlens.operators.frames import evaluate_once
 from wardlens.runtime.parallel import deal_out
 from wardlens.runtime.workspace import freeze, lookup
@@ -156,9 +162,9 @@ def _move_centres(points: DataFrame, models: Models) -> DataFrame:
         models.assign(points, models="NOT settled")
         .groupBy(*models.key, "cluster_id")
         .agg(
-            F.array(*map(F.avg, AXES)).alias("mean"),
+            mean_vector(AXES).alias("mean"),
             F.sum("squared_distance").alias("cost_before"),
-            F.expr(f"count(*) * ({SCATTER}) AS cost"),
+            (F.count("*") * scatter()).alias("cost"),
         )
     )
     steps = clusters.groupBy(*models.key).agg(

@@ -11,9 +11,9 @@ from pyspark.sql.types import ArrayType
 from wardlens.errors import ClusteringError
 from wardlens.operators.clustering.space import (
     AXES,
-    SCATTER,
     Scaler,
     mean_vector,
+    scatter,
     smallest_at,
     squared_distances,
     vector,
@@ -50,7 +50,7 @@ class Centres:
         profiles = (
             points.where("cluster_name IS NOT NULL")
             .groupBy("cluster_name")
-            .agg(mean_vector(AXES), F.count("*"), F.expr(SCATTER))
+            .agg(mean_vector(AXES), F.count("*"), scatter())
             .take(MAX_PROFILES + 1)
         )
         if len(profiles) > MAX_PROFILES:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.clustering import kernels
-from wardlens.operators.clustering.grid import CELL_BUDGET, condense, with_cell
+from wardlens.operators.clustering.grid import condense, with_cell
 from wardlens.operators.clustering.published import Centres
 from wardlens.operators.clustering.space import AXES
 from wardlens.operators.frames import group_by_each
@@ -27,6 +27,7 @@ from wardlens.runtime.workspace import materialize
 from wardlens.schemas import DOUBLE, struct_of
 from wardlens.vocabulary import ALL_LABEL
 
+CELLS_PER_CLUSTER = 4_000
 SMALLEST_BLOCK = 1_000
 LARGEST_BLOCK = 16_000
 TILES_PER_CORE = 4
@@ -47,7 +48,7 @@ def exact_scores(points: DataFrame) -> DataFrame:
     )
 
 
-def estimated_means(points: DataFrame, budget: int = CELL_BUDGET) -> DataFrame:
+def estimated_means(points: DataFrame, budget: int = CELLS_PER_CLUSTER) -> DataFrame:
     """The mean silhouette of each cluster and of all points, from their condensed cells."""
     by = ["cluster_name"]
     cells = materialize(condense(with_cell(points, by, budget), by))

@@ -14,20 +14,30 @@ from wardlens.vocabulary import FEATURES, PROFILE_FIGURES
 AXES = tuple(f"z_{feature}" for feature in FEATURES)
 """The columns that hold a point's scaled coordinates."""
 
-SCATTER = " + ".join(f"var_pop({axis})" for axis in AXES)
-"""The aggregate mean squared distance of points from their own mean."""
-
 WRITTEN_OUT_CENTRES = 8
 
 
+def mean_of(column: str) -> str:
+    """SQL for an aggregate mean that gives a constant back exactly, as a long sum would not."""
+    return f"if(min({column}) = max({column}), min({column}), avg({column}))"
+
+
+def variance_of(column: str) -> str:
+    """SQL for an aggregate population variance that is exactly zero for a constant."""
+    return f"if(min({column}) = max({column}), 0, var_pop({column}))"
+
+
 def mean_vector(columns: Sequence[str]) -> Column:
-    """The aggregate means of columns, as an array. A constant gives exactly its own value."""
-    return _array(f"if(min({c}) = max({c}), min({c}), avg({c}))" for c in columns)
+    return _array(map(mean_of, columns))
 
 
 def deviation_vector(columns: Sequence[str]) -> Column:
-    """The aggregate population deviations of columns. A constant gives exactly zero."""
-    return _array(f"if(min({c}) = max({c}), 0, stddev_pop({c}))" for c in columns)
+    return _array(f"sqrt({variance_of(column)})" for column in columns)
+
+
+def scatter() -> Column:
+    """The aggregate mean squared distance of points from their own mean."""
+    return F.expr(" + ".join(map(variance_of, AXES)))
 
 
 @dataclass(frozen=True)

@@ -22,16 +22,12 @@ def figure_versions(releases: DataFrame, crowded_above: int = CROWDED_RELEASES)
     A release that repeats the value before it starts no new version.
     """
     known = known_releases(releases)
-    editions = known.groupBy(*FIGURE, "published_at").agg(
-        F.max("release_id").alias("release_id"),
-        F.max_by("metric_value", "release_id").alias("metric_value"),
-    )
     crowded = freeze(known.groupBy("entity_id").count().where(F.col("count") > crowded_above))
     if crowded.isEmpty():
-        versions = _versions_by_window(editions)
+        versions = _versions_by_window(known)
     else:
-        few = editions.join(lookup(crowded), "entity_id", "left_anti")
-        many = editions.join(lookup(crowded), "entity_id", "left_semi")
+        few = known.join(lookup(crowded), "entity_id", "left_anti")
+        many = known.join(lookup(crowded), "entity_id", "left_semi")
         versions = _versions_by_window(few).unionByName(_versions_by_position(many))
     return versions.select(
         "entity_id",
@@ -86,7 +82,17 @@ def totals_as_published(releases: DataFrame, year: int) -> DataFrame:
     ).withColumns({name: indicator(name) for name in ("avg_stay", "avg_cost")})
 
 
-def _versions_by_window(editions: DataFrame) -> DataFrame:
+def _editions(releases: DataFrame) -> DataFrame:
+    """Of a figure's releases published at the same moment, the one with the highest id."""
+    return releases.groupBy(*FIGURE, "published_at").agg(
+        F.max("release_id").alias("release_id"),
+        F.max_by("metric_value", "release_id").alias("metric_value"),
+    )
+
+
+def _versions_by_window(releases: DataFrame) -> DataFrame:
+    """For entities known to have few releases, which lets one shuffle serve every step."""
+    editions = _editions(releases.repartition(*FIGURE))
     timeline = Window.partitionBy(*FIGURE).orderBy("published_at")
     changes = editions.withColumns(
         {"value_before": F.lag("metric_value").over(timeline), "n": F.row_number().over(timeline)}
@@ -99,10 +105,10 @@ def _versions_by_window(editions: DataFrame) -> DataFrame:
     )
 
 
-def _versions_by_position(editions: DataFrame) -> DataFrame:
+def _versions_by_position(releases: DataFrame) -> DataFrame:
     """The same result without a window: number all rows, then join each to its neighbour."""
     order, neighbour = [*FIGURE, "published_at"], [*FIGURE, "n"]
-    numbered = with_position(editions, order, "n")
+    numbered = with_position(_editions(releases), order, "n")
     before = numbered.selectExpr(
         *FIGURE, "n + 1 AS n", "metric_value AS value_before", "true AS follows"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlens import schemas
 from wardlens.functions import periods
 from wardlens.functions.indicators import with_indicators
-from wardlens.operators.completeness import distinct_months, flag_against_median, with_own_median
+from wardlens.operators.completeness import flag_against_median, with_own_median
 from wardlens.vocabulary import ENTITY_MONTH, METRICS, MONTH, SUSPECT_THRESHOLD
 
 FIGURE = (*ENTITY_MONTH, "metric")
@@ -101,17 +101,22 @@ def state_month_totals(editions: DataFrame) -> DataFrame:
 
 
 def suspect_alerts(
-    panel: DataFrame, admissions: DataFrame, threshold: float = SUSPECT_THRESHOLD
+    baseline: DataFrame, editions: DataFrame, threshold: float = SUSPECT_THRESHOLD
 ) -> DataFrame:
-    """The months that were suspect in the panel, or are so once ``admissions`` editions apply.
+    """The months that were suspect in the distinct ``baseline`` months, or are so once revised.
 
-    A revision moves its entity's median, so it can raise or clear alerts on other months too.
+    ``editions`` are the admissions in force. A revision moves its entity's median, so it can
+    raise or clear alerts on other months too.
     """
-    before = distinct_months(panel.select(*ENTITY_MONTH, "admissions")).withColumn(
-        "in_panel", F.lit(True)
+    before = baseline.selectExpr(*ENTITY_MONTH, "admissions", "true AS in_panel")
+    revisions = editions.selectExpr(*ENTITY_MONTH, "metric_value", "true AS revised")
+    # Both sides have one row per month, so one shuffle by entity serves the merge and the medians.
+    months = (
+        before.unionByName(revisions, allowMissingColumns=True)
+        .repartition("entity_id")
+        .groupBy(*ENTITY_MONTH)
+        .agg(*(F.max(c).alias(c) for c in ("admissions", "in_panel", "metric_value", "revised")))
     )
-    revisions = admissions.selectExpr(*ENTITY_MONTH, "metric_value", "true AS revised")
-    months = before.join(revisions, list(ENTITY_MONTH), "full")
     revised = flag_against_median(with_own_median(months), threshold).withColumns(
         {
             "was_suspect": F.expr("suspect AND in_panel IS NOT NULL"),

@@ -109,7 +109,7 @@ def superseded_changes(recognised: DataFrame, layout: ReportLayout = DISTRICT_LA
     )
     sizes = chosen.groupBy("chosen_path").agg(F.count("*").alias("chosen_size"))
     return (
-        rivals.join(sizes, "chosen_path", "left")
+        rivals.join(lookup(sizes), "chosen_path", "left")
         .join(compared, "file_path", "left")
         .fillna(0)
         .withColumn("added", F.expr("chosen_size - changed - unchanged"))

@@ -3,10 +3,12 @@
 File names are no guide: they are typed by hand and archivers garble their accents.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.text import decode_text, strip_white_space
+from wardlens.functions.text import decode_text, lower_letters, strip_white_space
 from wardlens.operators.frames import evaluate_once
 from wardlens.vocabulary import METRICS, OPTIONAL_METRICS, POPULATION
 
@@ -33,6 +35,8 @@ REPORT_TITLES = {
     POPULATION: ("census", ""),
 }
 
+_TITLE_LETTERS = string.ascii_lowercase + "áàâãçéêíóôõúü"
+
 SLOT = ("batch", "metric")
 """A batch has room for one report of each metric."""
 
@@ -60,11 +64,12 @@ def identify_files(files: DataFrame) -> DataFrame:
         title=strip_white_space(F.split_part(top, F.lit("\n"), F.lit(1))),
         subtitle=strip_white_space(F.split_part(top, F.lit("\n"), F.lit(2))),
     )
-    title = F.lower("title")
+    title = lower_letters(F.col("title"), _TITLE_LETTERS)
     data_set = F.coalesce(
         *(F.when(title.rlike(pattern), name) for name, pattern in DATA_SET_PATTERNS.items())
     )
-    routed = evaluate_once(titled, data_set=data_set, topic=F.lower("subtitle"))
+    topic = lower_letters(F.col("subtitle"), _TITLE_LETTERS)
+    routed = evaluate_once(titled, data_set=data_set, topic=topic)
     branches = " ".join(
         f"WHEN data_set = '{source}' AND startswith(topic, '{opening}') THEN '{metric}'"
         for metric, (source, opening) in REPORT_TITLES.items()

@@ -77,8 +77,8 @@ def sweep_sheet(sheet: DataFrame, output_dir: str, search: Search = DEFAULT_SEAR
 
 
 def _write_scores(points: DataFrame, models: kmeans.Models, output_dir: str) -> DataFrame:
-    scores = freeze(segmentation.score_ks(points, models).orderBy("k"))
-    write_locale_csv(scores.coalesce(1), f"{output_dir}/{SCORES}")
+    scores = freeze(segmentation.score_ks(points, models))
+    write_locale_csv(scores, f"{output_dir}/{SCORES}", ["k"])
     return scores
 
 

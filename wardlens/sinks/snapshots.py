@@ -108,14 +108,15 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        published = [name for name in self._at("versions").children() if name.endswith(".json")]
+        self._version = int(published[-1].removesuffix(".json")) if published else 0
 
     def latest(self) -> Snapshot:
         """The newest published version."""
-        names = [name for name in self._at("versions").children() if name.endswith(".json")]
-        if not names:
-            return Snapshot(self.spark, self.root, 0, {})
-        folders = json.loads(self._at(f"versions/{names[-1]}").read_text())
-        return Snapshot(self.spark, self.root, int(names[-1].removesuffix(".json")), folders)
+        while self._listing(self._version + 1).exists():
+            self._version += 1
+        folders = json.loads(self._listing(self._version).read_text()) if self._version else {}
+        return Snapshot(self.spark, self.root, self._version, folders)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         return self.latest().read(table, partitions)
@@ -126,7 +127,7 @@ class SnapshotStore:
         latest = self.latest()
         draft = Draft(self.spark, self.root, latest.version + 1, latest.folders)
         yield draft
-        self._at(f"versions/{draft.version:012d}.json").publish_text(json.dumps(draft.folders))
+        self._listing(draft.version).publish_text(json.dumps(draft.folders))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped updates that the newest version does not read."""
@@ -137,5 +138,8 @@ class SnapshotStore:
             unused += [f"{self.root}/{table}/{name}" for name in names if name not in used]
         return unused
 
+    def _listing(self, version: int) -> Location:
+        return self._at(f"versions/{version:012d}.json")
+
     def _at(self, relative: str) -> Location:
         return Location(self.spark, f"{self.root}/{relative}")

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from wardlens import schemas
 from wardlens.functions import periods
 from wardlens.operators import releases as feed
+from wardlens.operators.completeness import distinct_months
 from wardlens.plans.refresh import set_aside_unknown
 from wardlens.runtime.parallel import run_together
-from wardlens.runtime.workspace import materialized
 from wardlens.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, struct_of
 from wardlens.sinks.snapshots import Draft, SnapshotStore, Table
-from wardlens.vocabulary import SUSPECT_THRESHOLD
+from wardlens.vocabulary import ENTITY_MONTH, SUSPECT_THRESHOLD
 
 _BY_PERIOD = "lpad(string(ref_year), 4, '0') || '-' || lpad(string(ref_month), 2, '0')"
 _BY_PUBLICATION_MONTH = "year(published_day) * 100 + month(published_day)"
@@ -44,6 +44,7 @@ STATE_TOTALS = Table(
     ),
     partition_by="period",
 )
+BASELINE = Table("baseline", schemas.subset(schemas.MONTHLY_PANEL, [*ENTITY_MONTH, "admissions"]))
 ALERTS = Table(
     "suspect_alerts",
     struct_of(
@@ -104,13 +105,18 @@ def update_alerts(
     panel: DataFrame,
     threshold: float = SUSPECT_THRESHOLD,
 ) -> None:
-    """Raise and withdraw the alerts of every entity whose admissions a delivery mentions."""
-    admissions = delivery.where("metric = 'admissions'").select(*FIGURES.schema.names)
-    with store.update() as draft, materialized(feed.newest_editions(admissions)) as news:
-        _upsert_figures(draft, news)
-        touched = news.select("entity_id").distinct()
+    """Raise and withdraw the alerts of every entity whose admissions a delivery mentions.
+
+    The panel is read once, with the first delivery, and kept as the baseline for all others.
+    """
+    admissions = delivery.where("metric = 'admissions'")
+    touched = admissions.select("entity_id").distinct()
+    with store.update() as draft:
+        if not draft.has(BASELINE):
+            draft.replace(BASELINE, distinct_months(panel.select(*BASELINE.schema.names)))
+        _upsert_figures(draft, admissions)
         renewed = feed.suspect_alerts(
-            panel.join(touched, "entity_id", "left_semi"),
+            draft.read(BASELINE).join(touched, "entity_id", "left_semi"),
             draft.read(FIGURES).join(touched, "entity_id", "left_semi"),
             threshold,
         )
