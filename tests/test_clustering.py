@@ -44,6 +44,14 @@ def crowd(shape: str) -> np.ndarray:
     return np.exp(points) if shape == "heavy tails" else points
 
 
+def test_the_sheet_can_be_a_csv_file_with_its_columns_in_any_order(spark, tmp_path):
+    header = ";".join(["note", *reversed(PROFILE_FIGURES), "entity_name", "entity_id"])
+    path = tmp_path / "sheet.csv"
+    path.write_text(f'{header}\r\nx;6;-;4;3;2.5;1,5;"São; Beta";7\r\n', encoding="utf-8-sig")
+    row = queries.read_annual_sheet(spark, str(path)).first()
+    assert row == (7, "São; Beta", 1.5, 2.5, 3, 4, None, 6, True)
+
+
 def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
     figures = figures_of(spark, [[x, 0.1, 1, 1] for x in (0, 1, 4, 6)] + [[99, None, 1, 1]])
     scaler = space.Scaler.fit(figures)

@@ -79,6 +79,14 @@ def test_a_stopped_stream_resumes_where_it_was(spark, awkward_dir, store, name):
     assert store.latest().version == 3
 
 
+def test_an_archive_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, store, tmp_path):
+    feed = read_table(spark, awkward_dir, "metric_releases")
+    feed.repartition(5).write.parquet(str(tmp_path / "metric_releases.parquet"))
+    figures = streams.stream_release_upsert(spark, str(tmp_path), store.root)
+    assert_matches_sql(figures, "stream_release_upsert", awkward_dir)
+    assert store.latest().version == 3 and not (tmp_path / "store" / "deliveries").exists()
+
+
 def test_reports_are_ingested_as_they_land_in_a_folder(store, tmp_path):
     for name, value in (("m.csv", 1), ("z.csv", 2), ("a.csv", 3)):
         file = report(f"batch/{name}", "deaths", "A;2025/Jan", f"1100000001 A;{value}")

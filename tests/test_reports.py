@@ -8,6 +8,7 @@ from tests.support.comparison import assert_same_rows, rows_of
 from wardlens.operators.reports import audit, catalog, parsing
 from wardlens.operators.reports.panel import SettledReports
 from wardlens.operators.reports.parsing import LINES_PER_BLOCK, ReportLayout
+from wardlens.queries.reports import report_selection
 from wardlens.sources.report_folder import read_report_folder
 
 STATES = ReportLayout(code_width=2)
@@ -116,6 +117,11 @@ def test_a_folder_tree_reads_like_the_table(spark, tmp_path):
     assert assert_same_rows(found, expected) == len(files)
 
 
+def test_queries_accept_a_folder_of_downloads(spark, tmp_path):
+    folder = write_files(tmp_path, [report("june/any name.csv", "deaths")])
+    assert rows_of(report_selection(spark, folder)) == [("june", "deaths", "june/any name.csv", 1)]
+
+
 def test_a_folder_can_be_one_batch(spark, tmp_path):
     files = full_batch("beds", {"11 Alfa": 1})
     files[0]["file_path"] = "loose.csv"

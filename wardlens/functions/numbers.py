@@ -1,11 +1,14 @@
-"""Reading numbers that were written for people."""
+"""Reading numbers that were written for people.
 
-import math
+Text is cast only after a pattern has accepted it. A failing ``try_cast`` raises and catches an
+exception, which costs about a hundred times as much as a cast that succeeds.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER = r"[+-]?[0-9]+(?:[.,][0-9]+)?"
+# A double cannot hold more than 308 digits before the decimal mark.
+NUMBER = r"[+-]?[0-9]{1,308}(?:[.,][0-9]+)?"
 MAX_COUNT_DIGITS = 18
 
 
@@ -15,13 +18,11 @@ def parse_number(text: Column) -> Column:
     Spaces and tabs around the number are allowed. Thousands marks, exponents and words such
     as 'NaN' are not.
     """
-    readable = text.rlike(rf"\A[ \t]*{NUMBER}[ \t]*\z")
     number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    finite = (F.octet_length(text) < 300) | (F.abs(number) < math.inf)
-    return F.when(readable & finite, number)
+    return F.when(text.rlike(rf"\A[ \t]*{NUMBER}[ \t]*\z"), number)
 
 
 def parse_count(text: Column) -> Column:
     """The integer left when everything but digits is removed, so '1.100 (*)' is 1100."""
     digits = F.regexp_replace(text, "[^0-9]+", "")
-    return F.when(F.length(digits) <= MAX_COUNT_DIGITS, digits.try_cast("bigint"))
+    return F.when(F.length(digits).between(1, MAX_COUNT_DIGITS), digits.try_cast("bigint"))

@@ -20,6 +20,7 @@ from wardlens.operators.clustering.profiles import (
 )
 from wardlens.operators.clustering.space import (
     AXES,
+    is_usable,
     mean_vector,
     squared_distances,
     standardize,
@@ -27,7 +28,6 @@ from wardlens.operators.clustering.space import (
 )
 from wardlens.operators.frames import group_by_each
 from wardlens.runtime.workspace import lookup, materialize
-from wardlens.sources.annual_sheet import is_usable
 
 SWEPT_KS = (2, 3, 4, 5, 6)
 RESAMPLES = 20

@@ -40,41 +40,46 @@ def newest_editions(releases: DataFrame) -> DataFrame:
     )
 
 
-def align_editions(editions: DataFrame) -> DataFrame:
-    """One wide row per entity and month from the editions in force.
+def editions_by_month(releases: DataFrame, *carried: str) -> DataFrame:
+    """One row per entity and month, with each metric's edition in force, in one aggregation.
 
-    Bit n of ``sent`` tells whether metric n was published at all, since null is also a value.
-    Name and state are those of the highest release id.
+    An edition is a struct, null if the metric was never sent. That is not the same as a figure
+    which was published as missing.
     """
-    bit = " ".join(f"WHEN '{metric}' THEN {1 << n}" for n, metric in enumerate(METRICS))
-    values = (
-        f"CAST(max(if(metric = '{f.name}', metric_value, NULL)) AS {f.dataType.simpleString()})"
-        f" AS {f.name}"
-        for f in schemas.METRIC_COLUMNS
+    edition = f"struct({', '.join([*EDITION_ORDER, 'metric_value', *carried])})"
+    return (
+        known_releases(releases)
+        .groupBy(*ENTITY_MONTH)
+        .agg(*(F.expr(f"max({edition}) FILTER (WHERE metric = '{m}') AS {m}") for m in METRICS))
     )
-    return editions.groupBy(*ENTITY_MONTH).agg(
-        F.expr("max_by(entity_name, release_id) AS entity_name"),
-        F.expr("max_by(state_code, release_id) AS state_code"),
-        *map(F.expr, values),
-        F.expr(f"bit_or(CASE metric {bit} END) AS sent"),
+
+
+def align_releases(releases: DataFrame) -> DataFrame:
+    """The feed as a wide table of the values in force, with the number of metrics sent."""
+    sent = " + ".join(f"int({metric} IS NOT NULL)" for metric in METRICS)
+    return editions_by_month(releases).selectExpr(
+        *ENTITY_MONTH,
+        *(f"{_typed_value(metric, metric)} AS {metric}" for metric in METRICS),
+        f"{sent} AS metrics_sent",
     )
 
 
 def apply_releases(months: DataFrame, releases: DataFrame) -> DataFrame:
     """Overwrite distinct panel months figure by figure, and insert the months that are new.
 
+    A new month takes its name and state from the edition with the highest release id.
     ``outcome`` is 'inserted', 'updated' if a metric now differs, or else 'unchanged'.
     """
-    news = align_editions(newest_editions(releases)).alias("new")
-    old = months.withColumn("stored", F.lit(True)).alias("old")
-    merged = {
-        metric: f"if(getbit(sent, {n}) = 1, new.{metric}, old.{metric})"
-        for n, metric in enumerate(METRICS)
-    }
+    labels = ("entity_name", "state_code")
+    by_id = (f"struct({', '.join(f'{m}.{f}' for f in ('release_id', *labels))})" for m in METRICS)
+    news = editions_by_month(releases, *labels).selectExpr("*", f"greatest({', '.join(by_id)}) top")
+    old = months.withColumn("stored", F.lit(True))
+    merged = {m: f"if(new.{m} IS NULL, old.{m}, {_typed_value(m, f'new.{m}')})" for m in METRICS}
     same = " AND ".join(f"{value} <=> old.{metric}" for metric, value in merged.items())
-    return old.join(news, list(ENTITY_MONTH), "full").selectExpr(
+    both = old.alias("old").join(news.alias("new"), list(ENTITY_MONTH), "full")
+    return both.selectExpr(
         *ENTITY_MONTH,
-        *(f"if(stored, old.{c}, new.{c}) AS {c}" for c in ("entity_name", "state_code")),
+        *(f"if(stored, {label}, top.{label}) AS {label}" for label in labels),
         *(f"{value} AS {metric}" for metric, value in merged.items()),
         f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'"
         " ELSE 'updated' END AS outcome",
@@ -164,3 +169,9 @@ def add_arrivals(counts: DataFrame, arrivals: DataFrame) -> DataFrame:
             F.sum("total_lag_days").alias("total_lag_days"),
         )
     )
+
+
+def _typed_value(metric: str, edition: str) -> str:
+    """SQL for an edition's value, in the type that the panel gives its metric."""
+    kind = schemas.METRIC_COLUMNS[metric].dataType
+    return f"CAST({edition}.metric_value AS {kind.simpleString()})"

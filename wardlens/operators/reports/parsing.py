@@ -86,12 +86,13 @@ def monthly_lines(reports: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT) ->
         .when(label.startswith(PSEUDO_ENTITY_PREFIX), "pseudo")
         .otherwise("entity")
     )
-    return evaluate_once(
-        lines.withColumn("label", strip_blanks(label)),
-        kind=kind,
-        entity_id=F.substring(label, 1, layout.code_width).try_cast("bigint"),
-        entity_name=strip_blanks(F.substr(label, F.lit(layout.code_width + 1))),
-    ).drop("label")
+    code = F.substring(label, 1, layout.code_width).try_cast("bigint")
+    entity = {
+        "entity_id": F.when(F.expr("kind = 'entity'"), code),
+        "entity_name": strip_blanks(F.substr(label, F.lit(layout.code_width + 1))),
+    }
+    labelled = evaluate_once(lines.withColumn("label", strip_blanks(label)), kind=kind)
+    return labelled.withColumns(entity).drop("label")
 
 
 def entity_lines(lines: DataFrame) -> DataFrame:

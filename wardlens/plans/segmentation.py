@@ -70,9 +70,9 @@ def segment_figures(
     return SegmentationRun(run.clusters, output_rows)
 
 
-def sweep_sheet(sheet: DataFrame, output_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
+def sweep_ks(figures: DataFrame, output_dir: str, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Score k = 2 to 6, write the scores as CSV and return them."""
-    points = segmentation.prepare_points(sheet_figures(sheet))
+    points = segmentation.prepare_points(figures)
     return _write_scores(points, kmeans.fit(points, SWEPT_KS, search=search), output_dir)
 
 

@@ -16,8 +16,9 @@ from wardlens.queries.dashboard import EXTRACT_INPUTS
 from wardlens.runtime.workspace import fresh_folder, materialize
 from wardlens.sinks.snapshots import SnapshotStore
 from wardlens.sinks.warehouse import CatalogWarehouse, Warehouse
-from wardlens.sources.annual_sheet import sheet_figures
-from wardlens.sources.tables import read_table, read_tables
+from wardlens.sources.annual_sheet import read_figures
+from wardlens.sources.report_folder import read_report_files
+from wardlens.sources.tables import read_tables
 from wardlens.vocabulary import CLOSED_YEAR, ENTITY, PROFILE_FIGURES
 
 FIRST_LOAD_CUT_OFF = datetime(2026, 9, 1)
@@ -31,7 +32,7 @@ def reports_to_indicators(
 ) -> DataFrame:
     """The main job: reports to four CSV outputs. Returns the annual table as read back."""
     output_dir = output_dir or fresh_folder(spark, "indicators")
-    indicators.indicators_from_reports(read_table(spark, data_dir, "report_files"), output_dir)
+    indicators.indicators_from_reports(read_report_files(spark, data_dir), output_dir)
     return indicators.read_annual_output(spark, output_dir)
 
 
@@ -43,7 +44,7 @@ def reports_to_monthly_fact(
 ) -> DataFrame:
     """Publish the monthly fact of the reports as a typed SQL table, and return that table."""
     return indicators.publish_report_fact(
-        read_table(spark, data_dir, "report_files"),
+        read_report_files(spark, data_dir),
         warehouse or CatalogWarehouse.scratch(spark),
         output_dir or fresh_folder(spark, "report-audit"),
     )
@@ -53,7 +54,7 @@ def segment_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The clustering job on the annual sheet. Returns every entity with its pressure profile."""
-    figures = sheet_figures(read_table(spark, data_dir, "annual_sheet"))
+    figures = read_figures(spark, data_dir)
     run = segmentation.segment_figures(figures, output_dir or fresh_folder(spark, "profiles"))
     return run.clusters
 
@@ -99,7 +100,7 @@ def reports_to_mart(
 ) -> DataFrame:
     """The whole chain from reports to warehouse. Returns the mart's profiles and their figures."""
     mart = build_mart(
-        read_table(spark, data_dir, "report_files"),
+        read_report_files(spark, data_dir),
         output_dir or fresh_folder(spark, "mart"),
         warehouse or CatalogWarehouse.scratch(spark),
     )
@@ -123,7 +124,7 @@ def reports_incremental_load(
 ) -> DataFrame:
     """Load the files from before ``cut_off``, then catch up with the rest. Returns the ledger."""
     store = SnapshotStore(spark, output_dir or fresh_folder(spark, "report-store"))
-    files = read_table(spark, data_dir, "report_files")
+    files = read_report_files(spark, data_dir)
     earlier = F.col("modified_at") < F.lit(cut_off.isoformat()).cast("timestamp_ntz")
     report_store.load_new_reports(store, files.where(earlier))
     report_store.load_new_reports(store, files)

@@ -8,39 +8,38 @@ from wardlens.operators.clustering.published import ProfileModel
 from wardlens.operators.dashboard import with_profile
 from wardlens.operators.fact import monthly_fact
 from wardlens.operators.rollup import consolidate_years
-from wardlens.plans.segmentation import sweep_sheet
+from wardlens.plans.segmentation import sweep_ks
 from wardlens.runtime.workspace import fresh_folder, materialize
-from wardlens.sources.annual_sheet import is_usable, sheet_figures
+from wardlens.sources.annual_sheet import read_figures
 from wardlens.sources.tables import read_table, read_tables
 
 
 def read_annual_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet's figures as numbers, and whether each row has all that clustering needs."""
-    return _figures(spark, data_dir).withColumn("usable", is_usable())
+    return read_figures(spark, data_dir).withColumn("usable", space.is_usable())
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly occupancy repeats each candidate feature."""
-    return space.correlations_with(_figures(spark, data_dir), "occupancy_pct")
+    return space.correlations_with(read_figures(spark, data_dir), "occupancy_pct")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features as z-scores, so that none outweighs the others in a distance."""
-    return space.standardize(_figures(spark, data_dir)).select("entity_id", *space.AXES)
+    return space.standardize(read_figures(spark, data_dir)).select("entity_id", *space.AXES)
 
 
 def kmeans_restarts(
     spark: SparkSession, data_dir: str, k: int = 5, search: Search = DEFAULT_SEARCH
 ) -> DataFrame:
     """The best k-means partition out of many starts, with each point's distance to its mean."""
-    points = segmentation.prepare_points(_figures(spark, data_dir))
+    points = segmentation.prepare_points(read_figures(spark, data_dir))
     return segmentation.partition_with_distances(points, k, search)
 
 
 def k_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cost and silhouette for two to six clusters, also written as CSV."""
-    sheet = read_table(spark, data_dir, "annual_sheet")
-    return sweep_sheet(sheet, output_dir or fresh_folder(spark, "k-sweep"))
+    return sweep_ks(read_figures(spark, data_dir), output_dir or fresh_folder(spark, "k-sweep"))
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_within_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three profiles inside each state, which compares districts with their own neighbours."""
     registry = read_table(spark, data_dir, "entity_registry").select("entity_id", "state_code")
-    located = _figures(spark, data_dir).join(registry, "entity_id")
+    located = read_figures(spark, data_dir).join(registry, "entity_id")
     return segmentation.profiles_within(located, ["state_code"])
 
 
@@ -64,7 +63,7 @@ def assign_nearest_profile(
 ) -> DataFrame:
     """Store a model of the published profiles, and score the unlabelled entities with it."""
     path = f"{output_dir or fresh_folder(spark, 'model')}/profile_model"
-    figures, labels = _figures(spark, data_dir), _labels(spark, data_dir)
+    figures, labels = read_figures(spark, data_dir), _labels(spark, data_dir)
     ProfileModel.learn(figures, labels).save(spark, path)
     unlabelled = figures.join(labels.where("cluster_name IS NOT NULL"), "entity_id", "left_anti")
     scored = ProfileModel.load(spark, path).score(unlabelled)
@@ -73,7 +72,8 @@ def assign_nearest_profile(
 
 def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How firmly each entity belongs to its profile under other starts and resampled data."""
-    return segmentation.profile_stability(segmentation.prepare_points(_figures(spark, data_dir)))
+    points = segmentation.prepare_points(read_figures(spark, data_dir))
+    return segmentation.profile_stability(points)
 
 
 def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published profile would still earn its name from its members' means."""
-    return profiles.check_published_names(_members(spark, data_dir).where(is_usable()))
+    return profiles.check_published_names(_members(spark, data_dir).where(space.is_usable()))
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,25 +113,21 @@ def cluster_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How entities moved between the published profiles from one full year to the next."""
-    model = ProfileModel.learn(_figures(spark, data_dir), _labels(spark, data_dir))
+    model = ProfileModel.learn(read_figures(spark, data_dir), _labels(spark, data_dir))
     fact = monthly_fact(*read_tables(spark, data_dir, "monthly_panel", "population_estimates"))
     return published.profile_moves(consolidate_years(fact), model)
 
 
-def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheet_figures(read_table(spark, data_dir, "annual_sheet"))
-
-
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cluster_labels")
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_profile(_figures(spark, data_dir), _labels(spark, data_dir))
+    return with_profile(read_figures(spark, data_dir), _labels(spark, data_dir))
 
 
 def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = space.standardize(_figures(spark, data_dir)).select("entity_id", *space.AXES)
+    points = space.standardize(read_figures(spark, data_dir)).select("entity_id", *space.AXES)
     return with_profile(points, _labels(spark, data_dir))
 
 

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import history
-from wardlens.operators.releases import align_editions, newest_editions
+from wardlens.operators.releases import align_releases
 from wardlens.plans import refresh
 from wardlens.runtime.workspace import fresh_folder
 from wardlens.sinks.snapshots import SnapshotStore
 from wardlens.sources.tables import read_table
-from wardlens.vocabulary import CLOSED_YEAR, ENTITY_MONTH, METRICS
+from wardlens.vocabulary import CLOSED_YEAR
 
 
 def align_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as one row per entity and month, with the newest edition of each metric."""
-    aligned = align_editions(newest_editions(_releases(spark, data_dir)))
-    return aligned.selectExpr(*ENTITY_MONTH, *METRICS, "bit_count(sent) AS metrics_sent")
+    return align_releases(_releases(spark, data_dir))
 
 
 def merge_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries on the downloaded report files."""
+"""Queries on report files. Here ``data_dir`` may also be a real folder tree of downloads."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,12 +6,12 @@ from wardlens.operators.reports import audit, catalog, parsing
 from wardlens.operators.reports.parsing import DISTRICT_LAYOUT, ReportLayout
 from wardlens.plans import indicators
 from wardlens.runtime.workspace import fresh_folder
-from wardlens.sources.tables import read_table
+from wardlens.sources.report_folder import read_report_files
 
 
 def report_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file with its two title lines and the metric they announce, if any."""
-    reports = catalog.identify_files(_files(spark, data_dir).where(catalog.is_csv()))
+    reports = catalog.identify_files(read_report_files(spark, data_dir).where(catalog.is_csv()))
     return reports.select("file_path", "title", "subtitle", "metric")
 
 
@@ -22,7 +22,7 @@ def report_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_missing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that each batch lacks, and whether that keeps the batch from being loaded."""
-    return catalog.missing_reports(_files(spark, data_dir))
+    return catalog.missing_reports(read_report_files(spark, data_dir))
 
 
 def report_monthly_values(
@@ -43,7 +43,7 @@ def report_population_values(
 def report_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The complete batches as one entity-by-month table. Conflicting figures are listed aside."""
     output_dir = output_dir or fresh_folder(spark, "report-panel")
-    return indicators.load_reports(_files(spark, data_dir), output_dir).panel()
+    return indicators.load_reports(read_report_files(spark, data_dir), output_dir).panel()
 
 
 def report_conflicts(
@@ -51,7 +51,7 @@ def report_conflicts(
 ) -> DataFrame:
     """The figures that the panel leaves empty because the reports disagree on them."""
     output_dir = output_dir or fresh_folder(spark, "report-conflicts")
-    return indicators.load_reports(_files(spark, data_dir), output_dir).conflicts()
+    return indicators.load_reports(read_report_files(spark, data_dir), output_dir).conflicts()
 
 
 def report_quarantine(
@@ -59,7 +59,7 @@ def report_quarantine(
 ) -> DataFrame:
     """The lines that are skipped, unreadable or contradictory. Their text is stored aside."""
     output_dir = output_dir or fresh_folder(spark, "quarantine")
-    return indicators.quarantine_lines(_files(spark, data_dir), output_dir).drop("line")
+    return indicators.quarantine_lines(read_report_files(spark, data_dir), output_dir).drop("line")
 
 
 def report_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +74,8 @@ def report_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_superseded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each download that lost out differs from the one that is loaded in its place."""
-    return audit.superseded_changes(catalog.recognised_reports(_files(spark, data_dir)))
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_files")
+    return audit.superseded_changes(catalog.recognised_reports(read_report_files(spark, data_dir)))
 
 
 def _chosen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.chosen_reports(_files(spark, data_dir))
+    return catalog.chosen_reports(read_report_files(spark, data_dir))

@@ -1,6 +1,6 @@
 """The annual sheet: six figures per entity, handed to the clustering job as text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import schemas
@@ -9,9 +9,17 @@ from wardlens.functions.numbers import parse_number
 from wardlens.headers import from_portuguese
 from wardlens.operators.frames import evaluate_once
 from wardlens.sources.locale_csv import read_text_cells
+from wardlens.sources.tables import read_table
 from wardlens.vocabulary import ENTITY, FEATURES, PROFILE_FIGURES
 
 
+def read_figures(spark: SparkSession, path: str) -> DataFrame:
+    """The figures of a '.csv' sheet, or of the ``annual_sheet`` table in a folder."""
+    if path.endswith(".csv"):
+        return sheet_figures(read_sheet_csv(spark, path))
+    return sheet_figures(read_table(spark, path, "annual_sheet"))
+
+
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a sheet from ';' CSV. Columns go by their English or Portuguese header."""
     cells = read_text_cells(spark, path)
@@ -27,8 +35,3 @@ def sheet_figures(sheet: DataFrame) -> DataFrame:
     numbers = {name: parse_number(F.col(name)) for name in PROFILE_FIGURES}
     features = {name: numbers.pop(name) for name in FEATURES}
     return evaluate_once(sheet, **features).withColumns(numbers).select(*ENTITY, *PROFILE_FIGURES)
-
-
-def is_usable() -> Column:
-    """Whether a row of figures has every feature that clustering needs."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.runtime.files import Location
+from wardlens.sources.tables import read_table, table_path
 
 TOP_LEVEL_BATCH = "."
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -17,6 +18,13 @@ _UTC_MODIFIED_AT = """
 """
 
 
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``report_files`` table if the folder has one, and else the files of the folder itself."""
+    if Location(spark, table_path(folder, "report_files")).exists():
+        return read_table(spark, folder, "report_files")
+    return read_report_folder(spark, folder)
+
+
 def read_report_folder(spark: SparkSession, folder: str, single_batch: bool = False) -> DataFrame:
     """Read every file below a folder.
 
