@@ -8,6 +8,7 @@ from tests.support.builders import csv_lines, sheet_row, table, write_tables
 from tests.support.comparison import assert_same_rows, connect, rows_of
 from wardlens.errors import ClusteringError
 from wardlens.operators.clustering import kmeans, profiles, segmentation, silhouette, space
+from wardlens.operators.clustering.grid import CELL_BUDGET
 from wardlens.operators.dashboard import with_profile
 from wardlens.queries import jobs
 from wardlens.queries import profiles as queries
@@ -132,15 +133,15 @@ def test_the_best_of_many_starts_is_kept(spark, data_dir):
     assert found["distance"].to_numpy() == pytest.approx(gaps)
 
 
-def test_groups_do_not_depend_on_how_the_input_is_partitioned(spark):
-    figures = figures_of(spark, crowd("plain"))
-    first, second = (
-        segmentation.partition_with_distances(
-            segmentation.prepare_points(figures.repartition(parts), budget=SMALL_BUDGET), 3
-        )
-        for parts in (1, 7)
-    )
-    assert_same_rows(first, second)
+@pytest.mark.parametrize("budget", [SMALL_BUDGET, CELL_BUDGET])
+def test_even_a_single_start_does_not_depend_on_how_the_input_is_partitioned(spark, budget):
+    figures = figures_of(spark, crowd("a third are equal"))
+
+    def groups(partitions):
+        points = segmentation.prepare_points(figures.repartition(partitions), budget=budget)
+        return segmentation.partition_with_distances(points, 5, kmeans.Search(starts=1))
+
+    assert_same_rows(groups(1), groups(7))
 
 
 def test_fewer_distinct_points_than_clusters_is_an_error(spark):

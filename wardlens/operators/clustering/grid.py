@@ -18,9 +18,10 @@ CELL_BUDGET = 8_000
 
 # Cells per unit of asinh(coordinate). That scale widens cells towards the outliers and keeps
 # standardised data within 15 units of zero, so the coarsest grid never has over 9**4 cells.
-# Fine grids are needed only for tightly packed points. The finest tells doubles apart.
-USUAL_RESOLUTIONS = tuple(2 ** (step / 2) for step in range(-4, 9))
-FINE_RESOLUTIONS = tuple(4.0**step for step in range(3, 27))
+# Fine grids are needed only for tightly packed points. The exact one tells doubles apart.
+USUAL_RESOLUTIONS = (0.25, 0.5, *(2 ** (step / 3) for step in range(10)))
+FINE_RESOLUTIONS = tuple(2 ** (step / 2) for step in range(7, 104))
+EXACT_RESOLUTION = 2.0**52
 
 _WARPED = {f"warped_{axis}": f"asinh({axis})" for axis in AXES}
 _CELL = f"xxhash64({', '.join(f'rint({axis} * resolution)' for axis in _WARPED)}) AS cell"
@@ -55,16 +56,12 @@ def _finest_grids(
     placed: DataFrame, by: Sequence[str], budget: int, resolutions: Sequence[float]
 ) -> DataFrame:
     """Count each group's occupied cells at every resolution in one pass, and pick one."""
-    finest = F.coalesce(
-        F.when(F.max("points") <= budget, FINE_RESOLUTIONS[-1]),
-        F.max(F.when(F.col("cells") <= budget, F.col("resolution"))),
-        F.lit(resolutions[0]),
-    )
+    affordable = F.when(F.col("cells") <= budget, F.col("resolution")).otherwise(resolutions[0])
     return freeze(
-        placed.withColumn("resolution", F.explode(vector(resolutions)))
+        placed.withColumn("resolution", F.explode(vector([*resolutions, EXACT_RESOLUTION])))
         .selectExpr(*by, "resolution", _CELL)
         .groupBy(*by, "resolution")
-        .agg(F.count("*").alias("points"), F.approx_count_distinct("cell").alias("cells"))
+        .agg(F.approx_count_distinct("cell").alias("cells"))
         .groupBy(*by)
-        .agg(finest.alias("resolution"))
+        .agg(F.max(affordable).alias("resolution"))
     )

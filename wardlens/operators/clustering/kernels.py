@@ -5,6 +5,7 @@ executors with the task, so they need not have the package installed.
 """
 
 import sys
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -16,25 +17,19 @@ WORTHWHILE_MOVE = 1e-4
 DISTANCES_PER_STRIP = 32_768
 
 
-def kmeans_start(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Run one k-means++ start to convergence; return its cost and its centres, one per row."""
-    centres = _seed_centres(cells, weights, k, random)
-    moments = cells * weights
-    labels = None
-    for _ in range(MAX_STEPS):
-        squared = _squared_distances(centres.T, cells)
-        nearest = _nearest(squared)
-        if np.array_equal(nearest, labels) and not _move_one_cell(squared, weights, nearest):
-            break
-        labels = nearest
-        sizes = np.bincount(labels, weights, k)
-        sums = np.column_stack([np.bincount(labels, axis, k) for axis in moments])
-        centres = sums / np.maximum(sizes, 1)[:, None]
-        if not sizes.all():
-            centres[sizes.argmin()] = cells[:, squared.min(axis=0).argmax()]
-    return float(squared.min(axis=0) @ weights), centres
+def best_start(
+    cells: np.ndarray, weights: np.ndarray, k: int, seeds: Iterable[Sequence[int]]
+) -> tuple[float, list[list[float]]]:
+    """The cost and sorted centres of the cheapest of several starts.
+
+    The last bits of the input depend on the order in which Spark added things up. Cells and
+    costs are compared at single precision first, so that those bits decide nothing.
+    """
+    order = np.lexsort([*cells, *cells.astype(np.float32)])
+    cells, weights = np.ascontiguousarray(cells[:, order]), weights[order]
+    outcomes = (_run_start(cells, weights, k, np.random.default_rng(seed)) for seed in seeds)
+    cost, centres = min(outcomes, key=lambda outcome: np.float32(outcome[0]))
+    return cost, sorted(centres.tolist())
 
 
 def distance_sums(
@@ -64,6 +59,27 @@ def distance_sums(
     return left_sums, right_sums
 
 
+def _run_start(
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Run one k-means++ start to convergence; return its cost and its centres, one per row."""
+    centres = _seed_centres(cells, weights, k, random)
+    moments = cells * weights
+    labels = None
+    for _ in range(MAX_STEPS):
+        squared = _squared_distances(centres.T, cells)
+        nearest = _nearest(squared)
+        if np.array_equal(nearest, labels) and not _move_one_cell(squared, weights, nearest):
+            break
+        labels = nearest
+        sizes = np.bincount(labels, weights, k)
+        sums = np.column_stack([np.bincount(labels, axis, k) for axis in moments])
+        centres = sums / np.maximum(sizes, 1)[:, None]
+        if not sizes.all():
+            centres[sizes.argmin()] = cells[:, squared.min(axis=0).argmax()]
+    return float(squared.min(axis=0) @ weights), centres
+
+
 def _squared_distances(few: np.ndarray, many: np.ndarray) -> np.ndarray:
     total = np.zeros((few.shape[1], many.shape[1]))
     gaps = np.empty_like(total)

@@ -134,19 +134,12 @@ def _best_starts(
         k, first = int(key[-2]), int(key[-1])
         if len(task) < k:
             return pd.DataFrame(columns=names)
-        task = task.sort_values("cell")
-        coordinates = np.ascontiguousarray(task[axes].to_numpy().T)
-        weights = task["weight"].to_numpy(float)
-        cost, centres = min(
-            (
-                kernels.kmeans_start(coordinates, weights, k, np.random.default_rng([seed, k, n]))
-                for n in range(first, min(first + STARTS_PER_TASK, starts))
-            ),
-            key=lambda outcome: np.float32(outcome[0]),
-        )
+        seeds = [(seed, k, n) for n in range(first, min(first + STARTS_PER_TASK, starts))]
+        coordinates, weights = task[axes].to_numpy().T, task["weight"].to_numpy(float)
+        cost, centres = kernels.best_start(coordinates, weights, k, seeds)
         # Cells without scatter are the points themselves, so nothing is left to refine.
         settled = not task["scatter"].any()
-        best = (*key[1:], cost, sorted(centres.tolist()), len(task), settled)
+        best = (*key[1:], cost, centres, len(task), settled)
         return pd.DataFrame([best], columns=names)
 
     number = F.col("nth_k") * len(first_starts) + F.col("nth_task")
