@@ -33,7 +33,7 @@ from wardlens.vocabulary import HIGH_PRESSURE
 STATES = {"11 Alfa": 10, "23 São Beta": 50, "35 Gama; Sul": 30, "41 Delta": 21, "53 Épsilon": 77}
 
 
-def test_state_reports_become_portuguese_indicators_and_then_profiles(spark, tmp_path):
+def test_state_reports_become_portuguese_indicators_profiles_and_a_dashboard(spark, tmp_path):
     raw, out = write_files(tmp_path / "raw", full_batch("any", STATES)), tmp_path / "out"
     cli.main(["indicators", raw, str(out), "--code-width", "2", "--single-batch", "--portuguese"])
     fact, annual = csv_lines(out / "monthly_fact"), csv_lines(out / "annual_indicators")
@@ -43,13 +43,17 @@ def test_state_reports_become_portuguese_indicators_and_then_profiles(spark, tmp
     assert [line[:2] for line in annual[1:]] == ["53", "23", "35", "41", "11"]
     assert [len(csv_lines(out / name)) for name in ("national_kpis", "suspect_months")] == [2, 1]
 
-    cli.main(["segment", str(out / "annual_indicators"), str(out), "-k", "2"])
+    cli.main(["segment", str(out / "annual_indicators"), str(out), "-k", "2", "--portuguese"])
     profiles = csv_lines(out / "cluster_profiles")
     assert [line[:9] for line in profiles[1:]] == ["Cluster 0", "Cluster 1"]
     assert len(csv_lines(out / "clusters")) == 1 + len(STATES)
     assert csv_lines(out / "k_scores")[-2:] == ["5;5;;", "6;5;;"]
     assert all(label[3:] in "".join(csv_lines(out / "cluster_members")) for label in STATES)
 
+    cli.main(["report-dashboard", str(out), "--region", "Sudeste", "--portuguese"])
+    (detail,) = spark.read.parquet(str(out / "dashboard" / "detail")).collect()
+    assert detail.entity_name == "Gama; Sul" and detail.cluster_name.startswith("Cluster")
+
 
 def test_a_single_batch_without_a_required_report_stops_the_job(spark, tmp_path):
     raw = write_files(tmp_path / "raw", full_batch("any", STATES)[1:])
@@ -163,6 +167,16 @@ def test_a_release_can_unsettle_months_that_it_does_not_mention(spark, tmp_path)
         assert sizes == [6, 2, 1]
 
 
+def test_a_new_population_reaches_entities_that_have_no_release(spark, tmp_path):
+    for residents in (500, 600):
+        estimates = [{"entity_id": 1, "ref_year": 2025, "population": residents}]
+        folder = write_tables(
+            tmp_path / str(residents), monthly_panel=series([7]), population_estimates=estimates
+        )
+        annual = jobs.monthly_refresh(spark, folder, str(tmp_path / "store"))
+        assert annual.first().population == residents
+
+
 def test_merging_again_changes_nothing_and_spares_other_years(spark, small_dir, tmp_path):
     first = releases.merge_releases(spark, small_dir, str(tmp_path))
     second = releases.merge_releases(spark, small_dir, str(tmp_path))

@@ -13,6 +13,7 @@ from wardlens.operators.clustering.profiles import PROFILE_COUNT
 from wardlens.operators.dashboard import Slicers
 from wardlens.operators.reports.parsing import DISTRICT_LAYOUT, ReportLayout
 from wardlens.plans import backfill, indicators, report_store, segmentation
+from wardlens.plans.dashboard import refresh_from_outputs
 from wardlens.plans.mart import build_mart
 from wardlens.queries import jobs
 from wardlens.queries.listing import all_queries
@@ -45,7 +46,7 @@ _OPTIONS = {
     "--threshold": {"type": float, "default": SUSPECT_THRESHOLD, "help": "for suspect months"},
     "--code-width": {"type": int, "default": DISTRICT_LAYOUT.code_width, "help": "2 for states"},
     "--single-batch": {"action": "store_true", "help": "treat the whole folder as one batch"},
-    "--portuguese": {"action": "store_true", "help": "write Portuguese column headers"},
+    "--portuguese": {"action": "store_true", "help": "the CSV has Portuguese column headers"},
     "-k": {"type": int, "default": PROFILE_COUNT, "help": "number of clusters"},
     "--starts": {"type": int, "default": DEFAULT_SEARCH.starts},
     "--seed": {"type": int, "default": DEFAULT_SEARCH.seed},
@@ -81,12 +82,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
 
     reading = "--code-width --single-batch"
+    slicing = "--year --all-years --region --cluster --entity"
     command("indicators", _indicators, f"reports output --year --threshold {reading} --portuguese")
     command("segment", _segment, "sheet output -k --starts --seed --portuguese")
     command("mart", _mart, f"reports output --year --threshold {reading} --database --jdbc-url")
-    command("warehouse", _warehouse, "tables output --database --jdbc-url")
-    command("dashboard", _dashboard, "tables output --year --all-years --region --cluster --entity")
-    command("refresh", _refresh, "tables store")
+    command("warehouse", _warehouse, "tables output --year --database --jdbc-url")
+    command("dashboard", _dashboard, f"tables output {slicing}")
+    command("report-dashboard", _report_dashboard, f"output {slicing} --portuguese")
+    command("refresh", _refresh, "tables store --year")
     command("backfill", _backfill, "tables store --rebuild")
     command("load-reports", _load_reports, f"reports store {reading}")
     command("follow-reports", _follow_reports, f"reports store {reading} --interval")
@@ -123,18 +126,24 @@ def _mart(spark: SparkSession, args: Arguments) -> None:
 
 def _warehouse(spark: SparkSession, args: Arguments) -> None:
     """Load the fact, annual and cluster tables into a SQL store and verify them."""
-    jobs.warehouse_load(spark, args.tables, _target(spark, args)).show(truncate=False)
+    jobs.warehouse_load(spark, args.tables, _target(spark, args), args.year).show(truncate=False)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Renew the dashboard's extract and the data behind its visuals."""
-    slicers = Slicers(None if args.all_years else True, args.region, args.cluster, args.entity)
-    jobs.dashboard_refresh(spark, args.tables, args.output, args.year, slicers).show(vertical=True)
+    measures = jobs.dashboard_refresh(spark, args.tables, args.output, args.year, _slicers(args))
+    measures.show(vertical=True)
+
+
+def _report_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Build the dashboard's data from the outputs of 'indicators' and 'segment'."""
+    datasets = refresh_from_outputs(spark, args.output, args.year, _slicers(args), args.portuguese)
+    datasets["measures"].show(vertical=True)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Merge new and revised figures into the stored tables."""
-    jobs.monthly_refresh(spark, args.tables, args.store)
+    jobs.monthly_refresh(spark, args.tables, args.store, args.year)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -182,6 +191,10 @@ def _report_files(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_report_folder(spark, args.reports, args.single_batch)
 
 
+def _slicers(args: Arguments) -> Slicers:
+    return Slicers(None if args.all_years else True, args.region, args.cluster, args.entity)
+
+
 def _target(spark: SparkSession, args: Arguments) -> Warehouse:
     if args.jdbc_url:
         return JdbcWarehouse(spark, args.jdbc_url)

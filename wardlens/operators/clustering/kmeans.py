@@ -8,7 +8,6 @@ k is then iterated on the points themselves, all models sharing each pass, until
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -16,7 +16,7 @@ from wardlens.operators.fact import derive_fact
 from wardlens.operators.ordering import with_position
 from wardlens.operators.population import attach_population
 from wardlens.runtime.workspace import materialize
-from wardlens.vocabulary import ALL_CODE, ALL_LABEL, CLOSED_YEAR, MONTH, NONE_LABEL
+from wardlens.vocabulary import ALL_CODE, ALL_LABEL, CLOSED_YEAR, ENTITY, MONTH, NONE_LABEL
 
 DETAIL_MEASURES = ("occupancy_pct", "avg_stay", "avg_cost", "beds_per_1k")
 
@@ -87,6 +87,17 @@ def build_extract(
     return with_slicer_columns(fact, year).select(*schemas.DASHBOARD_EXTRACT.names)
 
 
+def extract_of_reports(fact: DataFrame, clusters: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
+    """The extract of a fact that came from reports, for which there is no registry.
+
+    The first two digits of a code are its state, and the name serves as the chart label.
+    """
+    labelled = fact.join(clusters.select(*ENTITY, "cluster_name"), list(ENTITY), "left").selectExpr(
+        "*", "bigint(left(string(entity_id), 2)) AS state_code", "entity_name AS entity_abbr"
+    )
+    return with_slicer_columns(labelled, year).select(*schemas.DASHBOARD_EXTRACT.names)
+
+
 def cards(months: DataFrame, selections: Mapping[str, Slicers]) -> DataFrame:
     """The four cards under each named selection, from a single pass over the rows."""
     flags = {f"in_{n}": slicers.condition() for n, slicers in enumerate(selections.values())}

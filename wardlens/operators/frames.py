@@ -27,3 +27,9 @@ def group_by_each(rows: DataFrame, key: str, values: Iterable[str | int]) -> Gro
     """
     listed = local_table(rows.sparkSession, zip(values), subset(rows.schema, [key]))
     return rows.unionByName(listed, allowMissingColumns=True).groupBy(key)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes when any of a set of distinct rows does, whatever their order."""
+    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return f"{count}:{digest}"

@@ -130,16 +130,17 @@ def _header_problems(reports: DataFrame, layout: ReportLayout) -> DataFrame:
 
 def _line_problems(lines: DataFrame) -> DataFrame:
     overlong = parsing.overlong_lines(lines).selectExpr(*_LINE, "'too_many_cells' AS reason")
-    junk = F.col("metric_value").isNull() & ~strip_blanks(F.col("cell")).isin(
-        *parsing.MISSING_CELLS
-    )
+    marked_missing = strip_blanks(F.col("cell")).isin(*parsing.MISSING_CELLS)
+    junk = F.isnull("metric_value") & ~marked_missing
     unreadable = parsing.month_cells(parsing.entity_lines(lines)).where(junk)
     return overlong.unionByName(unreadable.selectExpr(*_LINE, "'bad_number' AS reason").distinct())
 
 
 def _conflicting_lines(lines: DataFrame) -> DataFrame:
-    """Only a series that stands on several lines can conflict, so only those go cell by cell."""
-    repeated = materialize(lines.groupBy(*_SERIES).count().where("count > 1"))
+    """Only a series with several unequal lines can conflict, so only those go cell by cell."""
+    digest = F.xxhash64("line", "columns")
+    series = lines.groupBy(*_SERIES).agg((F.min(digest) < F.max(digest)).alias("unequal"))
+    repeated = materialize(series.where("unequal"))
     cells = materialize(
         parsing.month_cells(lines.join(repeated, list(_SERIES), "left_semi"))
         .select(*_LINE, *_SERIES, "period", "metric_value")

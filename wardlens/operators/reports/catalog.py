@@ -103,6 +103,7 @@ def chosen_reports(files: DataFrame) -> DataFrame:
 
 def missing_reports(files: DataFrame) -> DataFrame:
     """The reports that each batch lacks, and whether it cannot be loaded without them."""
+    # The set holds at most the eleven metrics, however many files a batch has.
     found = identify_files(files).groupBy("batch").agg(F.collect_set("metric").alias("found"))
     lacking = F.array_except(F.lit([*METRICS, POPULATION]), "found")
     return found.select("batch", F.explode(lacking).alias("metric")).withColumn(

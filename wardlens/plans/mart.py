@@ -5,16 +5,14 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlens import schemas
 from wardlens.operators.clustering.kmeans import DEFAULT_SEARCH, Search
+from wardlens.operators.frames import fingerprint
 from wardlens.operators.reports.parsing import DISTRICT_LAYOUT, ReportLayout
 from wardlens.plans import indicators, segmentation
 from wardlens.plans.warehouse import MART, load_warehouse, read_mart
 from wardlens.runtime.files import Location
 from wardlens.sinks.warehouse import Warehouse
-from wardlens.sources.locale_csv import read_locale_csv
 from wardlens.vocabulary import CLOSED_YEAR, ENTITY, SUSPECT_THRESHOLD
 
 log = logging.getLogger(__name__)
@@ -37,8 +35,7 @@ def build_mart(
     A rerun skips a stage whose note still matches the files and settings.
     """
     spark = files.sparkSession
-    digest = F.bit_xor(F.xxhash64("file_path", "modified_at"))
-    inputs = f"{tuple(files.agg(F.count('*'), digest).first())} {year} {threshold} {layout}"
+    inputs = f"{fingerprint(files.select('file_path', 'modified_at'))} {year} {threshold} {layout}"
 
     run = _run_stage(
         spark,
@@ -57,7 +54,7 @@ def build_mart(
     def load() -> None:
         fact = run.fact if run else indicators.read_fact_output(spark, output_dir)
         annual = indicators.read_annual_output(spark, output_dir)
-        clusters = read_locale_csv(spark, f"{output_dir}/{segmentation.CLUSTERS}", schemas.CLUSTERS)
+        clusters = segmentation.read_clusters_output(spark, output_dir)
         load_warehouse(warehouse, fact, clusters, annual, year, label_key=ENTITY)
 
     _run_stage(

@@ -1,5 +1,6 @@
 """The monthly update: merge releases into the stored panel and renew what depends on it."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from wardlens.operators import releases as feed
 from wardlens.operators import rollup
 from wardlens.operators.completeness import SUSPECT_COLUMNS, distinct_months, suspect_months
 from wardlens.operators.fact import fact_of_months
+from wardlens.operators.frames import fingerprint
+from wardlens.operators.population import latest_population
 from wardlens.runtime.parallel import run_together
 from wardlens.runtime.workspace import materialized
 from wardlens.schemas import DOUBLE, LONG, STRING, struct_of
@@ -42,6 +45,9 @@ NATIONAL = Table(
     ),
 )
 
+_BASIS = "derived_from"
+"""The note that says what, besides the panel, the stored fact and its summaries are valid for."""
+
 
 def store_panel(store: SnapshotStore, panel: DataFrame) -> None:
     """Start the stored panel from a table of months, unless the store already has one."""
@@ -51,25 +57,11 @@ def store_panel(store: SnapshotStore, panel: DataFrame) -> None:
             draft.replace(PANEL, months)
 
 
-def store_derived_tables(
-    store: SnapshotStore,
-    estimates: DataFrame,
-    year: int = CLOSED_YEAR,
-    threshold: float = SUSPECT_THRESHOLD,
-) -> None:
-    """Compute the fact and all tables built on it afresh from the stored panel.
-
-    This is needed once at the start, and again when population, year or threshold change.
-    """
-    with store.update() as draft:
-        fact = draft.replace(FACT, fact_of_months(draft.read(PANEL), estimates, threshold))
-        _replace_summaries(draft, fact, rollup.consolidate_year(fact, year))
-
-
 def merge_releases(store: SnapshotStore, releases: DataFrame) -> DataFrame:
     """Upsert releases into the stored panel; return it with this merge's ``outcome`` per row."""
     with store.update() as draft:
         _merge(draft, releases)
+        draft.notes.pop(_BASIS, None)
     return draft.read(PANEL).selectExpr(
         *ENTITY_MONTH,
         "entity_name",
@@ -79,32 +71,6 @@ def merge_releases(store: SnapshotStore, releases: DataFrame) -> DataFrame:
     )
 
 
-def refresh_tables(
-    store: SnapshotStore,
-    releases: DataFrame,
-    estimates: DataFrame,
-    year: int = CLOSED_YEAR,
-    threshold: float = SUSPECT_THRESHOLD,
-) -> None:
-    """Merge releases, recompute the entities they touch, and publish all tables together.
-
-    One release can move an entity's median and with it the flag of any month, so a touched
-    entity is recomputed for all its months. The rows of other entities are carried over.
-    """
-    entities = feed.known_releases(releases).select("entity_id").distinct()
-    with store.update() as draft, materialized(entities) as touched:
-        _merge(draft, releases)
-
-        def carried_over(table: Table) -> DataFrame:
-            return draft.read(table).join(touched, "entity_id", "left_anti")
-
-        months = draft.read(PANEL).join(touched, "entity_id", "left_semi")
-        renewed = fact_of_months(months, estimates, threshold)
-        fact = draft.replace(FACT, carried_over(FACT).unionByName(renewed))
-        annual = rollup.consolidate_year(fact.join(touched, "entity_id", "left_semi"), year)
-        _replace_summaries(draft, fact, carried_over(ANNUAL).unionByName(annual))
-
-
 def run_monthly_update(
     store: SnapshotStore,
     panel: DataFrame,
@@ -113,11 +79,24 @@ def run_monthly_update(
     year: int = CLOSED_YEAR,
     threshold: float = SUSPECT_THRESHOLD,
 ) -> DataFrame:
-    """Set up whatever the store lacks, apply the releases and return the stored annual table."""
+    """Apply releases to all stored tables at once, and return the stored annual table.
+
+    ``panel`` only starts a new store. The derived tables are computed in full at the start, and
+    again whenever population, year or threshold differ from the last run.
+    """
+    derive_fact = partial(fact_of_months, estimates=estimates, threshold=threshold)
+    basis = f"{fingerprint(latest_population(estimates))} {year} {threshold}"
     store_panel(store, panel)
-    if not store.latest().has(FACT):
-        store_derived_tables(store, estimates, year, threshold)
-    refresh_tables(store, releases, estimates, year, threshold)
+    if store.latest().notes.get(_BASIS) != basis:
+        with store.update() as draft:
+            fact = draft.replace(FACT, derive_fact(draft.read(PANEL)))
+            _replace_summaries(draft, fact, rollup.consolidate_year(fact, year))
+            draft.notes[_BASIS] = basis
+    with store.update() as draft:
+        changes = _merge(draft, releases).where("outcome <> 'unchanged'")
+        with materialized(changes.select("entity_id").distinct()) as changed:
+            if not changed.isEmpty():
+                _renew_entities(draft, changed, derive_fact, year)
     return store.read(ANNUAL)
 
 
@@ -127,13 +106,33 @@ def set_aside_unknown(draft: Draft, releases: DataFrame) -> None:
     draft.append(SET_ASIDE, unseen)
 
 
-def _merge(draft: Draft, releases: DataFrame) -> None:
-    def upsert() -> None:
+def _merge(draft: Draft, releases: DataFrame) -> DataFrame:
+    """Rewrite the years of the panel that releases touch, and return those."""
+
+    def upsert() -> DataFrame:
         years = PANEL.partitions_of(feed.known_releases(releases))
         merged = feed.apply_releases(draft.read(PANEL, years), releases)
-        draft.replace(PANEL, merged.withColumn("merged_in", F.lit(draft.version)), years)
+        return draft.replace(PANEL, merged.withColumn("merged_in", F.lit(draft.version)), years)
+
+    set_aside = partial(set_aside_unknown, draft, releases)
+    return run_together(draft.spark, upsert=upsert, set_aside=set_aside)["upsert"]
+
+
+def _renew_entities(
+    draft: Draft, changed: DataFrame, derive_fact: Callable[[DataFrame], DataFrame], year: int
+) -> None:
+    """Recompute all months of the changed entities, and carry the other entities over.
+
+    One release can move an entity's median, and with it the flag of any of its months.
+    """
+
+    def rows_of(table: Table, how: str) -> DataFrame:
+        return draft.read(table).join(changed, "entity_id", how)
 
-    run_together(draft.spark, upsert=upsert, set_aside=partial(set_aside_unknown, draft, releases))
+    months = derive_fact(rows_of(PANEL, "left_semi"))
+    fact = draft.replace(FACT, rows_of(FACT, "left_anti").unionByName(months))
+    years = rollup.consolidate_year(rows_of(FACT, "left_semi"), year)
+    _replace_summaries(draft, fact, rows_of(ANNUAL, "left_anti").unionByName(years))
 
 
 def _replace_summaries(draft: Draft, fact: DataFrame, annual: DataFrame) -> None:

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens import schemas
 from wardlens.operators.clustering import kmeans, profiles, segmentation
 from wardlens.operators.clustering.kmeans import DEFAULT_SEARCH, Search
 from wardlens.operators.clustering.segmentation import SWEPT_KS
@@ -13,6 +14,7 @@ from wardlens.runtime.parallel import run_each, run_together
 from wardlens.runtime.workspace import freeze, materialize
 from wardlens.sinks.locale_csv import write_locale_csv
 from wardlens.sources.annual_sheet import read_sheet_csv, sheet_figures
+from wardlens.sources.locale_csv import read_locale_csv
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +78,12 @@ def sweep_ks(figures: DataFrame, output_dir: str, search: Search = DEFAULT_SEARC
     return _write_scores(points, kmeans.fit(points, SWEPT_KS, search=search), output_dir)
 
 
+def read_clusters_output(
+    spark: SparkSession, output_dir: str, portuguese: bool = False
+) -> DataFrame:
+    return read_locale_csv(spark, f"{output_dir}/{CLUSTERS}", schemas.CLUSTERS, portuguese)
+
+
 def _write_scores(points: DataFrame, models: kmeans.Models, output_dir: str) -> DataFrame:
     scores = freeze(segmentation.score_ks(points, models).orderBy("k"))
     write_locale_csv(scores, f"{output_dir}/{SCORES}", ["k"])

@@ -68,14 +68,14 @@ def segment_states(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, year: int = CLOSED_YEAR
 ) -> DataFrame:
     """Load fact, annual table and labels into a SQL store, and measure what it now holds."""
     warehouse = warehouse or CatalogWarehouse.scratch(spark)
     panel, estimates, labels = read_tables(
         spark, data_dir, "monthly_panel", "population_estimates", "cluster_labels"
     )
-    load_warehouse(warehouse, monthly_fact(panel, estimates), labels)
+    load_warehouse(warehouse, monthly_fact(panel, estimates), labels, year=year)
     return inventory(warehouse)
 
 
@@ -107,13 +107,15 @@ def reports_to_mart(
     return mart.select(*ENTITY, "cluster_name", "valid_months", "admissions", *PROFILE_FIGURES)
 
 
-def monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = CLOSED_YEAR
+) -> DataFrame:
     """Apply the feed to the stored tables. Returns the annual table afterwards."""
     store = SnapshotStore(spark, output_dir or fresh_folder(spark, "tables"))
     inputs = read_tables(
         spark, data_dir, "monthly_panel", "metric_releases", "population_estimates"
     )
-    return refresh.run_monthly_update(store, *inputs)
+    return refresh.run_monthly_update(store, *inputs, year)
 
 
 def reports_incremental_load(

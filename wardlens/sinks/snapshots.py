@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +40,13 @@ class Table:
 
 @dataclass
 class Snapshot:
-    """All tables of a store as of one version. Version 0 is the empty store."""
+    """A store's tables as of one version, with the job's notes on them. Version 0 is empty."""
 
     spark: SparkSession
     root: str
     version: int
-    folders: dict[str, dict[str, list[str]]]
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
@@ -115,8 +116,8 @@ class SnapshotStore:
         """The newest published version."""
         while self._listing(self._version + 1).exists():
             self._version += 1
-        folders = json.loads(self._listing(self._version).read_text()) if self._version else {}
-        return Snapshot(self.spark, self.root, self._version, folders)
+        listing = json.loads(self._listing(self._version).read_text()) if self._version else {}
+        return Snapshot(self.spark, self.root, self._version, **listing)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         return self.latest().read(table, partitions)
@@ -125,9 +126,10 @@ class SnapshotStore:
     def update(self) -> Iterator[Draft]:
         """Yield the next version, and publish it only if the block ends without an error."""
         latest = self.latest()
-        draft = Draft(self.spark, self.root, latest.version + 1, latest.folders)
+        draft = Draft(self.spark, self.root, latest.version + 1, latest.folders, latest.notes)
         yield draft
-        self._listing(draft.version).publish_text(json.dumps(draft.folders))
+        listing = {"folders": draft.folders, "notes": draft.notes}
+        self._listing(draft.version).publish_text(json.dumps(listing))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped updates that the newest version does not read."""

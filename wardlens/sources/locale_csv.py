@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlens.functions.numbers import NUMBER
+from wardlens.headers import to_portuguese
 from wardlens.operators.ordering import number_across_slices
 from wardlens.schemas import STRING, struct_of
 
@@ -22,14 +23,18 @@ def read_text_cells(spark: SparkSession, path: str, columns: list[str] | None =
     )
 
 
-def read_checked_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_checked_csv(
+    spark: SparkSession, path: str, schema: T.StructType, portuguese: bool = False
+) -> DataFrame:
     """Read with declared types.
 
     A cell that does not fit its type becomes null and is kept, with the name of its column,
     in the extra array column ``misfits``.
     """
     typed = [field for field in schema if field.dataType != STRING]
-    rows = read_text_cells(spark, path, schema.names).selectExpr(
+    header = to_portuguese(schema.names) if portuguese else schema.names
+    cells = read_text_cells(spark, path, header).toDF(*schema.names)
+    rows = cells.selectExpr(
         *(f"{_typed(field)} AS `{field.name}`" for field in schema),
         *(f"`{field.name}` AS `{field.name} text`" for field in typed),
     )
@@ -44,9 +49,11 @@ def read_checked_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     )
 
 
-def read_locale_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_locale_csv(
+    spark: SparkSession, path: str, schema: T.StructType, portuguese: bool = False
+) -> DataFrame:
     """Read with declared types; a cell that does not fit its type becomes null."""
-    return read_checked_csv(spark, path, schema).drop(MISFITS)
+    return read_checked_csv(spark, path, schema, portuguese).drop(MISFITS)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
