@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tests.support.builders import series, write_tables
+from tests.support.comparison import assert_matches_sql
 from wardlens.queries.listing import all_queries
 
 
@@ -11,8 +13,8 @@ from wardlens.queries.listing import all_queries
 def plan_of(spark, small_dir, capsys):
     """A query's plan as it would be if no table were small enough to broadcast."""
 
-    def explained(name: str) -> str:
-        all_queries()[name](spark, small_dir).explain("formatted")
+    def explained(name: str, data_dir: str = small_dir) -> str:
+        all_queries()[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -25,9 +27,10 @@ def plan_of(spark, small_dir, capsys):
     [
         ("report_catalog", 0),
         ("report_monthly_values", 2),
-        ("flag_incomplete_periods", 2),
-        ("annual_indicators", 3),
-        ("check_year_complete", 2),
+        ("flag_incomplete_periods", 1),
+        ("annual_indicators", 2),
+        ("check_year_complete", 1),
+        ("dashboard_extract", 4),
         ("align_metrics", 1),
         ("revision_history", 1),
     ],
@@ -47,3 +50,12 @@ def test_the_closed_year_and_the_needed_columns_reach_the_scan(plan_of, name):
 
 def test_each_task_keeps_only_its_leaders_before_a_state_is_ranked(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_occupancy_by_state"))
+
+
+def test_copies_of_a_hot_month_are_merged_before_any_shuffle_by_entity(spark, plan_of, tmp_path):
+    months = [row for entity in range(400) for row in series(range(entity, entity + 12), entity)]
+    folder = write_tables(tmp_path, monthly_panel=months + months[:1] * (len(months) // 2))
+    first_shuffle = re.search(r"hashpartitioning\(.*", plan_of("annual_indicators", folder))[0]
+    assert "ref_month" in first_shuffle
+    annual = all_queries()["annual_indicators"](spark, folder)
+    assert assert_matches_sql(annual, "annual_indicators", folder) == 400

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions import periods
+from wardlens.runtime.parallel import spreads_evenly
 from wardlens.vocabulary import CLOSED_YEAR, ENTITY_MONTH, MONTH, SUSPECT_THRESHOLD
 
 SUSPECT_COLUMNS = ("entity_id", "period", "entity_name", "admissions", "median_ratio")
@@ -23,6 +24,16 @@ def distinct_months(panel: DataFrame) -> DataFrame:
     return panel.dropDuplicates([*ENTITY_MONTH, *labels])
 
 
+def months_by_entity(panel: DataFrame) -> DataFrame:
+    """The distinct months, for work that goes on entity by entity.
+
+    If the panel proves free of hot entities, one shuffle by entity serves this step and all
+    that follow. Otherwise the copies are merged first, at the price of a second shuffle.
+    """
+    even = spreads_evenly(panel, "entity_id")
+    return distinct_months(panel.repartition("entity_id") if even else panel)
+
+
 def own_medians(months: DataFrame) -> DataFrame:
     """Each entity's exact median admissions."""
     return months.groupBy("entity_id").agg(F.median("admissions").alias("median_admissions"))
@@ -50,7 +61,7 @@ def flagged_months(
     they are shuffled.
     """
     if year is None:
-        return flag_against_median(with_own_median(distinct_months(panel)), threshold)
+        return flag_against_median(with_own_median(months_by_entity(panel)), threshold)
     wanted = f"ref_year = {year:d}"
     always = (*ENTITY_MONTH, "admissions")
     trimmed = panel.selectExpr(

@@ -11,7 +11,7 @@ from wardlens.functions import periods
 from wardlens.functions.indicators import with_capacity
 from wardlens.functions.regions import region_of
 from wardlens.operators import measures
-from wardlens.operators.completeness import distinct_months, flagged_months
+from wardlens.operators.completeness import distinct_months, flagged_months, months_by_entity
 from wardlens.operators.fact import derive_fact
 from wardlens.operators.ordering import with_position
 from wardlens.operators.population import attach_population
@@ -73,6 +73,11 @@ def sliceable_months(panel: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
     return with_slicer_columns(with_capacity(distinct_months(panel)), year)
 
 
+def profiled_months(panel: DataFrame, labels: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
+    """Like :func:`sliceable_months`, with profiles, and laid out for further joins by entity."""
+    return with_profile(with_slicer_columns(with_capacity(months_by_entity(panel)), year), labels)
+
+
 def build_extract(
     panel: DataFrame,
     estimates: DataFrame,

@@ -10,7 +10,7 @@ from wardlens.operators.releases import FIGURE, known_releases
 from wardlens.runtime.workspace import freeze, lookup
 from wardlens.vocabulary import ENTITY_MONTH, MONTH
 
-CROWDED_RELEASES = 200_000
+CROWDED_RELEASES = 10_000
 """An entity with more releases than this is not trusted to fit into a window."""
 
 _SETTLING_METRICS = ("admissions", "bed_days", "amount")

@@ -6,7 +6,7 @@ from wardlens.functions import periods
 from wardlens.functions.indicators import with_capacity
 from wardlens.operators import dashboard, sketches
 from wardlens.operators.checks import require_count
-from wardlens.operators.completeness import flagged_months
+from wardlens.operators.completeness import flagged_months, months_by_entity
 from wardlens.operators.dashboard import DEFAULT_SELECTION, Slicers
 from wardlens.operators.population import attach_population
 from wardlens.plans.dashboard import EXTRACT, count_fact_rows, export_extract, import_extract
@@ -47,8 +47,9 @@ def import_typed_extract(
 
 def slice_filters(spark: SparkSession, data_dir: str, slicers: Slicers = PRESSED_EAST) -> DataFrame:
     """The months behind a selection; unless told otherwise, the pressed eastern districts."""
-    months = _profiled_months(spark, data_dir, named=True).where(slicers.condition())
-    return months.select(
+    panel, labels = read_tables(spark, data_dir, "monthly_panel", "cluster_labels")
+    months = dashboard.with_profile(dashboard.sliceable_months(panel), labels)
+    return months.where(slicers.condition()).select(
         "entity_id",
         periods.period().alias("period"),
         "entity_name",
@@ -62,87 +63,91 @@ def slice_filters(spark: SparkSession, data_dir: str, slicers: Slicers = PRESSED
 
 def measures_by_slicers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten measures, precomputed for any setting of the year, region and profile slicers."""
-    return dashboard.slicer_cube(_populated(_profiled_months(spark, data_dir), data_dir))
+    months = _profiled(_all_years(spark, data_dir).drop("entity_name"), data_dir)
+    return dashboard.slicer_cube(_populated(months, data_dir))
 
 
 def entities_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entities run above 60% occupancy, nationally and per region and profile."""
-    return dashboard.strain_cube(_closed_year(_profiled_months(spark, data_dir, named=True)))
+    return dashboard.strain_cube(_profiled(_closed_year(spark, data_dir), data_dir))
 
 
 def occupancy_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate distribution of monthly occupancy per state and year."""
-    return sketches.occupancy_quantiles(read_table(spark, data_dir, "monthly_panel"))
+    return sketches.occupancy_quantiles(_all_years(spark, data_dir))
 
 
 def reporting_entities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many entities report, and are strained, per state and year and in subtotals."""
-    return sketches.reporting_entities(read_table(spark, data_dir, "monthly_panel"))
+    return sketches.reporting_entities(_all_years(spark, data_dir))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cards under the default selection and three common others."""
-    return dashboard.cards(_profiled_months(spark, data_dir), CARD_SELECTIONS)
+    months = _profiled(_all_years(spark, data_dir).drop("entity_name"), data_dir)
+    return dashboard.cards(months, CARD_SELECTIONS)
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonality chart for every state and, under code 0, for the nation."""
-    series = dashboard.with_slicer_columns(dashboard.state_series(_months(spark, data_dir)))
+    months = dashboard.sliceable_months(_all_years(spark, data_dir).drop("entity_name"))
+    series = dashboard.with_slicer_columns(dashboard.state_series(months))
     return series.select("state_code", "period_date", "closed_year", "admissions")
 
 
 def entity_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed year's seasonality chart for each name that the entity slicer offers."""
-    months = _closed_year(_months(spark, data_dir, named=True))
+    months = dashboard.sliceable_months(_closed_year(spark, data_dir))
     return dashboard.admissions_series(months, ["entity_name"])
 
 
 def peak_and_trough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest and the quietest month of the closed year, per state and nationally."""
-    series = dashboard.state_series(_closed_year(_months(spark, data_dir)))
-    return dashboard.peaks_and_troughs(series)
+    months = dashboard.sliceable_months(_closed_year(spark, data_dir).drop("entity_name"))
+    return dashboard.peaks_and_troughs(dashboard.state_series(months))
 
 
 def supply_vs_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter chart of bed supply against occupancy in the closed year."""
-    months = _populated(_closed_year(_profiled_months(spark, data_dir)), data_dir)
+    panel = _closed_year(spark, data_dir).drop("entity_name")
+    months = _populated(_profiled(panel, data_dir), data_dir)
     registry = read_table(spark, data_dir, "entity_registry")
     return dashboard.scatter_points(dashboard.with_chart_label(months, registry))
 
 
 def entity_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table and map of the closed year."""
-    months = _closed_year(_profiled_months(spark, data_dir, named=True))
+    months = _profiled(_closed_year(spark, data_dir), data_dir)
     return dashboard.detail_table(_populated(months, data_dir))
 
 
 def occupancy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entities numbered by their occupancy in the closed year."""
     dimensions = read_tables(spark, data_dir, "entity_registry", "cluster_labels")
-    return dashboard.occupancy_ranks(_closed_year(_months(spark, data_dir)), *dimensions)
+    months = months_by_entity(_closed_year(spark, data_dir).drop("entity_name", "state_code"))
+    return dashboard.occupancy_ranks(with_capacity(months), *dimensions)
 
 
 def top_occupancy_by_state(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each state's most occupied entities over the valid months of the closed year."""
-    panel = read_table(spark, data_dir, "monthly_panel").drop("entity_name")
+    panel = _all_years(spark, data_dir).drop("entity_name")
     months = with_capacity(flagged_months(panel, year=CLOSED_YEAR).where("NOT suspect"))
     return dashboard.most_occupied_per_state(months, top)
 
 
-def _months(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
-    panel = read_table(spark, data_dir, "monthly_panel")
-    return dashboard.sliceable_months(panel if named else panel.drop("entity_name"))
+def _all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "monthly_panel")
 
 
-def _profiled_months(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
-    labels = read_table(spark, data_dir, "cluster_labels")
-    return dashboard.with_profile(_months(spark, data_dir, named), labels)
+def _closed_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_years(spark, data_dir).where(f"ref_year = {CLOSED_YEAR}")
+
+
+def _profiled(panel: DataFrame, data_dir: str) -> DataFrame:
+    labels = read_table(panel.sparkSession, data_dir, "cluster_labels")
+    return dashboard.profiled_months(panel, labels)
 
 
 def _populated(months: DataFrame, data_dir: str) -> DataFrame:
     estimates = read_table(months.sparkSession, data_dir, "population_estimates")
     return attach_population(months, estimates)
-
-
-def _closed_year(months: DataFrame) -> DataFrame:
-    return months.where(DEFAULT_SELECTION.condition())
