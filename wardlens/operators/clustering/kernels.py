@@ -6,6 +6,7 @@ executors with the task, so they need not have the package installed.
 
 import sys
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,7 +15,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_STEPS = 300
 WORTHWHILE_MOVE = 1e-4
-DISTANCES_PER_STRIP = 32_768
+DISTANCES_PER_STRIP = 65_536
+TOO_CLOSE = 1e-6
+
+
+class Block(NamedTuple):
+    """Cells with one column of ``weights`` per cluster. ``blur`` adds to squared distances."""
+
+    cells: np.ndarray
+    weights: np.ndarray
+    blur: np.ndarray
 
 
 def best_start(
@@ -32,30 +42,33 @@ def best_start(
     return cost, sorted(centres.tolist())
 
 
-def distance_sums(
-    left: np.ndarray,
-    right: np.ndarray,
-    left_weights: np.ndarray,
-    right_weights: np.ndarray,
-    left_blur: np.ndarray,
-    right_blur: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
+def distance_sums(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each side's total distance to the other side's members of every cluster.
 
-    Weights have one column per cluster. Blur is added to the squared distances. Distances are
-    computed a cache-sized strip at a time and added up at once, never kept.
+    Distances are computed a cache-sized strip at a time and added up at once, never kept.
     """
-    left_sums, right_sums = np.empty_like(left_weights), np.zeros_like(right_weights)
-    step = max(1, DISTANCES_PER_STRIP // max(1, right.shape[1]))
-    blurred = left_blur.any() or right_blur.any()
-    for start in range(0, left.shape[1], step):
+    # |a - b|² = |a|² + |b|² - 2ab is one matrix product. It loses its digits for points that are
+    # much closer to each other than to the origin, so those few are computed again directly.
+    origin = np.median(np.hstack([left.cells, right.cells]), axis=1, keepdims=True)
+    a, b = left.cells - origin, right.cells - origin
+    a_norms, b_norms = (a**2).sum(axis=0), (b**2).sum(axis=0)
+    a_terms = np.column_stack([*a, a_norms + left.blur, np.ones_like(a_norms)])
+    b_terms = np.array([*(-2 * b), np.ones_like(b_norms), b_norms + right.blur])
+
+    left_sums, right_sums = np.empty_like(left.weights), np.zeros_like(right.weights)
+    width = len(b_norms)
+    step = max(1, DISTANCES_PER_STRIP // max(1, width))
+    for start in range(0, len(a_norms), step):
         strip = slice(start, start + step)
-        distances = _squared_distances(left[:, strip], right)
-        if blurred:
-            distances += left_blur[strip, None] + right_blur
-        np.sqrt(distances, out=distances)
-        left_sums[strip] = distances @ right_weights
-        right_sums += distances.T @ left_weights[strip]
+        squared = a_terms[strip] @ b_terms
+        close = np.flatnonzero(squared <= TOO_CLOSE * a_norms[strip, None])
+        if close.size:
+            i, j = np.divmod(close + start * width, width)
+            gaps = left.cells[:, i] - right.cells[:, j]
+            squared.flat[close] = (gaps**2).sum(axis=0) + left.blur[i] + right.blur[j]
+        distances = np.sqrt(squared, out=squared)
+        left_sums[strip] = distances @ right.weights
+        right_sums += distances.T @ left.weights[strip]
     return left_sums, right_sums
 
 

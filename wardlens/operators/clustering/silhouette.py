@@ -5,12 +5,12 @@ distance to another cluster, its score is (b - a) / max(a, b). It is 0 for a clu
 member, and null when there is no other cluster. There are three ways to get it:
 
 * :func:`exact_scores` does quadratic arithmetic, in equal tiles that emit only sums;
-* :func:`cell_scores` does the same on condensed cells, at a cost that stops growing;
+* :func:`estimated_means` does the same on condensed cells, at a cost that stops growing;
 * :func:`squared_scores` uses squared distances, whose means follow from cluster moments.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,12 +39,12 @@ _SCORE = (
 
 
 def exact_scores(points: DataFrame) -> DataFrame:
-    """Each labelled point's silhouette, and the ``nearest_other`` cluster."""
-    cells = points.selectExpr(
-        "cluster_name", "entity_id AS cell", "1L AS weight", *AXES, "0D AS scatter"
-    )
-    return cell_scores(materialize(cells), "cluster_name").selectExpr(
-        "cell AS entity_id", "cluster_name", "nearest_other", "silhouette"
+    """Each labelled point's silhouette and ``nearest_other`` cluster. Equals are scored once."""
+    placed = points.withColumn("cell", F.xxhash64(*AXES))
+    cells = materialize(condense(placed, ["cluster_name"]))
+    scores = materialize(cell_scores(cells, "cluster_name"))
+    return placed.join(scores, ["cluster_name", "cell"]).select(
+        "entity_id", "cluster_name", "nearest_other", "silhouette"
     )
 
 
@@ -140,7 +140,8 @@ def _block_count(cells: DataFrame, by: Sequence[str]) -> int:
     return max(1, min(for_cores, largest // SMALLEST_BLOCK), math.ceil(largest / LARGEST_BLOCK))
 
 
-def _tile_totals(key: list[str], label: str):
+def _tile_totals(key: list[str], label: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that gives each cell of a tile its totals against the opposite block."""
     axes = list(AXES)
     # Scatter across the line between two cells lengthens distances; along it, it averages out.
     across = 1 - 1 / len(axes)
@@ -151,17 +152,12 @@ def _tile_totals(key: list[str], label: str):
         coordinates, blur = tile[axes].to_numpy().T, across * tile["scatter"].to_numpy()
         left, right = (np.flatnonzero(tile["block"] == tile[end]) for end in ("low", "high"))
         sums, sizes = np.empty_like(weights), np.empty_like(weights)
-        sums[left], sums[right] = kernels.distance_sums(
-            np.ascontiguousarray(coordinates[:, left]),
-            np.ascontiguousarray(coordinates[:, right]),
-            weights[left],
-            weights[right],
-            blur[left],
-            blur[right],
-        )
+        blocks = (kernels.Block(coordinates[:, at], weights[at], blur[at]) for at in (left, right))
+        sums[left], sums[right] = kernels.distance_sums(*blocks)
         sizes[left], sizes[right] = weights[right].sum(axis=0), weights[left].sum(axis=0)
         rows, columns = np.nonzero(sizes)
-        return tile[key].iloc[rows].assign(
+        scored = tile[key].iloc[rows]
+        return scored.assign(
             other=clusters.to_numpy()[columns], total=sums[rows, columns], size=sizes[rows, columns]
         )
 

@@ -185,7 +185,7 @@ def occupancy_ranks(months: DataFrame, registry: DataFrame, labels: DataFrame) -
     """Every entity with its position by occupancy, its chart label and its profile."""
     entities = measures.evaluate(months, ["entity_id"], ["occupancy_pct"])
     described = with_profile(with_chart_label(entities, registry), labels)
-    return with_position(described, occupancy_order()).select(
+    return with_position(materialize(described), occupancy_order()).select(
         "entity_id", "position", "entity_abbr", "cluster_name", "occupancy_pct"
     )
 

@@ -16,6 +16,7 @@ from wardlens.operators.fact import derive_fact, monthly_fact
 from wardlens.operators.frames import group_by_each
 from wardlens.operators.ordering import with_position
 from wardlens.operators.population import attach_population
+from wardlens.runtime.workspace import materialize
 from wardlens.vocabulary import CLOSED_YEAR, ENTITY, NONE_LABEL, SUSPECT_THRESHOLD
 
 OVER_MONTHS = (
@@ -85,7 +86,7 @@ def region_totals(annual: DataFrame, registry: DataFrame) -> DataFrame:
 
 def volume_ranking(annual: DataFrame) -> DataFrame:
     """Every annual row with its position by admissions."""
-    ranked = with_position(annual.select(*ENTITY, "admissions"), volume_order())
+    ranked = with_position(materialize(annual.select(*ENTITY, "admissions")), volume_order())
     return ranked.select("position", *ENTITY, "admissions")
 
 
