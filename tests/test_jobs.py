@@ -55,9 +55,10 @@ def test_state_reports_become_portuguese_indicators_profiles_and_a_dashboard(spa
     assert detail.entity_name == "Gama; Sul" and detail.cluster_name.startswith("Cluster")
 
 
-def test_a_single_batch_without_a_required_report_stops_the_job(spark, tmp_path):
-    raw = write_files(tmp_path / "raw", full_batch("any", STATES)[1:])
-    with pytest.raises(DataCheckError, match="admissions"):
+@pytest.mark.parametrize(("dropped", "complaint"), [(1, "on admissions"), (11, "no files")])
+def test_a_folder_with_nothing_to_load_stops_the_job(spark, tmp_path, dropped, complaint):
+    raw = write_files(tmp_path, full_batch("any", STATES)[dropped:])
+    with pytest.raises(DataCheckError, match=complaint):
         indicators.indicators_from_folder(spark, raw, str(tmp_path / "out"), single_batch=True)
     assert not (tmp_path / "out").exists()
 

@@ -50,6 +50,12 @@ def test_any_name_and_double_survive_a_csv(spark, tmp_path):
     assert rows_of(read_locale_csv(spark, str(tmp_path), MIXED)) == rows_of(rows)
 
 
+def test_a_table_of_many_doubles_is_written_the_same_way(spark, tmp_path):
+    schema = struct_of(**{f"figure_{n}": DOUBLE for n in range(12)})
+    write_locale_csv(local_table(spark, [(1e7, -2.5e-4, None, 3.0) * 3], schema), str(tmp_path))
+    assert csv_lines(tmp_path)[1].split(";") == ["10000000,0", "-0,00025", "", "3,0"] * 3
+
+
 def test_cells_that_do_not_fit_their_type_are_kept_aside(spark, tmp_path):
     cells = ["x", "NaN", "1,234", "true", "2025-02-30", "1,5"]
     (tmp_path / "a.csv").write_text(f"{';'.join(MIXED.names)}\r\n{';'.join(cells)}\r\n")

@@ -14,6 +14,9 @@ RECORDS_PER_FILE = 200_000
 # Enough places for the smallest double, so that nothing is rounded away.
 _PLAIN_NOTATION = "'0.0' || repeat('#', 339)"
 
+# More doubles than this share one lambda. A copy for each would outgrow the JIT compiler.
+_WRITTEN_OUT_DOUBLES = 8
+
 
 def write_locale_csv(
     rows: DataFrame, path: str, order: Sequence[Column | str] = (), portuguese: bool = False
@@ -26,7 +29,7 @@ def write_locale_csv(
     written = Observation()
     ordered = rows.orderBy(*order) if order else rows
     header = to_portuguese(rows.columns) if portuguese else rows.columns
-    cells = ordered.selectExpr(*map(_as_text, rows.schema)).toDF(*header)
+    cells = _as_cells(ordered).toDF(*header)
     writer = cells.observe(written, F.count("*").alias("rows")).write
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
@@ -42,9 +45,19 @@ def write_locale_csv(
     return written.get["rows"]
 
 
-def _as_text(field: T.StructField) -> str:
-    value = f"`{field.name}`"
-    match field.dataType:
+def _as_cells(rows: DataFrame) -> DataFrame:
+    cells = {f.name: _as_text(f"`{f.name}`", f.dataType) for f in rows.schema}
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    if len(doubles) > _WRITTEN_OUT_DOUBLES:
+        values = ", ".join(f"`{name}`" for name in doubles)
+        texts = f"transform(array({values}), x -> {_as_text('x', T.DoubleType())})"
+        rows = rows.withColumn("_texts", F.expr(texts))
+        cells |= {name: f"_texts[{at}]" for at, name in enumerate(doubles)}
+    return rows.selectExpr(*cells.values())
+
+
+def _as_text(value: str, kind: T.DataType) -> str:
+    match kind:
         case T.BooleanType():
             return f"CASE WHEN {value} THEN 'True' WHEN NOT {value} THEN 'False' END"
         case T.DecimalType():
