@@ -58,7 +58,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def freeze(rows: DataFrame) -> DataFrame:
-    """Compute a summary once: into the plan if it proves small, else into a stored table."""
+    """Fix a summary's rows: in the plan if they prove few, else by a second run into a table."""
     head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
     if head.num_rows > SMALL_TABLE_ROWS:
         return materialize(rows)
