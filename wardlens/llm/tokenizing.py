@@ -5,6 +5,7 @@ Texts are cut there, and the library is asked only about stretches that a worker
 """
 
 import os
+from array import array
 from collections.abc import Callable
 from itertools import islice
 from pathlib import Path
@@ -12,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from wardlens.llm.batches import WorkerValue, binary_array, flat_bytes
 
@@ -23,6 +24,9 @@ WORD_CHUNK_BYTES = 4 << 20
 
 _SPACES = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 _WIDE_SPACE_TAILS = [int.from_bytes(space[-2:], "big") for space in _SPACES if len(space) > 1]
+# No word holds this, because words are cut before such a space.
+_SEPARATOR = "\x7f "
+_WORDS_PER_CALL = 32
 _PROBE = "It's  a\tprobe:\n\n Über 12 345 words,    too. \r\n(end).\nNew line  "
 
 
@@ -33,9 +37,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     is refused.
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-    tokenizer = load_tokenizer(definition)
-    words, _ = cut_words(pa.array([_PROBE.encode()]))
-    if b"".join(_encode(tokenizer, words.to_pylist())) != _encode(tokenizer, [_PROBE.encode()])[0]:
+    by_word, _ = Encoder(definition).encode(pa.array([_PROBE.encode()]))
+    if by_word.tolist() != load_tokenizer(definition).encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError(f"{name} does not tokenise words independently of their neighbours")
     return definition
 
@@ -52,8 +55,8 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts' words, each with the white space before it, and each text's first word."""
     data, offsets = flat_bytes(texts)
-    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    tails = data[gaps - 2].astype(np.uint16) << 8 | data[gaps - 1]
+    gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
+    tails = data[np.maximum(gaps - 2, 0)].astype(np.uint16) << 8 | data[gaps - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps[(data[gaps - 1] > ord(" ")) & ~np.isin(tails, _WIDE_SPACE_TAILS)]] = True
     is_cut[offsets] = True
@@ -89,8 +92,9 @@ class Encoder:
     """Turns texts into the ids that the library gives them without added special tokens."""
 
     def __init__(self, definition: str):
-        tokenizer = load_tokenizer(definition)
-        self._memo = WordMemo(lambda words: _encode(tokenizer, words), pa.large_binary())
+        self._tokenizer = load_tokenizer(definition)
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._memo = WordMemo(self._encode_words, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets that delimit each text's."""
@@ -98,18 +102,18 @@ class Encoder:
         data, offsets = flat_bytes(encoded)
         return data.view(ID), offsets[firsts] // ID.itemsize
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode many words in each call, since a call costs more than a word does."""
+        ids, encode = array("I"), self._tokenizer.encode_batch_fast
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            joined = _SEPARATOR.encode().join([*words[start : start + _WORDS_PER_CALL], b""])
+            ids.extend(encode([joined.decode(errors="replace")], add_special_tokens=False)[0].ids)
+        ids = np.array(ids, ID)
+        is_end = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        offsets = np.append(0, np.flatnonzero(is_end) - np.arange(len(words))) * ID.itemsize
+        packed = binary_array(ids[~is_end].view(np.uint8), offsets)
+        return packed.to_numpy(zero_copy_only=False).tolist()
+
 
 def shared_encoder(spark: SparkSession, definition: str) -> WorkerValue[Encoder]:
     return WorkerValue(spark, lambda: Encoder(definition))
-
-
-def _encode(tokenizer: Tokenizer, words: list[bytes], step: int = 1_000) -> list[bytes]:
-    encoded = []
-    for start in range(0, len(words), step):
-        strings = [word.decode(errors="replace") for word in words[start : start + step]]
-        found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
-        data = ids.values.to_numpy().astype(ID).view(np.uint8)
-        packed = binary_array(data, ids.offsets.to_numpy().astype(np.int64) * ID.itemsize)
-        encoded += packed.to_numpy(zero_copy_only=False).tolist()
-    return encoded
