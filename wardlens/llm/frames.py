@@ -19,9 +19,10 @@ def spare_names(rows: DataFrame, *stems: str) -> list[str]:
     return [prefix + stem for stem in stems]
 
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, whatever dots or quotes it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def sortable_columns(rows: DataFrame) -> list[Column]:
+    """The columns of plain types, for breaking ties. Their names may hold dots or quotes."""
+    names = [name for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -73,7 +74,7 @@ def hand_out(
     up_to = F.sum("count").over(Window.partitionBy(group).orderBy(salt))
     sizes = salted.groupBy(group, salt).count()
     earlier = sizes.select(group, salt, (up_to - F.col("count")).alias(before))
-    ties = [quoted(name) for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
+    ties = sortable_columns(rows)
     within = F.row_number().over(Window.partitionBy(group, salt).orderBy(draw, *order, *ties))
     ranked = salted.withColumn(rank, within - 1).join(earlier, [group, salt])
 

@@ -1,9 +1,18 @@
 """The corpus operators with their production settings, over a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import packing, quality, repeats, sharding, token_counts
+from wardlens.llm import (
+    decontamination,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+)
 from wardlens.llm.batches import utf8
 from wardlens.llm.tokenizing import read_tokenizer
 from wardlens.sources.tables import table_path
@@ -22,6 +31,12 @@ def fitted_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel
     return quality.train_quality_model(docs, labels.where(~quality.is_held_out()))
 
 
+def fitted_secret_model(docs: DataFrame) -> secret_scan.SecretModel:
+    """The formats learned from the corpus's own credentials and from the public layouts."""
+    public = secret_scan.public_examples(docs.sparkSession)
+    return secret_scan.learn_secret_model(secret_scan.corpus_examples(docs).union(public))
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated string of 400 bytes is removed."""
     return repeats.remove_repeats(read_corpus_table(spark, data_dir)).select(
@@ -33,12 +48,34 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the least id among those it reaches in steps of two bits."""
+    classes = simhash.near_duplicate_classes(read_corpus_table(spark, data_dir))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     pieces = packing.cut_pieces(read_corpus_table(spark, data_dir), read_tokenizer(WORD_TOKENIZER))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how closely."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    checked = decontamination.find_contamination(read_corpus_table(spark, data_dir), benchmark)
+    return checked.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        *(
+            F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name)
+            for name in ("score", "question_overlap", "answer_overlap")
+        ),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a classifier that never saw the held-out labels."""
     docs = read_corpus_table(spark, data_dir)
@@ -46,6 +83,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", quality.is_held_out().alias("held_out"), "score", "predicted")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those the rules found."""
+    docs = read_corpus_table(spark, data_dir)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return secret_scan.find_secrets(docs, fitted_secret_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES),
+        F.sha2(listed(of_kinds(*secret_scan.RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards whose row counts are at most one apart."""
     described = read_corpus_table(spark, data_dir).select(
