@@ -24,13 +24,14 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, how many bytes its suffix shares with the one before it in ``order``.
 
-    Where two neighbours are also neighbours one byte earlier, the value is the previous one less
-    one. Only the other positions, the irreducible ones, have their bytes compared.
+    Where two neighbours follow the same byte, the value is the previous one less one. Only the
+    other positions, the irreducible ones, have their bytes compared.
     """
     size, positions = len(data), np.arange(len(data), dtype=np.int32)
     neighbours = np.full(size, size, np.int32)
     neighbours[order[1:]] = order[:-1]
-    irreducible = run_starts(neighbours - positions)
+    before = np.concatenate([[-1], data[:-1], [-2]], dtype=np.int16)
+    irreducible = np.flatnonzero(before[:-1] != before[neighbours])
     ends = np.zeros(size, np.int32)
     ends[irreducible] = irreducible + _match_lengths(data, irreducible, neighbours[irreducible])
     return np.maximum.accumulate(ends) - positions
