@@ -43,9 +43,16 @@ PUBLIC_LAYOUTS = {
     "stripe_key": ("sk_live_", _BASE62, 24),
     "upper_case_hex": ("", string.digits + "ABCDEF", 32),
 }
+# Layouts of harmless tokens, which a corpus may show too seldom for them to be learned from it.
+HARMLESS_LAYOUTS = {
+    f"{ORDINARY}_number": ("", string.digits + "/-", 16),
+    f"{ORDINARY}_capitals": ("", string.ascii_uppercase + "_-", 16),
+    f"{ORDINARY}_encoded": ("", _BASE62 + "+/_-", 40),
+}
 
 _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 _LONGEST_EXAMPLE = 256
+_FEWEST_DISTINCT_CHARACTERS = 8
 _SPANS = "array<struct<kind string, start long, end long, score double>>"
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
 
@@ -61,19 +68,22 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A token is a secret if a kind makes it ``2 ** min_bits`` times likelier than ordinary."""
+    """A token is a secret if a kind makes it ``2 ** min_bits`` times likelier than all else does.
+
+    Formats see only classes of characters, so filler such as 'AAAA…' is told by its monotony.
+    """
 
     kinds: dict[str, Format]
-    ordinary: Format
+    ordinary: list[Format]
     min_bits: float = 16.0
 
     def judge(self, token: re.Match) -> Span | None:
         text = token[0]
         fits = [(f.log_likelihood(text), kind) for kind, f in self.kinds.items() if f.admits(text)]
-        if not fits:
+        if not fits or len(set(text)) < _FEWEST_DISTINCT_CHARACTERS:
             return None
         best, kind = max(fits)
-        score = best - self.ordinary.log_likelihood(text)
+        score = best - max(plain.log_likelihood(text) for plain in self.ordinary)
         return Span(f"like_{kind}", *token.span(), score) if score >= self.min_bits else None
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
@@ -98,11 +108,11 @@ def corpus_examples(docs: DataFrame) -> DataFrame:
 
 
 def public_examples(spark: SparkSession, each: int = 200) -> DataFrame:
-    """Random strings in the public layouts, so that those are known before a corpus shows any."""
+    """Random strings in the listed layouts, so that those are known before a corpus shows any."""
     draw = random.Random(0).choices
     rows = [
         (kind, prefix + "".join(draw(alphabet, k=length)))
-        for kind, (prefix, alphabet, length) in PUBLIC_LAYOUTS.items()
+        for kind, (prefix, alphabet, length) in (PUBLIC_LAYOUTS | HARMLESS_LAYOUTS).items()
         for _ in range(each)
     ]
     return local_table(spark, rows, struct_of(kind=STRING, value=STRING))
@@ -111,10 +121,11 @@ def public_examples(spark: SparkSession, each: int = 200) -> DataFrame:
 def learn_secret_model(
     examples: DataFrame, examples_per_kind: int = 1_000, max_kinds: int = 100
 ) -> SecretModel:
-    """Learn a format from the distinct ``value``s of each ``kind``, one of which is ``ordinary``.
+    """Learn a format from the distinct ``value``s of each ``kind``.
 
-    At most ``examples_per_kind`` are used, chosen by hash, and each task cuts its own share
-    first. Null examples and those too long to be a credential are left out of the fit.
+    Kinds that start with 'ordinary' are harmless, and there must be one. Of each kind at most
+    ``examples_per_kind`` are used, chosen by hash, and each task cuts its own share first. Null
+    examples and those too long to be a credential are left out of the fit.
     """
     usable = examples.select("kind", "value").dropna().where(F.length("value") <= _LONGEST_EXAMPLE)
     turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
@@ -123,7 +134,9 @@ def learn_secret_model(
     if len(samples) > max_kinds:
         raise ValueError(f"The examples are of more than {max_kinds} kinds")
     formats = {kind: infer_format(values) for kind, values in samples}
-    ordinary = formats.pop(ORDINARY, None) or infer_format([])
+    ordinary = [formats.pop(kind) for kind, _ in samples if kind.startswith(ORDINARY)]
+    if not ordinary:
+        raise ValueError("The examples hold no ordinary tokens to compare with")
     return SecretModel(formats, ordinary)
 
 
