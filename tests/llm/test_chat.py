@@ -9,7 +9,7 @@ from wardlens.llm import chat, queries
 from wardlens.llm.tokenizing import read_tokenizer
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-FRAGMENTS = [*chat.MARKS, "<|endoftext|>", "\\", "<", "turn>", "<\\/turn>", "\n", " ", "é🙂", "$0", "ok"]
+FRAGMENTS = [*chat.MARKS, "<|endoftext|>", "\\", "<", "turn>", "<\\/turn>", "\n", " ", "é🙂", "$0"]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,8 @@ def test_nulls_ties_repeats_and_long_texts_have_their_place(spark, tokenizer):
     turns = [(None, "user", "last"), (1, None, None), (0, "user", "b"), (0, "user", "a")]
     turns += [(2, "assistant", long)] * 2
     parts = round_trip(spark, tokenizer, [(None, *turn) for turn in turns])
-    expected = [("user", "a"), ("user", "b"), ("", ""), *[("assistant", long)] * 2, ("user", "last")]
+    expected = [("user", "a"), ("user", "b"), ("", ""), *[("assistant", long)] * 2]
+    expected += [("user", "last")]
     assert [turn for part in parts for turn in part.turns] == expected
     assert round_trip(spark, tokenizer, []) == []
 

@@ -66,8 +66,9 @@ def test_a_short_question_counts_only_with_its_answer(spark):
     schema = "item_id long, question string, answer string"
     benchmark = spark.createDataFrame([(1, question, answer), (2, ITEMS[9], None)], schema)
     rows = [(1, f"{question} {answer}."), (2, f"{question} No idea."), (3, answer), (4, ITEMS[9])]
-    found = find_contamination(documents(spark, rows), benchmark).selectExpr("doc_id", "inline(leaks)")
-    assert sorted(found.collect()) == [(1, 1, 1, 1, 1), (4, 2, 1, 1, None)]
+    found = find_contamination(documents(spark, rows), benchmark)
+    leaks = found.selectExpr("doc_id", "inline(leaks)").collect()
+    assert sorted(leaks) == [(1, 1, 1, 1, 1), (4, 2, 1, 1, None)]
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
@@ -77,6 +78,7 @@ def test_an_empty_benchmark_flags_nothing(spark):
 
 def test_the_sample_documents_that_quote_an_item_are_the_ones_flagged(spark, sample_dir):
     items = sample_texts(sample_dir, "benchmark").values()
-    quoting = {n: any(item in text for item in items) for n, text in sample_texts(sample_dir).items()}
+    texts = sample_texts(sample_dir)
+    quoting = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     found = queries.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated")
     assert any(quoting.values()) and dict(found.collect()) == quoting

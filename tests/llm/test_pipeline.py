@@ -11,7 +11,7 @@ from wardlens.runtime.workspace import materialize
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     texts, items = sample_texts(sample_dir), sample_texts(sample_dir, "benchmark").values()
-    labels = dict(read_corpus_table(spark, sample_dir, "labels").select("doc_id", "quality").collect())
+    labels = dict(read_corpus_table(spark, sample_dir, "labels")["doc_id", "quality"].collect())
     docs = documents(spark, [*texts.items(), *odd_rows()]).withColumn("score", F.lit("mine"))
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -50,7 +50,8 @@ def test_without_labels_every_score_is_one_half(spark):
 
 
 def test_held_out_labels_are_predicted_but_never_learned(spark, sample_dir, tmp_path):
-    docs, labels = (queries.read_corpus_table(spark, sample_dir, n) for n in ("documents", "labels"))
+    docs = queries.read_corpus_table(spark, sample_dir)
+    labels = queries.read_corpus_table(spark, sample_dir, "labels")
     scores = queries.quality_scores(spark, sample_dir).toPandas().sort_values("doc_id")
     assert list(scores["held_out"]) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores["doc_id"]]
     judged = scores.merge(labels.toPandas())

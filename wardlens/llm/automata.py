@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 # Letters that are also hexadecimal digits have classes of their own. Each mark is its own class.
-_CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:])
+_LETTER_CLASSES = ("abcdef", "ghijklmnopqrstuvwxyz")
+_CLASSES = (string.digits, *_LETTER_CLASSES, *map(str.upper, _LETTER_CLASSES))
 _TO_CLASS = {ord(member): members[0] for members in _CLASSES for member in members}
 _CLASS_BITS = {members[0]: math.log2(len(members)) for members in _CLASSES}
 

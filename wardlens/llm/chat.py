@@ -32,7 +32,7 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Double each backslash, and put one after the first character of each control string."""
-        starts = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls)
+        starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls)
         return F.regexp_replace(text, "|".join([r"\\", *starts]), r"$0\\")
 
     def render(self, ids: np.ndarray) -> str:
@@ -69,7 +69,7 @@ def format_conversations(
     rows = turns.select(
         "conv_id",
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("role", "text")),
         F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("block"),
     )
     in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
@@ -98,7 +98,7 @@ def format_conversations(
 
 
 def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
-    """Add what the ids and the mask alone say: ``turns``, ``loss_text`` and the ``rendered`` form."""
+    """Add what the ids and the mask alone say: ``turns``, ``loss_text`` and ``rendered``."""
     shipped = WorkerValue(formatted.sparkSession, lambda: ChatTemplate(tokenizer))
     turn = pa.struct({"role": pa.string(), "text": pa.string()})
     kind = pa.struct({"turns": pa.list_(turn), "loss_text": pa.string(), "rendered": pa.string()})

@@ -8,7 +8,7 @@ from wardlens.runtime.workspace import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """Reduce links from a ``node`` to a smaller ``parent`` until each parent is a component's least.
+    """Reduce links from ``node`` to a smaller ``parent`` until that is its component's least.
 
     Every pass points a node at its least parent's own least parent, and ties its other parents
     to that one (Liu and Tarjan, 2019), so chains halve. Links are only ever grouped by a minimum
@@ -22,7 +22,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         other = F.coalesce("above", "parent")
         moved = (F.col("parent") != F.col("least")) | F.col("above").isNotNull()
         ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-        step = materialize(known.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
+        relinked = known.where(one != other).groupBy(*ends)
+        step = materialize(relinked.agg(F.max(moved).alias("moved")))
         links = step.drop("moved")
         if step.where("moved").isEmpty():
             return links

@@ -99,7 +99,8 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     else:
         words = words_of("text")
         asked = F.ceil(F.size(words) / 2)
-    split = benchmark.select(F.col("item_id").cast("long"), words.alias("words"), asked.alias("asked"))
+    item_id = F.col("item_id").cast("long")
+    split = benchmark.select(item_id, words.alias("words"), asked.alias("asked"))
     items = materialize(split.distinct().withColumn("item", F.xxhash64("*")))
     items = items.where(F.size("words") >= matching.run_words)
     count, mean_length = items.agg(F.count("*"), F.avg(F.size("words"))).first()

@@ -63,7 +63,8 @@ def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
         for cells in np.unique(sizes[sizes > 0]):
             rows = np.flatnonzero(sizes == cells)
             packed = (b"".join(side[row] for row in rows) for side in sides)
-            result.attempt(rows, *(np.frombuffer(data, _CELL).reshape(-1, cells) for data in packed))
+            tables = (np.frombuffer(data, _CELL).reshape(-1, cells) for data in packed)
+            result.attempt(rows, *tables)
         return result.to_arrow()
 
     return text_function(stored_differences, _DIFFERENCE, old, new)
@@ -116,7 +117,8 @@ class _Differences:
         self.cells[rows[emptied]] = rest.shape[1]
         self._paragraphs[rows] = old["count"].sum(axis=1) // LANES
         for found in peeled:
-            self._found.append(found._replace(owners=rows[found.owners]).where(emptied[found.owners]))
+            read = found.where(emptied[found.owners])
+            self._found.append(read._replace(owners=rows[read.owners]))
 
     def to_arrow(self) -> pa.Array:
         found, pairs = _Entries(*map(np.concatenate, zip(*self._found))), len(self.cells)

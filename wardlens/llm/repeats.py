@@ -91,7 +91,8 @@ def _repeated_spans(
             calm = segments.join(crowded, "anchor", "left_anti")
             rest = segments.join(crowded, "anchor", "left_semi").select(*_SEGMENT, "weight", "data")
             longer = window - (window - anchor_bytes) // 4
-            deeper = _repeated_spans(store(rest.toDF(*sources.columns)), window, longer, shard_bytes)
+            recut = store(rest.toDF(*sources.columns))
+            deeper = _repeated_spans(recut, window, longer, shard_bytes)
             found = _sort_shards(calm, window, shard_bytes).union(
                 deeper.select(*_SOURCE, F.inline("spans"))
             )

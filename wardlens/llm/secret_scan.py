@@ -148,7 +148,8 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """
 
     def secret_spans(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in model.scan(texts)], pa.list_(pa.struct(_SPAN_FIELDS)))
+        found = [spans for _, spans in model.scan(texts)]
+        return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
 
     return docs.withColumn("secrets", text_function(secret_spans, _SPANS, "text"))
 
