@@ -6,6 +6,7 @@ between epochs (iterative parameter mixing). Scoring is one pass of sparse dot p
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.batches import list_array, mix, run_starts, text_function
 from wardlens.llm.words import ngram_hashes, split_words
-from wardlens.runtime.parallel import deal_out
-from wardlens.runtime.workspace import materialized
+from wardlens.runtime.workspace import materialize, materialized
 
 EXAMPLES_PER_SHARD = 1_250
 
@@ -102,9 +102,11 @@ def train_quality_model(
     label = F.col("quality").cast("double")
     marked = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
     drawn = marked.join(docs, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
-    sample = drawn.orderBy("draw").limit(training.max_examples)
+    sample = materialize(drawn.orderBy("draw").limit(training.max_examples))
+    shards = max(math.ceil(sample.count() / EXAMPLES_PER_SHARD), 1)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = texts.groupBy("draw", "label").agg(F.max("text").alias("text"))
+    numbered = examples.withColumn("shard", F.pmod("draw", shards).cast("int"))
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
         rows, indices, values = features.of(texts)
@@ -113,11 +115,14 @@ def train_quality_model(
         return pa.StructArray.from_arrays(columns, ["indices", "values"])
 
     vector = text_function(sparse_rows, "indices array<int>, values array<float>", "text")
+    dealt = numbered.repartitionById(shards, "shard").withColumn("vector", vector)
+    sharded = dealt.groupBy("shard").agg(
+        F.collect_list(F.struct("draw", "label", "vector.*")).alias("examples")
+    )
     state = np.zeros((2, 1 << features.bits))
-    with materialized(examples.select("draw", "label", vector.alias("vector"))) as stored:
-        shards = math.ceil(stored.count() / EXAMPLES_PER_SHARD)
-        for _ in range(training.epochs if shards else 0):
-            state = state + _mean_change(stored, shards, state, training)
+    with materialized(sharded) as stored:
+        for _ in range(training.epochs):
+            state = state + _total_change(stored, state, training) / shards
     return QualityModel(features, training.weights(*state).astype(np.float32))
 
 
@@ -143,36 +148,42 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
     return scored.where("predicted = 1").select("row.*")
 
 
-def _mean_change(
-    examples: DataFrame, shards: int, state: np.ndarray, training: Training
-) -> np.ndarray:
-    """Run one epoch on every shard from the same state, and average what it changes."""
-    shipped = examples.sparkSession.sparkContext.broadcast(state)
-
-    def follow_the_leader(shard: pa.Table) -> pa.Table:
-        pull, squares = own = shipped.value.copy()
-        shard = shard.sort_by("draw")
-        rows = list(zip(*(shard[name].to_numpy() for name in ("indices", "values", "label"))))
-        for at, values, label in rows * training.passes_per_epoch:
-            seen = squares[at]
-            weights = training.weights(pull[at], seen)
-            gradient = (_sigmoid((weights * values).sum()) - label) * values
-            squares[at] = grown = seen + gradient**2
-            pull[at] += gradient - (np.sqrt(grown) - np.sqrt(seen)) / training.alpha * weights
-        own -= shipped.value
-        moved = np.flatnonzero(own.any(axis=0))
-        return pa.table({"feature": moved, "pull": pull[moved], "squares": squares[moved]})
-
-    sharded = examples.select("draw", "label", "vector.*", F.pmod("draw", shards).alias("shard"))
-    changes = deal_out(sharded, [], F.col("shard"), "shard").applyInArrow(
-        follow_the_leader, "feature long, pull double, squares double"
-    )
+def _total_change(shards: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
+    """Run one epoch on every shard from the same state, and add up what it changes.
+
+    A shard reports only the features that have or had a weight, which the L1 term keeps few.
+    """
+    shipped = shards.sparkSession.sparkContext.broadcast(state)
+
+    def shard_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch["examples"]):
+            before = shipped.value
+            after = _follow_the_leader(pa.Table.from_struct_array(shard.values), before, training)
+            weighted = np.flatnonzero(np.maximum(abs(before[0]), abs(after[0])) > training.l1)
+            changes = (after - before)[:, weighted]
+            yield pa.record_batch([weighted, *changes], ["feature", "pull", "squares"])
+
+    changes = shards.mapInArrow(shard_changes, "feature long, pull double, squares double")
     totals = changes.groupBy("feature").sum("pull", "squares").toArrow()
     shipped.destroy()
     moved, *sums = (column.to_numpy() for column in totals.columns)
     change = np.zeros_like(state)
     change[:, moved] = sums
-    return change / shards
+    return change
+
+
+def _follow_the_leader(examples: pa.Table, state: np.ndarray, training: Training) -> np.ndarray:
+    """The state after one update for each example and pass, in the order of the draw."""
+    pull, squares = state = state.copy()
+    examples = examples.sort_by("draw")
+    rows = list(zip(*(examples[name].to_numpy() for name in ("indices", "values", "label"))))
+    for at, values, label in rows * training.passes_per_epoch:
+        seen = squares[at]
+        weights = training.weights(pull[at], seen)
+        gradient = (_sigmoid((weights * values).sum()) - label) * values
+        squares[at] = grown = seen + gradient**2
+        pull[at] += gradient - (np.sqrt(grown) - np.sqrt(seen)) / training.alpha * weights
+    return state
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
