@@ -59,10 +59,13 @@ def best_cost(points: np.ndarray, k: int, starts: int = 50) -> float:
     return cost(points, best_labels(points, k, starts))
 
 
-def silhouettes(points: np.ndarray, labels) -> np.ndarray:
+def silhouettes(points: np.ndarray, labels, scored: int | None = None) -> np.ndarray:
+    """The scores among all points, of each or of the first ``scored``."""
     _, codes, sizes = np.unique(np.asarray(labels), return_inverse=True, return_counts=True)
     own = np.eye(len(sizes), dtype=bool)[codes]
-    totals = distances(points, points) @ own
+    strips = np.array_split(points[:scored], 1 + len(points[:scored]) // 8)
+    totals = np.vstack([distances(strip, points) @ own for strip in strips])
+    own, codes = own[:scored], codes[:scored]
     a = totals[own] / np.maximum(sizes[codes] - 1, 1)
     b = np.where(own, np.inf, totals / sizes).min(axis=1)
     return np.where(sizes[codes] == 1, 0, (b - a) / np.maximum(np.maximum(a, b), 1e-300))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import brute_force
+from tests.support import brute_force, published_states
 from tests.support.builders import csv_lines, sheet_row, table, write_tables
 from tests.support.comparison import assert_same_rows, connect, rows_of
 from wardlens.errors import ClusteringError
@@ -184,6 +184,50 @@ def test_scores_from_coarse_cells_describe_the_real_partition(spark):
         assert row.silhouette == pytest.approx(exact, abs=0.01)
 
 
+def test_too_coarse_a_grid_is_refined_until_the_error_is_allowed(spark):
+    raw = crowd("plain")
+    names = np.where(raw[:, 0] > raw[:, 1], "a", "b")
+    exact = brute_force.silhouettes((raw - raw.mean(axis=0)) / raw.std(axis=0), names).mean()
+    means = silhouette.estimated_means(labelled(spark, raw, names), 100, allowed_error=0.001)
+    assert means.where("points = 3000").first().silhouette == pytest.approx(exact, abs=0.001)
+
+
+def test_the_default_settings_hold_their_tolerances_on_fifty_thousand_points(spark, tmp_path):
+    draw = np.random.default_rng(8)
+    homes = 3 * np.eye(5, 4)[draw.integers(5, size=50_000)]
+    raw = np.exp(0.3 * draw.normal(homes))
+    folder = write_tables(tmp_path, annual_sheet=[sheet_row(*row) for row in enumerate(raw)])
+    points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    labels = by_entity(queries.kmeans_restarts(spark, folder))["cluster_id"].to_numpy()
+    assert brute_force.cost(points, labels) <= 1.01 * brute_force.best_cost(points, 5)
+    nearest = brute_force.distances(points, brute_force.means_of(points, labels)).argmin(axis=1)
+    assert (nearest == labels).mean() >= 0.99
+
+    swept = queries.k_sweep(spark, folder).where("k = 5").first()
+    assert swept.cost == pytest.approx(brute_force.cost(points, labels))
+    # The points are in random order, so this many give the mean to within about 0.003.
+    exact = brute_force.silhouettes(points, labels, scored=4_000).mean()
+    assert swept.silhouette == pytest.approx(exact, abs=0.015)
+
+
+def test_the_known_clustering_of_the_states_is_reproduced(spark, tmp_path):
+    sheet = [sheet_row(*state) for state in published_states.FEATURES.items()]
+    folder = write_tables(tmp_path, annual_sheet=sheet)
+    clusters = jobs.segment_entities(spark, folder, folder)
+    sizes = dict(clusters.groupBy("cluster_name").count().collect())
+    assert sizes == dict(zip(PROFILES, published_states.PROFILE_SIZES))
+    scores = (line.replace(",", ".").split(";") for line in csv_lines(tmp_path / "k_scores")[1:3])
+    rounded = {int(k): round(float(score), 3) for k, *_, score in scores}
+    assert rounded == published_states.SILHOUETTES
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    points = segmentation.prepare_points(figures_of(spark, crowd("plain")), budget=SMALL_BUDGET)
+    with pytest.raises(ClusteringError, match="settle"):
+        kmeans.fit(points, [4], search=kmeans.Search(starts=1))
+
+
 def test_every_row_of_the_sheet_is_segmented_or_left_without_a_cluster(spark, data_dir):
     clusters = jobs.segment_entities(spark, data_dir)
     figures = queries.read_annual_sheet(spark, data_dir).drop("usable")

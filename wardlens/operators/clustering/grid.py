@@ -1,9 +1,8 @@
 """Condensing any number of points into a bounded number of weighted grid cells.
 
-Trying many k-means starts and averaging distances both cost far more than one pass over the
-data. They are done on cells, to which every point contributes through an ordinary aggregation.
-The grid is the finest that stays within the budget, so that a small table is not blurred at
-all: each of its distinct points gets a cell of its own.
+Every point contributes to a cell through an ordinary aggregation, and the grid is the finest that
+stays within a budget. Cells decide no result by themselves: k-means takes only its starting
+centres from them, and mean silhouettes ask for more cells until their error is small enough.
 """
 
 from collections.abc import Sequence

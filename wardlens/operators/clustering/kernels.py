@@ -1,4 +1,4 @@
-"""The arithmetic that one task does on a bounded set of cells.
+"""The arithmetic that one task does on a batch of points or a bounded set of cells.
 
 Coordinates are arrays with one row per axis. This module needs only numpy and is sent to the
 executors with the task, so they need not have the package installed.
@@ -27,19 +27,33 @@ class Block(NamedTuple):
     blur: np.ndarray
 
 
-def best_start(
+def starting_centres(
     cells: np.ndarray, weights: np.ndarray, k: int, seeds: Iterable[Sequence[int]]
-) -> tuple[float, list[list[float]]]:
-    """The cost and sorted centres of the cheapest of several starts.
+) -> list[np.ndarray]:
+    """For each seed, sorted centres that suit the cells, one per row.
 
-    The last bits of the input depend on the order in which Spark added things up. Cells and
-    costs are compared at single precision first, so that those bits decide nothing.
+    The last bits of the input depend on the order in which Spark added things up. Cells are
+    ordered at single precision first, so that those bits decide nothing.
     """
     order = np.lexsort([*cells, *cells.astype(np.float32)])
     cells, weights = np.ascontiguousarray(cells[:, order]), weights[order]
-    outcomes = (_run_start(cells, weights, k, np.random.default_rng(seed)) for seed in seeds)
-    cost, centres = min(outcomes, key=lambda outcome: np.float32(outcome[0]))
-    return cost, sorted(centres.tolist())
+    placed = (_place_centres(cells, weights, k, np.random.default_rng(seed)) for seed in seeds)
+    return [np.array(sorted(centres.tolist())) for centres in placed]
+
+
+def cluster_totals(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, before: np.ndarray
+) -> np.ndarray:
+    """One row per centre, with totals over the points nearest to it.
+
+    They are the weight, the squared distance, the weight that the centres ``before`` put in
+    another cluster, and the offset from the centre along each axis.
+    """
+    squared = _squared_distances(centres.T, points)
+    labels = _nearest(squared)
+    strayed = labels != _nearest(_squared_distances(before.T, points))
+    terms = [1, squared.min(axis=0), strayed, *(points - centres.T.take(labels, axis=1))]
+    return np.column_stack([np.bincount(labels, weights * term, len(centres)) for term in terms])
 
 
 def distance_sums(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -72,10 +86,10 @@ def distance_sums(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
     return left_sums, right_sums
 
 
-def _run_start(
+def _place_centres(
     cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Run one k-means++ start to convergence; return its cost and its centres, one per row."""
+) -> np.ndarray:
+    """Draw centres by k-means++ and move them until no cell changes sides."""
     centres = _seed_centres(cells, weights, k, random)
     moments = cells * weights
     labels = None
@@ -90,7 +104,7 @@ def _run_start(
         centres = sums / np.maximum(sizes, 1)[:, None]
         if not sizes.all():
             centres[sizes.argmin()] = cells[:, squared.min(axis=0).argmax()]
-    return float(squared.min(axis=0) @ weights), centres
+    return centres
 
 
 def _squared_distances(few: np.ndarray, many: np.ndarray) -> np.ndarray:

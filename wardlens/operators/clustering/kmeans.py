@@ -1,13 +1,16 @@
 """K-means with many starts, for several k and many groups at once.
 
-Fifty starts for each of five k would be thousands of passes over the data. Here the starts are
-tried, in parallel tasks, on the condensed grid of all points. The best one for each group and
-k is then iterated on the points themselves, all models sharing each pass, until it settles.
+Every start is iterated on all points and judged by its cost on all points. The starts share
+each pass: their centres are broadcast, every partition adds up its points for all of them, and
+Spark adds up the partitions. Starts that have come to coincide go on as one. A coarse grid only
+supplies the starting centres, which are then so close that few passes are needed.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +18,22 @@ from pyspark.sql.types import ArrayType
 
 from wardlens.errors import ClusteringError
 from wardlens.operators.clustering import kernels
-from wardlens.operators.clustering.grid import condense
-from wardlens.operators.clustering.space import (
-    AXES,
-    mean_vector,
-    scatter,
-    smallest_at,
-    squared_distances,
-)
+from wardlens.operators.clustering.space import AXES, mean_of, smallest_at, squared_distances
 from wardlens.operators.frames import evaluate_once
 from wardlens.runtime.parallel import deal_out
-from wardlens.runtime.workspace import freeze, lookup
-from wardlens.schemas import BOOLEAN, DOUBLE, LONG, struct_of, subset
+from wardlens.runtime.workspace import local_table
+from wardlens.schemas import DOUBLE, INT, LONG, struct_of, subset
+
+STARTS_PER_TASK = 13
+MAX_STARTS = 100_000
+"""How many starts, over all groups and k, may be held and broadcast at once."""
 
-STARTS_PER_TASK = 7
 MAX_PASSES = 300
-SETTLED_GAIN = 1e-5
-"""A model has settled when moving its centres would lower its cost by less than this share."""
+SETTLED_GAIN = 1e-4
+"""A start has settled when moving its centres would lower its cost by less than this share."""
+
+STRAY_SHARE = 0.005
+"""The best start goes on until at most this share of points is nearer to another cluster's mean."""
 
 
 @dataclass(frozen=True)
@@ -73,30 +75,90 @@ class Models:
         ``models`` is a condition on the rows of the table. With ``how='left'``, a point for
         which there is no model stays, with nulls.
         """
-        chosen = lookup(self.table).where(models)
-        centres = chosen.select(*self.key, F.flatten("centres").alias("centres"))
+        centres = self.table.where(models).select(*self.key, F.flatten("centres").alias("centres"))
         per_k = points.withColumn("k", F.explode(F.lit(list(self.ks))))
         measured = evaluate_once(
-            per_k.join(centres, self.key, how), squared=squared_distances("centres", max(self.ks))
+            per_k.join(F.broadcast(centres), self.key, how),
+            squared=squared_distances("centres", max(self.ks)),
         )
         return measured.withColumns(
             {"cluster_id": smallest_at("squared"), "squared_distance": F.array_min("squared")}
         ).drop("squared", "centres")
 
 
+@dataclass
+class _Start:
+    """One start on its way. ``means`` are those of the clusters that ``centres`` make."""
+
+    group: tuple
+    repeat: int
+    cells: int
+    centres: np.ndarray
+    means: np.ndarray | None = None
+    cost: float = np.inf
+    settled: bool = False
+    strays: float = 1.0
+
+    @property
+    def model(self) -> tuple:
+        return *self.group, self.repeat, len(self.centres)
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.centres if self.means is None else self.means
+
+    def advance(self, totals: np.ndarray) -> None:
+        """Take a Lloyd step, given the totals around ``trial``. An empty cluster stays put."""
+        sizes, costs, strays, *offsets = totals.T
+        shifts = np.column_stack(offsets) / np.maximum(sizes, 1)[:, None]
+        gain = sizes @ (shifts**2).sum(axis=1)
+        self.cost = max(costs.sum() - gain, 0.0)
+        if self.means is not None:
+            self.strays = strays.sum() / sizes.sum()
+        self.settled = gain <= SETTLED_GAIN * self.cost or not self.strays
+        if not self.settled or self.strays > STRAY_SHARE:
+            self.centres, self.means = self.trial, self.trial + shifts
+
+
 def fit(
-    points: DataFrame, ks: Sequence[int], by: Sequence[str] = (), search: Search = DEFAULT_SEARCH
+    points: DataFrame,
+    ks: Sequence[int],
+    by: Sequence[str] = (),
+    search: Search = DEFAULT_SEARCH,
+    weights: Sequence[str] = (),
 ) -> Models:
-    """Fit one model per group and k to points that have coordinates and a grid cell."""
+    """Fit one model per group and k to points that have coordinates and a grid cell.
+
+    Each column named in ``weights`` says how often the points count in a fit of its own. Those
+    fits are told apart by ``repeat``, the column's number, which is then part of a group's key.
+    """
     if min(ks) < 1 or search.starts < 1:
         raise ValueError("The number of clusters and the number of starts must be positive")
-    models = Models(freeze(_best_starts(condense(points, by), ks, by, search)), by, ks)
+    counts = list(weights) or ["once"]
+    weighted = points.withColumn("once", F.lit(1)).select(*by, "cell", *AXES, *counts)
+    starts = moving = _starting_centres(weighted, ks, by, counts, search)
+    best = {}
     for _ in range(MAX_PASSES):
-        if models.table.where("NOT settled").isEmpty():
+        if not moving:
             break
-        table = models.table.where("settled").unionByName(_move_centres(points, models))
-        models = replace(models, table=freeze(table))
-    return models
+        for start, totals in zip(moving, _cluster_totals(weighted, moving, by, counts)):
+            start.advance(totals)
+        starts = _without_twins(starts)
+        # Costs are compared at single precision, so the order of a sum cannot decide a tie.
+        best = {s.model: s for s in reversed(sorted(starts, key=lambda s: np.float32(s.cost)))}
+        moving = [
+            start
+            for start in starts
+            if not start.settled or (start is best[start.model] and start.strays > STRAY_SHARE)
+        ]
+    if moving:
+        raise ClusteringError(f"K-means did not settle in {MAX_PASSES} passes")
+
+    matrix = ArrayType(ArrayType(DOUBLE))
+    schema = struct_of(subset(points.schema, by), repeat=INT, k=INT, centres=matrix, cells=LONG)
+    rows = [(*model, start.centres.tolist(), start.cells) for model, start in best.items()]
+    table = local_table(points.sparkSession, rows, schema)
+    return Models(table, [*by, "repeat"] if weights else by, ks)
 
 
 def partition_costs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -112,60 +174,84 @@ def partition_costs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return costs.groupBy(*by).agg(F.sum("cost").alias("cost"))
 
 
-def _best_starts(
-    cells: DataFrame, ks: Sequence[int], by: Sequence[str], search: Search
-) -> DataFrame:
+def _starting_centres(
+    points: DataFrame, ks: Sequence[int], by: Sequence[str], counts: Sequence[str], search: Search
+) -> list[_Start]:
+    """Draw every start's centres by k-means++ from the grid cells, and place them well there."""
     axes, starts, seed = list(AXES), search.starts, search.seed
     first_starts = list(range(0, starts, STARTS_PER_TASK))
-    tasks = cells.select("*", F.posexplode(F.lit(list(ks))).alias("nth_k", "k")).select(
-        "*", F.posexplode(F.lit(first_starts)).alias("nth_task", "first_start")
+    cells = points.groupBy(*by, "cell").agg(
+        *(F.expr(mean_of(axis)).alias(axis) for axis in AXES),
+        F.array(*map(F.sum, counts)).alias("weights"),
+    )
+    tasks = (
+        cells.select(*by, *AXES, F.posexplode("weights").alias("repeat", "weight"))
+        .where("weight > 0")
+        .select("*", F.posexplode(F.lit(list(ks))).alias("nth_k", "k"))
+        .select("*", F.posexplode(F.lit(first_starts)).alias("nth_task", "first_start"))
     )
     schema = struct_of(
-        subset(tasks.schema, [*by, "k", "first_start"]),
-        cost=DOUBLE,
-        centres=ArrayType(ArrayType(DOUBLE)),
-        cells=LONG,
-        settled=BOOLEAN,
+        subset(tasks.schema, [*by, "repeat"]), number=INT, cells=LONG, centres=ArrayType(DOUBLE)
     )
     names = schema.names
 
-    def try_starts(key: tuple, task: pd.DataFrame) -> pd.DataFrame:
-        k, first = int(key[-2]), int(key[-1])
-        if len(task) < k:
-            return pd.DataFrame(columns=names)
-        seeds = [(seed, k, n) for n in range(first, min(first + STARTS_PER_TASK, starts))]
+    def place_centres(key: tuple, task: pd.DataFrame) -> pd.DataFrame:
+        _, *group, k, first = key
+        numbers = range(first, min(first + STARTS_PER_TASK, starts)) if len(task) >= k else ()
+        seeds = [(seed + group[-1], k, number) for number in numbers]
         coordinates, weights = task[axes].to_numpy().T, task["weight"].to_numpy(float)
-        cost, centres = kernels.best_start(coordinates, weights, k, seeds)
-        # Cells without scatter are the points themselves, so nothing is left to refine.
-        settled = not task["scatter"].any()
-        best = (*key[1:], cost, centres, len(task), settled)
-        return pd.DataFrame([best], columns=names)
+        found = zip(numbers, kernels.starting_centres(coordinates, weights, k, seeds))
+        rows = [(*group, number, len(task), centres.ravel()) for number, centres in found]
+        return pd.DataFrame(rows, columns=names)
 
     number = F.col("nth_k") * len(first_starts) + F.col("nth_task")
-    tried = deal_out(tasks, by, number, "k", "first_start").applyInPandas(try_starts, schema)
-    # Costs are compared at single precision, so the order of a sum cannot decide a tie.
-    best = F.expr("min_by(struct(centres, cells, settled), struct(float(cost), first_start))")
-    return tried.groupBy(*by, "k").agg(best.alias("best")).select(*by, "k", "best.*")
-
-
-def _move_centres(points: DataFrame, models: Models) -> DataFrame:
-    """One Lloyd step for the unsettled models. A centre without points stays where it is."""
-    clusters = (
-        models.assign(points, models="NOT settled")
-        .groupBy(*models.key, "cluster_id")
-        .agg(
-            mean_vector(AXES).alias("mean"),
-            F.sum("squared_distance").alias("cost_before"),
-            (F.count("*") * scatter()).alias("cost"),
-        )
-    )
-    steps = clusters.groupBy(*models.key).agg(
-        F.expr("map_from_entries(collect_list(struct(cluster_id, mean))) AS means"),
-        F.expr(f"sum(cost_before) <= sum(cost) * (1 + {SETTLED_GAIN}D) AS settled"),
-    )
-    return steps.join(lookup(models.table).drop("settled"), models.key).selectExpr(
-        *models.key,
-        "transform(centres, (centre, n) -> coalesce(means[n], centre)) AS centres",
-        "cells",
-        "settled",
+    dealt = deal_out(tasks, [*by, "repeat"], number, "k", "first_start")
+    placed = dealt.applyInPandas(place_centres, schema).orderBy("number").take(MAX_STARTS + 1)
+    if len(placed) > MAX_STARTS:
+        raise ClusteringError(f"Cannot advance more than {MAX_STARTS} starts together")
+    return _without_twins(
+        [
+            _Start(tuple(group), repeat, size, np.reshape(centres, (-1, len(AXES))))
+            for *group, repeat, _, size, centres in placed
+        ]
     )
+
+
+def _without_twins(starts: Sequence[_Start]) -> list[_Start]:
+    """Of the starts of one model that stand at the same centres, keep the first."""
+    firsts = {}
+    for start in starts:
+        firsts.setdefault((start.model, start.trial.tobytes()), start)
+    return list(firsts.values())
+
+
+def _cluster_totals(
+    points: DataFrame, starts: Sequence[_Start], by: Sequence[str], counts: Sequence[str]
+) -> list[np.ndarray]:
+    """One pass over all points: for each start, what :func:`kernels.cluster_totals` adds up."""
+    axes, keys, trials = list(AXES), list(by), defaultdict(list)
+    bounds = np.cumsum([0, *(len(start.centres) for start in starts)])
+    for first, start in zip(bounds, starts):
+        trials[start.group].append((first, counts[start.repeat], start.trial, start.centres))
+    shipped = points.sparkSession.sparkContext.broadcast(dict(trials))
+    names, clusters = ["size", "cost", "strays", *axes], int(bounds[-1])
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros((clusters, len(names)))
+        for batch in batches:
+            for group, rows in batch.groupby(keys) if keys else [((), batch)]:
+                coordinates = np.ascontiguousarray(rows[axes].to_numpy().T)
+                for first, count, centres, before in shipped.value.get(group, ()):
+                    totals[first : first + len(centres)] += kernels.cluster_totals(
+                        coordinates, rows[count].to_numpy(float), centres, before
+                    )
+        yield pd.DataFrame(totals, columns=names)[totals[:, 0] > 0].reset_index(names="cluster")
+
+    schema = struct_of(cluster=LONG, **dict.fromkeys(names, DOUBLE))
+    partial_sums = points.drop("cell").mapInPandas(add_up, schema)
+    summed = partial_sums.groupBy("cluster").sum(*names).toArrow()
+    shipped.destroy()
+    filled, *sums = (column.to_numpy() for column in summed.columns)
+    totals = np.zeros((clusters, len(names)))
+    totals[filled] = np.column_stack(sums)
+    return np.split(totals, bounds[1:-1])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import schemas
@@ -14,7 +14,6 @@ from wardlens.operators.clustering.grid import CELL_BUDGET, condense, with_cell
 from wardlens.operators.clustering.kmeans import DEFAULT_SEARCH, Models, Search
 from wardlens.operators.clustering.profiles import (
     PROFILE_COUNT,
-    feature_means,
     with_cluster_name,
     with_profile_name,
 )
@@ -28,10 +27,10 @@ from wardlens.operators.clustering.space import (
 )
 from wardlens.operators.frames import group_by_each
 from wardlens.runtime.workspace import lookup, materialize
+from wardlens.vocabulary import FEATURES
 
 SWEPT_KS = (2, 3, 4, 5, 6)
 RESAMPLES = 20
-RESAMPLE_STARTS = 7
 
 # Chances that a bootstrap draws a row at most 0, 1, 2, ... times: Poisson with mean 1.
 _DRAW_LIMITS = tuple(accumulate(1 / (math.e * math.factorial(n)) for n in range(12)))
@@ -69,16 +68,21 @@ def label_figures(figures: DataFrame, points: DataFrame, model: Models) -> DataF
 
 def score_ks(points: DataFrame, models: Models, ks: Sequence[int] = SWEPT_KS) -> DataFrame:
     """Cost and mean silhouette for each k; null unless there are over k distinct points."""
-    assigned = replace(models, ks=ks).assign(points, models="cells > k")
-    cells = materialize(condense(assigned, ["k", "cluster_id"]))
-    scores = silhouette.cell_scores(cells, "cluster_id", ["k"])
-    means = scores.groupBy("k").agg(silhouette.mean_score().alias("silhouette"))
-    both = kmeans.partition_costs(cells, ["k"]).unionByName(means, allowMissingColumns=True)
-    return group_by_each(both, "k", ks).agg(
-        F.lit(points.count()).cast("bigint").alias("points"),
-        F.max("cost").alias("cost"),
-        F.max("silhouette").alias("silhouette"),
-    )
+    count = points.count()
+
+    def estimate(finer: int) -> DataFrame:
+        placed = with_cell(points.drop("cell"), budget=finer * CELL_BUDGET) if finer > 1 else points
+        assigned = replace(models, ks=ks).assign(placed, models="cells > k")
+        cells = materialize(condense(assigned, ["k", "cluster_id"]))
+        scores = silhouette.cell_scores(cells, "cluster_id", ["k"])
+        means = scores.groupBy("k").agg(*map(silhouette.mean_over_points, ("silhouette", "error")))
+        both = kmeans.partition_costs(cells, ["k"]).unionByName(means, allowMissingColumns=True)
+        return group_by_each(both, "k", ks).agg(
+            F.lit(count).cast("bigint").alias("points"),
+            *(F.max(name).alias(name) for name in ("cost", "silhouette", "error")),
+        )
+
+    return silhouette.refine_until_close(estimate)
 
 
 def profiles_within(
@@ -101,12 +105,17 @@ def profile_stability(
     """
     k = PROFILE_COUNT
     baseline = with_cluster_name(kmeans.fit(points, [k], search=search).only(k).assign(points), k)
-    repeats = F.explode(F.sequence(F.lit(1), F.lit(resamples)))
+    repeats = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1)))
 
-    drawn = _bootstrap(points.withColumn("repeat", repeats), search.seed)
-    models = kmeans.fit(drawn, [k], ["repeat"], Search(RESAMPLE_STARTS, search.seed + 1))
+    draws = {f"draws_{n}": _bootstrap_draws(n, search.seed) for n in range(resamples)}
+    drawn = materialize(points.withColumns(draws))
+    other_starts = replace(search, seed=search.seed + 1)
+    models = kmeans.fit(drawn, [k], search=other_starts, weights=list(draws))
+    # Scaling keeps the order of each feature, so the centres can be named as they are.
     key = ["repeat", "cluster_id"]
-    names = with_profile_name(feature_means(models.assign(drawn), key), "cluster_id", ["repeat"])
+    centres = models.table.select("repeat", F.posexplode("centres").alias("cluster_id", "centre"))
+    means = centres.selectExpr(*key, *(f"centre[{n}] AS {name}" for n, name in enumerate(FEATURES)))
+    names = with_profile_name(means, "cluster_id", ["repeat"])
 
     everyone = baseline.select("entity_id", "cluster_name", *AXES, repeats.alias("repeat"))
     votes = (
@@ -128,12 +137,7 @@ def profile_stability(
     )
 
 
-def _bootstrap(points: DataFrame, seed: int) -> DataFrame:
-    """Repeat each row as often as it is drawn. A hash decides, so a retried task agrees."""
-    chance = F.pmod(F.xxhash64("entity_id", "repeat", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    draws = " + ".join(f"int(chance >= {limit!r}D)" for limit in _DRAW_LIMITS)
-    return (
-        points.withColumn("chance", chance)
-        .withColumn("draw", F.explode(F.expr(f"array_repeat(0, {draws})")))
-        .drop("chance", "draw")
-    )
+def _bootstrap_draws(repeat: int, seed: int) -> Column:
+    """How often a row is drawn in one repeat. A hash decides, so a retried task agrees."""
+    chance = f"pmod(xxhash64(entity_id, {repeat:d}, {seed:d}), {1 << 40}) / {1 << 40}"
+    return F.expr(" + ".join(f"int({chance} >= {limit!r}D)" for limit in _DRAW_LIMITS))

@@ -5,7 +5,7 @@ distance to another cluster, its score is (b - a) / max(a, b). It is 0 for a clu
 member, and null when there is no other cluster. There are three ways to get it:
 
 * :func:`exact_scores` does quadratic arithmetic, in equal tiles that emit only sums;
-* :func:`estimated_means` does the same on condensed cells, at a cost that stops growing;
+* :func:`estimated_means` does the same on condensed cells, as fine as the allowed error needs;
 * :func:`squared_scores` uses squared distances, whose means follow from cluster moments.
 """
 
@@ -23,19 +23,22 @@ from wardlens.operators.clustering.published import Centres
 from wardlens.operators.clustering.space import AXES
 from wardlens.operators.frames import group_by_each
 from wardlens.runtime.parallel import deal_out
-from wardlens.runtime.workspace import materialize
+from wardlens.runtime.workspace import freeze, materialize
 from wardlens.schemas import DOUBLE, struct_of
 from wardlens.vocabulary import ALL_LABEL
 
-CELLS_PER_CLUSTER = 4_000
+ALLOWED_ERROR = 0.02
+FIRST_BUDGET = 2_000
 SMALLEST_BLOCK = 1_000
 LARGEST_BLOCK = 16_000
 TILES_PER_CORE = 4
 
 _SCORE = (
-    "CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR greatest(a, b) = 0 THEN 0"
-    " ELSE (b - a) / greatest(a, b) END"
+    "CASE WHEN {b} IS NULL THEN NULL WHEN {a} IS NULL OR greatest({a}, {b}) = 0 THEN 0"
+    " ELSE ({b} - {a}) / greatest({a}, {b}) END"
 )
+# Scatter across the line between two cells lengthens distances; along it, it averages out.
+_ACROSS = 1 - 1 / len(AXES)
 
 
 def exact_scores(points: DataFrame) -> DataFrame:
@@ -48,17 +51,34 @@ def exact_scores(points: DataFrame) -> DataFrame:
     )
 
 
-def estimated_means(points: DataFrame, budget: int = CELLS_PER_CLUSTER) -> DataFrame:
+def estimated_means(
+    points: DataFrame, budget: int = FIRST_BUDGET, allowed_error: float = ALLOWED_ERROR
+) -> DataFrame:
     """The mean silhouette of each cluster and of all points, from their condensed cells."""
     by = ["cluster_name"]
-    cells = materialize(condense(with_cell(points, by, budget), by))
-    return _means_per_cluster(cell_scores(cells, "cluster_name"), "silhouette")
+
+    def estimate(finer: int) -> DataFrame:
+        cells = materialize(condense(with_cell(points, by, finer * budget), by))
+        return _means_per_cluster(cell_scores(cells, "cluster_name"), "silhouette", "error")
+
+    return refine_until_close(estimate, allowed_error)
+
+
+def refine_until_close(
+    estimate: Callable[[int], DataFrame], allowed_error: float = ALLOWED_ERROR
+) -> DataFrame:
+    """Estimate with 1, 4, 16, ... times as many cells until no row's ``error`` is too large."""
+    finer = 1
+    while not (means := freeze(estimate(finer))).where(F.col("error") > allowed_error).isEmpty():
+        finer *= 4
+    return means.drop("error")
 
 
 def squared_means(points: DataFrame) -> DataFrame:
     """The mean squared-distance silhouette of each cluster and of all points."""
     scores = squared_scores(points).withColumn("weight", F.lit(1))
-    return _means_per_cluster(scores, "squared_silhouette")
+    means = _means_per_cluster(scores, "silhouette")
+    return means.withColumnRenamed("silhouette", "squared_silhouette")
 
 
 def squared_scores(points: DataFrame) -> DataFrame:
@@ -78,7 +98,7 @@ def squared_scores(points: DataFrame) -> DataFrame:
     return (
         centres.measure(points)
         .withColumns({"a": F.coalesce(*own), "b": F.array_min(F.array(*other))})
-        .withColumn("silhouette", F.expr(_SCORE))
+        .withColumn("silhouette", F.expr(_SCORE.format(a="a", b="b")))
         .drop("squared", "a", "b")
     )
 
@@ -86,48 +106,60 @@ def squared_scores(points: DataFrame) -> DataFrame:
 def cell_scores(cells: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The silhouette of every weighted cell of a stored table among the cells of its group.
 
-    Cells are hashed into blocks, and each pair of blocks is one tile of bounded size. A tile
-    returns one total per cell and cluster, so no pair of cells ever becomes a row.
+    Cells are hashed into blocks, each packed into one row, and each pair of blocks is one tile of
+    bounded size. A tile returns totals per cell and cluster, so no pair of cells becomes a row.
+
+    The mean distance between the points of two cells is at least that between the cells' means,
+    and at most the root of their mean squared distance. ``error`` is how far the score can move
+    within those limits. It is zero where cells have no scatter.
     """
-    blocks = _block_count(cells, by)
+    blocks, fields = _block_count(cells, by), [label, "cell", "weight", "scatter", *AXES]
     tiles = (
-        cells.withColumn("block", F.pmod(F.xxhash64("cell", label), F.lit(blocks)))
+        cells.groupBy(*by, F.pmod(F.xxhash64("cell", label), F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(F.struct(*fields)).alias("members"))
+        .select(*by, "block", *(f"members.{field}" for field in fields))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner")
     )
     key = [*by, label, "cell", "weight"]
-    schema = struct_of(
-        cells.select(key).schema, other=cells.schema[label].dataType, total=DOUBLE, size=DOUBLE
-    )
-    totals = (
+    sums = dict.fromkeys(["least", "most", "size"], DOUBLE)
+    schema = struct_of(cells.select(key).schema, other=cells.schema[label].dataType, **sums)
+    others = f"sum(size) - int(other = {label})"
+    distances = (
         deal_out(tiles, by, F.expr("high * (high + 1) DIV 2 + low"), "low", "high")
-        .applyInPandas(_tile_totals(key, label), schema)
+        .applyInPandas(_tile_totals(key, label, fields), schema)
         .groupBy(*key, "other")
-        .agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
+        .agg(*(F.expr(f"try_divide(sum({end}), {others}) AS {end}") for end in ("least", "most")))
+        .withColumn("mean", F.expr(f"least + {_ACROSS}D * (most - least)"))
+    )
+    nearest = "min(struct(mean, other, least, most)) FILTER (WHERE other {} " + label + ")"
+    score, lowest, highest = (
+        _SCORE.format(a=f"own.{a}", b=f"next.{b}")
+        for a, b in (("mean", "mean"), ("most", "least"), ("least", "most"))
     )
     return (
-        totals.groupBy(key)
-        .agg(
-            F.expr(f"max(try_divide(total, size - 1)) FILTER (WHERE other = {label}) AS a"),
-            F.expr(f"min(if(other <> {label}, struct(total / size AS b, other), NULL)) AS next"),
+        distances.groupBy(key)
+        .agg(F.expr(nearest.format("=")).alias("own"), F.expr(nearest.format("<>")).alias("next"))
+        .selectExpr(
+            *key,
+            "next.other AS nearest_other",
+            f"{score} AS silhouette",
+            f"greatest({highest} - {score}, {score} - {lowest}) AS error",
         )
-        .selectExpr(*key, "a", "next.b", "next.other AS nearest_other")
-        .selectExpr(*key, "nearest_other", f"{_SCORE} AS silhouette")
     )
 
 
-def mean_score() -> Column:
-    """The aggregate mean of cell scores, each counting for the points in its cell."""
-    return F.expr("sum(weight * silhouette) / sum(weight)")
+def mean_over_points(name: str) -> Column:
+    """The aggregate mean of a column of cells, each counting for the points in it."""
+    return F.expr(f"sum(weight * {name}) / sum(weight) AS {name}")
 
 
-def _means_per_cluster(scores: DataFrame, name: str) -> DataFrame:
+def _means_per_cluster(scores: DataFrame, *names: str) -> DataFrame:
     counted_twice = scores.withColumn(
         "cluster_name", F.explode(F.array("cluster_name", F.lit(ALL_LABEL)))
     )
     return group_by_each(counted_twice, "cluster_name", [ALL_LABEL]).agg(
-        F.expr("coalesce(sum(weight), 0) AS points"), mean_score().alias(name)
+        F.expr("coalesce(sum(weight), 0) AS points"), *map(mean_over_points, names)
     )
 
 
@@ -140,25 +172,34 @@ def _block_count(cells: DataFrame, by: Sequence[str]) -> int:
     return max(1, min(for_cores, largest // SMALLEST_BLOCK), math.ceil(largest / LARGEST_BLOCK))
 
 
-def _tile_totals(key: list[str], label: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _tile_totals(
+    key: list[str], label: str, packed: list[str]
+) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The function that gives each cell of a tile its totals against the opposite block."""
     axes = list(AXES)
-    # Scatter across the line between two cells lengthens distances; along it, it averages out.
-    across = 1 - 1 / len(axes)
 
-    def totals(tile: pd.DataFrame) -> pd.DataFrame:
+    def totals(blocks: pd.DataFrame) -> pd.DataFrame:
+        tile = blocks.drop(columns=packed).loc[blocks.index.repeat(blocks["cell"].map(len))]
+        tile = tile.assign(**{name: np.concatenate(blocks[name].tolist()) for name in packed})
         codes, clusters = pd.factorize(tile[label])
         weights = np.eye(len(clusters))[codes] * tile["weight"].to_numpy(float)[:, None]
-        coordinates, blur = tile[axes].to_numpy().T, across * tile["scatter"].to_numpy()
-        left, right = (np.flatnonzero(tile["block"] == tile[end]) for end in ("low", "high"))
-        sums, sizes = np.empty_like(weights), np.empty_like(weights)
-        blocks = (kernels.Block(coordinates[:, at], weights[at], blur[at]) for at in (left, right))
-        sums[left], sums[right] = kernels.distance_sums(*blocks)
+        coordinates, scatter = tile[axes].to_numpy().T, tile["scatter"].to_numpy()
+        sides = [np.flatnonzero(tile["block"] == tile[end]) for end in ("low", "high")]
+        left, right = sides
+
+        def summed(blur: np.ndarray) -> np.ndarray:
+            sums = np.empty_like(weights)
+            halves = (kernels.Block(coordinates[:, at], weights[at], blur[at]) for at in sides)
+            sums[left], sums[right] = kernels.distance_sums(*halves)
+            return sums
+
+        most, sizes = summed(scatter), np.empty_like(weights)
+        least = summed(0 * scatter) if scatter.any() else most
         sizes[left], sizes[right] = weights[right].sum(axis=0), weights[left].sum(axis=0)
-        rows, columns = np.nonzero(sizes)
+        rows, columns = met = np.nonzero(sizes)
         scored = tile[key].iloc[rows]
         return scored.assign(
-            other=clusters.to_numpy()[columns], total=sums[rows, columns], size=sizes[rows, columns]
+            other=clusters.to_numpy()[columns], least=least[met], most=most[met], size=sizes[met]
         )
 
     return totals

@@ -11,7 +11,7 @@ from wardlens.operators.clustering import kmeans, profiles, segmentation
 from wardlens.operators.clustering.kmeans import DEFAULT_SEARCH, Search
 from wardlens.operators.clustering.segmentation import SWEPT_KS
 from wardlens.runtime.parallel import run_each, run_together
-from wardlens.runtime.workspace import freeze, materialize
+from wardlens.runtime.workspace import materialize
 from wardlens.sinks.locale_csv import write_locale_csv
 from wardlens.sources.annual_sheet import read_sheet_csv, sheet_figures
 from wardlens.sources.locale_csv import read_locale_csv
@@ -85,7 +85,7 @@ def read_clusters_output(
 
 
 def _write_scores(points: DataFrame, models: kmeans.Models, output_dir: str) -> DataFrame:
-    scores = freeze(segmentation.score_ks(points, models).orderBy("k"))
+    scores = segmentation.score_ks(points, models).orderBy("k")
     write_locale_csv(scores, f"{output_dir}/{SCORES}", ["k"])
     return scores
 
