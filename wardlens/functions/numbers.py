@@ -7,9 +7,9 @@ exception, which costs about a hundred times as much as a cast that succeeds.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double cannot hold more than 308 digits before the decimal mark.
-NUMBER = r"[+-]?[0-9]{1,308}(?:[.,][0-9]+)?"
+NUMBER = r"[+-]?[0-9]+(?:[.,][0-9]+)?"
 MAX_COUNT_DIGITS = 18
+ALWAYS_FINITE_DIGITS = 308
 
 
 def parse_number(text: Column) -> Column:
@@ -19,7 +19,8 @@ def parse_number(text: Column) -> Column:
     as 'NaN' are not.
     """
     number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(text.rlike(rf"\A[ \t]*{NUMBER}[ \t]*\z"), number)
+    finite = (F.octet_length(text) <= ALWAYS_FINITE_DIGITS) | (F.abs(number) < float("inf"))
+    return F.when(text.rlike(rf"\A[ \t]*{NUMBER}[ \t]*\z") & finite, number)
 
 
 def parse_count(text: Column) -> Column:

@@ -11,7 +11,7 @@ from wardlens.functions import periods
 from wardlens.functions.indicators import with_capacity
 from wardlens.functions.regions import region_of
 from wardlens.operators import measures
-from wardlens.operators.completeness import distinct_months, flagged_months, months_by_entity
+from wardlens.operators.completeness import distinct_months, flagged_months
 from wardlens.operators.fact import derive_fact
 from wardlens.operators.ordering import with_position
 from wardlens.operators.population import attach_population
@@ -74,8 +74,8 @@ def sliceable_months(panel: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
 
 
 def profiled_months(panel: DataFrame, labels: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
-    """Like :func:`sliceable_months`, with profiles, and laid out for further joins by entity."""
-    return with_profile(with_slicer_columns(with_capacity(months_by_entity(panel)), year), labels)
+    """Like :func:`sliceable_months`, with profiles."""
+    return with_profile(sliceable_months(panel, year), labels)
 
 
 def build_extract(
@@ -181,6 +181,12 @@ def occupancy_order() -> list[Column]:
     return [F.desc_nulls_last("occupancy_pct"), F.col("entity_id").cast("bigint")]
 
 
+def ranking_bars(extract: DataFrame) -> DataFrame:
+    """The occupancy ranking of months that already have their chart label and profile."""
+    by = ["entity_id", "entity_abbr", "cluster_name"]
+    return with_position(measures.evaluate(extract, by, ["occupancy_pct"]), occupancy_order())
+
+
 def occupancy_ranks(months: DataFrame, registry: DataFrame, labels: DataFrame) -> DataFrame:
     """Every entity with its position by occupancy, its chart label and its profile."""
     entities = measures.evaluate(months, ["entity_id"], ["occupancy_pct"])

@@ -6,12 +6,12 @@ from wardlens.functions import periods
 from wardlens.functions.indicators import with_capacity
 from wardlens.operators import dashboard, sketches
 from wardlens.operators.checks import require_count
-from wardlens.operators.completeness import flagged_months, months_by_entity
+from wardlens.operators.completeness import distinct_months, flagged_months
 from wardlens.operators.dashboard import DEFAULT_SELECTION, Slicers
 from wardlens.operators.population import attach_population
 from wardlens.plans.dashboard import EXTRACT, count_fact_rows, export_extract, import_extract
 from wardlens.runtime.parallel import run_together
-from wardlens.runtime.workspace import fresh_folder
+from wardlens.runtime.workspace import fresh_folder, materialize
 from wardlens.sources.tables import read_table, read_tables
 from wardlens.vocabulary import CLOSED_YEAR, HIGH_PRESSURE, LOW_TURNOVER
 
@@ -29,7 +29,7 @@ CARD_SELECTIONS = {
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's base table, checked to have exactly the rows of the monthly fact."""
     panel, *dimensions = read_tables(spark, data_dir, *EXTRACT_INPUTS)
-    extract = dashboard.build_extract(panel, *dimensions)
+    extract = materialize(dashboard.build_extract(panel, *dimensions))
     counts = run_together(spark, found=extract.count, expected=lambda: count_fact_rows(panel))
     require_count(**counts, what="The dashboard extract")
     return extract
@@ -48,7 +48,7 @@ def import_typed_extract(
 def slice_filters(spark: SparkSession, data_dir: str, slicers: Slicers = PRESSED_EAST) -> DataFrame:
     """The months behind a selection; unless told otherwise, the pressed eastern districts."""
     panel, labels = read_tables(spark, data_dir, "monthly_panel", "cluster_labels")
-    months = dashboard.with_profile(dashboard.sliceable_months(panel), labels)
+    months = dashboard.profiled_months(panel, labels)
     return months.where(slicers.condition()).select(
         "entity_id",
         periods.period().alias("period"),
@@ -124,7 +124,7 @@ def entity_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entities numbered by their occupancy in the closed year."""
     dimensions = read_tables(spark, data_dir, "entity_registry", "cluster_labels")
-    months = months_by_entity(_closed_year(spark, data_dir).drop("entity_name", "state_code"))
+    months = distinct_months(_closed_year(spark, data_dir).drop("entity_name", "state_code"))
     return dashboard.occupancy_ranks(with_capacity(months), *dimensions)
 
 

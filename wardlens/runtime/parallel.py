@@ -9,9 +9,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-FEWEST_PROBED_PARTITIONS = 200
-HARMLESS_EXCESS_ROWS = 1_000
-
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by keys into at least one partition per core.
@@ -22,17 +19,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_partition_count(rows.sparkSession), *keys)
 
 
-def spreads_evenly(rows: DataFrame, key: str) -> bool:
-    """Whether a shuffle by ``key`` would leave no partition much larger than the rest.
-
-    This reads one column and collects one count per partition.
-    """
-    partitions = max(_partition_count(rows.sparkSession), FEWEST_PROBED_PARTITIONS)
-    counts = rows.groupBy(F.expr(f"pmod(hash({key}), {partitions})")).count().collect()
-    sizes = [row["count"] for row in counts]
-    return max(sizes, default=0) <= 2 * sum(sizes) / partitions + HARMLESS_EXCESS_ROWS
-
-
 def deal_out(rows: DataFrame, by: Sequence[str], number: Column, *keys: str) -> GroupedData:
     """Group by ``by`` and ``keys``, dealing the groups to the partitions in turn.
 

@@ -58,11 +58,12 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def freeze(rows: DataFrame) -> DataFrame:
-    """Fix a summary's rows: in the plan if they prove few, else by a second run into a table."""
-    head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
+    """Compute a summary once. Its rows stay in the plan if they prove few, and else in a table."""
+    stored = materialize(rows)
+    head = stored.coalesce(1).limit(SMALL_TABLE_ROWS + 1).toArrow()
     if head.num_rows > SMALL_TABLE_ROWS:
-        return materialize(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+        return stored
+    return rows.sparkSession.createDataFrame(head, stored.schema)
 
 
 def lookup(summary: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardlens.functions.numbers import NUMBER
+from wardlens.functions.numbers import ALWAYS_FINITE_DIGITS, NUMBER
 from wardlens.headers import to_portuguese
 from wardlens.operators.ordering import number_across_slices
 from wardlens.schemas import STRING, struct_of
@@ -88,4 +88,7 @@ def _typed(field: T.StructField) -> str:
         case _:
             raise TypeError(f"Column {field.name}: CSV cannot hold {kind.simpleString()}")
     value = f"try_cast(replace({cell}, ',', '.') AS {kind.simpleString()})"
+    if isinstance(kind, T.DoubleType):
+        finite = f"octet_length({cell}) <= {ALWAYS_FINITE_DIGITS} OR abs({value}) < double('inf')"
+        value = f"if({finite}, {value}, NULL)"
     return rf"CASE WHEN {cell} RLIKE r'\A{pattern}\z' THEN {value} END"
