@@ -1,5 +1,7 @@
 """The release feed, in batch and as a stream. Releases and reports are made up."""
 
+import os
+
 import pytest
 
 from tests.support.builders import release, report, series, write_files, write_parquet, write_tables
@@ -52,7 +54,7 @@ def test_an_older_edition_that_arrives_later_changes_nothing(store, deliver):
 def test_a_revision_replaces_its_figure_in_the_totals_even_in_another_state(store, deliver):
     deliver("totals", [release(1, 10)])
     deliver("totals", [release(2, 12, day=2, state_code=41)])
-    totals = store.read(releases.STATE_TOTALS).select("state_code", "entities", "admissions")
+    totals = releases.read_state_totals(store).select("state_code", "entities", "admissions")
     assert rows_of(totals) == [(41, 1, 12)]
 
 
@@ -95,3 +97,27 @@ def test_reports_are_ingested_as_they_land_in_a_folder(store, tmp_path):
     assert rows_of(summary) == [("batch", "deaths", "batch/z.csv", 1, 0, 2, "2025-01")]
     ledger = report_store.read_ledger(store).orderBy("first_run")
     assert [row.status for row in ledger.collect()] == ["replaced", "current", "superseded"]
+
+
+def test_the_store_follows_a_folder_whose_files_change_and_leave(store, tmp_path):
+    def sync(run, **contents):
+        """Follow a folder that holds these reports, each a value and its modification time."""
+        folder = tmp_path / f"folder-{run}"
+        for name, (value, moment) in contents.items():
+            file = report(f"b/{name}.csv", "deaths", "A;2025/Jan", f"1100000001 A;{value}")
+            write_files(folder, [file])
+            os.utime(folder / file["file_path"], (moment, moment))
+        cli.main(["follow-reports", str(folder), store.root])
+        return rows_of(store.read(report_store.MONTHLY_VALUES).select("file_path", "metric_value"))
+
+    assert sync(1, _a=(1, 10), z=(2, 10)) == [("b/z.csv", 2)]
+    assert sync(2, _a=(1, 10), z=(999, 20)) == [("b/z.csv", 999)]
+    assert sync(3, _a=(1, 10)) == [("b/_a.csv", 1)]
+    runs = report_store.read_runs(store).select("file_path", "run_no", "action", "value_total")
+    assert sorted(runs.collect()) == [
+        ("b/_a.csv", 1, "added", None),
+        ("b/_a.csv", 2, "unchanged", None),
+        ("b/_a.csv", 3, "unchanged", 1),
+        ("b/z.csv", 1, "added", 2),
+        ("b/z.csv", 2, "replaced", 999),
+    ]

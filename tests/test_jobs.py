@@ -1,5 +1,6 @@
 """What the jobs write, and how they behave when run again. All reports are made up."""
 
+import json
 import logging
 
 import pytest
@@ -27,7 +28,7 @@ from wardlens.queries.indicators import monthly_fact
 from wardlens.runtime.files import Location
 from wardlens.sinks.snapshots import SnapshotStore
 from wardlens.sinks.warehouse import CatalogWarehouse, JdbcWarehouse
-from wardlens.sources.tables import read_table, read_tables
+from wardlens.sources.tables import read_table
 from wardlens.vocabulary import HIGH_PRESSURE
 
 STATES = {"11 Alfa": 10, "23 São Beta": 50, "35 Gama; Sul": 30, "41 Delta": 21, "53 Épsilon": 77}
@@ -42,6 +43,8 @@ def test_state_reports_become_portuguese_indicators_profiles_and_a_dashboard(spa
     assert [line[:2] for line in fact[1:]] == sorted([label[:2] for label in STATES] * 3)
     assert [line[:2] for line in annual[1:]] == ["53", "23", "35", "41", "11"]
     assert [len(csv_lines(out / name)) for name in ("national_kpis", "suspect_months")] == [2, 1]
+    loaded = json.loads((out / indicators.ROW_COUNTS).read_text())["loaded_rows"]
+    assert (loaded["deaths"], loaded["population"]) == (3 * len(STATES), len(STATES))
 
     cli.main(["segment", str(out / "annual_indicators"), str(out), "-k", "2", "--portuguese"])
     profiles = csv_lines(out / "cluster_profiles")
@@ -63,6 +66,13 @@ def test_a_folder_with_nothing_to_load_stops_the_job(spark, tmp_path, dropped, c
     assert not (tmp_path / "out").exists()
 
 
+def test_a_wrong_code_width_stops_the_job_before_it_writes(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", full_batch("any", STATES))
+    with pytest.raises(DataCheckError, match="--code-width"):
+        indicators.indicators_from_folder(spark, raw, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_stopped_indicator_job_is_simply_run_again(spark, awkward_dir, tmp_path, caplog):
     files = read_table(spark, awkward_dir, "report_files")
     with stopped_at(indicators, "write_locale_csv", after_calls=2):
@@ -181,18 +191,26 @@ def test_a_new_population_reaches_entities_that_have_no_release(spark, tmp_path)
 def test_merging_again_changes_nothing_and_spares_other_years(spark, small_dir, tmp_path):
     first = releases.merge_releases(spark, small_dir, str(tmp_path))
     second = releases.merge_releases(spark, small_dir, str(tmp_path))
-    assert_same_rows(first.drop("outcome"), second.drop("outcome"))
-    assert rows_of(second.select("outcome").distinct()) == [("unchanged",)]
+    assert_same_rows(first, second)
     spared = SnapshotStore(spark, str(tmp_path)).read(refresh.PANEL, ["2023"]).inputFiles()
     assert spared and all("/monthly_panel/1-" in path for path in spared)
 
 
+def test_a_figure_revised_back_to_what_was_loaded_is_unchanged(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    refresh.store_panel(store, table(spark, "monthly_panel", series([10])))
+    for day, value, outcome in ((1, 20, "updated"), (2, 10, "unchanged")):
+        feed = [release(2 * day + n, value, day, number=n) for n in (1, 2)]
+        merged = refresh.merge_releases(store, table(spark, "metric_releases", feed))
+        assert dict(merged.select("ref_month", "outcome").collect()) == {1: outcome, 2: "inserted"}
+
+
 def test_a_backfill_resumes_and_rebuilds_one_year_alone(spark, small_dir, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
-    inputs = read_tables(spark, small_dir, "monthly_panel", "population_estimates")
-    with stopped_at(Location, "publish_text", after_calls=1):
-        backfill.backfill_years(store, *inputs, years_per_step=3)
-    assert backfill.backfill_years(store, *inputs) == [2025, 2026]
+    for year in range(2022, 2027):
+        with stopped_at(Location, "publish_text", after_calls=1):
+            jobs.annual_backfill(spark, small_dir, store.root)
+        assert store.latest().partitions(backfill.HISTORY) == list(map(str, range(2022, year + 1)))
     before = set(backfill.read_years(store).inputFiles())
     cli.main(["backfill", small_dir, store.root, "--rebuild", "2024"])
     rewritten = set(backfill.read_years(store).inputFiles()) - before
@@ -202,19 +220,18 @@ def test_a_backfill_resumes_and_rebuilds_one_year_alone(spark, small_dir, tmp_pa
 
 def test_an_incremental_load_survives_a_stop_and_then_rests(spark, awkward_dir, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
-    files = read_table(spark, awkward_dir, "report_files")
-    with stopped_at(Location, "publish_text", after_calls=1):
-        jobs.reports_incremental_load(spark, awkward_dir, store.root)
-    report_store.load_new_reports(store, files)
-    assert_matches_sql(report_store.read_ledger(store), "reports_incremental_load", awkward_dir)
+    for published in (0, 1):
+        with stopped_at(Location, "publish_text", after_calls=published):
+            jobs.reports_incremental_load(spark, awkward_dir, store.root)
+    for _ in range(2):
+        ledger = jobs.reports_incremental_load(spark, awkward_dir, store.root)
+        assert_matches_sql(ledger, "reports_incremental_load", awkward_dir)
+        assert store.latest().version == 2
     for stored in (report_store.MONTHLY_VALUES, report_store.POPULATION_VALUES):
-        assert_matches_sql(store.read(stored).drop("shard"), f"report_{stored.name}", awkward_dir)
-    before = store.latest().folders
-    report_store.load_new_reports(store, files)
-    assert store.latest().folders == before
+        assert_matches_sql(store.read(stored), f"report_{stored.name}", awkward_dir)
 
 
-def test_a_report_can_be_replaced_after_its_shard_was_rewritten(spark, tmp_path):
+def test_reports_that_were_loaded_together_can_be_replaced_one_by_one(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     runs = [[("a", "deaths"), ("b", "stays")], [("c", "deaths")], [("d", "stays")]]
     for arrivals in runs:

@@ -27,10 +27,11 @@ def plan_of(spark, small_dir, capsys):
     [
         ("report_catalog", 0),
         ("report_monthly_values", 2),
-        ("flag_incomplete_periods", 1),
-        ("annual_indicators", 2),
-        ("check_year_complete", 1),
-        ("dashboard_extract", 4),
+        ("flag_incomplete_periods", 2),
+        ("annual_indicators", 3),
+        ("check_year_complete", 2),
+        ("open_year_comparison", 3),
+        ("dashboard_extract", 0),
         ("align_metrics", 1),
         ("revision_history", 1),
     ],
@@ -48,6 +49,14 @@ def test_the_closed_year_and_the_needed_columns_reach_the_scan(plan_of, name):
     assert "published_avg_stay" not in plan
 
 
+def test_the_annual_table_scans_the_panel_once(spark, plan_of):
+    spark.sparkContext.setJobGroup("planning", "")
+    plan = plan_of("annual_indicators")
+    spark.sparkContext.setJobGroup("other", "")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    assert plan.count("monthly_panel.parquet") == 1
+
+
 def test_each_task_keeps_only_its_leaders_before_a_state_is_ranked(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_occupancy_by_state"))
 

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from tests.support import awkward
-from tests.support.builders import full_batch, report, table, write_files
+from tests.support.builders import full_batch, raw_file, report, table, write_files
 from tests.support.comparison import assert_same_rows, rows_of
 from wardlens.operators.reports import audit, catalog, parsing
 from wardlens.operators.reports.panel import SettledReports
@@ -107,8 +107,9 @@ def test_the_header_may_stand_on_another_line(spark):
 
 
 def test_a_folder_tree_reads_like_the_table(spark, tmp_path):
-    files = [file for file in awkward.tables()["report_files"] if file["file_bytes"]]
-    files = [file for file in files if file["file_path"].isascii()]
+    files = [file for file in awkward.tables()["report_files"] if file["file_path"].isascii()]
+    unusual = ("b/_x.csv", "b/.x.csv", "b/_dir/c/x.csv", "_b/x.csv", "b/_a=1/x.csv", "b/[x]*.csv")
+    files += [*(report(path, "deaths") for path in unusual), raw_file("b/nothing.csv", b"")]
     folder = read_report_folder(spark, write_files(tmp_path / "down loads 100%", files))
     found, expected = (
         catalog.identify_files(source).drop("modified_at")

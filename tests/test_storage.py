@@ -17,7 +17,7 @@ from wardlens.operators.ordering import with_position
 from wardlens.runtime import workspace
 from wardlens.runtime.workspace import local_table
 from wardlens.schemas import BOOLEAN, DATE, DOUBLE, LONG, MONEY, STRING, struct_of
-from wardlens.sinks import locale_csv
+from wardlens.sinks import locale_csv, snapshots
 from wardlens.sinks.locale_csv import write_locale_csv
 from wardlens.sinks.snapshots import SnapshotStore, Table
 from wardlens.sources.locale_csv import read_checked_csv, read_locale_csv, read_records
@@ -135,6 +135,21 @@ def test_a_stopped_update_changes_no_table(spark, store):
     assert [Path(folder).name[0] for folder in store.unused_folders()] == ["2"]
 
 
+def test_upserts_keep_the_folders_few_and_a_store_expires_only_its_own(spark, store, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 3)
+    keyed = Table("keyed", struct_of(id=LONG, run=LONG), key=("id",))
+    writer = SnapshotStore(spark, store.root)
+    for run in range(7):
+        with writer.update() as draft:
+            rows = spark.range(run, run + 2).withColumn("run", F.lit(run))
+            draft.upsert(keyed, rows, rows)
+            draft.replace(NUMBERS, rows)
+        writer.expire(versions_kept=1)
+        assert len(list(Path(store.root, keyed.name).iterdir())) <= 3
+    assert rows_of(store.read(keyed)) == [(n, min(n, 6)) for n in range(8)]
+    assert [Path(folder).name[0] for folder in store.unused_folders()] == ["1"]
+
+
 def test_rows_cannot_overwrite_a_partition_by_accident(spark, store):
     with pytest.raises(ValueError, match="not replaced"), store.update() as draft:
         draft.replace(NUMBERS, spark.range(2), ["1"])

@@ -12,7 +12,7 @@ from wardlens.operators.clustering.kmeans import DEFAULT_SEARCH, Search
 from wardlens.operators.clustering.profiles import PROFILE_COUNT
 from wardlens.operators.dashboard import Slicers
 from wardlens.operators.reports.parsing import DISTRICT_LAYOUT, ReportLayout
-from wardlens.plans import backfill, indicators, report_store, segmentation
+from wardlens.plans import backfill, indicators, report_store, segmentation, states
 from wardlens.plans.dashboard import refresh_from_outputs
 from wardlens.plans.mart import build_mart
 from wardlens.queries import jobs
@@ -20,7 +20,7 @@ from wardlens.queries.listing import all_queries
 from wardlens.sinks.parquet import write_table
 from wardlens.sinks.snapshots import SnapshotStore
 from wardlens.sinks.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
-from wardlens.sources.report_folder import read_report_folder, stream_report_folder
+from wardlens.sources.report_folder import read_report_folder
 from wardlens.sources.tables import read_table, read_tables
 from wardlens.streaming import deliveries, releases
 from wardlens.vocabulary import CLOSED_YEAR, SUSPECT_THRESHOLD
@@ -87,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     command("segment", _segment, "sheet output -k --starts --seed --portuguese")
     command("mart", _mart, f"reports output --year --threshold {reading} --database --jdbc-url")
     command("warehouse", _warehouse, "tables output --year --database --jdbc-url")
+    command("serve", _serve, "tables output --year --database --jdbc-url")
+    command("audit", _audit, "tables output --year --database --jdbc-url")
+    command("state-dashboard", _state_dashboard, f"tables output {slicing}")
     command("dashboard", _dashboard, f"tables output {slicing}")
     command("report-dashboard", _report_dashboard, f"output {slicing} --portuguese")
     command("refresh", _refresh, "tables store --year")
@@ -129,6 +132,27 @@ def _warehouse(spark: SparkSession, args: Arguments) -> None:
     jobs.warehouse_load(spark, args.tables, _target(spark, args), args.year).show(truncate=False)
 
 
+def _serve(spark: SparkSession, args: Arguments) -> None:
+    """Feed the dashboard from the loaded warehouse, and check its figures against the tables."""
+    warehouse = _target(spark, args)
+    jobs.warehouse_dashboard(spark, args.tables, args.output, warehouse, args.year).show()
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """List the warehouse's rows that are missing, left over or out of date."""
+    warehouse = _target(spark, args)
+    findings = jobs.warehouse_drift_audit(spark, args.tables, args.output, warehouse, args.year)
+    findings.groupBy("object_name", "finding").count().show()
+
+
+def _state_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Write the states' extract with Portuguese headers, and the data behind their visuals."""
+    tables = read_tables(spark, args.tables, *states.INPUTS)
+    extract = states.state_extract(*tables, args.year)
+    states.export_portuguese_file(extract, args.output, args.year)
+    states.refresh_state_dashboard(extract, args.output, _slicers(args))[states.STATES].show(100)
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Renew the dashboard's extract and the data behind its visuals."""
     measures = jobs.dashboard_refresh(spark, args.tables, args.output, args.year, _slicers(args))
@@ -156,16 +180,21 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_reports(spark: SparkSession, args: Arguments) -> None:
-    """Load the reports that are new since the last run."""
+    """Load the reports that are new or newer since the last run."""
     store, layout = SnapshotStore(spark, args.store), ReportLayout(args.code_width)
     report_store.load_new_reports(store, _report_files(spark, args), layout)
 
 
 def _follow_reports(spark: SparkSession, args: Arguments) -> None:
-    """Load reports as they land."""
-    stream = stream_report_folder(spark, args.reports, args.single_batch)
-    handler = partial(report_store.load_new_reports, layout=ReportLayout(args.code_width))
-    _follow(stream, handler, args)
+    """Keep the stored values in step with a folder, as files land, change and leave."""
+    store, layout = SnapshotStore(spark, args.store), ReportLayout(args.code_width)
+
+    def sync() -> None:
+        report_store.load_new_reports(store, _report_files(spark, args), layout, whole_folder=True)
+
+    sync()
+    if args.interval:
+        deliveries.repeat(store, sync, args.interval).awaitTermination()
 
 
 def _follow_feed(spark: SparkSession, args: Arguments) -> None:
@@ -175,7 +204,9 @@ def _follow_feed(spark: SparkSession, args: Arguments) -> None:
         if not args.tables:
             raise SystemExit("Alerts need --tables, to compare the feed with the panel")
         handler = partial(handler, panel=read_table(spark, args.tables, "monthly_panel"))
-    _follow(deliveries.read_deliveries(spark, args.landing, schemas.METRIC_RELEASES), handler, args)
+    stream = deliveries.read_deliveries(spark, args.landing, schemas.METRIC_RELEASES)
+    store = SnapshotStore(spark, args.store)
+    deliveries.follow(stream, store, handler, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -199,8 +230,3 @@ def _target(spark: SparkSession, args: Arguments) -> Warehouse:
     if args.jdbc_url:
         return JdbcWarehouse(spark, args.jdbc_url)
     return CatalogWarehouse(spark, args.database, f"{args.output}/warehouse")
-
-
-def _follow(stream: DataFrame, handler: deliveries.Handler, args: Arguments) -> None:
-    store = SnapshotStore(stream.sparkSession, args.store)
-    deliveries.follow(stream, store, handler, args.interval).awaitTermination()

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from wardlens.vocabulary import CLOSED_YEAR
+
 # The established Portuguese header of each column of the CSV outputs.
 PORTUGUESE_HEADERS = {
     "entity_id": "uf_cod",
@@ -38,14 +40,18 @@ PORTUGUESE_HEADERS = {
     "cluster_id": "cluster",
     "cluster_name": "cluster_nome",
     "entities": "ufs",
+    "entity_abbr": "uf_sigla",
+    "region": "regiao",
+    "period_date": "data_competencia",
 }
 
 # Where both average stays appear, the plain header belongs to the published one.
 _BOTH_STAYS = {"published_avg_stay": "media_permanencia", "avg_stay": "media_permanencia_calc"}
 
 
-def to_portuguese(columns: Sequence[str]) -> list[str]:
+def to_portuguese(columns: Sequence[str], year: int = CLOSED_YEAR) -> list[str]:
     headers = PORTUGUESE_HEADERS | (_BOTH_STAYS if "published_avg_stay" in columns else {})
+    headers["closed_year"] = f"ano_fechado_{year}"
     return [headers.get(name, name) for name in columns]
 
 

@@ -35,7 +35,9 @@ def monthly_fact(
     return derive_fact(attach_population(flagged, estimates))
 
 
-def fact_of_months(months: DataFrame, estimates: DataFrame, threshold: float) -> DataFrame:
+def fact_of_months(
+    months: DataFrame, estimates: DataFrame, threshold: float = SUSPECT_THRESHOLD
+) -> DataFrame:
     """The fact of months that are already distinct, which saves a shuffle."""
     flagged = flag_against_median(with_own_median(months), threshold)
     return derive_fact(attach_population(flagged, estimates))

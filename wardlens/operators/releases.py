@@ -18,6 +18,12 @@ FIGURE = (*ENTITY_MONTH, "metric")
 EDITION_ORDER = ("published_at", "release_id")
 LATE_AFTER_HOURS = 24
 PUBLICATION_DAY = ("published_day", "state_code")
+SUMMED_METRICS = {
+    "admissions": "'admissions'",
+    "bed_days": "'bed_days'",
+    "amount": "'amount'",
+    "beds_public": "'ward_public', 'icu_public'",
+}
 
 
 def known_releases(releases: DataFrame) -> DataFrame:
@@ -40,6 +46,15 @@ def newest_editions(releases: DataFrame) -> DataFrame:
     )
 
 
+def winning_editions(releases: DataFrame, in_force: DataFrame) -> DataFrame:
+    """The releases newer than the edition ``in_force``, and whether each ``revises`` one."""
+    order = F.struct(*EDITION_ORDER)
+    held = in_force.join(releases, list(FIGURE), "left_semi").select(*FIGURE, order.alias("held"))
+    rivals = newest_editions(releases).join(held, list(FIGURE), "left")
+    winners = rivals.where(F.isnull("held") | (order > F.col("held")))
+    return winners.withColumn("revises", F.isnotnull("held")).drop("held")
+
+
 def editions_by_month(releases: DataFrame, *carried: str) -> DataFrame:
     """One row per entity and month, with each metric's edition in force, in one aggregation.
 
@@ -64,11 +79,12 @@ def align_releases(releases: DataFrame) -> DataFrame:
     )
 
 
-def apply_releases(months: DataFrame, releases: DataFrame) -> DataFrame:
+def apply_releases(months: DataFrame, releases: DataFrame, how: str = "full") -> DataFrame:
     """Overwrite distinct panel months figure by figure, and insert the months that are new.
 
     A new month takes its name and state from the edition with the highest release id.
-    ``outcome`` is 'inserted', 'updated' if a metric now differs, or else 'unchanged'.
+    ``outcome`` is 'inserted', 'updated' if a metric now differs, or else 'unchanged'. With
+    ``how='right'`` only the months that have a release are returned. Further columns come along.
     """
     labels = ("entity_name", "state_code")
     by_id = (f"struct({', '.join(f'{m}.{f}' for f in ('release_id', *labels))})" for m in METRICS)
@@ -76,28 +92,50 @@ def apply_releases(months: DataFrame, releases: DataFrame) -> DataFrame:
     old = months.withColumn("stored", F.lit(True))
     merged = {m: f"if(new.{m} IS NULL, old.{m}, {_typed_value(m, f'new.{m}')})" for m in METRICS}
     same = " AND ".join(f"{value} <=> old.{metric}" for metric, value in merged.items())
-    both = old.alias("old").join(news.alias("new"), list(ENTITY_MONTH), "full")
+    both = old.alias("old").join(news.alias("new"), list(ENTITY_MONTH), how)
     return both.selectExpr(
         *ENTITY_MONTH,
         *(f"if(stored, {label}, top.{label}) AS {label}" for label in labels),
         *(f"{value} AS {metric}" for metric, value in merged.items()),
+        *months.drop(*schemas.MONTHLY_PANEL.names).columns,
         f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'"
         " ELSE 'updated' END AS outcome",
     )
 
 
-def state_month_totals(editions: DataFrame) -> DataFrame:
-    """Totals and headline ratios per state and month from the editions in force."""
-    total = "sum(metric_value) FILTER (WHERE metric IN ({}))".format
-    totals = editions.groupBy("state_code", *MONTH).agg(
-        F.count_distinct("entity_id").alias("entities"),
-        F.expr(total("'admissions'")).cast("double").alias("admissions"),
-        F.expr(total("'bed_days'")).cast("double").alias("bed_days"),
-        F.expr(total("'amount'")).alias("amount"),
-        F.expr(total("'ward_public', 'icu_public'")).cast("double").alias("beds_public"),
+def state_month_sums(editions: DataFrame) -> DataFrame:
+    """Per state and month, exact sums and counts that can be added to and subtracted from."""
+    sums = (
+        f"coalesce({function}(metric_value) FILTER (WHERE metric IN ({metrics})), 0) AS {name}{end}"
+        for name, metrics in SUMMED_METRICS.items()
+        for function, end in (("sum", ""), ("count", "_values"))
+    )
+    entities = F.count_distinct("entity_id").alias("entities")
+    return editions.groupBy("state_code", *MONTH).agg(entities, *map(F.expr, sums))
+
+
+def move_sums(sums: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Correct running sums for some entity-months, given all their editions before and after."""
+    names = sums.drop("state_code", *MONTH).columns
+    taken_out = state_month_sums(before).withColumns({name: -F.col(name) for name in names})
+    terms = sums.unionByName(taken_out).unionByName(state_month_sums(after))
+    moved = terms.groupBy("state_code", *MONTH).agg(*(F.sum(name).alias(name) for name in names))
+    return moved.where("entities > 0")
+
+
+def state_month_totals(sums: DataFrame) -> DataFrame:
+    """Totals and headline ratios per state and month. A flow without any value is null."""
+    totals = sums.selectExpr(
+        "state_code",
+        *MONTH,
+        "entities",
+        "if(admissions_values > 0, double(admissions), NULL) AS admissions",
+        "if(bed_days_values > 0, double(bed_days), NULL) AS bed_days",
+        "if(amount_values > 0, amount, NULL) AS amount",
+        "double(beds_public) AS beds_public",
     )
     ratios = ("occupancy_pct", "avg_stay", "avg_cost")
-    dated = totals.fillna({"beds_public": 0.0}).withColumns(
+    dated = totals.withColumns(
         {"period": periods.period(), "days_in_month": periods.days_in_month()}
     )
     return with_indicators(dated, "days_in_month", ratios).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.text import decode_text, lower_letters, strip_white_space
 from wardlens.operators.frames import evaluate_once
+from wardlens.runtime.workspace import materialize
 from wardlens.vocabulary import METRICS, OPTIONAL_METRICS, POPULATION
 
 # The data set that a lower-cased title belongs to. The first pattern found in it decides.
@@ -101,10 +102,26 @@ def chosen_reports(files: DataFrame) -> DataFrame:
     return last_in_path_order(recognised_reports(files))
 
 
+def scan_reports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chosen and the missing reports, from one reading of the files that is stored.
+
+    A batch's unrecognised files leave one row without text, so that the batch is still known.
+    """
+    identified = identify_files(files).selectExpr(
+        *SLOT, "file_path", "if(metric IS NOT NULL, text, NULL) AS text"
+    )
+    slots = materialize(last_in_path_order(identified))
+    return slots.where("metric IS NOT NULL"), _empty_slots(slots)
+
+
 def missing_reports(files: DataFrame) -> DataFrame:
     """The reports that each batch lacks, and whether it cannot be loaded without them."""
+    return _empty_slots(identify_files(files))
+
+
+def _empty_slots(identified: DataFrame) -> DataFrame:
     # The set holds at most the eleven metrics, however many files a batch has.
-    found = identify_files(files).groupBy("batch").agg(F.collect_set("metric").alias("found"))
+    found = identified.groupBy("batch").agg(F.collect_set("metric").alias("found"))
     lacking = F.array_except(F.lit([*METRICS, POPULATION]), "found")
     return found.select("batch", F.explode(lacking).alias("metric")).withColumn(
         "required", ~F.col("metric").isin(*OPTIONAL_METRICS)

@@ -26,13 +26,15 @@ def settle_months(values: DataFrame) -> DataFrame:
 
     A figure given several times is settled if its lowest and highest values agree. Otherwise
     it is null and its metric is named in ``conflicts``. Spellings of a name stay apart.
+    ``loaded`` counts each metric's values, missing and repeated ones included.
     """
     extremes = values.groupBy(*ENTITY, *MONTH).agg(
         *(
             F.expr(f"{end}(if(metric = '{metric}', metric_value, NULL)) AS {end}_{metric}")
             for metric in METRICS
             for end in ("min", "max")
-        )
+        ),
+        F.array(*(F.expr(f"count_if(metric = '{metric}')") for metric in METRICS)).alias("loaded"),
     )
     settled = (
         f"try_cast(if(min_{f.name} = max_{f.name}, min_{f.name}, NULL)"
@@ -41,14 +43,15 @@ def settle_months(values: DataFrame) -> DataFrame:
     )
     disputed = ", ".join(f"if(min_{name} < max_{name}, '{name}', NULL)" for name in METRICS)
     return extremes.selectExpr(
-        *ENTITY, *MONTH, *settled, f"nullif(concat_ws(',', {disputed}), '') AS conflicts"
+        *ENTITY, *MONTH, *settled, "loaded", f"nullif(concat_ws(',', {disputed}), '') AS conflicts"
     )
 
 
 def settle_population(values: DataFrame) -> DataFrame:
     """One row per entity and year; the population is null where the reports disagree."""
     return values.groupBy("entity_id", "ref_year").agg(
-        F.expr("if(min(population) = max(population), min(population), NULL) AS population")
+        F.expr("if(min(population) = max(population), min(population), NULL) AS population"),
+        F.count("*").alias("loaded"),
     )
 
 
@@ -85,6 +88,13 @@ class SettledReports:
         months = self.panel().join(medians, "entity_id", "left")
         return derive_fact(flag_against_median(months, threshold))
 
+    def loaded_rows(self) -> dict[str, int]:
+        """How many values were loaded for each metric."""
+        sums = (F.sum(F.col("loaded")[at]).alias(metric) for at, metric in enumerate(METRICS))
+        yearly = self.population.selectExpr(f"loaded AS {POPULATION}")
+        both = self.months.select("loaded").unionByName(yearly, allowMissingColumns=True)
+        return both.agg(*sums, F.sum(POPULATION).alias(POPULATION)).fillna(0).first().asDict()
+
     def conflicts(self) -> DataFrame:
         """The figures left null for having several values. Population has a year for a period."""
         monthly = self.months.where("conflicts IS NOT NULL").select(

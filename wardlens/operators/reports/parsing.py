@@ -95,6 +95,12 @@ def monthly_lines(reports: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT) ->
     return labelled.withColumns(entity).drop("label")
 
 
+def coded_lines(reports: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT) -> DataFrame:
+    """The lines of monthly reports that start with a code of another width than the layout's."""
+    lines = monthly_lines(reports, layout).where("kind = 'other'")
+    return lines.where(F.col("line").rlike(r'\A[" \t]*[0-9]+[ \t]'))
+
+
 def entity_lines(lines: DataFrame) -> DataFrame:
     return lines.where("kind = 'entity'")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens import schemas
 from wardlens.operators.fact import monthly_fact
 from wardlens.operators.rollup import consolidate_years
+from wardlens.runtime.workspace import materialized
 from wardlens.sinks.snapshots import SnapshotStore, Table
 from wardlens.vocabulary import SUSPECT_THRESHOLD
 
@@ -16,7 +17,6 @@ HISTORY = Table(
     schemas.struct_of(schemas.struct_of(ref_year=schemas.INT), schemas.ANNUAL_INDICATORS),
     partition_by="ref_year",
 )
-YEARS_PER_STEP = 10
 
 
 def backfill_years(
@@ -24,17 +24,19 @@ def backfill_years(
     panel: DataFrame,
     estimates: DataFrame,
     threshold: float = SUSPECT_THRESHOLD,
-    years_per_step: int = YEARS_PER_STEP,
 ) -> list[int]:
     """Write the panel's years that the store still lacks, and return them.
 
-    Each step is published on its own, so a stop costs at most one step. Each also reads the
-    whole panel for its medians, so larger steps are cheaper.
+    The years are computed together, since each needs the medians of the whole panel. They are
+    published one by one, so a stop never loses a finished year.
     """
     stored = store.latest().partitions(HISTORY)
     missing = [int(year) for year in HISTORY.partitions_of(panel) if year not in stored]
-    for first in range(0, len(missing), years_per_step):
-        rebuild_years(store, panel, estimates, missing[first : first + years_per_step], threshold)
+    if missing:
+        with materialized(_annual_rows(panel, estimates, missing, threshold)) as annual:
+            for year in missing:
+                with store.update() as draft:
+                    draft.replace(HISTORY, annual.where(F.col("ref_year") == year), [str(year)])
     return missing
 
 
@@ -46,9 +48,7 @@ def rebuild_years(
     threshold: float = SUSPECT_THRESHOLD,
 ) -> None:
     """Replace the given years and leave the files of all others as they are."""
-    only_year = min(years) if len(years) == 1 else None
-    fact = monthly_fact(panel, estimates, threshold, only_year)
-    annual = consolidate_years(fact.where(F.col("ref_year").isin(list(years))))
+    annual = _annual_rows(panel, estimates, years, threshold)
     with store.update() as draft:
         draft.replace(HISTORY, annual, [str(year) for year in years])
 
@@ -56,3 +56,11 @@ def rebuild_years(
 def read_years(store: SnapshotStore, years: Collection[int] | None = None) -> DataFrame:
     """The stored annual rows of all years, or of some without opening the others."""
     return store.read(HISTORY, None if years is None else [str(year) for year in years])
+
+
+def _annual_rows(
+    panel: DataFrame, estimates: DataFrame, years: Collection[int], threshold: float
+) -> DataFrame:
+    only_year = min(years) if len(years) == 1 else None
+    fact = monthly_fact(panel, estimates, threshold, only_year)
+    return consolidate_years(fact.where(F.col("ref_year").isin(list(years))))

@@ -1,6 +1,10 @@
-"""The monthly update: merge releases into the stored panel and renew what depends on it."""
+"""The monthly update: merge releases into the stored panel and renew what depends on it.
 
-from collections.abc import Callable
+An update writes the months that changed and the derived rows of their entities, and no others.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,15 +25,22 @@ from wardlens.schemas import DOUBLE, LONG, STRING, struct_of
 from wardlens.sinks.snapshots import Draft, SnapshotStore, Table
 from wardlens.vocabulary import CLOSED_YEAR, ENTITY_MONTH, METRICS, SUSPECT_THRESHOLD
 
+_BY_ENTITY = ("entity_id",)
+
 PANEL = Table(
     "monthly_panel",
-    struct_of(schemas.MONTHLY_PANEL, outcome=STRING, merged_in=LONG),
+    struct_of(schemas.MONTHLY_PANEL, outcome=STRING, as_loaded=schemas.METRIC_COLUMNS),
     partition_by="ref_year",
+    key=ENTITY_MONTH,
 )
+"""A month that a merge has changed keeps its figures ``as_loaded``, to tell its ``outcome`` by."""
+
 SET_ASIDE = Table("unknown_releases", schemas.METRIC_RELEASES)
-FACT = Table("monthly_fact", schemas.MONTHLY_FACT, partition_by="ref_year")
-ANNUAL = Table("annual_indicators", schemas.ANNUAL_INDICATORS)
-SUSPECTS = Table("suspect_months", schemas.subset(schemas.MONTHLY_FACT, SUSPECT_COLUMNS))
+FACT = Table("monthly_fact", schemas.MONTHLY_FACT, partition_by="ref_year", key=_BY_ENTITY)
+ANNUAL = Table("annual_indicators", schemas.ANNUAL_INDICATORS, key=_BY_ENTITY)
+SUSPECTS = Table(
+    "suspect_months", schemas.subset(schemas.MONTHLY_FACT, SUSPECT_COLUMNS), key=_BY_ENTITY
+)
 NATIONAL = Table(
     "national_kpis",
     struct_of(
@@ -52,23 +63,21 @@ _BASIS = "derived_from"
 def store_panel(store: SnapshotStore, panel: DataFrame) -> None:
     """Start the stored panel from a table of months, unless the store already has one."""
     if not store.latest().has(PANEL):
-        months = distinct_months(panel).selectExpr("*", "NULL AS outcome", "NULL AS merged_in")
+        months = distinct_months(panel).selectExpr("*", "NULL AS outcome", "NULL AS as_loaded")
         with store.update() as draft:
             draft.replace(PANEL, months)
 
 
 def merge_releases(store: SnapshotStore, releases: DataFrame) -> DataFrame:
-    """Upsert releases into the stored panel; return it with this merge's ``outcome`` per row."""
-    with store.update() as draft:
-        _merge(draft, releases)
+    """Upsert releases into the stored panel, and return it.
+
+    ``outcome`` compares each month with the panel that started the store, over all merges since.
+    """
+    with store.update() as draft, _changed_months(draft, releases) as changed:
+        draft.upsert(PANEL, changed, changed)
         draft.notes.pop(_BASIS, None)
-    return draft.read(PANEL).selectExpr(
-        *ENTITY_MONTH,
-        "entity_name",
-        "state_code",
-        *METRICS,
-        f"if(merged_in = {draft.version}, outcome, 'unchanged') AS outcome",
-    )
+    months = draft.read(PANEL).fillna({"outcome": "unchanged"})
+    return months.select(*ENTITY_MONTH, "entity_name", "state_code", *METRICS, "outcome")
 
 
 def run_monthly_update(
@@ -89,14 +98,15 @@ def run_monthly_update(
     store_panel(store, panel)
     if store.latest().notes.get(_BASIS) != basis:
         with store.update() as draft:
-            fact = draft.replace(FACT, derive_fact(draft.read(PANEL)))
-            _replace_summaries(draft, fact, rollup.consolidate_year(fact, year))
+            _derive_tables(draft, draft.replace, derive_fact(draft.read(PANEL)), year)
             draft.notes[_BASIS] = basis
-    with store.update() as draft:
-        changes = _merge(draft, releases).where("outcome <> 'unchanged'")
-        with materialized(changes.select("entity_id").distinct()) as changed:
-            if not changed.isEmpty():
-                _renew_entities(draft, changed, derive_fact, year)
+    with store.update() as draft, _changed_months(draft, releases) as changed:
+        if not changed.isEmpty():
+            draft.upsert(PANEL, changed, changed)
+            # One release can move an entity's median, and with it the flag of any of its months.
+            entities = changed.select(*_BY_ENTITY).distinct()
+            fact = derive_fact(draft.read(PANEL).join(entities, "entity_id", "left_semi"))
+            _derive_tables(draft, partial(draft.upsert, replaced=entities), fact, year)
     return store.read(ANNUAL)
 
 
@@ -106,38 +116,36 @@ def set_aside_unknown(draft: Draft, releases: DataFrame) -> None:
     draft.append(SET_ASIDE, unseen)
 
 
-def _merge(draft: Draft, releases: DataFrame) -> DataFrame:
-    """Rewrite the years of the panel that releases touch, and return those."""
-
-    def upsert() -> DataFrame:
-        years = PANEL.partitions_of(feed.known_releases(releases))
-        merged = feed.apply_releases(draft.read(PANEL, years), releases)
-        return draft.replace(PANEL, merged.withColumn("merged_in", F.lit(draft.version)), years)
-
-    set_aside = partial(set_aside_unknown, draft, releases)
-    return run_together(draft.spark, upsert=upsert, set_aside=set_aside)["upsert"]
+@contextmanager
+def _changed_months(draft: Draft, releases: DataFrame) -> Iterator[DataFrame]:
+    """The rows of the panel that releases alter or add. Unknown metrics are set aside meanwhile."""
+    known, figures = feed.known_releases(releases), f"struct({', '.join(METRICS)})"
+    years = draft.read(PANEL, PANEL.partitions_of(known))
+    stored = years.join(known, list(ENTITY_MONTH), "left_semi")
+    stored = stored.withColumn("as_loaded", F.expr(f"if(outcome IS NULL, {figures}, as_loaded)"))
+    merged = feed.apply_releases(stored.drop("outcome"), known, "right")
+    outcome = F.expr(
+        f"CASE WHEN as_loaded IS NULL THEN 'inserted' WHEN as_loaded <=> {figures} THEN 'unchanged'"
+        " ELSE 'updated' END"
+    )
+    changes = materialized(merged.where("outcome <> 'unchanged'").withColumn("outcome", outcome))
+    with ExitStack() as scratch:
+        yield run_together(
+            draft.spark,
+            changes=partial(scratch.enter_context, changes),
+            set_aside=partial(set_aside_unknown, draft, releases),
+        )["changes"]
 
 
-def _renew_entities(
-    draft: Draft, changed: DataFrame, derive_fact: Callable[[DataFrame], DataFrame], year: int
+def _derive_tables(
+    draft: Draft, put: Callable[[Table, DataFrame], DataFrame], fact: DataFrame, year: int
 ) -> None:
-    """Recompute all months of the changed entities, and carry the other entities over.
-
-    One release can move an entity's median, and with it the flag of any of its months.
-    """
-
-    def rows_of(table: Table, how: str) -> DataFrame:
-        return draft.read(table).join(changed, "entity_id", how)
-
-    months = derive_fact(rows_of(PANEL, "left_semi"))
-    fact = draft.replace(FACT, rows_of(FACT, "left_anti").unionByName(months))
-    years = rollup.consolidate_year(rows_of(FACT, "left_semi"), year)
-    _replace_summaries(draft, fact, rows_of(ANNUAL, "left_anti").unionByName(years))
-
+    """Store the fact of all entities or of some with ``put``, and likewise what follows from it."""
+    stored = put(FACT, fact)
 
-def _replace_summaries(draft: Draft, fact: DataFrame, annual: DataFrame) -> None:
     def totals() -> None:
-        draft.replace(NATIONAL, rollup.network_totals(draft.replace(ANNUAL, annual)))
+        put(ANNUAL, rollup.consolidate_year(stored, year))
+        draft.replace(NATIONAL, rollup.network_totals(draft.read(ANNUAL)))
 
-    suspects = partial(draft.replace, SUSPECTS, suspect_months(fact))
+    suspects = partial(put, SUSPECTS, suspect_months(stored))
     run_together(draft.spark, totals=totals, suspects=suspects)

@@ -1,23 +1,22 @@
-"""Loading reports incrementally, with a ledger of every file ever seen.
+"""Loading reports incrementally, with a ledger of the files and of what each run loaded.
 
-A path is taken to name one download for good: a file that changes under the same path is not
-read again. The ledger and the values are published together, so a stopped load leaves no trace
-and its files are simply new again for the next one.
+A file is opened only if it is new or its modification time has changed, and parsed only if its
+bytes have too. The ledger and the values are published together, so a stopped load leaves no
+trace and its files are simply new again for the next one.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wardlens.operators.reports import catalog, parsing
 from wardlens.operators.reports.catalog import SLOT
 from wardlens.operators.reports.parsing import DISTRICT_LAYOUT, ReportLayout
-from wardlens.runtime.parallel import run_each
-from wardlens.runtime.workspace import freeze, lookup, materialized
-from wardlens.schemas import DOUBLE, INT, LONG, STRING, struct_of
-from wardlens.sinks.snapshots import Draft, SnapshotStore, Table
+from wardlens.runtime.parallel import run_each, run_together
+from wardlens.runtime.workspace import materialized
+from wardlens.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
+from wardlens.sinks.snapshots import Draft, Snapshot, SnapshotStore, Table
 
 LEDGER = Table(
     "ledger",
@@ -27,13 +26,26 @@ LEDGER = Table(
         metric=STRING,
         status=STRING,
         stored_rows=LONG,
-        shards=ArrayType(STRING),
+        modified_at=TIMESTAMP,
+        digest=STRING,
     ),
 )
 """``status`` is 'ignored' (not a report), 'current' (loaded), 'replaced' (loaded earlier) or
 'superseded' (never loaded)."""
 
-# A shard is what one task wrote in one run. Replacing a file rewrites only its shards.
+CHANGES = Table(
+    "changes",
+    struct_of(
+        run_no=INT,
+        file_path=STRING,
+        action=STRING,
+        row_count=LONG,
+        missing_values=LONG,
+        value_total=DOUBLE,
+    ),
+)
+"""A row for each run and file whose bytes or stored rows that run changed."""
+
 MONTHLY_VALUES = Table(
     "monthly_values",
     struct_of(
@@ -44,22 +56,26 @@ MONTHLY_VALUES = Table(
         entity_id=LONG,
         entity_name=STRING,
         metric_value=DOUBLE,
-        shard=STRING,
     ),
-    partition_by="shard",
+    key=("file_path",),
 )
 POPULATION_VALUES = Table(
     "population_values",
-    struct_of(
-        file_path=STRING, line_no=INT, ref_year=INT, entity_id=LONG, population=LONG, shard=STRING
-    ),
-    partition_by="shard",
+    struct_of(file_path=STRING, line_no=INT, ref_year=INT, entity_id=LONG, population=LONG),
+    key=("file_path",),
 )
 
 _VALUE_TABLES = {
-    "monthly": (MONTHLY_VALUES, parsing.monthly_values),
+    "metric_value": (MONTHLY_VALUES, parsing.monthly_values),
     "population": (POPULATION_VALUES, parsing.population_values),
 }
+_RUNS = "runs"
+_ACTION = """
+    CASE WHEN gone THEN 'removed'
+         WHEN first_run IS NULL THEN 'added'
+         WHEN arrived.digest <> digest THEN 'replaced'
+         ELSE 'unchanged' END
+"""
 _STATUS = """
     CASE WHEN metric IS NULL THEN 'ignored'
          WHEN chosen THEN 'current'
@@ -69,25 +85,65 @@ _STATUS = """
 
 
 def load_new_reports(
-    store: SnapshotStore, files: DataFrame, layout: ReportLayout = DISTRICT_LAYOUT
+    store: SnapshotStore,
+    files: DataFrame,
+    layout: ReportLayout = DISTRICT_LAYOUT,
+    *,
+    run: int | None = None,
+    whole_folder: bool = False,
 ) -> int:
-    """Load the files that the ledger does not know yet, and return the number of this run."""
-    with store.update() as draft:
-        unseen = files.join(draft.read(LEDGER), "file_path", "left_anti")
-        # This filter drops no unseen file, but lets the scan skip the content of older ones.
-        (oldest,) = unseen.agg(F.min("modified_at").cast("string")).first()
-        recent = unseen.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        arrivals = catalog.identify_files(recent).selectExpr(
-            *SLOT, "file_path", "if(metric IS NOT NULL, text, NULL) AS text"
-        )
-        if oldest is not None:
-            with materialized(arrivals) as new, materialized(_next_ledger(draft, new)) as ledger:
-                _apply(draft, new, ledger, layout)
-    return draft.version
+    """Load the new and the newer files, and return the number of the store's last run.
+
+    If ``files`` is the ``whole_folder``, the store follows it exactly: a file that has left takes
+    its rows with it, and a report that it had superseded comes back.
+
+    A call that finds nothing to do is no run. A scheduler may give the ``run`` its number. It
+    then counts in any case, and is skipped if the store has already got that far.
+    """
+    latest = store.latest()
+    if run is not None and run <= last_run(latest):
+        return last_run(latest)
+    entries = _compare_listing(latest.read(LEDGER), files, whole_folder)
+    oldest, disturbed = entries.agg(
+        F.expr("string(min(listed_at) FILTER (WHERE touched))"),
+        F.expr("count_if(gone OR touched AND first_run IS NOT NULL)"),
+    ).first()
+    if run is None and oldest is None and not disturbed:
+        return last_run(latest)
+
+    # This filter drops no touched file, but lets the scan skip the content of older ones.
+    recent = files.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
+    run = run or last_run(latest) + 1
+    with (
+        materialized(_open(recent, entries.where("touched"))) as arrivals,
+        materialized(_next_ledger(entries, arrivals, run)) as ledger,
+        store.update() as draft,
+    ):
+        reports = arrivals.join(ledger.where("incoming"), "file_path", "left_semi")
+        if disturbed and not (revived := ledger.where("incoming AND NOT touched")).isEmpty():
+            reports = reports.unionByName(_open(files, revived))
+        _apply(draft, reports, ledger.withColumn("run_no", F.lit(run)), layout)
+        draft.notes[_RUNS] = str(run)
+    return run
+
+
+def last_run(snapshot: Snapshot) -> int:
+    return int(snapshot.notes.get(_RUNS, 0))
 
 
 def read_ledger(store: SnapshotStore) -> DataFrame:
-    return store.read(LEDGER).drop("shards")
+    return store.read(LEDGER).drop("modified_at", "digest")
+
+
+def read_runs(store: SnapshotStore) -> DataFrame:
+    """For every run and each file then present: what happened to it, and its rows afterwards."""
+    latest = store.latest()
+    timeline = Window.partitionBy("file_path").orderBy("run_no")
+    next_change = F.lead("run_no", default=last_run(latest) + 1).over(timeline)
+    spells = latest.read(CHANGES).withColumn("until", next_change - 1).where("action <> 'removed'")
+    runs = spells.selectExpr("explode(sequence(run_no, until)) AS run", "* EXCEPT (until)")
+    action = F.expr("if(run = run_no, action, 'unchanged')")
+    return runs.withColumns({"run_no": F.col("run"), "action": action}).drop("run")
 
 
 def summarise_values(store: SnapshotStore) -> DataFrame:
@@ -105,49 +161,74 @@ def summarise_values(store: SnapshotStore) -> DataFrame:
     )
 
 
-def _next_ledger(draft: Draft, arrived: DataFrame) -> DataFrame:
-    """Old and new entries with their new status. ``stored_rows`` is still that of the last run."""
-    newcomers = arrived.select("file_path", "metric", F.lit(draft.version).alias("first_run"))
-    entries = draft.read(LEDGER).unionByName(newcomers, allowMissingColumns=True)
-    candidates = entries.where("metric IS NOT NULL").select(
-        catalog.batch_of().alias("batch"), "metric", "file_path"
+def _compare_listing(ledger: DataFrame, files: DataFrame, whole_folder: bool) -> DataFrame:
+    """Known and listed files, marked ``touched`` or ``gone`` without reading any content."""
+    listing = files.select("file_path", F.col("modified_at").alias("listed_at"))
+    moved = "listed_at <> modified_at" if whole_folder else "listed_at > modified_at"
+    return ledger.join(listing, "file_path", "full").withColumns(
+        {
+            "touched": F.expr(f"coalesce({moved}, first_run IS NULL)"),
+            "gone": F.isnull("listed_at") & F.lit(whole_folder),
+        }
     )
-    chosen = catalog.last_in_path_order(candidates).selectExpr("file_path", "true AS chosen")
-    return entries.join(chosen, "file_path", "left").withColumn("status", F.expr(_STATUS))
 
 
-def _apply(draft: Draft, arrived: DataFrame, ledger: DataFrame, layout: ReportLayout) -> None:
-    """Store the newly chosen files, take out those they replace, and write the ledger."""
-    is_new = F.col("first_run") == draft.version
-    incoming = arrived.join(ledger.where(is_new & F.col("chosen")), "file_path", "left_semi")
-    outgoing = freeze(
-        ledger.where("status = 'replaced'").select("file_path", F.explode("shards").alias("shard"))
+def _open(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    digest = F.sha2(F.coalesce("file_bytes", F.lit(b"")), 256)
+    chosen = files.join(wanted, "file_path", "left_semi").withColumn("digest", digest)
+    return catalog.identify_files(chosen).selectExpr(
+        *SLOT, "file_path", "digest", "if(metric IS NOT NULL, text, NULL) AS text"
     )
-    stale = MONTHLY_VALUES.partitions_of(outgoing)
-
-    def exchange(name: str) -> DataFrame:
-        table, parse = _VALUE_TABLES[name]
-        survivors = draft.read(table, stale).join(lookup(outgoing), "file_path", "left_anti")
-        rows = survivors.unionByName(parse(incoming, layout), allowMissingColumns=True)
-        shard = F.expr(f"'{draft.version}-' || spark_partition_id()")
-        stored = draft.replace(table, rows.withColumn("shard", shard), stale)
-        return stored.select("file_path", "shard")
-
-    written = (
-        reduce(DataFrame.union, run_each(draft.spark, exchange, _VALUE_TABLES).values())
-        .groupBy("file_path", "shard")
-        .count()
-        .groupBy("file_path")
-        .agg(F.sum("count").alias("rows_written"), F.collect_list("shard").alias("new_shards"))
+
+
+def _next_ledger(entries: DataFrame, arrivals: DataFrame, run: int) -> DataFrame:
+    """Every entry with its new status, and whether rows of it are ``incoming`` or ``outgoing``."""
+    found = arrivals.select("file_path", F.struct("metric", "digest").alias("arrived"))
+    updated = entries.join(found, "file_path", "left").withColumns(
+        {
+            "action": F.expr(_ACTION),
+            "first_run": F.coalesce("first_run", F.lit(run)),
+            "metric": F.expr("if(touched, arrived.metric, metric)"),
+            "digest": F.coalesce("arrived.digest", "digest"),
+            "modified_at": F.expr("if(touched, listed_at, modified_at)"),
+            "held": F.expr("status <=> 'current'"),
+        }
     )
-    no_shards = F.array().cast("array<string>")
-    intact = F.array_except(F.coalesce("shards", no_shards), F.split(F.lit(",".join(stale)), ","))
-    row_count = F.coalesce("stored_rows", "rows_written", F.lit(0))
-    current = F.col("status") == "current"
-    entries = ledger.join(written, "file_path", "left").withColumns(
+    at_hand = updated.where("metric IS NOT NULL AND NOT gone AND (held OR listed_at IS NOT NULL)")
+    candidates = at_hand.select(catalog.batch_of().alias("batch"), "metric", "file_path")
+    chosen = catalog.last_in_path_order(candidates).selectExpr("file_path", "true AS chosen")
+    stays = "(held AND chosen <=> true AND action = 'unchanged')"
+    return updated.join(chosen, "file_path", "left").withColumns(
         {
-            "stored_rows": F.when(current, row_count).otherwise(0),
-            "shards": F.when(current, F.concat(intact, F.coalesce("new_shards", no_shards))),
+            "status": F.expr(_STATUS),
+            "incoming": F.expr(f"chosen <=> true AND NOT {stays}"),
+            "outgoing": F.expr(f"held AND NOT {stays}"),
         }
     )
-    draft.replace(LEDGER, entries)
+
+
+def _apply(draft: Draft, reports: DataFrame, ledger: DataFrame, layout: ReportLayout) -> None:
+    """Exchange the outgoing files' rows for those of the incoming reports, and record it."""
+
+    def exchange(value: str) -> DataFrame:
+        table, parse = _VALUE_TABLES[value]
+        stored = draft.upsert(table, parse(reports, layout), ledger.where("outgoing"))
+        return stored.select("file_path", F.col(value).cast("double").alias("value"))
+
+    values = reduce(DataFrame.union, run_each(draft.spark, exchange, _VALUE_TABLES).values())
+    written = values.groupBy("file_path").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(value IS NULL) AS missing_values"),
+        F.expr("sum(value) AS value_total"),
+    )
+    entries = (
+        ledger.join(written, "file_path", "left")
+        .fillna(0, ["row_count", "missing_values", "stored_rows"])
+        .withColumn("stored_rows", F.expr("if(incoming OR outgoing, row_count, stored_rows)"))
+    )
+    changed = entries.where("incoming OR outgoing OR action <> 'unchanged'")
+    run_together(
+        draft.spark,
+        ledger=partial(draft.replace, LEDGER, entries.where("NOT gone")),
+        changes=partial(draft.append, CHANGES, changed),
+    )

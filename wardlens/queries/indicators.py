@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions import periods
 from wardlens.functions.indicators import with_capacity
-from wardlens.operators import completeness, fact, mart, population, rollup
+from wardlens.operators import comparisons, completeness, fact, mart, population, rollup
 from wardlens.runtime.workspace import fresh_folder, materialize
 from wardlens.sinks.locale_csv import write_locale_csv
 from wardlens.sources.locale_csv import read_records
@@ -77,6 +77,16 @@ def indicator_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.indicator_extremes(annual_indicators(spark, data_dir))
 
 
+def occupancy_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether demand, length of stay or bed supply sets each entity's occupancy apart."""
+    return comparisons.occupancy_factors(annual_indicators(spark, data_dir))
+
+
+def open_year_comparison(spark: SparkSession, data_dir: str, year: int = CLOSED_YEAR) -> DataFrame:
+    """The unfinished year against the closed one, over the same entities and valid months."""
+    return comparisons.year_on_year(_panel(spark, data_dir), year)
+
+
 def export_locale_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.operators.completeness import distinct_months
 from wardlens.operators.dashboard import DEFAULT_SELECTION, Slicers
-from wardlens.operators.fact import monthly_fact, state_fact
+from wardlens.operators.fact import fact_of_months, monthly_fact, state_fact
+from wardlens.operators.releases import apply_releases
 from wardlens.operators.rollup import consolidate_year
-from wardlens.plans import backfill, indicators, refresh, report_store, segmentation
+from wardlens.plans import backfill, indicators, refresh, report_store, segmentation, states
 from wardlens.plans.dashboard import refresh_dashboard
 from wardlens.plans.mart import build_mart
-from wardlens.plans.warehouse import inventory, load_warehouse
+from wardlens.plans.warehouse import audit_drift, inventory, load_warehouse, serve_dashboard
 from wardlens.queries.dashboard import EXTRACT_INPUTS
 from wardlens.runtime.workspace import fresh_folder, materialize
 from wardlens.sinks.snapshots import SnapshotStore
@@ -23,7 +25,8 @@ from wardlens.vocabulary import CLOSED_YEAR, ENTITY, PROFILE_FIGURES
 
 FIRST_LOAD_CUT_OFF = datetime(2026, 9, 1)
 
-_STATE_INPUTS = ("monthly_panel", "population_estimates", "state_registry")
+_WAREHOUSE_INPUTS = ("monthly_panel", "population_estimates", "cluster_labels")
+_REFRESH_INPUTS = ("monthly_panel", "metric_releases", "population_estimates")
 _STATE_KEY = {"entity_id": "state_code", "entity_name": "state_name"}
 
 
@@ -61,8 +64,8 @@ def segment_entities(
 
 def segment_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The clustering job on whole states, whose closed year is added up from their districts."""
-    states = consolidate_year(state_fact(*read_tables(spark, data_dir, *_STATE_INPUTS)))
-    figures = materialize(states.select(*ENTITY, *PROFILE_FIGURES))
+    annual = consolidate_year(state_fact(*read_tables(spark, data_dir, *states.INPUTS)))
+    figures = materialize(annual.select(*ENTITY, *PROFILE_FIGURES))
     run = segmentation.segment_figures(figures, output_dir or fresh_folder(spark, "profiles"))
     return run.clusters.withColumnsRenamed(_STATE_KEY)
 
@@ -72,11 +75,37 @@ def warehouse_load(
 ) -> DataFrame:
     """Load fact, annual table and labels into a SQL store, and measure what it now holds."""
     warehouse = warehouse or CatalogWarehouse.scratch(spark)
-    panel, estimates, labels = read_tables(
-        spark, data_dir, "monthly_panel", "population_estimates", "cluster_labels"
-    )
-    load_warehouse(warehouse, monthly_fact(panel, estimates), labels, year=year)
-    return inventory(warehouse)
+    return inventory(_loaded(warehouse, data_dir, year))
+
+
+def warehouse_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+    year: int = CLOSED_YEAR,
+) -> DataFrame:
+    """Serve the dashboard from a warehouse, new if none is given, and check its figures."""
+    warehouse = warehouse or _loaded(CatalogWarehouse.scratch(spark), data_dir, year)
+    panel, estimates, labels = read_tables(spark, data_dir, *_WAREHOUSE_INPUTS)
+    fact = monthly_fact(panel, estimates, year=year)
+    output_dir = output_dir or fresh_folder(spark, "dashboard")
+    return serve_dashboard(warehouse, fact, labels, output_dir, year)
+
+
+def warehouse_drift_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+    year: int = CLOSED_YEAR,
+) -> DataFrame:
+    """The rows of a warehouse, new if none is given, that the newest releases contradict."""
+    warehouse = warehouse or _loaded(CatalogWarehouse.scratch(spark), data_dir, year)
+    panel, releases, estimates = read_tables(spark, data_dir, *_REFRESH_INPUTS)
+    fact = fact_of_months(apply_releases(distinct_months(panel), releases), estimates)
+    findings = audit_drift(warehouse, fact, output_dir or fresh_folder(spark, "drift"), year)
+    return findings.drop("stored", "expected")
 
 
 def dashboard_refresh(
@@ -112,10 +141,7 @@ def monthly_refresh(
 ) -> DataFrame:
     """Apply the feed to the stored tables. Returns the annual table afterwards."""
     store = SnapshotStore(spark, output_dir or fresh_folder(spark, "tables"))
-    inputs = read_tables(
-        spark, data_dir, "monthly_panel", "metric_releases", "population_estimates"
-    )
-    return refresh.run_monthly_update(store, *inputs, year)
+    return refresh.run_monthly_update(store, *read_tables(spark, data_dir, *_REFRESH_INPUTS), year)
 
 
 def reports_incremental_load(
@@ -128,7 +154,7 @@ def reports_incremental_load(
     store = SnapshotStore(spark, output_dir or fresh_folder(spark, "report-store"))
     files = read_report_files(spark, data_dir)
     earlier = F.col("modified_at") < F.lit(cut_off.isoformat()).cast("timestamp_ntz")
-    report_store.load_new_reports(store, files.where(earlier))
+    report_store.load_new_reports(store, files.where(earlier), run=1)
     report_store.load_new_reports(store, files)
     return report_store.read_ledger(store)
 
@@ -137,11 +163,33 @@ def state_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The indicator job with states as its entities. Returns their annual table."""
-    inputs = read_tables(spark, data_dir, *_STATE_INPUTS)
+    inputs = read_tables(spark, data_dir, *states.INPUTS)
     run = indicators.indicators_for_states(*inputs, output_dir or fresh_folder(spark, "states"))
     return run.annual.withColumnsRenamed(_STATE_KEY)
 
 
+def state_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = CLOSED_YEAR,
+    slicers: Slicers = DEFAULT_SELECTION,
+) -> DataFrame:
+    """Renew the datasets of the states' dashboard. Returns each state's rank and measures."""
+    extract = states.state_extract(*read_tables(spark, data_dir, *states.INPUTS), year)
+    output_dir = output_dir or fresh_folder(spark, "state-dashboard")
+    return states.refresh_state_dashboard(extract, output_dir, slicers)[states.STATES]
+
+
+def export_portuguese_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = CLOSED_YEAR
+) -> DataFrame:
+    """Write the states' months as one CSV file with Portuguese headers. Returns it as read back."""
+    extract = states.state_extract(*read_tables(spark, data_dir, *states.INPUTS), year)
+    output_dir = output_dir or fresh_folder(spark, "state-extract")
+    return states.export_portuguese_file(extract, output_dir, year)
+
+
 def annual_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the years that are still missing, rebuild the closed one, and return them all."""
     store = SnapshotStore(spark, output_dir or fresh_folder(spark, "history"))
@@ -149,3 +197,9 @@ def annual_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     backfill.backfill_years(store, *inputs)
     backfill.rebuild_years(store, *inputs, [CLOSED_YEAR])
     return backfill.read_years(store)
+
+
+def _loaded(warehouse: Warehouse, data_dir: str, year: int) -> Warehouse:
+    panel, estimates, labels = read_tables(warehouse.spark, data_dir, *_WAREHOUSE_INPUTS)
+    load_warehouse(warehouse, monthly_fact(panel, estimates), labels, year=year)
+    return warehouse

@@ -106,6 +106,11 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.member_lists(_members(spark, data_dir))
 
 
+def cluster_member_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists in pages of a thousand names, for profiles of any size."""
+    return profiles.member_pages(_members(spark, data_dir))
+
+
 def cluster_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entities in order of profile and name, with their figures."""
     return profiles.list_entities(_members(spark, data_dir))

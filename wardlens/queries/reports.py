@@ -59,7 +59,8 @@ def report_quarantine(
 ) -> DataFrame:
     """The lines that are skipped, unreadable or contradictory. Their text is stored aside."""
     output_dir = output_dir or fresh_folder(spark, "quarantine")
-    return indicators.quarantine_lines(read_report_files(spark, data_dir), output_dir).drop("line")
+    reports, _ = catalog.scan_reports(read_report_files(spark, data_dir))
+    return indicators.quarantine_lines(reports, output_dir).drop("line")
 
 
 def report_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

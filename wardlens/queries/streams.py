@@ -41,7 +41,7 @@ def stream_monthly_kpis(
 ) -> DataFrame:
     """Each state's monthly totals and ratios, kept current as figures are revised."""
     store = _replay(spark, data_dir, "metric_releases", releases.update_state_totals, output_dir)
-    return store.read(releases.STATE_TOTALS)
+    return releases.read_state_totals(store)
 
 
 def stream_publication_lag(

@@ -26,6 +26,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_count(self) -> int:
+        """The number of files anywhere below this folder."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -51,8 +55,9 @@ class Location:
 class OwnFolder(Location):
     """A new, uniquely named folder. Only folders made this way are ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/wardlens-scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "wardlens-scratch"):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

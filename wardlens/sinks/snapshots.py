@@ -1,36 +1,48 @@
 """Parquet tables that are updated together, all or nothing.
 
 Spark cannot overwrite a table while reading it, and an overwrite that is stopped halfway loses
-data. So an update writes only the partitions it changes, into new folders, and then publishes
-one small file that lists the folders of every table. Until that file exists, readers and
-reruns see the tables as they were. One writer at a time is supported. Nothing is deleted:
-:meth:`SnapshotStore.unused_folders` tells what may be expired.
+data. So an update writes only what it changes, into new folders, and then publishes one small
+file that lists the folders of every table. Until that file exists, readers and reruns see the
+tables as they were. One writer at a time is supported.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.runtime.files import Location
+from wardlens.runtime.files import Location, OwnFolder
+from wardlens.runtime.parallel import run_together
 from wardlens.runtime.workspace import local_table
-from wardlens.schemas import conform
+from wardlens.schemas import LONG, conform, struct_of, subset
 
-_PART = "part"
+MAX_FOLDERS = 12
+"""A partition that has grown to this many folders is rewritten as one before it grows again."""
+
+_PART, _VERSION = "part", "written_in"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition_by`` is a SQL expression with few, plain, non-null values."""
+    """A stored table. ``partition_by`` is a SQL expression with few, plain, non-null values.
+
+    ``key`` names the never-null columns by which :meth:`Draft.upsert` replaces groups of rows.
+    """
 
     name: str
     schema: StructType
     partition_by: str = "'all'"
+    key: tuple[str, ...] = ()
+
+    @property
+    def replaced_keys(self) -> "Table":
+        """The side table of keys whose older rows no longer count."""
+        return Table(f"{self.name}_replaced", subset(self.schema, self.key))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows would fall into."""
@@ -56,25 +68,44 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given partitions of it. A table never written is empty."""
+        rows = self._open(table, self._folders_of(table, partitions))
+        if side_folders := self._folders_of(table.replaced_keys):
+            replaced = self._open(table.replaced_keys, side_folders)
+            same_key = [rows[name] == replaced[name] for name in table.key]
+            older = rows[_VERSION] < replaced[_VERSION]
+            rows = rows.join(replaced, [*same_key, older], "left_anti")
+        return rows.drop(_VERSION)
+
+    def used_folders(self) -> set[str]:
+        """The top folders, one for each write, that this version reads from."""
+        listed = (folders for table in self.folders.values() for folders in table.values())
+        return {folder.rpartition("/")[0] for folders in listed for folder in folders}
+
+    def _folders_of(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         stored = self.folders.get(table.name, {})
         wanted = stored if partitions is None else partitions
-        return self._open(table, [folder for part in wanted for folder in stored.get(part, [])])
+        return [folder for part in wanted for folder in stored.get(part, [])]
 
     def _open(self, table: Table, folders: Collection[str]) -> DataFrame:
+        schema = struct_of(table.schema, **{_VERSION: LONG})
         if not folders:
-            return local_table(self.spark, [], table.schema)
+            return local_table(self.spark, [], schema)
         paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
+@dataclass
 class Draft(Snapshot):
     """The next version while it is being written. Reading it shows the changes so far."""
 
+    made: dict[str, OwnFolder] = field(default_factory=dict)
+
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Swap a whole table, or some partitions of it, for rows, and return them as stored."""
-        written = self._write(table, rows)
+        # The rows count as the last version's, so that an upsert in this one can retire them.
+        written = self._write(table, rows, self.version - 1)
         stored = self.folders.get(table.name, {})
         kept = set() if partitions is None else set(stored).difference(partitions)
         if kept.intersection(written):
@@ -82,19 +113,45 @@ class Draft(Snapshot):
         self.folders[table.name] = {part: stored[part] for part in kept} | {
             part: [folder] for part, folder in written.items()
         }
-        return self._open(table, written.values())
+        if partitions is None and self.has(table.replaced_keys):
+            self.folders[table.replaced_keys.name] = {}
+        return self._open(table, written.values()).drop(_VERSION)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
-        written = self._write(table, rows)
+        self._compact(table)
+        return self._add(table, rows)
+
+    def upsert(self, table: Table, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Retire the earlier versions' rows with a key in ``replaced``, add rows, and return those.
+
+        Only the keys and the new rows are written. Readers leave the retired rows out.
+        """
+        self._compact(table)
+        writes = {"rows": partial(self._add, table, rows)}
+        if self.partitions(table):
+            writes["keys"] = partial(self._add, table.replaced_keys, replaced)
+        return run_together(self.spark, **writes)["rows"]
+
+    def _compact(self, table: Table) -> None:
+        stored = self.folders.get(table.name, {})
+        if len(self._folders_of(table.replaced_keys)) >= MAX_FOLDERS - 1:
+            self.replace(table, self.read(table))
+        elif crowded := [part for part, folders in stored.items() if len(folders) >= MAX_FOLDERS]:
+            self.replace(table, self.read(table, crowded), crowded)
+
+    def _add(self, table: Table, rows: DataFrame) -> DataFrame:
+        written = self._write(table, rows, self.version)
         stored = self.folders.setdefault(table.name, {})
         for part, folder in written.items():
             stored.setdefault(part, []).append(folder)
-        return self._open(table, written.values())
+        return self._open(table, written.values()).drop(_VERSION)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        folder = f"{table.name}/{self.version}-{uuid.uuid4().hex[:12]}"
-        keyed = conform(rows, table.schema).withColumn(_PART, F.expr(table.partition_by))
+    def _write(self, table: Table, rows: DataFrame, version: int) -> dict[str, str]:
+        own = OwnFolder(self.spark, f"{self.root}/{table.name}", str(self.version))
+        self.made[folder := f"{table.name}/{own.name}"] = own
+        marks = {_VERSION: F.lit(version).cast("bigint"), _PART: F.expr(table.partition_by)}
+        keyed = conform(rows, table.schema).withColumns(marks)
         keyed.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
         return {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
@@ -109,6 +166,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._made: dict[str, OwnFolder] = {}
         published = [name for name in self._at("versions").children() if name.endswith(".json")]
         self._version = int(published[-1].removesuffix(".json")) if published else 0
 
@@ -116,8 +174,7 @@ class SnapshotStore:
         """The newest published version."""
         while self._listing(self._version + 1).exists():
             self._version += 1
-        listing = json.loads(self._listing(self._version).read_text()) if self._version else {}
-        return Snapshot(self.spark, self.root, self._version, **listing)
+        return self._snapshot(self._version)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         return self.latest().read(table, partitions)
@@ -126,19 +183,28 @@ class SnapshotStore:
     def update(self) -> Iterator[Draft]:
         """Yield the next version, and publish it only if the block ends without an error."""
         latest = self.latest()
-        draft = Draft(self.spark, self.root, latest.version + 1, latest.folders, latest.notes)
+        version = latest.version + 1
+        draft = Draft(self.spark, self.root, version, latest.folders, latest.notes, self._made)
         yield draft
         listing = {"folders": draft.folders, "notes": draft.notes}
         self._listing(draft.version).publish_text(json.dumps(listing))
 
+    def expire(self, versions_kept: int = 2) -> None:
+        """Remove the folders that this object wrote and that the newest versions do not read."""
+        newest = self.latest().version
+        kept = (self._snapshot(max(newest - age, 0)) for age in range(max(versions_kept, 1)))
+        for folder in set(self._made).difference(*(snapshot.used_folders() for snapshot in kept)):
+            self._made.pop(folder).remove()
+
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and stopped updates that the newest version does not read."""
-        unused = []
-        for table, partitions in self.latest().folders.items():
-            used = {folder.split("/")[1] for folders in partitions.values() for folder in folders}
-            names = self._at(table).children()
-            unused += [f"{self.root}/{table}/{name}" for name in names if name not in used]
-        return unused
+        """Folders that the newest version does not read, whoever wrote them. None is removed."""
+        latest = self.latest()
+        present = {f"{top}/{name}" for top in latest.folders for name in self._at(top).children()}
+        return [f"{self.root}/{folder}" for folder in sorted(present - latest.used_folders())]
+
+    def _snapshot(self, version: int) -> Snapshot:
+        listing = json.loads(self._listing(version).read_text()) if version else {}
+        return Snapshot(self.spark, self.root, version, **listing)
 
     def _listing(self, version: int) -> Location:
         return self._at(f"versions/{version:012d}.json")

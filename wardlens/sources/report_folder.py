@@ -1,21 +1,25 @@
-"""A folder tree of downloaded files, seen as the ``report_files`` table.
+"""A folder tree of downloaded files, seen as the ``report_files`` table."""
 
-Like every Spark file source, this passes over empty files and names that start with '.' or '_'.
-"""
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.runtime.files import Location
+from wardlens.runtime.parallel import spread
+from wardlens.runtime.workspace import local_table, materialize
+from wardlens.schemas import STRING, struct_of
 from wardlens.sources.tables import read_table, table_path
 
 TOP_LEVEL_BATCH = "."
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Taken from the file listing, so that a filter on it skips files without opening them.
-_UTC_MODIFIED_AT = """
-    timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970')
-"""
+_HADOOP_CHECKSUM = r"(\A|/)\.[^/]*\.crc\z"
+_ENTRIES = "relative string, millis long, is_folder boolean"
+_CONTENTS = "relative string, millis long, content binary"
 
 
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,29 +30,69 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_report_folder(spark: SparkSession, folder: str, single_batch: bool = False) -> DataFrame:
-    """Read every file below a folder.
+    """Read every file below a folder, whatever its name or size.
 
     Each sub-folder is one download batch, and files lying directly in the folder form the
     batch '.'. With ``single_batch`` the whole tree is that one batch.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _as_report_files(files, folder, single_batch)
+    location = Location(spark, folder)
+    root = str(location).rstrip("/")
+    visible = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    # The time comes from the file listing, so that a filter on it skips files unopened.
+    sources = [
+        visible.select(
+            F.substr("path", F.lit(len(root) + 2)).alias("relative"),
+            F.unix_millis("_metadata.file_modification_time").alias("millis"),
+            "content",
+        )
+    ]
+    if visible.count() != location.file_count():
+        sources.append(_skipped_files(root, sources[0]))
 
-
-def stream_report_folder(spark: SparkSession, folder: str, single_batch: bool = False) -> DataFrame:
-    """The same rows as :func:`read_report_folder`, as a stream of the files that land there."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    files = reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d").load(folder)
-    return _as_report_files(files, folder, single_batch)
-
-
-def _as_report_files(files: DataFrame, folder: str, single_batch: bool) -> DataFrame:
-    root = str(Location(files.sparkSession, folder)).rstrip("/") + "/"
-    relative = F.substr("path", F.lit(len(root) + 1))
+    relative = F.col("relative")
     in_own_batch = relative.contains("/") & F.lit(not single_batch)
     in_top_batch = F.concat(F.lit(f"{TOP_LEVEL_BATCH}/"), relative)
-    return files.select(
+    return reduce(DataFrame.union, sources).select(
         F.when(in_own_batch, relative).otherwise(in_top_batch).alias("file_path"),
-        F.expr(_UTC_MODIFIED_AT).alias("modified_at"),
+        F.expr("timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970')").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
+
+
+def _skipped_files(root: str, visible: DataFrame) -> DataFrame:
+    """What Spark's file sources pass over: empty files, and all below a name such as '_x' or '.x'.
+
+    Executors list the tree level by level and read the files through Arrow's file systems. One
+    that cannot be read fails the job by name.
+    """
+    spark, uri = visible.sparkSession, quote(root, safe=":/@")
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(uri)
+        for folder in (name for batch in batches for name in batch["relative"].to_pylist()):
+            entries = [
+                {
+                    "relative": entry.path[len(base) :].lstrip("/"),
+                    "millis": (entry.mtime_ns or 0) // 1_000_000,
+                    "is_folder": entry.type == fs.FileType.Directory,
+                }
+                for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(uri)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(f"{base}/{file['relative']}") as stream:
+                yield pa.RecordBatch.from_pylist([file | {"content": stream.read()}])
+
+    levels, folders = [], local_table(spark, [("",)], struct_of(relative=STRING))
+    while not folders.isEmpty():
+        dealt = spread(folders, "relative")
+        levels.append(materialize(dealt.mapInArrow(list_folders, _ENTRIES)))
+        folders = levels[-1].where("is_folder")
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+    downloads = files.where(~F.col("relative").rlike(_HADOOP_CHECKSUM))
+    skipped = downloads.join(visible, "relative", "left_anti")
+    return spread(skipped, "relative").mapInArrow(read_files, _CONTENTS)

@@ -31,17 +31,32 @@ def follow(
     """Start handing each delivery to ``handler``, resuming where the store's last stream stopped.
 
     With an ``interval`` such as '10 minutes' the query keeps running. Without one it ends when
-    it has caught up, which suits a scheduled job.
+    it has caught up, which suits a scheduled job. Folders that the stream has written and no
+    longer needs are removed as it goes.
     """
+
+    def apply(delivery: DataFrame, _: int) -> None:
+        handler(store, delivery)
+        store.expire()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda delivery, _: handler(store, delivery))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{store.root}/stream_progress")
         .trigger(**trigger)
         .start()
     )
 
 
+def repeat(store: SnapshotStore, job: Callable[[], object], interval: str) -> StreamingQuery:
+    """Start running a job on a store at an interval.
+
+    This serves folders whose files change in place, which a file stream would never notice.
+    """
+    ticks = store.spark.readStream.format("rate").load()
+    return follow(ticks, store, lambda *_: job(), interval)
+
+
 def replay(
     archive_path: str,
     schema: StructType,

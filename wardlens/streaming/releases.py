@@ -1,9 +1,11 @@
 """What to do with each delivery of the publisher's feed.
 
 Each ``update_...`` function is a handler for :func:`wardlens.streaming.deliveries.follow` and
-needs a store of its own.
+needs a store of its own. It writes only the figures and alerts that the delivery changes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,11 +16,13 @@ from wardlens.operators import releases as feed
 from wardlens.operators.completeness import distinct_months
 from wardlens.plans.refresh import set_aside_unknown
 from wardlens.runtime.parallel import run_together
+from wardlens.runtime.workspace import materialized
 from wardlens.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, struct_of
 from wardlens.sinks.snapshots import Draft, SnapshotStore, Table
 from wardlens.vocabulary import ENTITY_MONTH, SUSPECT_THRESHOLD
 
 _BY_PERIOD = "lpad(string(ref_year), 4, '0') || '-' || lpad(string(ref_month), 2, '0')"
+_BY_ENTITY_HASH = "pmod(xxhash64(entity_id), 16)"
 _BY_PUBLICATION_MONTH = "year(published_day) * 100 + month(published_day)"
 
 FIGURES = Table(
@@ -27,24 +31,25 @@ FIGURES = Table(
         schemas.METRIC_RELEASES, [*feed.FIGURE, *feed.EDITION_ORDER, "state_code", "metric_value"]
     ),
     partition_by=_BY_PERIOD,
+    key=feed.FIGURE,
 )
-STATE_TOTALS = Table(
-    "state_totals",
+STATE_SUMS = Table(
+    "state_sums",
     struct_of(
         state_code=LONG,
-        period=STRING,
+        ref_year=INT,
+        ref_month=INT,
         entities=LONG,
-        admissions=DOUBLE,
-        bed_days=DOUBLE,
-        amount=schemas.MONEY_TOTAL,
-        beds_public=DOUBLE,
-        occupancy_pct=DOUBLE,
-        avg_stay=DOUBLE,
-        avg_cost=DOUBLE,
+        **dict.fromkeys(feed.SUMMED_METRICS, schemas.MONEY_TOTAL),
+        **{f"{name}_values": LONG for name in feed.SUMMED_METRICS},
     ),
-    partition_by="period",
+    partition_by=_BY_PERIOD,
+)
+BASELINE = Table(
+    "baseline",
+    schemas.subset(schemas.MONTHLY_PANEL, [*ENTITY_MONTH, "admissions"]),
+    partition_by=_BY_ENTITY_HASH,
 )
-BASELINE = Table("baseline", schemas.subset(schemas.MONTHLY_PANEL, [*ENTITY_MONTH, "admissions"]))
 ALERTS = Table(
     "suspect_alerts",
     struct_of(
@@ -55,6 +60,7 @@ ALERTS = Table(
         was_suspect=BOOLEAN,
         suspect=BOOLEAN,
     ),
+    key=("entity_id",),
 )
 ARRIVALS = Table(
     "arrivals",
@@ -84,19 +90,26 @@ ARRIVAL_COUNTS = Table(
 
 def update_figures(store: SnapshotStore, delivery: DataFrame) -> None:
     """Keep the edition in force for every figure, and set aside unknown metrics."""
-    with store.update() as draft:
+    with store.update() as draft, _winners(draft, delivery) as (winners, _):
         run_together(
             store.spark,
-            figures=partial(_upsert_figures, draft, delivery),
+            figures=partial(_put_in_force, draft, winners),
             set_aside=partial(set_aside_unknown, draft, delivery),
         )
 
 
 def update_state_totals(store: SnapshotStore, delivery: DataFrame) -> None:
-    """Add up anew the months that a delivery touches, so a revision replaces what it revises."""
-    with store.update() as draft:
-        touched = _upsert_figures(draft, delivery)
-        draft.replace(STATE_TOTALS, feed.state_month_totals(draft.read(FIGURES, touched)), touched)
+    """Move the totals by new minus old, so that a revision replaces what it revises."""
+    with store.update() as draft, _winners(draft, delivery) as (winners, touched):
+        before = draft.read(FIGURES, touched).join(winners, list(ENTITY_MONTH), "left_semi")
+        unrevised = before.join(winners, list(feed.FIGURE), "left_anti")
+        after = unrevised.unionByName(winners.drop("revises"))
+        sums = feed.move_sums(draft.read(STATE_SUMS, touched), before, after)
+        run_together(
+            store.spark,
+            figures=partial(_put_in_force, draft, winners),
+            sums=partial(draft.replace, STATE_SUMS, sums, touched),
+        )
 
 
 def update_alerts(
@@ -105,23 +118,23 @@ def update_alerts(
     panel: DataFrame,
     threshold: float = SUSPECT_THRESHOLD,
 ) -> None:
-    """Raise and withdraw the alerts of every entity whose admissions a delivery mentions.
+    """Raise and withdraw the alerts of every entity whose admissions a delivery changes.
 
     The panel is read once, with the first delivery, and kept as the baseline for all others.
     """
     admissions = delivery.where("metric = 'admissions'")
-    touched = admissions.select("entity_id").distinct()
-    with store.update() as draft:
+    with store.update() as draft, _winners(draft, admissions) as (winners, _):
         if not draft.has(BASELINE):
             draft.replace(BASELINE, distinct_months(panel.select(*BASELINE.schema.names)))
-        _upsert_figures(draft, admissions)
+        _put_in_force(draft, winners)
+        touched = winners.select("entity_id").distinct()
+        baseline = draft.read(BASELINE, BASELINE.partitions_of(winners))
         renewed = feed.suspect_alerts(
-            draft.read(BASELINE).join(touched, "entity_id", "left_semi"),
+            baseline.join(touched, "entity_id", "left_semi"),
             draft.read(FIGURES).join(touched, "entity_id", "left_semi"),
             threshold,
         )
-        others = draft.read(ALERTS).join(touched, "entity_id", "left_anti")
-        draft.replace(ALERTS, others.unionByName(renewed))
+        draft.upsert(ALERTS, renewed, touched)
 
 
 def update_arrival_counts(store: SnapshotStore, delivery: DataFrame) -> None:
@@ -146,17 +159,24 @@ def read_figures(store: SnapshotStore) -> DataFrame:
     )
 
 
+def read_state_totals(store: SnapshotStore) -> DataFrame:
+    return feed.state_month_totals(store.read(STATE_SUMS))
+
+
 def read_publication_lag(store: SnapshotStore) -> DataFrame:
     return store.read(ARRIVAL_COUNTS).selectExpr(
         "* EXCEPT (total_lag_days)", "total_lag_days / releases AS mean_lag_days"
     )
 
 
-def _upsert_figures(draft: Draft, delivery: DataFrame) -> list[str]:
-    """Merge a delivery into the periods it touches, and return them."""
+@contextmanager
+def _winners(draft: Draft, delivery: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
+    """The releases of a delivery that come into force, and the periods that it mentions."""
     news = feed.known_releases(delivery).select(*FIGURES.schema.names)
     touched = FIGURES.partitions_of(news)
-    if touched:
-        editions = draft.read(FIGURES, touched).unionByName(news)
-        draft.replace(FIGURES, feed.newest_editions(editions), touched)
-    return touched
+    with materialized(feed.winning_editions(news, draft.read(FIGURES, touched))) as winners:
+        yield winners, touched
+
+
+def _put_in_force(draft: Draft, winners: DataFrame) -> None:
+    draft.upsert(FIGURES, winners, winners.where("revises"))
