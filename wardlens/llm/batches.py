@@ -46,7 +46,9 @@ def text_function(
     def apply(*columns: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
         chunks = pairwise([*run_starts(offsets_of(sizes)[:-1] // chunk_bytes), len(sizes)])
-        return pa.concat_arrays([compute(*(c[a:b] for c in columns)) for a, b in chunks])
+        results = [compute(*(column[a:b] for column in columns)) for a, b in chunks]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results, memory_pool=pa.system_memory_pool())
 
     apply.__name__ = compute.__name__
     return F.arrow_udf(apply, returns)(*map(utf8, texts))

@@ -7,6 +7,7 @@ Texts are cut there, and the library is asked only about stretches that a worker
 import os
 from array import array
 from collections.abc import Callable
+from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -92,9 +93,9 @@ class Encoder:
     """Turns texts into the ids that the library gives them without added special tokens."""
 
     def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
-        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._memo = WordMemo(self._encode_words, pa.large_binary())
+        tokenizer = load_tokenizer(definition)
+        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._memo = WordMemo(partial(_encode_words, tokenizer), pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets that delimit each text's."""
@@ -102,18 +103,19 @@ class Encoder:
         data, offsets = flat_bytes(encoded)
         return data.view(ID), offsets[firsts] // ID.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode many words in each call, since a call costs more than a word does."""
-        ids, encode = array("I"), self._tokenizer.encode_batch_fast
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            joined = _SEPARATOR.encode().join([*words[start : start + _WORDS_PER_CALL], b""])
-            ids.extend(encode([joined.decode(errors="replace")], add_special_tokens=False)[0].ids)
-        ids = np.array(ids, ID)
-        is_end = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        offsets = np.append(0, np.flatnonzero(is_end) - np.arange(len(words))) * ID.itemsize
-        packed = binary_array(ids[~is_end].view(np.uint8), offsets)
-        return packed.to_numpy(zero_copy_only=False).tolist()
-
 
 def shared_encoder(spark: SparkSession, definition: str) -> WorkerValue[Encoder]:
     return WorkerValue(spark, lambda: Encoder(definition))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """Encode many words in each call, since a call costs more than a word does."""
+    ids, encode = array("I"), tokenizer.encode_batch_fast
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        joined = _SEPARATOR.encode().join([*words[start : start + _WORDS_PER_CALL], b""])
+        ids.extend(encode([joined.decode(errors="replace")], add_special_tokens=False)[0].ids)
+    ids = np.array(ids, ID)
+    is_end = ids == tokenizer.token_to_id(_SEPARATOR)
+    offsets = np.append(0, np.flatnonzero(is_end) - np.arange(len(words))) * ID.itemsize
+    packed = binary_array(ids[~is_end].view(np.uint8), offsets)
+    return packed.to_numpy(zero_copy_only=False).tolist()
