@@ -54,12 +54,12 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sample_dir, tmp_
     labels = queries.read_corpus_table(spark, sample_dir, "labels")
     scores = queries.quality_scores(spark, sample_dir).toPandas().sort_values("doc_id")
     assert list(scores["held_out"]) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores["doc_id"]]
-    judged = scores.merge(labels.toPandas())
-    held_out = judged[judged["held_out"]]
+    labelled = scores.merge(labels.toPandas())
+    held_out = labelled[labelled["held_out"]]
     assert (held_out["predicted"] == held_out["quality"]).mean() >= 0.97
 
-    judged["quality"] ^= judged["held_out"]
-    judged[["doc_id", "quality"]].to_parquet(tmp_path / "labels.parquet")
+    labelled["quality"] ^= labelled["held_out"]
+    labelled[["doc_id", "quality"]].to_parquet(tmp_path / "labels.parquet")
     misled = quality.score_quality(docs, queries.fitted_quality_model(docs, str(tmp_path)))
     again = misled.toPandas().sort_values("doc_id")
     assert list(again["score"]) == pytest.approx(list(scores["score"]))

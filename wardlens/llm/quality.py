@@ -20,10 +20,8 @@ from wardlens.runtime.workspace import materialize, materialized
 
 EXAMPLES_PER_SHARD = 1_250
 
-_LOOKS = np.array(
-    [chr(b).isupper() + 2 * chr(b).isdigit() + 4 * chr(b).isalpha() for b in range(128)] + [4] * 128,
-    np.uint64,
-)
+_ASCII_LOOKS = [c.isupper() + 2 * c.isdigit() + 4 * c.isalpha() for c in map(chr, range(128))]
+_LOOKS = np.array(_ASCII_LOOKS + [4] * 128, np.uint64)
 
 
 @dataclass(frozen=True)

@@ -77,7 +77,7 @@ class SecretModel:
     ordinary: list[Format]
     min_bits: float = 16.0
 
-    def judge(self, token: re.Match) -> Span | None:
+    def assess(self, token: re.Match) -> Span | None:
         text = token[0]
         fits = [(f.log_likelihood(text), kind) for kind, f in self.kinds.items() if f.admits(text)]
         if not fits or len(set(text)) < _FEWEST_DISTINCT_CHARACTERS:
@@ -88,7 +88,7 @@ class SecretModel:
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
         for text, spans, tokens in _apply_rules(texts):
-            learned = filter(None, map(self.judge, tokens))
+            learned = filter(None, map(self.assess, tokens))
             yield text, sorted([*spans, *learned], key=lambda span: span.start)
 
 
