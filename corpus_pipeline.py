@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``labels`` and ``benchmark``, and
 works on all that the stage before kept. All but the last return the columns they were given.
 Null texts count as empty, and an empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py TABLES OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder of the Parquet tables documents, labels, benchmark")
+    parser.add_argument("output", help="new folder for one row of token ids per sequence")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    packing.assemble_sequences(run(spark, arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
