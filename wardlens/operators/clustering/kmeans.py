@@ -1,6 +1,6 @@
 """K-means with many starts, for several k and many groups at once.
 
-Every start is iterated on all points and judged by its cost on all points. The starts share
+Every start is iterated on all points and ranked by its cost on all points. The starts share
 each pass: their centres are broadcast, every partition adds up its points for all of them, and
 Spark adds up the partitions. Starts that have come to coincide go on as one. A coarse grid only
 supplies the starting centres, which are then so close that few passes are needed.
@@ -35,6 +35,8 @@ SETTLED_GAIN = 1e-4
 STRAY_SHARE = 0.005
 """The best start goes on until at most this share of points is nearer to another cluster's mean."""
 
+_ROUNDING = 1e-20
+
 
 @dataclass(frozen=True)
 class Search:
@@ -113,7 +115,9 @@ class _Start:
         shifts = np.column_stack(offsets) / np.maximum(sizes, 1)[:, None]
         gain = sizes @ (shifts**2).sum(axis=1)
         self.cost = max(costs.sum() - gain, 0.0)
-        if self.means is not None:
+        if gain <= _ROUNDING * self.cost:
+            self.centres, self.strays = self.trial, 0.0
+        elif self.means is not None:
             self.strays = strays.sum() / sizes.sum()
         self.settled = gain <= SETTLED_GAIN * self.cost or not self.strays
         if not self.settled or self.strays > STRAY_SHARE:
