@@ -4,7 +4,8 @@ WITH versions AS (
     SELECT 'monthly_fact' AS object_name, true AS is_stored, * FROM monthly_fact
     UNION ALL BY NAME
     SELECT 'monthly_fact' AS object_name, false AS is_stored,
-           printf('%04d-%02d', ref_year, ref_month) AS period, *
+           printf('%04d-%02d', ref_year, ref_month) AS period,
+           * EXCLUDE (state_code, outcome, population_year)
     FROM merged_fact
     UNION ALL BY NAME
     SELECT 'annual_indicators' AS object_name, true AS is_stored, '2025' AS period, *
@@ -15,8 +16,7 @@ WITH versions AS (
 ),
 numbers AS (
     SELECT object_name, entity_id, entity_name, period, is_stored,
-           COLUMNS(lambda c: c NOT IN ('object_name', 'entity_id', 'entity_name', 'period',
-                                       'is_stored', 'state_code', 'outcome'))::DOUBLE
+           COLUMNS(* EXCLUDE (object_name, entity_id, entity_name, period, is_stored))::DOUBLE
     FROM versions
 ),
 figures AS (
