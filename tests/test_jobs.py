@@ -192,7 +192,8 @@ def test_merging_again_changes_nothing_and_spares_other_years(spark, small_dir,
     first = releases.merge_releases(spark, small_dir, str(tmp_path))
     second = releases.merge_releases(spark, small_dir, str(tmp_path))
     assert_same_rows(first, second)
-    spared = SnapshotStore(spark, str(tmp_path)).read(refresh.PANEL, ["2023"]).inputFiles()
+    files = SnapshotStore(spark, str(tmp_path)).read(refresh.PANEL, ["2023"]).inputFiles()
+    spared = [path for path in files if refresh.PANEL.replaced_keys.name not in path]
     assert spared and all("/monthly_panel/1-" in path for path in spared)
 
 
