@@ -44,8 +44,7 @@ def text_function(
     """The column that ``compute`` makes from binary arrays of about ``chunk_bytes`` each."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
-        chunks = pairwise([*run_starts(offsets_of(sizes)[:-1] // chunk_bytes), len(sizes)])
+        chunks = chunk_bounds(columns, chunk_bytes)
         results = [compute(*(column[a:b] for column in columns)) for a, b in chunks]
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results, memory_pool=pa.system_memory_pool())
@@ -54,6 +53,12 @@ def text_function(
     return F.arrow_udf(apply, returns)(*map(utf8, texts))
 
 
+def chunk_bounds(texts: Iterable[pa.Array], chunk_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows in which some columns of texts together hold about ``chunk_bytes``."""
+    sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts)
+    return pairwise([*run_starts(offsets_of(sizes)[:-1] // chunk_bytes), len(sizes)])
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.batches import binary_array, expand, list_array, offsets_of, text_function
+from wardlens.llm.batches import binary_array, chunk_bounds, expand, offsets_of, utf8
 from wardlens.llm.frames import hand_out, key_counts, spare_names
 from wardlens.llm.tokenizing import ID, WORD_CHUNK_BYTES, shared_encoder
 from wardlens.runtime.workspace import materialize
+from wardlens.schemas import BINARY, INT, LONG, struct_of
 
 CAPACITY = 2048
 
-_PIECES = "array<struct<piece int, start long, length long, ids binary>>"
+_PIECE = struct_of(piece=INT, start=LONG, length=LONG, ids=BINARY)
 
 
 def cut_pieces(
@@ -34,21 +35,24 @@ def cut_pieces(
     Every row gives its own pieces, even if its id is null or the row is repeated.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
+    schema = struct_of(docs.select("doc_id").schema, _PIECE)
 
-    def token_pieces(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.get().encode(texts)
+    def pieces_of(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = encoder.get().encode(rows["text"])
         closed, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         owners, numbers = expand(-(-sizes // capacity))
         lengths = np.minimum(sizes[owners] - numbers * capacity, capacity)
         content = binary_array(closed.view(np.uint8), offsets_of(lengths) * ID.itemsize)
-        pieces = pa.StructArray.from_arrays(
-            [numbers.astype(np.int32), numbers * capacity, lengths, content.cast(pa.binary())],
-            ["piece", "start", "length", "ids"],
-        )
-        return list_array(owners, pieces, len(texts))
-
-    pieces = text_function(token_pieces, _PIECES, "text", chunk_bytes=WORD_CHUNK_BYTES)
-    return docs.select("doc_id", F.inline(pieces))
+        piece = [numbers.astype(np.int32), numbers * capacity, lengths, content.cast(pa.binary())]
+        return pa.record_batch([rows.column(0).take(owners), *piece], schema.names)
+
+    def token_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end in chunk_bounds([batch["text"]], WORD_CHUNK_BYTES):
+                yield pieces_of(batch[first:end])
+            pa.default_memory_pool().release_unused()
+
+    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(token_pieces, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -19,9 +19,9 @@ from tokenizers import AddedToken, Tokenizer
 from wardlens.llm.batches import WorkerValue, binary_array, flat_bytes
 
 ID = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_BYTES = 64
-WORD_CHUNK_BYTES = 4 << 20
+WORD_CHUNK_BYTES = 2 << 20
 
 _SPACES = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 _WIDE_SPACE_TAILS = [int.from_bytes(space[-2:], "big") for space in _SPACES if len(space) > 1]
@@ -84,8 +84,7 @@ class WordMemo:
                 self._known[distinct[at]] = value
         if len(self._known) > REMEMBERED_WORDS:
             # Common words turn up early, so the latest entries are the ones least missed.
-            for word in list(islice(self._known, REMEMBERED_WORDS * 3 // 4, None)):
-                del self._known[word]
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 2 // 3))
         return pa.array(values, self._returns).take(coded.indices), firsts
 
 
