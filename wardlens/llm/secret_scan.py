@@ -8,13 +8,14 @@ scored by all of them, and is a secret if some kind explains it far better than
 import random
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.automata import Format, infer_format
@@ -119,22 +120,26 @@ def public_examples(spark: SparkSession, each: int = 200) -> DataFrame:
 
 
 def learn_secret_model(
-    examples: DataFrame, examples_per_kind: int = 1_000, max_kinds: int = 100
+    examples: DataFrame, examples_per_kind: int = 1_000, max_examples: int = 100_000
 ) -> SecretModel:
     """Learn a format from the distinct ``value``s of each ``kind``.
 
-    Kinds that start with 'ordinary' are harmless, and there must be one. Of each kind at most
-    ``examples_per_kind`` are used, chosen by hash, and each task cuts its own share first. Null
-    examples and those too long to be a credential are left out of the fit.
+    Kinds that start with 'ordinary' are harmless, and there must be one. A kind's values are
+    hashed into ``examples_per_kind`` lots and one is drawn from each, so even the commonest kind
+    is spread over many tasks. Null examples and those too long to be a credential are left out of
+    the fit. It is an error if so many kinds give more than ``max_examples`` in all.
     """
     usable = examples.select("kind", "value").dropna().where(F.length("value") <= _LONGEST_EXAMPLE)
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    drawn = usable.distinct().withColumn("turn", turn).where(F.col("turn") <= examples_per_kind)
-    samples = drawn.groupBy("kind").agg(F.collect_list("value")).limit(max_kinds + 1).collect()
-    if len(samples) > max_kinds:
-        raise ValueError(f"The examples are of more than {max_kinds} kinds")
-    formats = {kind: infer_format(values) for kind, values in samples}
-    ordinary = [formats.pop(kind) for kind, _ in samples if kind.startswith(ORDINARY)]
+    draw = F.xxhash64("value")
+    lots = usable.groupBy("kind", F.pmod(draw, examples_per_kind))
+    drawn = lots.agg(F.min_by("value", draw)).take(max_examples + 1)
+    if len(drawn) > max_examples:
+        raise ValueError(f"The kinds give more than {max_examples} examples")
+    samples = defaultdict(list)
+    for kind, _, value in drawn:
+        samples[kind].append(value)
+    formats = {kind: infer_format(values) for kind, values in samples.items()}
+    ordinary = [formats.pop(kind) for kind in samples if kind.startswith(ORDINARY)]
     if not ordinary:
         raise ValueError("The examples hold no ordinary tokens to compare with")
     return SecretModel(formats, ordinary)
