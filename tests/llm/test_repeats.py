@@ -96,6 +96,14 @@ def test_a_passage_with_too_many_contexts_for_one_shard_is_cut_again(spark):
     assert_like_brute_force(spark, rows, 20, shard_bytes=300)
 
 
+def test_a_very_long_text_with_very_many_repeats_is_cut_in_linear_time(spark):
+    draw = np.random.default_rng(1)
+    parts = [f"{draw.bytes(60).hex()}{n:05d}" for n in range(20_000)]
+    boilerplate = "-" * 25 + "<the same line again>" + "=" * 25
+    (found,) = collected(remove_repeats(documents(spark, [(1, boilerplate.join(parts))]), 64))
+    assert len(found["spans"]) == len(parts) - 1 and b"-" not in found["kept"]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 

@@ -52,22 +52,28 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 2
     joined = docs.withColumns(document_key(high, low)).join(repeats, [high, low], "left")
 
     data, spans = utf8("text"), F.coalesce(found, F.array())
-    gaps = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.length(data)),
-        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-    )
+    affected = F.when(F.isnotnull(found), data)
+    kept = F.coalesce(F.arrow_udf(_without_spans, "binary")(affected, spans), data)
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return joined.withColumns(
         {
             "spans": spans,
-            "kept": F.concat_ws("", gaps).cast("binary"),
+            "kept": kept,
             "n_bytes": F.length(data).cast("long"),
             "n_removed": removed.cast("long"),
         }
     ).drop(*working)
 
 
+def _without_spans(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    def rest(text: bytes, spans: list[dict]) -> bytes:
+        edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+    rows = zip(texts.to_pylist(), span_lists.to_pylist())
+    return pa.array([text and rest(text, spans) for text, spans in rows], pa.binary())
+
+
 def _repeated_spans(
     sources: DataFrame, window: int, anchor_bytes: int, shard_bytes: int
 ) -> DataFrame:
