@@ -41,8 +41,8 @@ class SegmentCutter:
         starts, owners = starts[fits], owners[fits]
         anchors = anchors[changes.searchsorted(starts, "right") - 1]
 
-        # Periodic text is cut now and then, to keep its segments short.
-        firsts = run_starts(owners, anchors, (starts - offsets[owners]) // (8 * self._window))
+        # Periodic text is cut once per window, which makes most of its segments copies.
+        firsts = run_starts(owners, anchors, (starts - offsets[owners]) // self._window)
         sightings = np.diff(firsts, append=len(starts))
         starts, owners, anchors = starts[firsts], owners[firsts], anchors[firsts]
         next_starts = starts + np.diff(starts, append=len(data))

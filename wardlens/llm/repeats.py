@@ -28,6 +28,9 @@ from wardlens.llm.suffix_array import permuted_common_prefixes, suffix_array
 from wardlens.runtime.parallel import spread
 from wardlens.runtime.workspace import materialize, materialized
 
+# An anchor may take up this much of a shard before it is cut again.
+_CROWDED_SHARE = 1 / 8
+
 _SOURCE = ["high", "low"]
 _SEGMENT = ["anchor", "digest"]
 
@@ -90,7 +93,7 @@ def _repeated_spans(
 
         segments = store(_distinct_segments(cuts, sources))
         sizes = segments.groupBy("anchor").agg(F.sum("length").alias("size"))
-        crowded = store(sizes.where(F.col("size") > shard_bytes).select("anchor"))
+        crowded = store(sizes.where(F.col("size") > _CROWDED_SHARE * shard_bytes).select("anchor"))
         if anchor_bytes == window or crowded.isEmpty():
             found = _sort_shards(segments, window, shard_bytes)
         else:
