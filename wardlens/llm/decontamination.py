@@ -2,7 +2,7 @@
 
 Spark weighs the items' words by BM25, and tasks hold them as an inverted index. Every passage of
 every document is a query against it. Whatever is retrieved is verified by how much of the item's
-question and of its answer the document repeats in order. Case, spacing and punctuation play no
+question and of its answer the text there repeats in order. Case, spacing and punctuation play no
 part. The documents are never shuffled, so copies and hot sources cost nothing extra.
 """
 
@@ -36,7 +36,7 @@ class Matching:
 
     A passage retrieves an item if its BM25 score is ``min_score`` of what the item itself would
     get. A question or answer is present if ``min_overlap`` of its words lie in runs of
-    ``run_words`` that the document also has. Both must be present, unless one alone shares
+    ``run_words`` that the passage also has. Both must be present, unless one alone shares
     ``telling_words``. An item shorter than one run cannot be told from chance and never matches.
     """
 
@@ -150,14 +150,16 @@ class _Checker:
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         words = _folded_words(texts)
         firsts = words.owners.searchsorted(np.arange(len(texts) + 1))
-        leaks = [[] for _ in range(len(texts))]
-        for (text, item), score in self._retrieve(words, firsts).items():
-            if overlaps := self._verify(words.hashes[firsts[text] : firsts[text + 1]], item):
-                leaks[text].append((self._ids[item], min(score / _FULL_SCORE, 1.0), *overlaps))
-        return leaks
+        leaks = [{} for _ in range(len(texts))]
+        for score, text, passage, item in sorted(self._retrieve(words, firsts), reverse=True):
+            own = words.hashes[firsts[text] : firsts[text + 1]]
+            nearby = own[max(passage - 1, 0) * self._stride : (passage + 3) * self._stride]
+            if item not in leaks[text] and (overlaps := self._verify(nearby, item)):
+                leaks[text][item] = self._ids[item], min(score / _FULL_SCORE, 1.0), *overlaps
+        return [list(held.values()) for held in leaks]
 
-    def _retrieve(self, words: Words, firsts: np.ndarray) -> dict[tuple[int, int], int]:
-        """The best score of each text and item that some passage retrieves.
+    def _retrieve(self, words: Words, firsts: np.ndarray) -> list[list[int]]:
+        """The score, text, passage number and item of everything that is retrieved.
 
         A passage is two strides long and starts at every stride, so any item fits inside one.
         """
@@ -169,9 +171,9 @@ class _Checker:
         both = [np.maximum(strides - 1, 0), np.minimum(strides, counts[owners] - 1)]
         queries = np.concatenate([passages[owners] + number for number in both])
         threshold = max(math.ceil(self._matching.min_score * _FULL_SCORE), 1)
-        hits = self._index.search(queries, np.tile(terms[known], 2), threshold)
-        hits[:, 0] = passages.searchsorted(hits[:, 0], "right") - 1
-        return {(text, item): score for text, item, score in sorted(hits.tolist())}
+        asked, items, scores = self._index.search(queries, np.tile(terms[known], 2), threshold).T
+        texts = passages.searchsorted(asked, "right") - 1
+        return np.column_stack([scores, texts, asked - passages[texts], items]).tolist()
 
     def _verify(self, text: np.ndarray, item: int) -> list[float] | None:
         """The overlap of the question and of the answer, if together they make a leak."""
