@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import prose
 from wardlens.llm import chat, queries
-from wardlens.llm.tokenizing import read_tokenizer
+from wardlens.llm.tokenizing import load_tokenizer, read_tokenizer
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [*chat.MARKS, "<|endoftext|>", "\\", "<", "turn>", "<\\/turn>", "\n", " ", "é🙂", "$0"]
@@ -62,3 +62,16 @@ def test_the_end_mark_can_be_learned_too(spark, tokenizer):
     (found,) = round_trip(spark, tokenizer, rows, loss_on_end_mark=True)
     assert found.rendered == "<turn>user<say>Hi</turn><turn>assistant<say>Hello</turn>"
     assert found.loss_text == "Hello</turn>"
+
+
+def test_ids_are_spelled_as_the_tokenizer_decodes_them(spark, tokenizer):
+    library = load_tokenizer(tokenizer)
+    library.add_special_tokens(list(chat.MARKS))
+    spellings = chat.ChatTemplate(tokenizer).spellings().to_pylist()
+    decoded = [library.decode([n], skip_special_tokens=False) for n in range(len(spellings))]
+    assert [spelling.decode(errors="replace") for spelling in spellings] == decoded
+
+    text = "".join(map(chr, range(0x900)))
+    (found,) = round_trip(spark, tokenizer, [(1, 0, "assistant", text)])
+    assert found.rendered == library.decode(found.input_ids, skip_special_tokens=False)
+    assert found.loss_text == text

@@ -56,7 +56,12 @@ def text_function(
 def chunk_bounds(texts: Iterable[pa.Array], chunk_bytes: int) -> Iterator[tuple[int, int]]:
     """Ranges of rows in which some columns of texts together hold about ``chunk_bytes``."""
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts)
-    return pairwise([*run_starts(offsets_of(sizes)[:-1] // chunk_bytes), len(sizes)])
+    return size_bounds(sizes, chunk_bytes)
+
+
+def size_bounds(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive items whose sizes add up to about ``total``."""
+    return pairwise([*run_starts(offsets_of(sizes)[:-1] // total), len(sizes)])
 
 
 def whole_groups(

@@ -6,20 +6,25 @@ forge one. Control strings inside a text are escaped too, for readers of the dec
 """
 
 import re
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers.decoders import ByteLevel
 
-from wardlens.llm.batches import WorkerValue, offsets_of
+from wardlens.llm.batches import binary_array, flat_bytes, offsets_of, size_bounds
 from wardlens.llm.frames import with_fields
 from wardlens.llm.tokenizing import Encoder, load_tokenizer, shared_encoder
 
 MARKS = ("<turn>", "<say>", "</turn>")
 
+_IDS_AT_ONCE = 1 << 19
+# A byte-level vocabulary writes the bytes that have no visible character as U+0100 and onwards.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+
 
 class ChatTemplate:
     """The marks' ids and the escaping for a lossless tokenizer, such as a byte-level one."""
@@ -35,16 +40,18 @@ class ChatTemplate:
         starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls)
         return F.regexp_replace(text, "|".join([r"\\", *starts]), r"$0\\")
 
-    def render(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
-    def content(self, ids: np.ndarray) -> str:
-        """The original text of some ids that hold no mark."""
-        return re.sub(r"\\(.)", r"\1", self.render(ids), flags=re.DOTALL)
-
-    def turns(self, ids: np.ndarray) -> Iterator[tuple[str, str]]:
-        for start, say, end in np.flatnonzero(np.isin(ids, self.mark_ids)).reshape(-1, len(MARKS)):
-            yield self.content(ids[start + 1 : say]), self.content(ids[say + 1 : end])
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for. Only a byte-level tokenizer has such a table."""
+        if not isinstance(self._tokenizer.decoder, ByteLevel):
+            raise ValueError("Only the ids of a byte-level tokenizer can be read back")
+        entries = self._tokenizer.get_vocab(with_added_tokens=False)
+        added = self._tokenizer.get_added_tokens_decoder()
+        to_bytes = dict(enumerate(_INVISIBLE_BYTES, start=0x100))
+        spelled = {n: token.content.encode() for n, token in added.items()}
+        for entry, n in entries.items():
+            if n not in added:
+                spelled[n] = entry.translate(to_bytes).encode("latin-1")
+        return pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.large_binary())
 
 
 def format_conversations(
@@ -99,18 +106,15 @@ def format_conversations(
 
 def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
     """Add what the ids and the mask alone say: ``turns``, ``loss_text`` and ``rendered``."""
-    shipped = WorkerValue(formatted.sparkSession, lambda: ChatTemplate(tokenizer))
-    turn = pa.struct({"role": pa.string(), "text": pa.string()})
-    kind = pa.struct({"turns": pa.list_(turn), "loss_text": pa.string(), "rendered": pa.string()})
+    template = ChatTemplate(tokenizer)
+    mark_ids = template.mark_ids
+    spellings = formatted.sparkSession.sparkContext.broadcast(template.spellings())
 
     def decoded_turns(input_ids: pa.Array, loss_mask: pa.Array) -> pa.Array:
-        template = shipped.get()
-        rows = zip(*(column.to_numpy(zero_copy_only=False) for column in (input_ids, loss_mask)))
-        decoded = [
-            (list(template.turns(ids)), template.content(ids[mask]), template.render(ids))
-            for ids, mask in rows
-        ]
-        return pa.array(decoded, kind)
+        chunks = size_bounds(input_ids.value_lengths().to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays(
+            [_decode(input_ids[a:b], loss_mask[a:b], spellings.value, mark_ids) for a, b in chunks]
+        )
 
     returns = "turns array<struct<role string, text string>>, loss_text string, rendered string"
     return with_fields(formatted, F.arrow_udf(decoded_turns, returns)("input_ids", "loss_mask"))
@@ -139,6 +143,32 @@ def _assemble(
     return pa.StructArray.from_arrays(lists, ["input_ids", "loss_mask"])
 
 
+def _decode(
+    input_ids: pa.Array, loss_mask: pa.Array, spellings: pa.Array, mark_ids: list[int]
+) -> pa.Array:
+    """Spell out all rows of a batch at once, and cut the result at the marks and by the mask."""
+    ids, rows = input_ids.flatten().to_numpy(), offsets_of(input_ids.value_lengths().to_numpy())
+
+    def spell(chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        data, offsets = flat_bytes(spellings.take(chosen))
+        return binary_array(data, offsets[bounds]).cast(pa.string())
+
+    def content(mask: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        escaped = spell(ids[mask], offsets_of(mask)[bounds])
+        return pc.replace_substring_regex(escaped, r"(?s)\\(.)", r"\1")
+
+    is_mark = np.isin(ids, mark_ids)
+    marks = np.flatnonzero(is_mark)
+    segments = content(~is_mark, np.append(marks, len(ids)))
+    said = [segments[first :: len(MARKS)] for first in (0, 1)]
+    turns = pa.ListArray.from_arrays(
+        marks.searchsorted(rows) // len(MARKS), pa.StructArray.from_arrays(said, ["role", "text"])
+    )
+    loss_text = content(loss_mask.flatten().to_numpy(zero_copy_only=False), rows)
+    fields = [turns, loss_text, spell(ids, rows)]
+    return pa.StructArray.from_arrays(fields, ["turns", "loss_text", "rendered"])
+
+
 def _between(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """A mask over disjoint ranges, as the running sum of their openings and closings."""
     steps = np.zeros(size + 1, np.int8)
