@@ -1,6 +1,7 @@
 """Chat formatting, by exact round trips. All conversations are made up."""
 
 import random
+import re
 
 import pytest
 
@@ -75,3 +76,18 @@ def test_ids_are_spelled_as_the_tokenizer_decodes_them(spark, tokenizer):
     (found,) = round_trip(spark, tokenizer, [(1, 0, "assistant", text)])
     assert found.rendered == library.decode(found.input_ids, skip_special_tokens=False)
     assert found.loss_text == text
+
+
+def test_only_a_conversation_in_one_part_is_whole(spark, tokenizer):
+    numbers = {1: [0, 1], 2: [0, 4], 3: [0] * 5, 4: [8, 9], 5: [0, None], 6: [None], None: [1, 2]}
+    rows = [(conv_id, n, "user", "Hi") for conv_id, turns in numbers.items() for n in turns]
+    parts = round_trip(spark, tokenizer, rows, turns_per_part=4)
+    assert {part.conv_id for part in parts if part.is_whole} == {1, 4, 6, None}
+    assert sorted(part.conv_id for part in parts if not part.is_whole) == [2, 2, 3, 3, 5, 5]
+
+
+def test_the_texts_are_shuffled_once(spark, tokenizer, small_dir, capsys):
+    turns = queries.read_corpus_table(spark, small_dir, "conversations")
+    chat.format_conversations(turns, tokenizer).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("text#" in columns or "turns#" in columns for columns in shuffled) == 1

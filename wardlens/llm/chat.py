@@ -64,8 +64,9 @@ def format_conversations(
     """From ``conv_id``, ``turn``, ``role`` and ``text`` to rows of ``input_ids`` and ``loss_mask``.
 
     A row also has ``conv_id``, ``n_turns`` and ``part``, which sorts in reading order. Most
-    conversations are one part. Each further ``turns_per_part`` turn numbers make another, handled
-    by another task, and no part has more rows than that even if turn numbers repeat.
+    conversations are one part, and ``is_whole`` says so. Each further ``turns_per_part`` turn
+    numbers make another, handled by another task, and no part has more rows than that even if
+    turn numbers repeat. The texts are shuffled once.
 
     Every input row is a turn, repeated ones too. A null role or text is empty, null turn numbers
     come last, and ties go by role and then text. Rows with a null ``conv_id`` form one
@@ -77,27 +78,35 @@ def format_conversations(
         "conv_id",
         "turn",
         *(F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("role", "text")),
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("block"),
+        F.floor(F.col("turn") / turns_per_part).alias("block"),
     )
-    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    placed = rows.withColumn("place", F.row_number().over(in_order) - 1)
+    # As a struct, the key also matches where the id or the turn number is null.
+    stretch = F.struct("conv_id", "block").alias("stretch")
+    sizes = rows.groupBy("conv_id").agg(F.min("block").alias("block"), F.count("*").alias("total"))
+    in_order = Window.partitionBy("stretch").orderBy("turn", "role", "text")
+    keyed = rows.select(stretch, "turn", "role", "text")
+    placed = keyed.withColumn("place", F.row_number().over(in_order) - 1)
     turn = F.struct(
         "place",
         *(template.escape(F.col(name)).cast("binary").alias(name) for name in ("role", "text")),
         (F.col("role") == loss_role).alias("learned"),
     )
     overflow = F.floor(F.col("place") / turns_per_part).alias("overflow")
-    parts = placed.groupBy("conv_id", "block", overflow).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    parts = (
+        placed.groupBy("stretch", overflow)
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .join(sizes.select(stretch, "total").hint("shuffle_hash"), "stretch", "left")
     )
 
     def assembled_turns(conversations: pa.Array) -> pa.Array:
         return _assemble(conversations, encoder.get(), mark_ids, loss_on_end_mark)
 
     assemble = F.arrow_udf(assembled_turns, "input_ids array<int>, loss_mask array<boolean>")
+    block = F.coalesce("stretch.block", F.lit(2**63 - 1)).alias("block")
     return with_fields(parts, assemble("turns")).select(
-        "conv_id",
-        F.struct("block", "overflow").alias("part"),
+        "stretch.conv_id",
+        F.struct(block, "overflow").alias("part"),
+        F.size("turns").eqNullSafe(F.col("total")).alias("is_whole"),
         F.size("turns").cast("long").alias("n_turns"),
         "input_ids",
         "loss_mask",
