@@ -71,6 +71,17 @@ def test_a_short_question_counts_only_with_its_answer(spark):
     assert sorted(leaks) == [(1, 1, 1, 1, 1), (4, 2, 1, 1, None)]
 
 
+def test_a_very_long_item_does_not_make_scattered_phrases_a_leak(spark):
+    long, words = prose(200, 6_000), ITEMS[8].split()
+    phrases = [" ".join(words[at : at + 4]) for at in range(0, len(words), 4)]
+    scattered = (" filler" * 500 + " ").join(phrases)
+    items = [*ITEMS.items(), (99, long)]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, [(1, scattered), (2, f"{ITEMS[8]} {long}"), (3, None)])
+    found = find_contamination(docs, benchmark).select("doc_id", "leaks.item_id")
+    assert dict(found.collect()) == {1: [], 2: [8, 99], 3: []}
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     benchmark = documents(spark, []).withColumnRenamed("doc_id", "item_id")
     assert drop_contaminated(documents(spark, odd_rows()), benchmark).count() == len(odd_rows())

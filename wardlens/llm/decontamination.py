@@ -7,6 +7,7 @@ part. The documents are never shuffled, so copies and hot sources cost nothing e
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from wardlens.llm.words import Words, ngram_hashes, split_words
 from wardlens.runtime.workspace import materialize
 
 _FULL_SCORE = 1 << 24
+# Items of up to 256, 2,048, 16,384, ... words are searched for in passages of their own scale.
+_SHORT_ITEM_WORDS, _TIER_GROWTH = 256, 8.0
 _LEAKS = (
     "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 )
@@ -61,16 +64,15 @@ def find_contamination(
     are empty, repeated items count once, and an empty benchmark flags nothing.
 
     The benchmark is measured first. If it has over ``index_words`` words, it is split by hash into
-    indexes of about that size, and the documents pass each in turn, with the same result.
+    indexes of about that size, and the documents pass each in turn, with the same result. Very
+    long items are indexed apart, so that they do not widen the passages for short ones.
     """
-    items = _weighted_items(benchmark, matching)
-    words, longest = items.agg(F.sum(F.size("words")), F.max(F.size("words"))).first()
-    parts = math.ceil((words or 0) / index_words)
-    checked = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for part in range(parts):
-        own = items.where(F.pmod("item", parts) == part)
-        found = F.concat("leaks", _leaks_of(own, longest, matching))
-        checked = (materialize(checked) if part else checked).withColumn("leaks", found)
+    checked, held = docs.withColumn("leaks", F.array().cast(_LEAKS)), 0
+    for items, words, longest in _indexes(_weighted_items(benchmark, matching), index_words):
+        if held and held + words > index_words:
+            checked, held = materialize(checked), 0
+        found = F.concat("leaks", _leaks_of(items, longest, matching))
+        checked, held = checked.withColumn("leaks", found), held + words
     checked = checked.withColumn("leaks", F.sort_array("leaks"))
     return checked.withColumn("contaminated", F.size("leaks") > 0)
 
@@ -118,6 +120,18 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return materialize(items.join(lists, "item"))
 
 
+def _indexes(items: DataFrame, index_words: int) -> Iterator[tuple[DataFrame, int, int]]:
+    """Each index's items, about how many words they have, and the longest item of their tier."""
+    length = F.size("words")
+    tier = F.ceil(F.log(_TIER_GROWTH, F.greatest(length / _SHORT_ITEM_WORDS, F.lit(1))))
+    tiers = items.groupBy(tier).agg(F.sum(length), F.max(length)).collect()
+    for number, words, longest in sorted(tiers):
+        parts = math.ceil(words / index_words)
+        for part in range(parts):
+            own = items.where((tier == number) & (F.pmod("item", parts) == part))
+            yield own, math.ceil(words / parts), longest
+
+
 def _leaks_of(items: DataFrame, longest: int, matching: Matching) -> Column:
     table = items.select("item_id", "words", "asked", "postings", "total").toArrow()
     checker = WorkerValue(items.sparkSession, lambda: _Checker(table, longest, matching))
