@@ -9,8 +9,20 @@ from tests.llm.support import documents, odd_rows, prose
 from wardlens.llm import fingerprints
 
 
+def stretches(line):
+    def draw(end):
+        return int.from_bytes(line[end - 8 : end], "little") * fingerprints.CUT_MULTIPLIER % 2**64
+
+    while len(line) > 256:
+        end = min(range(64, 257), key=draw)
+        yield line[:end]
+        line = line[end:]
+    yield line
+
+
 def paragraphs(text):
-    return Counter(filter(None, (line.strip(" \t\r") for line in (text or "").split("\n"))))
+    lines = filter(None, (line.strip(" \t\r") for line in (text or "").split("\n")))
+    return Counter(stretch for line in lines for stretch in stretches(line.encode()))
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +66,15 @@ def test_stored_fingerprints_suffice_for_small_changes_and_larger_ones_are_retri
     assert max(row.from_texts.cells for row in compared) > 1_000
 
 
+def test_an_edit_stays_local_in_a_text_without_line_breaks(spark):
+    lines = [prose(seed, 3_000).replace("\n", " ") for seed in range(20)] + ["again " * 3_000]
+    pairs = [(line, f"{line[:700]} a few more words {line[700:]}") for line in lines]
+    versions = spark.createDataFrame([*pairs, lines[:2]], "old string, new string")
+    found = versions.select(fingerprints.compare_versions("old", "new")["likeness"])
+    *edited, unrelated = (likeness for (likeness,) in found.collect())
+    assert all(0.8 < likeness < 1 for likeness in edited) and unrelated == 0
+
+
 def test_unusable_sizes_give_null_or_are_refused(spark):
     small, large = (fingerprints.fingerprint("text", cells) for cells in (24, 48))
     mismatched = [fingerprints.compare_fingerprints(small, other) for other in (large, F.lit(None))]

@@ -6,11 +6,14 @@ checks. Subtracting two tables cancels what the versions share, however long the
 with one digest gives it away, and taking that out frees further cells.
 
 A paragraph is a line that is not blank, without the white space around it. One that occurs
-several times counts each time, and order does not matter.
+several times counts each time, and order does not matter. A line of over 256 bytes counts as
+several paragraphs, cut where its own bytes say, so that an edit changes only the digests near it
+even in a text without line breaks.
 """
 
 import base64
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -23,6 +26,8 @@ from wardlens.llm.batches import list_array, mix, text_function
 
 LANES = 3
 CELLS = 24
+SHORTEST_CUT, LONGEST_PARAGRAPH = 64, 256
+CUT_MULTIPLIER = 0x9E3779B97F4A7C15
 
 _CELL = np.dtype([("count", "<u4"), ("digests", "<u8"), ("checks", "<u4")])
 _DIFFERENCE = "removed array<long>, added array<long>, likeness double, cells int"
@@ -139,11 +144,24 @@ def _check_size(cells: int) -> None:
         raise ValueError(f"The number of cells must be a positive multiple of {LANES}")
 
 
+def _paragraphs(text: bytes) -> Iterator[bytes]:
+    """A long line is cut after the eight bytes with the lowest hash in reach, the first of ties."""
+    choices = LONGEST_PARAGRAPH - SHORTEST_CUT + 1
+    for line in filter(None, map(bytes.strip, text.split(b"\n"))):
+        start = 0
+        while len(line) - start > LONGEST_PARAGRAPH:
+            endings = np.ndarray(choices, "<u8", line, start + SHORTEST_CUT - 8, (1,))
+            end = start + SHORTEST_CUT + int((endings * CUT_MULTIPLIER).argmin())
+            yield line[start:end]
+            start = end
+        yield line[start:]
+
+
 def _entries(texts: pa.Array) -> _Entries:
     owners, digests = [], []
     for owner, text in enumerate(texts.to_pylist()):
         occurrences = defaultdict(count)
-        for paragraph in filter(None, map(bytes.strip, text.split(b"\n"))):
+        for paragraph in _paragraphs(text):
             owners.append(owner)
             digests.append(xxhash.xxh64_intdigest(paragraph, next(occurrences[paragraph])))
     signs = np.ones(len(owners), np.int64)
