@@ -8,15 +8,15 @@ import os
 from array import array
 from collections.abc import Callable
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from wardlens.llm.batches import WorkerValue, binary_array, flat_bytes
+from wardlens.llm.batches import WorkerValue, binary_array, flat_bytes, mix
 
 ID = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
@@ -66,26 +66,56 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordMemo:
-    """Remembers what a function gives for each word, for a bounded number of short words."""
+    """Remembers what a function gives for each word, for a bounded number of short words.
+
+    Words and values lie in flat arrays, in the order they were met. Sorted hashes say in which
+    row to look, and the bytes there decide, so a collision costs time but changes no value.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], list], returns: pa.DataType):
-        self._compute, self._returns, self._known = compute, returns, {}
+        self._compute = compute
+        # No word is empty, so row 0 matches none. Its hash ends every search.
+        self._words, self._values = pa.array([b""], pa.large_binary()), pa.nulls(1, returns)
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._words) - 1
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The value of every word of the texts, and the position of each text's first."""
         words, firsts = cut_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        unseen = [at for at, value in enumerate(values) if value is None]
-        for at, value in zip(unseen, self._compute([distinct[at] for at in unseen]), strict=True):
-            values[at] = value
-            if len(distinct[at]) <= LONGEST_REMEMBERED_BYTES:
-                self._known[distinct[at]] = value
-        if len(self._known) > REMEMBERED_WORDS:
+        distinct, hashes = coded.dictionary, _rough_hashes(coded.dictionary)
+        places = self._hashes.searchsorted(hashes)
+        rows = self._rows[places]
+        unseen = np.flatnonzero(pc.not_equal(self._words.take(rows), distinct))
+        new_words = distinct.take(unseen)
+        new_values = pa.array(self._compute(new_words.to_pylist()), self._values.type)
+
+        values = pa.concat_arrays([self._values.take(rows), new_values])
+        sources = np.arange(len(distinct))
+        sources[unseen] = np.arange(len(distinct), len(values))
+
+        is_short = pc.binary_length(new_words).to_numpy() <= LONGEST_REMEMBERED_BYTES
+        worthy = np.flatnonzero(is_short & (self._hashes[places] != hashes)[unseen])
+        new_hashes, once = np.unique(hashes[unseen[worthy]], return_index=True)
+        if len(new_hashes):
+            self._remember(new_hashes, new_words.take(worthy[once]), new_values.take(worthy[once]))
+        return values.take(sources[coded.indices.to_numpy()]), firsts
+
+    def _remember(self, hashes: np.ndarray, words: pa.Array, values: pa.Array) -> None:
+        """Add words whose hashes ascend and are not yet taken."""
+        places, pool = self._hashes.searchsorted(hashes), pa.system_memory_pool()
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._rows = np.insert(self._rows, places, len(self._words) + np.arange(len(words)))
+        self._words = pa.concat_arrays([self._words, words], memory_pool=pool)
+        self._values = pa.concat_arrays([self._values, values], memory_pool=pool)
+        if len(self) > REMEMBERED_WORDS:
             # Common words turn up early, so the latest entries are the ones least missed.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 2 // 3))
-        return pa.array(values, self._returns).take(coded.indices), firsts
+            end = 1 + REMEMBERED_WORDS * 2 // 3
+            kept = self._rows < end
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+            self._words, self._values = self._words[:end], self._values[:end]
 
 
 class Encoder:
@@ -107,6 +137,18 @@ def shared_encoder(spark: SparkSession, definition: str) -> WorkerValue[Encoder]
     return WorkerValue(spark, lambda: Encoder(definition))
 
 
+def _rough_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and of its first, middle and last eight bytes."""
+    data, offsets = flat_bytes(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    rest, foreign_bits = np.maximum(sizes - 8, 0), 8 * np.maximum(8 - sizes, 0).view(np.uint64)
+    hashes = sizes.view(np.uint64)
+    for skip in (0, rest // 2, rest):
+        hashes = mix(hashes + (eights[starts + skip] << foreign_bits))
+    return hashes
+
+
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     """Encode many words in each call, since a call costs more than a word does."""
     ids, encode = array("I"), tokenizer.encode_batch_fast
