@@ -8,6 +8,7 @@ between epochs (iterative parameter mixing). Scoring is one pass of sparse dot p
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,9 @@ class Training:
         beyond_l1 = np.clip(pull, -self.l1, self.l1) - pull
         return beyond_l1 / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
+    def has_weight(self, pull: np.ndarray) -> np.ndarray:
+        return (pull < -self.l1) | (pull > self.l1)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -149,17 +153,22 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 def _total_change(shards: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
     """Run one epoch on every shard from the same state, and add up what it changes.
 
-    A shard reports only the features that have or had a weight, which the L1 term keeps few.
+    A shard reports only the features that have or had a weight, which the L1 term keeps few. So
+    the state travels in sparse form too, and a task holds one dense copy of it.
     """
-    shipped = shards.sparkSession.sparkContext.broadcast(state)
+    shape, nonzero = state.shape, np.flatnonzero(state.any(axis=0))
+    shipped = shards.sparkSession.sparkContext.broadcast((nonzero, state[:, nonzero]))
 
     def shard_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known, sums), own = shipped.value, np.empty(shape)
         for shard in (shard for batch in batches for shard in batch["examples"]):
-            before = shipped.value
-            after = _follow_the_leader(pa.Table.from_struct_array(shard.values), before, training)
-            weighted = np.flatnonzero(np.maximum(abs(before[0]), abs(after[0])) > training.l1)
-            changes = (after - before)[:, weighted]
-            yield pa.record_batch([weighted, *changes], ["feature", "pull", "squares"])
+            own.fill(0)
+            own[:, known] = sums
+            had_weight = training.has_weight(own[0])
+            _follow_the_leader(shard.values, own, training)
+            weighted = np.flatnonzero(had_weight | training.has_weight(own[0]))
+            own[:, known] -= sums
+            yield pa.record_batch([weighted, *own[:, weighted]], ["feature", "pull", "squares"])
 
     changes = shards.mapInArrow(shard_changes, "feature long, pull double, squares double")
     totals = changes.groupBy("feature").sum("pull", "squares").toArrow()
@@ -170,18 +179,18 @@ def _total_change(shards: DataFrame, state: np.ndarray, training: Training) -> n
     return change
 
 
-def _follow_the_leader(examples: pa.Table, state: np.ndarray, training: Training) -> np.ndarray:
-    """The state after one update for each example and pass, in the order of the draw."""
-    pull, squares = state = state.copy()
-    examples = examples.sort_by("draw")
-    rows = list(zip(*(examples[name].to_numpy() for name in ("indices", "values", "label"))))
-    for at, values, label in rows * training.passes_per_epoch:
+def _follow_the_leader(examples: pa.StructArray, state: np.ndarray, training: Training) -> None:
+    """Update the state in place, once for each example and pass, in the order of the draw."""
+    pull, squares = state
+    names = "draw", "indices", "values", "label"
+    columns = (examples.field(name).to_numpy(zero_copy_only=False) for name in names)
+    rows = sorted(zip(*columns), key=itemgetter(0))
+    for _, at, values, label in rows * training.passes_per_epoch:
         seen = squares[at]
         weights = training.weights(pull[at], seen)
         gradient = (_sigmoid((weights * values).sum()) - label) * values
         squares[at] = grown = seen + gradient**2
         pull[at] += gradient - (np.sqrt(grown) - np.sqrt(seen)) / training.alpha * weights
-    return state
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
