@@ -1,11 +1,14 @@
 """Benchmark leaks. The test items and the documents that hold them are made up."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 
 from tests.llm.support import collected, documents, in_any_order, odd_rows, prose, sample_texts
 from wardlens.llm import queries
-from wardlens.llm.decontamination import drop_contaminated, find_contamination
+from wardlens.llm.decontamination import Matching, drop_contaminated, find_contamination
 from wardlens.llm.wand import BlockMaxIndex
 
 ITEMS = {n: prose(100 + n, 16 + 3 * n) for n in range(20)}
@@ -71,6 +74,61 @@ def test_a_short_question_counts_only_with_its_answer(spark):
     assert sorted(leaks) == [(1, 1, 1, 1, 1), (4, 2, 1, 1, None)]
 
 
+def plain_words(text):
+    return re.findall(r"\w+", text)
+
+
+def plain_shared(part, text, run):
+    run = min(run, len(part))
+    starts = [n for n in range(len(part) - run + 1) if f" {' '.join(part[n : n + run])} " in text]
+    return len({start + step for start in starts for step in range(run)})
+
+
+def plain_leak(question, answer, text, rules):
+    shared = [(plain_shared(part, text, rules.run_words), len(part)) for part in (question, answer)]
+    present = [n for n, length in shared if n >= rules.min_overlap * length]
+    return len(present) == 2 or max(present, default=0) >= rules.telling_words
+
+
+@pytest.mark.parametrize(
+    "rules", [Matching(), Matching(min_overlap=0.3, run_words=3, telling_words=8)]
+)
+def test_the_leaks_are_those_that_verifying_every_item_finds(spark, rules):
+    draw, common = random.Random(1), ["the", "of", "and", "in", "to", "is"]
+
+    def part(seed, length):
+        return [draw.choice([w, w, draw.choice(common)]) for w in plain_words(prose(seed, length))]
+
+    sizes = [(13, 60), (60, 14), (26, 26), (30, 29), (20, 2), (2, 2), (3, 3), (0, 40), (8, 8)]
+    items = [(part(300 + n, q), part(400 + n, a)) for n, (q, a) in enumerate(sizes)]
+    items.append((["the", "of"] * 8, part(500, 50)))
+    quotes = []
+    for question, answer in items:
+        words = question + answer
+        quotes += [question, answer, words]
+        quotes += [words[at : at + n] for n in range(12, 21) for at in range(0, len(words), 3)]
+        quotes += [[w if draw.random() > 0.15 else "changed" for w in words] for _ in range(30)]
+    embedded = (part(n, n % 150) + quote + part(n + 1, 20) for n, quote in enumerate(quotes, 1000))
+    texts = [f" {' '.join(words)} " for words in embedded]
+    benchmark = spark.createDataFrame(
+        [(n, *map(" ".join, item)) for n, item in enumerate(items)],
+        "item_id long, question string, answer string",
+    )
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark, rules)
+    assert dict(found.select("doc_id", "leaks.item_id").collect()) == {
+        doc_id: [n for n, item in enumerate(items) if plain_leak(*item, text, rules)]
+        for doc_id, text in enumerate(texts)
+    }
+
+
+def test_a_leak_spread_wider_than_a_passage_is_found(spark):
+    words = [f"word{n}" for n in range(40)]
+    spread = (" filler" * 30 + " ").join(" ".join(words[at : at + 4]) for at in (20, 24, 28, 32))
+    benchmark = documents(spark, [(1, " ".join(words))]).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, [(shift, "filler " * shift + spread) for shift in range(120)])
+    assert drop_contaminated(docs, benchmark).count() == 0
+
+
 def test_a_very_long_item_does_not_make_scattered_phrases_a_leak(spark):
     long, words = prose(200, 6_000), ITEMS[8].split()
     phrases = [" ".join(words[at : at + 4]) for at in range(0, len(words), 4)]

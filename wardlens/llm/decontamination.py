@@ -1,16 +1,20 @@
 """Finding the training documents that hold items of a test benchmark.
 
-Spark weighs the items' words by BM25, and tasks hold them as an inverted index. Every passage of
-every document is a query against it. Whatever is retrieved is verified by how much of the item's
-question and of its answer the text there repeats in order. Case, spacing and punctuation play no
-part. The documents are never shuffled, so copies and hot sources cost nothing extra.
+Spark weighs the items' words by BM25, and tasks hold them as an inverted index, with questions and
+answers as separate entries. Every passage of every document is a query against it. An entry is
+retrieved at the least weight that a leak of it can have, so the search loses none. Whatever is
+retrieved is verified by how much of the item's question and of its answer the text there repeats
+in order. Case, spacing and punctuation play no part. The documents are never shuffled, so copies
+and hot sources cost nothing extra.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -37,19 +41,21 @@ _LEAK_FIELDS = [
 class Matching:
     """When a document counts as holding an item.
 
-    A passage retrieves an item if its BM25 score is ``min_score`` of what the item itself would
-    get. A question or answer is present if ``min_overlap`` of its words lie in runs of
-    ``run_words`` that the passage also has. Both must be present, unless one alone shares
+    A question or answer is present if ``min_overlap`` of its words lie in runs of ``run_words``
+    that the text around a passage also has. Both must be present, unless one alone shares
     ``telling_words``. An item shorter than one run cannot be told from chance and never matches.
     """
 
-    min_score: float = 0.4
     min_overlap: float = 0.5
     run_words: int = 4
     telling_words: int = 13
     k1: float = 1.2
     b: float = 0.75
 
+    def __post_init__(self):
+        if not 0 < self.min_overlap <= 1:
+            raise ValueError("min_overlap must be above 0 and at most 1")
+
 
 def find_contamination(
     docs: DataFrame,
@@ -86,7 +92,7 @@ def drop_contaminated(
 
 
 def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's hashed ``words`` and its ``postings``, whose impacts add up to a full score."""
+    """Each item's hashed ``words`` and its ``postings``: the distinct ones with their weights."""
 
     def hashed_words(texts: pa.Array) -> pa.Array:
         words = _folded_words(texts)
@@ -115,7 +121,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     weight = rarity * F.col("times") * (matching.k1 + 1) / (F.col("times") + damping)
     weighted = postings.join(holders, "term").withColumn("weight", F.ceil(weight * _FULL_SCORE))
     lists = weighted.groupBy("item").agg(
-        F.collect_list(F.struct("term", "weight")).alias("postings"), F.sum("weight").alias("total")
+        F.collect_list(F.struct("term", "weight")).alias("postings")
     )
     return materialize(items.join(lists, "item"))
 
@@ -133,7 +139,7 @@ def _indexes(items: DataFrame, index_words: int) -> Iterator[tuple[DataFrame, in
 
 
 def _leaks_of(items: DataFrame, longest: int, matching: Matching) -> Column:
-    table = items.select("item_id", "words", "asked", "postings", "total").toArrow()
+    table = items.select("item_id", "words", "asked", "postings").toArrow()
     checker = WorkerValue(items.sparkSession, lambda: _Checker(table, longest, matching))
 
     def benchmark_leaks(texts: pa.Array) -> pa.Array:
@@ -146,53 +152,122 @@ def _folded_words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts.cast(pa.large_string())))
 
 
+class _Entry(NamedTuple):
+    """Words of an item, of which a leak repeats at least ``least_weight`` in runs of ``run``."""
+
+    words: np.ndarray
+    run: int
+    least_weight: int
+
+
+class _Item(NamedTuple):
+    """Its words, how many of them ask, and its sorted distinct words with their weights."""
+
+    item_id: int | None
+    words: np.ndarray
+    asked: int
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def entries(self, rules: Matching) -> Iterator[_Entry]:
+        """Entries such that every leak reaches the least weight of one of them."""
+        shorter, longer = sorted(np.split(self.words, [self.asked]), key=len)
+        # The longer part retrieves a leak of both, so the shorter is only needed where it tells.
+        for part, fewest in (longer, 1), (shorter, rules.telling_words):
+            needed = max(math.ceil(rules.min_overlap * len(part)), fewest)
+            if 0 < needed <= len(part):
+                # A repeated word scores once, so each of its places counts for a share of it.
+                terms, times = np.unique(part, return_counts=True)
+                shares = np.sort(np.repeat(self._weights_of(terms) // times, times))
+                yield _Entry(part, min(rules.run_words, len(part)), max(shares[:needed].sum(), 1))
+
+    def impacts(self, terms: np.ndarray, full_weight: int) -> np.ndarray:
+        """The terms' weights, scaled so that ``full_weight`` makes a full score, and rounded up."""
+        return -(-self._weights_of(terms) * _FULL_SCORE // full_weight)
+
+    def score(self, passage: np.ndarray) -> int:
+        """A passage's BM25 score, where the item itself gets a full one."""
+        return int(self.impacts(np.intersect1d(self.terms, passage), self.weights.sum()).sum())
+
+    def _weights_of(self, terms: np.ndarray) -> np.ndarray:
+        return self.weights[self.terms.searchsorted(terms)]
+
+
+def _unpacked(items: pa.Table) -> Iterator[_Item]:
+    rows = zip(items["item_id"], items["words"].to_numpy(), items["asked"], items["postings"])
+    for item_id, words, asked, postings in rows:
+        terms, weights = (field.to_numpy() for field in postings.values.flatten())
+        words, terms = words.view(np.uint64), terms.view(np.uint64)
+        order = terms.argsort()
+        yield _Item(item_id.as_py(), words, asked.as_py(), terms[order], weights[order])
+
+
 class _Checker:
     """Retrieves and verifies the items of one index."""
 
     def __init__(self, items: pa.Table, longest: int, matching: Matching):
-        # Short items have the greatest impacts. With those first, the bounds fall quickly.
-        items = items.take(pc.sort_indices(items["total"]))
-        self._stride, self._matching = longest, matching
-        self._ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_pylist()
-        self._words = items["words"].to_numpy()
-        postings = items["postings"].combine_chunks()
-        numbers = pc.list_parent_indices(postings).to_numpy()
-        terms, weights = (field.to_numpy() for field in postings.flatten().flatten())
-        impacts = -(-weights * _FULL_SCORE // items["total"].to_numpy()[numbers])
-        self._index = BlockMaxIndex(terms.view(np.uint64), numbers, impacts)
+        self._stride, self._matching, self._items = longest, matching, list(_unpacked(items))
+        entries = [(n, e) for n, item in enumerate(self._items) for e in item.entries(matching)]
+        # Light entries have the greatest impacts. With those first, the bounds fall quickly.
+        entries.sort(key=lambda pair: pair[1].least_weight)
+        self._item_of = np.array([number for number, _ in entries], np.int64)
+        postings, runs = [[np.zeros(0, kind) for kind in (np.uint64, np.int64, np.int64)]], {}
+        for place, (number, entry) in enumerate(entries):
+            terms = np.unique(entry.words)
+            impacts = self._items[number].impacts(terms, entry.least_weight)
+            postings.append([terms, np.full(len(terms), place), np.minimum(impacts, _FULL_SCORE)])
+            runs.setdefault(entry.run, []).append(ngram_hashes(entry.words, entry.run))
+        self._index = BlockMaxIndex(*map(np.concatenate, zip(*postings)))
+        self._runs = {run: pd.Index(np.concatenate(held)).unique() for run, held in runs.items()}
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        words = _folded_words(texts)
+        words, stride = _folded_words(texts), self._stride
         firsts = words.owners.searchsorted(np.arange(len(texts) + 1))
+        hashes = np.split(words.hashes, firsts[1:-1])
+        scored = [
+            (self._items[item].score(hashes[text][start : start + 2 * stride]), text, start, item)
+            for text, start, item in self._retrieve(words, firsts)
+        ]
         leaks = [{} for _ in range(len(texts))]
-        for score, text, passage, item in sorted(self._retrieve(words, firsts), reverse=True):
-            own = words.hashes[firsts[text] : firsts[text + 1]]
-            nearby = own[max(passage - 1, 0) * self._stride : (passage + 3) * self._stride]
+        for score, text, start, item in sorted(scored, reverse=True):
+            nearby = hashes[text][max(start - stride, 0) : start + 3 * stride]
             if item not in leaks[text] and (overlaps := self._verify(nearby, item)):
-                leaks[text][item] = self._ids[item], min(score / _FULL_SCORE, 1.0), *overlaps
+                share = min(score / _FULL_SCORE, 1.0)
+                leaks[text][item] = self._items[item].item_id, share, *overlaps
         return [list(held.values()) for held in leaks]
 
     def _retrieve(self, words: Words, firsts: np.ndarray) -> list[list[int]]:
-        """The score, text, passage number and item of everything that is retrieved.
+        """The text, the passage's first word and the item of everything that is retrieved.
 
-        A passage is two strides long and starts at every stride, so any item fits inside one.
+        A passage is two strides long and starts at every stride, so any item fits inside one. It
+        is searched as it is verified, with one more stride on either side.
         """
         counts = np.maximum(-(-np.diff(firsts) // self._stride) - 1, 1)
-        passages, terms = offsets_of(counts), self._index.term_numbers(words.hashes)
-        known = np.flatnonzero(terms >= 0)
-        owners = words.owners[known]
-        strides = (known - firsts[owners]) // self._stride
-        both = [np.maximum(strides - 1, 0), np.minimum(strides, counts[owners] - 1)]
-        queries = np.concatenate([passages[owners] + number for number in both])
-        threshold = max(math.ceil(self._matching.min_score * _FULL_SCORE), 1)
-        asked, items, scores = self._index.search(queries, np.tile(terms[known], 2), threshold).T
+        passages, places = offsets_of(counts), self._in_known_runs(words.hashes)
+        terms = self._index.term_numbers(words.hashes[places])
+        places, terms = places[terms >= 0], terms[terms >= 0]
+        owners = words.owners[places]
+        strides = (places - firsts[owners]) // self._stride
+        around = [np.clip(strides + step, 0, counts[owners] - 1) for step in (-2, -1, 0, 1)]
+        queries = np.concatenate([passages[owners] + number for number in around])
+        asked, entries, _ = self._index.search(queries, np.tile(terms, len(around)), _FULL_SCORE).T
         texts = passages.searchsorted(asked, "right") - 1
-        return np.column_stack([scores, texts, asked - passages[texts], items]).tolist()
+        starts = (asked - passages[texts]) * self._stride
+        return np.unique(np.column_stack([texts, starts, self._item_of[entries]]), axis=0).tolist()
+
+    def _in_known_runs(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the words in a run that some entry has. No others can count as shared."""
+        inside = np.zeros(len(hashes), bool)
+        for run, known in self._runs.items():
+            starts = np.flatnonzero(known.get_indexer(ngram_hashes(hashes, run)) >= 0)
+            inside[starts[:, None] + np.arange(run)] = True
+        return np.flatnonzero(inside)
 
     def _verify(self, text: np.ndarray, item: int) -> list[float] | None:
         """The overlap of the question and of the answer, if together they make a leak."""
-        rules, parts = self._matching, np.split(self._words[item], [self._asked[item]])
-        shared = [_shared_words(part.view(np.uint64), text, rules.run_words) for part in parts]
+        rules, words = self._matching, self._items[item].words
+        parts = np.split(words, [self._items[item].asked])
+        shared = [_shared_words(part, text, rules.run_words) for part in parts]
         present = [n for n, part in zip(shared, parts) if n >= rules.min_overlap * len(part)]
         if len(present) < len(parts) and max(present, default=0) < rules.telling_words:
             return None
