@@ -87,7 +87,8 @@ def plain_shared(part, text, run):
 def plain_leak(question, answer, text, rules):
     shared = [(plain_shared(part, text, rules.run_words), len(part)) for part in (question, answer)]
     present = [n for n, length in shared if n >= rules.min_overlap * length]
-    return len(present) == 2 or max(present, default=0) >= rules.telling_words
+    in_long_runs = plain_shared(question + answer, text, rules.telling_words)
+    return len(present) == 2 or max([*present, in_long_runs]) >= rules.telling_words
 
 
 @pytest.mark.parametrize(
@@ -121,6 +122,16 @@ def test_the_leaks_are_those_that_verifying_every_item_finds(spark, rules):
     }
 
 
+def test_thirteen_consecutive_words_are_a_leak_wherever_the_middle_falls(spark):
+    words = plain_words(prose(600, 59))
+    quotes = [(n, words[at : at + n]) for n in (12, 13, 20, 28) for at in range(len(words) - n + 1)]
+    quotes.append((7, [*words[23:30], "interrupted", *words[30:37]]))
+    benchmark = documents(spark, [(1, " ".join(words))]).withColumnRenamed("doc_id", "item_id")
+    rows = [(n, " ".join(["filler"] * shift + quote)) for shift, (n, quote) in enumerate(quotes)]
+    found = find_contamination(documents(spark, rows), benchmark).select("doc_id", "contaminated")
+    assert in_any_order(found.collect()) == in_any_order((n, n >= 13) for n, _ in rows)
+
+
 def test_a_leak_spread_wider_than_a_passage_is_found(spark):
     words = [f"word{n}" for n in range(40)]
     spread = (" filler" * 30 + " ").join(" ".join(words[at : at + 4]) for at in (20, 24, 28, 32))

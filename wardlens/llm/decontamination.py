@@ -4,8 +4,9 @@ Spark weighs the items' words by BM25, and tasks hold them as an inverted index,
 answers as separate entries. Every passage of every document is a query against it. An entry is
 retrieved at the least weight that a leak of it can have, so the search loses none. Whatever is
 retrieved is verified by how much of the item's question and of its answer the text there repeats
-in order. Case, spacing and punctuation play no part. The documents are never shuffled, so copies
-and hot sources cost nothing extra.
+in order, or by one long run of the whole item, which has an entry too. Case, spacing and
+punctuation play no part. The documents are never shuffled, so copies and hot sources cost nothing
+extra.
 """
 
 import math
@@ -17,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ class Matching:
 
     A question or answer is present if ``min_overlap`` of its words lie in runs of ``run_words``
     that the text around a passage also has. Both must be present, unless one alone shares
-    ``telling_words``. An item shorter than one run cannot be told from chance and never matches.
+    ``telling_words``. That many consecutive words of the item are a leak too, wherever they lie
+    in it. An item shorter than one run cannot be told from chance and never matches.
     """
 
     min_overlap: float = 0.5
@@ -180,6 +183,11 @@ class _Item(NamedTuple):
                 terms, times = np.unique(part, return_counts=True)
                 shares = np.sort(np.repeat(self._weights_of(terms) // times, times))
                 yield _Entry(part, min(rules.run_words, len(part)), max(shares[:needed].sum(), 1))
+        if len(self.words) >= rules.telling_words:
+            numbers = self.terms.searchsorted(self.words)
+            runs = np.sort(sliding_window_view(numbers, rules.telling_words))
+            weights = (self.weights[runs] * (np.diff(runs, prepend=-1) > 0)).sum(axis=1)
+            yield _Entry(self.words, min(rules.run_words, rules.telling_words), weights.min())
 
     def impacts(self, terms: np.ndarray, full_weight: int) -> np.ndarray:
         """The terms' weights, scaled so that ``full_weight`` makes a full score, and rounded up."""
@@ -264,12 +272,13 @@ class _Checker:
         return np.flatnonzero(inside)
 
     def _verify(self, text: np.ndarray, item: int) -> list[float] | None:
-        """The overlap of the question and of the answer, if together they make a leak."""
+        """The overlap of the question and of the answer, if the text leaks the item."""
         rules, words = self._matching, self._items[item].words
         parts = np.split(words, [self._items[item].asked])
         shared = [_shared_words(part, text, rules.run_words) for part in parts]
         present = [n for n, part in zip(shared, parts) if n >= rules.min_overlap * len(part)]
-        if len(present) < len(parts) and max(present, default=0) < rules.telling_words:
+        by_parts = len(present) == len(parts) or max(present, default=0) >= rules.telling_words
+        if not by_parts and _shared_words(words, text, rules.telling_words) < rules.telling_words:
             return None
         return [n / len(part) if len(part) else None for n, part in zip(shared, parts)]
 
