@@ -25,10 +25,14 @@ _EXAMPLES_FOR_A_PREFIX = 20
 
 @dataclass(frozen=True)
 class Format:
-    """A literal prefix, and then for each state and class the next state and its cost in bits."""
+    """A literal prefix, and then for each state and class the next state and its cost in bits.
+
+    ``marks`` are the characters that the examples hold besides ASCII letters and digits.
+    """
 
     prefix: str
     shortest: int
+    marks: frozenset[str]
     moves: list[dict[str, tuple[int, float]]]
 
     def admits(self, text: str) -> bool:
@@ -79,7 +83,8 @@ def infer_format(examples: Sequence[str], significance: float = 0.001) -> Format
         }
         for state in kept
     ]
-    return Format(prefix, min(map(len, examples), default=0), moves)
+    marks = frozenset("".join(examples)).difference(*_CLASSES)
+    return Format(prefix, min(map(len, examples), default=0), marks, moves)
 
 
 def _prefix_tree(shapes: Sequence[str]) -> _State:

@@ -34,7 +34,8 @@ def fitted_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel
 def fitted_secret_model(docs: DataFrame) -> secret_scan.SecretModel:
     """The formats learned from the corpus's own credentials and from the public layouts."""
     public = secret_scan.public_examples(docs.sparkSession)
-    return secret_scan.learn_secret_model(secret_scan.corpus_examples(docs).union(public))
+    model = secret_scan.learn_secret_model(secret_scan.corpus_examples(docs).union(public))
+    return secret_scan.learn_ordinary_candidates(docs, model)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

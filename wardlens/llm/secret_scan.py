@@ -1,16 +1,19 @@
 """Finding and redacting credentials, by fixed rules and by formats learned from examples.
 
 The rules catch the obvious cases. Labelled credentials then teach one probabilistic automaton
-for each kind, and the corpus's other long tokens teach one for ordinary text. Every long token is
-scored by all of them, and is a secret if some kind explains it far better than ordinary text does.
+for each kind, and the corpus's other tokens teach what ordinary text is like. Every token of a
+length and alphabet that some kind has is scored, and is a secret if a kind explains it far better
+than ordinary text does.
 """
 
 import random
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +36,7 @@ RULES = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 ORDINARY = "ordinary"
+WORDLIKE = f"{ORDINARY}_wordlike"
 
 _BASE62 = string.ascii_letters + string.digits
 # Widely documented token layouts: the prefix, and the alphabet and length of the rest.
@@ -49,9 +53,13 @@ HARMLESS_LAYOUTS = {
     f"{ORDINARY}_number": ("", string.digits + "/-", 16),
     f"{ORDINARY}_capitals": ("", string.ascii_uppercase + "_-", 16),
     f"{ORDINARY}_encoded": ("", _BASE62 + "+/_-", 40),
+    f"{WORDLIKE}_plain": ("", string.ascii_lowercase, 8),
+    f"{WORDLIKE}_name": ("", _BASE62 + "/_-=" + (string.ascii_lowercase + "...") * 4, 16),
+    f"{WORDLIKE}_number": ("", string.digits + "...", 12),
 }
 
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+_PLAIN = frozenset(_BASE62 + "+/_-")
+_WORD_LENGTH = 8
 _LONGEST_EXAMPLE = 256
 _FEWEST_DISTINCT_CHARACTERS = 8
 _SPANS = "array<struct<kind string, start long, end long, score double>>"
@@ -67,40 +75,90 @@ class Span(NamedTuple):
     score: float | None = None
 
 
+class Candidates(NamedTuple):
+    """Runs of ``shortest`` or more characters of base64 or ``marks``, with any padding."""
+
+    shortest: int
+    marks: str = ""
+
+    @property
+    def pattern(self) -> str:
+        return rf"[{re.escape(self.marks)}A-Za-z0-9+/_-]{{{max(self.shortest, 1)},}}={{0,2}}"
+
+
+_LONG_TOKENS = Candidates(16)
+
+
 @dataclass(frozen=True)
 class SecretModel:
     """A token is a secret if a kind makes it ``2 ** min_bits`` times likelier than all else does.
 
     Formats see only classes of characters, so filler such as 'AAAA…' is told by its monotony.
+    Short or marked tokens must also stand out from the ``wordlike`` formats.
     """
 
     kinds: dict[str, Format]
     ordinary: list[Format]
     min_bits: float = 16.0
+    wordlike: Sequence[Format] = ()
+
+    def candidates(self) -> list[Candidates]:
+        """What to score: plain tokens, and those of each wider alphabet that a kind has."""
+        shortest = {"": _LONG_TOKENS.shortest}
+        for kind in self.kinds.values():
+            for marks in "", "".join(sorted(kind.marks - _PLAIN)):
+                shortest[marks] = min(shortest.get(marks, kind.shortest), kind.shortest)
+        return [Candidates(length, marks) for marks, length in sorted(shortest.items())]
+
+    def assess(self, token: str) -> Span | None:
+        """The secret within a token, with its outer dots only if it is none without them.
+
+        The score decides whether a leading 'name=' belongs to it.
+        """
+        firsts = len(token) - len(token.lstrip(".")), 0
+        ends, after_name = (len(token.rstrip(".")), len(token)), token.rstrip("=.").find("=") + 1
+        for first, end in dict.fromkeys(product(firsts, ends)):
+            readings = (self._read(token, start, end) for start in {first, after_name or first})
+            if secrets := list(filter(None, readings)):
+                return max(secrets, key=lambda span: (span.score, -span.start))
+        return None
 
-    def assess(self, token: re.Match) -> Span | None:
-        text = token[0]
-        fits = [(f.log_likelihood(text), kind) for kind, f in self.kinds.items() if f.admits(text)]
-        if not fits or len(set(text)) < _FEWEST_DISTINCT_CHARACTERS:
+    def scan(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
+        assess = cache(self.assess)
+        for text, spans, tokens in _apply_rules(texts, self.candidates()):
+            learned = [
+                span._replace(start=start + span.start, end=start + span.end)
+                for start, end in tokens
+                if (span := assess(text[start:end]))
+            ]
+            yield text, sorted([*spans, *_outermost(learned, spans)], key=lambda span: span.start)
+
+    def _read(self, token: str, start: int, end: int) -> Span | None:
+        text = token[start:end]
+        marks = set(text.rstrip("=")) - _PLAIN
+        fits = [
+            (f.log_likelihood(text), kind)
+            for kind, f in self.kinds.items()
+            if f.admits(text) and marks <= f.marks
+        ]
+        if not fits or len(set(text)) < min(_FEWEST_DISTINCT_CHARACTERS, len(text) // 2):
             return None
         best, kind = max(fits)
-        score = best - max(plain.log_likelihood(text) for plain in self.ordinary)
-        return Span(f"like_{kind}", *token.span(), score) if score >= self.min_bits else None
-
-    def scan(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
-        for text, spans, tokens in _apply_rules(texts):
-            learned = filter(None, map(self.assess, tokens))
-            yield text, sorted([*spans, *learned], key=lambda span: span.start)
+        wordlike = () if re.fullmatch(_LONG_TOKENS.pattern, text) else self.wordlike
+        score = best - max(plain.log_likelihood(text) for plain in (*self.ordinary, *wordlike))
+        return Span(f"like_{kind}", start, end, score) if score >= self.min_bits else None
 
 
-def corpus_examples(docs: DataFrame) -> DataFrame:
+def corpus_examples(
+    docs: DataFrame, candidates: Sequence[Candidates] = (_LONG_TOKENS,)
+) -> DataFrame:
     """``kind`` and ``value`` of all that the rules find, and of the other tokens as ordinary."""
 
     def labelled_tokens(texts: pa.Array) -> pa.Array:
         found = [
             [(span.kind, text[span.start : span.end]) for span in spans]
-            + [(ORDINARY, token[0]) for token in tokens]
-            for text, spans, tokens in _apply_rules(texts)
+            + [(ORDINARY, text[start:end]) for start, end in tokens]
+            for text, spans, tokens in _apply_rules(texts, candidates)
         ]
         return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()})))
 
@@ -129,20 +187,28 @@ def learn_secret_model(
     is spread over many tasks. Null examples and those too long to be a credential are left out of
     the fit. It is an error if so many kinds give more than ``max_examples`` in all.
     """
-    usable = examples.select("kind", "value").dropna().where(F.length("value") <= _LONGEST_EXAMPLE)
-    draw = F.xxhash64("value")
-    lots = usable.groupBy("kind", F.pmod(draw, examples_per_kind))
-    drawn = lots.agg(F.min_by("value", draw)).take(max_examples + 1)
-    if len(drawn) > max_examples:
-        raise ValueError(f"The kinds give more than {max_examples} examples")
-    samples = defaultdict(list)
-    for kind, _, value in drawn:
-        samples[kind].append(value)
-    formats = {kind: infer_format(values) for kind, values in samples.items()}
-    ordinary = [formats.pop(kind) for kind in samples if kind.startswith(ORDINARY)]
+    formats = _learn_formats(examples, examples_per_kind, max_examples)
+    wordlike = [formats.pop(kind) for kind in list(formats) if kind.startswith(WORDLIKE)]
+    ordinary = [formats.pop(kind) for kind in list(formats) if kind.startswith(ORDINARY)]
     if not ordinary:
         raise ValueError("The examples hold no ordinary tokens to compare with")
-    return SecretModel(formats, ordinary)
+    return SecretModel(formats, ordinary, wordlike=wordlike)
+
+
+def learn_ordinary_candidates(
+    docs: DataFrame, model: SecretModel, examples: int = 1_000
+) -> SecretModel:
+    """Add what ordinary short or marked tokens are like, if the kinds make such ones candidates.
+
+    That takes another pass over the documents. Tokens as short as words always take part, so that
+    bare credentials are too few among the examples to be learned as ordinary.
+    """
+    if model.candidates() == [_LONG_TOKENS]:
+        return model
+    wider = [Candidates(min(length, _WORD_LENGTH), marks) for length, marks in model.candidates()]
+    tokens = corpus_examples(docs, wider).where(F.col("kind") == ORDINARY)
+    formats = _learn_formats(tokens, examples, examples)
+    return replace(model, wordlike=[*model.wordlike, *formats.values()])
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -178,6 +244,30 @@ def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     )
 
 
+def _learn_formats(
+    examples: DataFrame, examples_per_kind: int, max_examples: int
+) -> dict[str, Format]:
+    usable = examples.select("kind", "value").dropna().where(F.length("value") <= _LONGEST_EXAMPLE)
+    draw = F.xxhash64("value")
+    lots = usable.groupBy("kind", F.pmod(draw, examples_per_kind))
+    drawn = lots.agg(F.min_by("value", draw)).take(max_examples + 1)
+    if len(drawn) > max_examples:
+        raise ValueError(f"The kinds give more than {max_examples} examples")
+    samples = defaultdict(list)
+    for kind, _, value in drawn:
+        samples[kind].append(value)
+    return {kind: infer_format(values) for kind, values in samples.items()}
+
+
+def _outermost(learned: Iterable[Span], by_rules: Iterable[Span]) -> Iterator[Span]:
+    """The learned spans that lie inside no other span."""
+    done = 0
+    for span in sorted([*by_rules, *learned], key=lambda span: (span.start, -span.end)):
+        if span.score is not None and span.end > done:
+            yield span
+        done = max(done, span.end)
+
+
 def _redact(text: str, spans: list[Span], mark: str) -> str | None:
     parts, done = [], 0
     for span in spans:
@@ -187,12 +277,15 @@ def _redact(text: str, spans: list[Span], mark: str) -> str | None:
     return "".join([*parts, text[done:]]) if spans else None
 
 
-def _apply_rules(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[re.Match]]]:
-    """Each text, the spans of the rules, and the long tokens that those do not wholly cover.
+def _apply_rules(
+    texts: pa.Array, candidates: Sequence[Candidates]
+) -> Iterator[tuple[str, list[Span], set[tuple[int, int]]]]:
+    """Each text, the spans of the rules, and the places of the tokens that those leave open.
 
     Arrow's much faster matcher first tells which texts a pattern occurs in at all.
     """
-    patterns = [_CANDIDATE, *(pattern for pattern, _ in RULES.values())]
+    token_patterns = [tokens.pattern for tokens in candidates]
+    patterns = [*token_patterns, *(pattern for pattern, _ in RULES.values())]
     occurs = {pattern: pc.match_substring_regex(texts, pattern).to_pylist() for pattern in patterns}
     for row, data in enumerate(texts.to_pylist()):
         text = data.decode(errors="replace")
@@ -206,4 +299,13 @@ def _apply_rules(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[re.Mat
         covered = bytearray(len(text))
         for span in spans:
             covered[span.start : span.end] = b"\1" * (span.end - span.start)
-        yield text, spans, [m for m in matches[_CANDIDATE] if covered.find(0, *m.span()) >= 0]
+        # Neither the name before an assigned value nor a full stop after a secret leaves it open.
+        assigned = {span.end for span in spans if span.kind == "assign"}
+        tokens = {
+            match.span()
+            for pattern in token_patterns
+            for match in matches[pattern]
+            if match.end() not in assigned
+            and covered.find(0, match.start(), match.start() + len(match[0].rstrip("."))) >= 0
+        }
+        yield text, spans, tokens
