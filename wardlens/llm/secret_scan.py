@@ -62,17 +62,27 @@ _PLAIN = frozenset(_BASE62 + "+/_-")
 _WORD_LENGTH = 8
 _LONGEST_EXAMPLE = 256
 _FEWEST_DISTINCT_CHARACTERS = 8
-_SPANS = "array<struct<kind string, start long, end long, score double>>"
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
+_SPANS = "array<struct<kind string, start long, end long, score double, lead long>>"
+_SPAN_FIELDS = {
+    "kind": pa.string(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "score": pa.float64(),
+    "lead": pa.int64(),
+}
 
 
 class Span(NamedTuple):
-    """Code points of a text, the end exclusive. Only a learned span has a score, in bits."""
+    """A secret's code points, the end exclusive. Only a learned span has a score, in bits.
+
+    The whole match begins ``lead`` code points earlier, at the name that the secret is assigned to.
+    """
 
     kind: str
     start: int
     end: int
     score: float | None = None
+    lead: int = 0
 
 
 class Candidates(NamedTuple):
@@ -291,10 +301,10 @@ def _apply_rules(
         text = data.decode(errors="replace")
         matches = {p: re.finditer(p, text, re.ASCII) if occurs[p][row] else () for p in patterns}
         spans = [
-            Span(kind, *match.span(match.lastindex))
+            Span(kind, *match.span(match.lastindex), lead=len(match[0]) - len(secret))
             for kind, (pattern, least) in RULES.items()
             for match in matches[pattern]
-            if len(match[match.lastindex]) >= least
+            if len(secret := match[match.lastindex]) >= least
         ]
         covered = bytearray(len(text))
         for span in spans:
