@@ -7,6 +7,7 @@ import pytest
 from tests.support.builders import series, write_tables
 from tests.support.comparison import assert_matches_sql
 from wardlens.queries.listing import all_queries
+from wardlens.runtime import parallel
 
 
 @pytest.fixture
@@ -68,3 +69,31 @@ def test_copies_of_a_hot_month_are_merged_before_any_shuffle_by_entity(spark, pl
     assert "ref_month" in first_shuffle
     annual = all_queries()["annual_indicators"](spark, folder)
     assert assert_matches_sql(annual, "annual_indicators", folder) == 400
+
+
+@pytest.mark.parametrize("name", ["monthly_fact", "annual_indicators"])
+def test_no_task_holds_whole_months_in_a_hash_table(plan_of, name):
+    assert "partial_first" not in plan_of(name)
+
+
+@pytest.mark.parametrize("tasks_per_core", [1, 3])
+def test_a_larger_panel_gets_more_tasks_in_one_shuffle(
+    spark, plan_of, tmp_path, monkeypatch, tasks_per_core
+):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 100)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    months = [row for entity in range(50 * tasks) for row in series([9, 1], entity)]
+    plan = plan_of("monthly_fact", write_tables(tmp_path, monthly_panel=months))
+    shuffles = re.findall(r"admissions.*\nArguments: hashpartitioning\((.*)\)", plan)
+    assert [re.sub(r"#\w+", "", keys) for keys in shuffles] == [f"entity_id, {tasks}"]
+
+
+def test_the_fact_merges_crowding_copies_before_its_shuffle_by_entity(
+    spark, plan_of, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 100)
+    months = [row for entity in range(300) for row in series([9, 1], entity)]
+    folder = write_tables(tmp_path, monthly_panel=months + months[:1] * 300)
+    assert "ref_month" in re.search(r"hashpartitioning\(.*", plan_of("monthly_fact", folder))[0]
+    fact = all_queries()["monthly_fact"](spark, folder)
+    assert assert_matches_sql(fact, "monthly_fact", folder) == 600

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions import periods
+from wardlens.runtime.parallel import is_crowded, partitions_for
 from wardlens.vocabulary import CLOSED_YEAR, ENTITY_MONTH, MONTH, SUSPECT_THRESHOLD
 
 SUSPECT_COLUMNS = ("entity_id", "period", "entity_name", "admissions", "median_ratio")
@@ -17,10 +18,23 @@ def distinct_months(panel: DataFrame) -> DataFrame:
     """One row per entity and month of a panel that holds exact copies.
 
     Copies are merged inside each task before the shuffle, so their number does not matter.
-    Name and state are part of the key only so that Spark can hash them instead of sorting.
+    They are found by sorting, which takes far less memory than a hash table of whole rows.
     """
     labels = [name for name in ("entity_name", "state_code") if name in panel.columns]
-    return panel.dropDuplicates([*ENTITY_MONTH, *labels])
+    copies = Window.partitionBy(*ENTITY_MONTH, *labels).orderBy("entity_id")
+    return panel.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
+def months_by_entity(panel: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The distinct months, partitioned by entity into tasks that do not grow with the panel.
+
+    One shuffle serves the merging of copies and all later steps per entity. Only if the copies
+    are so many that they would crowd a task are they merged in a shuffle of their own first.
+    """
+    partitions = partitions or partitions_for(panel)
+    if is_crowded(panel, "entity_id", partitions):
+        return distinct_months(panel).repartition(partitions, "entity_id")
+    return distinct_months(panel.repartition(partitions, "entity_id"))
 
 
 def own_medians(months: DataFrame) -> DataFrame:
@@ -59,6 +73,11 @@ def flagged_months(
     return flagged_months(trimmed, threshold).where(wanted)
 
 
+def flagged_history(panel: DataFrame, threshold: float = SUSPECT_THRESHOLD) -> DataFrame:
+    """The flagged months of all years, for rows too wide to be shuffled twice."""
+    return flag_against_median(with_own_median(months_by_entity(panel)), threshold)
+
+
 def suspect_months(flagged: DataFrame) -> DataFrame:
     """The evidence for every flagged month."""
     return flagged.where("suspect").withColumn("period", periods.period()).select(*SUSPECT_COLUMNS)

@@ -11,7 +11,7 @@ from wardlens.functions import periods
 from wardlens.functions.indicators import with_capacity
 from wardlens.functions.regions import region_of
 from wardlens.operators import measures
-from wardlens.operators.completeness import distinct_months, flagged_months
+from wardlens.operators.completeness import distinct_months, flagged_history
 from wardlens.operators.fact import derive_fact
 from wardlens.operators.ordering import with_position
 from wardlens.operators.population import attach_population
@@ -86,7 +86,7 @@ def build_extract(
     year: int = CLOSED_YEAR,
 ) -> DataFrame:
     """The monthly fact with chart label, region, profile, date and closed-year flag."""
-    months = attach_population(flagged_months(panel), estimates)
+    months = attach_population(flagged_history(panel), estimates)
     labelled = with_profile(with_chart_label(months, registry), labels)
     fact = derive_fact(labelled, "state_code", "entity_abbr", "cluster_name")
     return with_slicer_columns(fact, year).select(*schemas.DASHBOARD_EXTRACT.names)

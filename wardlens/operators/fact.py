@@ -9,6 +9,7 @@ from wardlens.functions.indicators import bed_total, with_capacity, with_indicat
 from wardlens.operators.completeness import (
     distinct_months,
     flag_against_median,
+    flagged_history,
     flagged_months,
     with_own_median,
 )
@@ -31,7 +32,10 @@ def monthly_fact(
     year: int | None = None,
 ) -> DataFrame:
     """The fact of a panel, for all years or for one. Flags always look at all years."""
-    flagged = flagged_months(panel.drop("state_code"), threshold, year)
+    if year is None:
+        flagged = flagged_history(panel.drop("state_code"), threshold)
+    else:
+        flagged = flagged_months(panel.drop("state_code"), threshold, year)
     return derive_fact(attach_population(flagged, estimates))
 
 
