@@ -1,8 +1,9 @@
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support import awkward
 from tests.support.builders import write_tables
@@ -47,3 +48,18 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables, and then small tables full of odd rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> dict[str, str]:
+    """The physical plan behind each Parquet folder that the test writes, by path."""
+    plans, write, one_at_a_time = {}, DataFrameWriter.parquet, threading.Lock()
+
+    def explained(writer: DataFrameWriter, path: str, **options) -> None:
+        with one_at_a_time:
+            writer._df.explain("formatted")
+            plans[path] = capsys.readouterr().out
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return plans

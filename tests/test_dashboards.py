@@ -1,17 +1,20 @@
 """The states' dashboard, and the dashboard and audit of a warehouse. All figures are made up."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import csv_lines, month, write_tables
-from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.builders import csv_lines, month, release, series, write_tables
+from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
 from wardlens import cli
+from wardlens.operators.reconciliation import disagreements
 from wardlens.plans import warehouse as plans
 from wardlens.plans.indicators import ANNUAL, FACT
 from wardlens.queries import jobs
+from wardlens.runtime import parallel
 from wardlens.runtime.workspace import materialize
 from wardlens.sinks.warehouse import CatalogWarehouse
 from wardlens.vocabulary import HIGH_PRESSURE
@@ -100,3 +103,32 @@ def test_damage_to_a_warehouse_is_reported_and_left_in_place(spark, tables, tmp_
     repeated = spark.read.parquet(str(tmp_path / plans.REPEATED_KEYS))
     assert rows_of(repeated) == [(ANNUAL, 2, "Area 2", "2025", 2)]
     assert warehouse.read(ANNUAL).count() == 4
+
+
+def test_an_audit_compares_the_facts_where_they_lie(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 30)
+    folder = write_tables(
+        tmp_path,
+        monthly_panel=[row for entity in range(50) for row in series([90, 99, 9], entity)],
+        metric_releases=[release(n, 50, number=1 + n % 5, entity_id=n) for n in range(30, 60)],
+    )
+    findings = jobs.warehouse_drift_audit(spark, folder)
+    assert assert_matches_sql(findings, "warehouse_drift_audit", folder)
+    reading_the_fact = "".join(plan for plan in written_plans.values() if f".{FACT}" in plan)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", reading_the_fact)
+    assert sum("bed_days" in columns and "entity_name" in columns for columns in shuffled) == 1
+    assert not re.search("stored|expected|occupancy_pct", "".join(shuffled))
+
+
+def test_a_repeated_key_is_wrong_if_any_of_its_rows_is(spark):
+    stored = [(1, 1.0), (1, 2.0), (1, 3.0), (2, 1.0), (3, 1.0), (3, 1.0), (4, None), (None, 1.0)]
+    expected = [(1, 1.0), (2, 1.0), (2, 2.0), (3, 1 + 1e-12), (5, None)]
+    sides = (spark.createDataFrame(rows, "id long, beds double") for rows in (stored, expected))
+    found = disagreements(*sides, ["id"]).select("id", "finding", "differing").orderBy("id")
+    assert found.collect() == [
+        (None, "extra", None),
+        (1, "different", "beds"),
+        (2, "different", "beds"),
+        (4, "extra", None),
+        (5, "missing", None),
+    ]

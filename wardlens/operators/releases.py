@@ -12,6 +12,7 @@ from wardlens import schemas
 from wardlens.functions import periods
 from wardlens.functions.indicators import with_indicators
 from wardlens.operators.completeness import flag_against_median, with_own_median
+from wardlens.operators.frames import side_by_side
 from wardlens.vocabulary import ENTITY_MONTH, METRICS, MONTH, SUSPECT_THRESHOLD
 
 FIGURE = (*ENTITY_MONTH, "metric")
@@ -25,6 +26,13 @@ SUMMED_METRICS = {
     "beds_public": "'ward_public', 'icu_public'",
 }
 
+_MERGED_MONTHS = {
+    "full": "side = 'old' OR old IS NULL",
+    "left": "side = 'old'",
+    "right": "(side = 'old' OR old IS NULL) AND new IS NOT NULL",
+    "inner": "side = 'old' AND new IS NOT NULL",
+}
+
 
 def known_releases(releases: DataFrame) -> DataFrame:
     return releases.where(F.col("metric").isin(*METRICS))
@@ -79,26 +87,30 @@ def align_releases(releases: DataFrame) -> DataFrame:
     )
 
 
-def apply_releases(months: DataFrame, releases: DataFrame, how: str = "full") -> DataFrame:
+def apply_releases(
+    months: DataFrame, releases: DataFrame, how: str = "full", partitions: int | None = None
+) -> DataFrame:
     """Overwrite distinct panel months figure by figure, and insert the months that are new.
 
     A new month takes its name and state from the edition with the highest release id.
     ``outcome`` is 'inserted', 'updated' if a metric now differs, or else 'unchanged'. With
     ``how='right'`` only the months that have a release are returned. Further columns come along.
+    Months that are in ``partitions`` by entity stay so, and are not shuffled.
     """
     labels = ("entity_name", "state_code")
     by_id = (f"struct({', '.join(f'{m}.{f}' for f in ('release_id', *labels))})" for m in METRICS)
     news = editions_by_month(releases, *labels).selectExpr("*", f"greatest({', '.join(by_id)}) top")
-    old = months.withColumn("stored", F.lit(True))
     merged = {m: f"if(new.{m} IS NULL, old.{m}, {_typed_value(m, f'new.{m}')})" for m in METRICS}
     same = " AND ".join(f"{value} <=> old.{metric}" for metric, value in merged.items())
-    both = old.alias("old").join(news.alias("new"), list(ENTITY_MONTH), how)
-    return both.selectExpr(
+    values = (f"if({m} IS NULL, NULL, struct({m}.metric_value)) AS {m}" for m in METRICS)
+    new = news.selectExpr(*ENTITY_MONTH, *values, "top")
+    both = side_by_side(ENTITY_MONTH, partitions, old=months, new=new)
+    return both.where(_MERGED_MONTHS[how]).selectExpr(
         *ENTITY_MONTH,
-        *(f"if(stored, {label}, top.{label}) AS {label}" for label in labels),
+        *(f"if(old IS NULL, new.top.{label}, old.{label}) AS {label}" for label in labels),
         *(f"{value} AS {metric}" for metric, value in merged.items()),
-        *months.drop(*schemas.MONTHLY_PANEL.names).columns,
-        f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'"
+        *(f"old.{name}" for name in months.drop(*schemas.MONTHLY_PANEL.names).columns),
+        f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'"
         " ELSE 'updated' END AS outcome",
     )
 
