@@ -52,6 +52,22 @@ def test_one_release_renews_one_entity(spark, tmp_path, panel, deliveries):
     assert dict(annual.groupBy("admissions").count().collect()) == {95 + 99: 199, 80 + 99: 1}
 
 
+def test_other_entities_are_left_out_before_retired_months_are_looked_for(
+    spark, tmp_path, panel, deliveries, written_plans
+):
+    store, estimates = SnapshotStore(spark, str(tmp_path)), table(spark, "population_estimates", [])
+    refresh.run_monthly_update(store, panel, deliveries[1], estimates)
+    *_, renewal = (plan for path, plan in written_plans.items() if f"/{refresh.FACT.name}/" in path)
+    assert renewal.index("LeftAnti") < renewal.index("LeftSemi")
+
+
+def test_the_stored_panel_keeps_an_entitys_months_together(spark, tmp_path, panel):
+    refresh.store_panel(SnapshotStore(spark, str(tmp_path)), panel.repartition(7))
+    files = tmp_path.glob(f"{refresh.PANEL.name}/*/*/*.parquet")
+    ids = [pq.read_table(file)["entity_id"].to_pylist() for file in files]
+    assert ids and all(of_file == sorted(of_file) for of_file in ids)
+
+
 @pytest.mark.parametrize("name", ["update_figures", "update_state_totals", "update_alerts"])
 def test_one_release_costs_a_stream_a_few_rows(spark, tmp_path, panel, deliveries, name):
     store, extra = SnapshotStore(spark, str(tmp_path)), [panel] * (name == "update_alerts")

@@ -15,7 +15,7 @@ from wardlens import schemas
 from wardlens.functions.indicators import HEADLINE_INDICATORS
 from wardlens.operators import releases as feed
 from wardlens.operators import rollup
-from wardlens.operators.completeness import SUSPECT_COLUMNS, distinct_months, suspect_months
+from wardlens.operators.completeness import SUSPECT_COLUMNS, months_by_entity, suspect_months
 from wardlens.operators.fact import fact_of_months
 from wardlens.operators.frames import fingerprint
 from wardlens.operators.population import latest_population
@@ -63,7 +63,7 @@ _BASIS = "derived_from"
 def store_panel(store: SnapshotStore, panel: DataFrame) -> None:
     """Start the stored panel from a table of months, unless the store already has one."""
     if not store.latest().has(PANEL):
-        months = distinct_months(panel).selectExpr("*", "NULL AS outcome", "NULL AS as_loaded")
+        months = months_by_entity(panel).selectExpr("*", "NULL AS outcome", "NULL AS as_loaded")
         with store.update() as draft:
             draft.replace(PANEL, months)
 
@@ -104,9 +104,9 @@ def run_monthly_update(
         if not changed.isEmpty():
             draft.upsert(PANEL, changed, changed)
             # One release can move an entity's median, and with it the flag of any of its months.
-            entities = changed.select(*_BY_ENTITY).distinct()
-            fact = derive_fact(draft.read(PANEL).join(entities, "entity_id", "left_semi"))
-            _derive_tables(draft, partial(draft.upsert, replaced=entities), fact, year)
+            with materialized(changed.select(*_BY_ENTITY).distinct()) as entities:
+                fact = derive_fact(draft.read(PANEL, among=entities))
+                _derive_tables(draft, partial(draft.upsert, replaced=entities), fact, year)
     return store.read(ANNUAL)
 
 

@@ -20,6 +20,7 @@ from wardlens.runtime.files import Location, OwnFolder
 from wardlens.runtime.parallel import run_together
 from wardlens.runtime.workspace import local_table
 from wardlens.schemas import LONG, conform, struct_of, subset
+from wardlens.sinks.parquet import COMPRESSION
 
 MAX_FOLDERS = 12
 """A partition that has grown to this many folders is rewritten as one before it grows again."""
@@ -66,9 +67,19 @@ class Snapshot:
     def partitions(self, table: Table) -> list[str]:
         return sorted(self.folders.get(table.name, {}))
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table, or only the given partitions of it. A table never written is empty."""
+    def read(
+        self,
+        table: Table,
+        partitions: Collection[str] | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
+        """A table, or only the given partitions of it. A table never written is empty.
+
+        ``among`` keeps the rows that match one of its own, before retired rows are looked for.
+        """
         rows = self._open(table, self._folders_of(table, partitions))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if side_folders := self._folders_of(table.replaced_keys):
             replaced = self._open(table.replaced_keys, side_folders)
             same_key = [rows[name] == replaced[name] for name in table.key]
@@ -152,7 +163,7 @@ class Draft(Snapshot):
         self.made[folder := f"{table.name}/{own.name}"] = own
         marks = {_VERSION: F.lit(version).cast("bigint"), _PART: F.expr(table.partition_by)}
         keyed = conform(rows, table.schema).withColumns(marks)
-        keyed.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+        keyed.write.partitionBy(_PART).parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         return {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in Location(self.spark, f"{self.root}/{folder}").children()
