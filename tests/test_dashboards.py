@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import csv_lines, month, release, series, write_tables
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
 from wardlens import cli
-from wardlens.operators.reconciliation import disagreements
+from wardlens.operators.reconciliation import compare_rows, disagreements
 from wardlens.plans import warehouse as plans
 from wardlens.plans.indicators import ANNUAL, FACT
 from wardlens.queries import jobs
@@ -132,3 +132,32 @@ def test_a_repeated_key_is_wrong_if_any_of_its_rows_is(spark):
         (4, "extra", None),
         (5, "missing", None),
     ]
+
+
+def test_a_pair_is_compared_once_and_equal_pairs_are_kept_only_on_request(spark):
+    rows = [(1, 1.0), (2, None), (3, 1.0)], [(1, 1.0), (2, None), (3, 2.0)]
+    sides = [spark.createDataFrame(side, "id long, beds double") for side in rows]
+    assert rows_of(compare_rows(*sides, ["id"]).select("id", "shown")) == [(3, True)]
+    kept = compare_rows(*sides, ["id"], keep_equal=F.col("id") == 2)
+    assert rows_of(kept.select("id", "shown")) == [(2, False), (3, True)]
+
+
+def test_repeated_months_are_counted_whether_right_wrong_or_without_a_key(spark, tables, tmp_path):
+    warehouse = CatalogWarehouse.scratch(spark)
+    jobs.warehouse_load(spark, tables, warehouse)
+    fact = materialize(warehouse.read(FACT))
+    right, wrong, keyless = (fact.where(f"entity_id = {n} AND ref_month = 4") for n in (1, 2, 3))
+    wrong = wrong.withColumn("deaths", F.lit(7.0))
+    keyless = keyless.withColumns({"entity_id": F.lit(None), "entity_name": F.lit(None)})
+    warehouse.write(FACT, fact.union(right).union(right).union(wrong).union(keyless).union(keyless))
+
+    findings = jobs.warehouse_drift_audit(spark, tables, str(tmp_path), warehouse)
+    assert rows_of(findings) == [
+        (FACT, 2, "Area 2", "2025-04", "different", "deaths"),
+        (FACT, None, None, "2025-04", "extra", None),
+    ]
+    assert rows_of(spark.read.parquet(str(tmp_path / plans.REPEATED_KEYS))) == [
+        (FACT, 1, "Area 1", "2025-04", 3),
+        (FACT, 2, "Area 2", "2025-04", 2),
+        (FACT, None, None, "2025-04", 2),
+    ]

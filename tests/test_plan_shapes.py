@@ -97,3 +97,23 @@ def test_the_fact_merges_crowding_copies_before_its_shuffle_by_entity(
     assert "ref_month" in re.search(r"hashpartitioning\(.*", plan_of("monthly_fact", folder))[0]
     fact = all_queries()["monthly_fact"](spark, folder)
     assert assert_matches_sql(fact, "monthly_fact", folder) == 600
+
+
+@pytest.mark.parametrize(
+    ("size", "key", "crowded"),
+    [
+        (0, "id", False),
+        (20_000, "id DIV 5", False),
+        (20_000, "if(id < 300, 0, id)", False),
+        (20_000, "if(id < 4000, 0, id)", True),
+        (20_000, "if(id < 4000, NULL, id)", True),
+        (200_000, "id DIV 900", True),
+    ],
+)
+def test_a_census_leads_to_the_layout_that_counting_does(spark, monkeypatch, size, key, crowded):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 1_000)
+    rows = spark.range(size).selectExpr(f"{key} AS key")
+    census, partitions = parallel.take_census(rows, "key"), parallel.partitions_for(rows)
+    assert parallel.partitions_for(rows, census) == partitions
+    assert parallel.is_crowded(rows, "key", partitions, census) == crowded
+    assert parallel.is_crowded(rows, "key", partitions) == crowded

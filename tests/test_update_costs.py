@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import full_batch, release, series, table
+from tests.support.builders import full_batch, release, series, table, write_tables
+from tests.support.comparison import assert_matches_sql
 from wardlens.plans import indicators, refresh
+from wardlens.queries import jobs
 from wardlens.runtime import workspace
 from wardlens.sinks.snapshots import SnapshotStore
 from wardlens.sinks.warehouse import CatalogWarehouse
@@ -32,6 +34,17 @@ def counting_reads(rows, column):
     return rows.withColumn(column, F.udf(counted, rows.schema[column].dataType)(column)), reads
 
 
+def counting_rows(rows):
+    """The rows, and a counter of how many are read, whichever columns are asked for."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(counted, "boolean").asNondeterministic()()), reads
+
+
 @pytest.fixture
 def panel(spark):
     return table(spark, "monthly_panel", [row for n in ENTITIES for row in series([90, 99, 9], n)])
@@ -86,6 +99,24 @@ def test_the_report_jobs_read_each_file_once(spark, tmp_path):
     assert reads.value == 2 * len(batch)
 
 
+def test_an_audit_sizes_the_panel_in_one_pass_and_reads_the_stored_fact_once(
+    spark, tmp_path, monkeypatch, written_plans
+):
+    months = [row for n in ENTITIES for row in series([90, 99, 9], n)]
+    folder = write_tables(tmp_path, monthly_panel=months, metric_releases=[release(1, 95)])
+    warehouse = CatalogWarehouse.scratch(spark)
+    jobs.warehouse_load(spark, folder, warehouse)
+    names = "monthly_panel", "metric_releases", "population_estimates"
+    panel, *others = jobs.read_tables(spark, folder, *names)
+    panel, reads = counting_rows(panel)
+    monkeypatch.setattr(jobs, "read_tables", lambda *_: [panel, *others])
+
+    findings = jobs.warehouse_drift_audit(spark, folder, warehouse=warehouse)
+    assert assert_matches_sql(findings, "warehouse_drift_audit", folder)
+    assert reads.value == 2 * len(months)
+    assert sum(f".{indicators.FACT}" in plan for plan in written_plans.values()) == 1
+
+
 def test_a_large_summary_is_computed_once(spark):
     size = 2 * workspace.SMALL_TABLE_ROWS
     rows, reads = counting_reads(spark.range(size), "id")
