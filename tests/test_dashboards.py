@@ -1,22 +1,27 @@
-"""The states' dashboard, and the dashboard and audit of a warehouse. All figures are made up."""
+"""The dashboards of districts, states and a warehouse, and its audit. All figures are made up."""
 
 import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support.builders import csv_lines, month, release, series, write_tables
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
-from wardlens import cli
+from wardlens import cli, schemas
+from wardlens.errors import DataCheckError
+from wardlens.operators.dashboard import Slicers
 from wardlens.operators.reconciliation import compare_rows, disagreements
+from wardlens.plans import dashboard
 from wardlens.plans import warehouse as plans
 from wardlens.plans.indicators import ANNUAL, FACT
 from wardlens.queries import jobs
 from wardlens.runtime import parallel
 from wardlens.runtime.workspace import materialize
 from wardlens.sinks.warehouse import CatalogWarehouse
+from wardlens.sources.locale_csv import read_locale_csv
 from wardlens.vocabulary import HIGH_PRESSURE
 
 NAME = ' São "Beta"; Sul '
@@ -77,6 +82,48 @@ def test_the_dashboard_shows_the_profiles_of_the_states_clustering_job(spark, sa
     assert_same_rows(*(rows.select("state_code", "cluster_name") for rows in (dashboard, job)))
 
 
+@pytest.mark.parametrize("slicers", [Slicers(), Slicers(closed_year=None), Slicers(regions=[])])
+def test_the_datasets_are_those_of_the_selected_months(spark, awkward_dir, tmp_path, slicers):
+    jobs.dashboard_refresh(spark, awkward_dir, str(tmp_path), slicers=slicers)
+    extract = read_locale_csv(spark, str(tmp_path / dashboard.EXTRACT), schemas.TYPED_EXTRACT)
+    months = materialize(extract).where(slicers.condition())
+    for name, dataset in dashboard.DATASETS.items():
+        stored, expected = spark.read.parquet(str(tmp_path / name)), dataset(months)
+        assert stored.dtypes == expected.dtypes
+        assert_same_rows(stored, expected)
+
+
+def test_rows_outside_the_selection_are_still_counted_and_checked(spark, tmp_path):
+    # An extract with two cells that were corrupted for this test.
+    rows = [
+        {"entity_id": "1", "closed_year": "True", "admissions": "5"},
+        {"entity_id": "2", "closed_year": "False", "admissions": "many"},
+        {"entity_id": "3", "closed_year": "False"},
+        {"closed_year": "perhaps"},
+    ]
+    header, path, parsed = schemas.TYPED_EXTRACT.names, tmp_path / "extract.csv", Observation()
+    lines = [header, *([row.get(name, "") for name in header] for row in rows)]
+    path.write_text("".join(";".join(cells) + "\n" for cells in lines))
+    months = dashboard.import_extract(spark, str(path), str(tmp_path), Slicers(), parsed)
+    assert rows_of(months.select("entity_id", "admissions")) == [("1", 5)]
+    assert parsed.get["rows"] == 4
+    assert rows_of(spark.read.parquet(str(tmp_path / dashboard.MISFIT_CELLS))) == [
+        ("2", None, "admissions", "many"),
+        (None, None, "closed_year", "perhaps"),
+    ]
+
+
+def test_a_month_doubled_outside_the_selection_stops_the_refresh(spark, tmp_path):
+    labels = [{"entity_id": 1, "cluster_name": HIGH_PRESSURE}] * 2
+    folder = write_tables(tmp_path, monthly_panel=[month(1, 1, 2024)], cluster_labels=labels)
+    with pytest.raises(DataCheckError, match="The imported extract"):
+        jobs.dashboard_refresh(spark, folder)
+
+
+def test_an_empty_panel_gives_one_row_of_measures(spark, tmp_path):
+    assert rows_of(jobs.dashboard_refresh(spark, write_tables(tmp_path))) == [(None,) * 10 + (0,)]
+
+
 def test_damage_to_a_warehouse_is_reported_and_left_in_place(spark, tables, tmp_path):
     warehouse = CatalogWarehouse.scratch(spark)
     jobs.warehouse_load(spark, tables, warehouse)

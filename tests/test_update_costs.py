@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import full_batch, release, series, table, write_tables
 from tests.support.comparison import assert_matches_sql
-from wardlens.plans import indicators, refresh
+from wardlens.plans import dashboard, indicators, refresh
 from wardlens.queries import jobs
 from wardlens.runtime import workspace
 from wardlens.sinks.snapshots import SnapshotStore
@@ -117,6 +117,21 @@ def test_an_audit_sizes_the_panel_in_one_pass_and_reads_the_stored_fact_once(
     assert sum(f".{indicators.FACT}" in plan for plan in written_plans.values()) == 1
 
 
+def test_a_dashboard_stores_only_its_selection_and_reads_that_twice(spark, tmp_path, monkeypatch):
+    years = (2023, 2024, 2025)
+    months = [row for n in ENTITIES for year in years for row in series([90, 99], n, ref_year=year)]
+    folder, counters = write_tables(tmp_path, monthly_panel=months), []
+
+    def counted(rows):
+        stored, reads = counting_rows(workspace.materialize(rows))
+        counters.append(reads)
+        return stored
+
+    monkeypatch.setattr(dashboard, "materialize", counted)
+    assert assert_matches_sql(jobs.dashboard_refresh(spark, folder), "dashboard_refresh", folder)
+    assert [reads.value for reads in counters] == [2 * len(months) // len(years)]
+
+
 def test_a_large_summary_is_computed_once(spark):
     size = 2 * workspace.SMALL_TABLE_ROWS
     rows, reads = counting_reads(spark.range(size), "id")
