@@ -90,6 +90,40 @@ def test_exact_silhouettes_do_not_depend_on_the_tiling(spark):
     assert found["silhouette"].to_numpy() == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_tile_sends_on_one_row_per_block_and_cluster(spark, monkeypatch):
+    sent, tile_totals, blocks = spark.sparkContext.accumulator(0), silhouette._tile_totals, 6
+
+    def counted(*args):
+        totals = tile_totals(*args)
+
+        def counting(tile):
+            sent.add(len(rows := totals(tile)))
+            return rows
+
+        return counting
+
+    monkeypatch.setattr(silhouette, "_tile_totals", counted)
+    monkeypatch.setattr(silhouette, "_block_count", lambda *_: blocks)
+    # Most blocks lack the two tiny clusters, and some points recur in another cluster.
+    raw = np.random.default_rng(3).normal(size=(600, 4))
+    raw = np.vstack([raw, raw[:50], raw[50:100] + 1e-9])
+    names = ["lone", "pair", "pair", *("abc"[n % 7 % 3] for n in range(3, len(raw)))]
+    found = by_entity(silhouette.exact_scores(labelled(spark, raw, names)))
+    expected = brute_force.silhouettes((raw - raw.mean(axis=0)) / raw.std(axis=0), names)
+    assert found["silhouette"].to_numpy() == pytest.approx(expected, abs=1e-9)
+    assert sent.value <= blocks**2 * len(set(names))
+
+
+@pytest.mark.parametrize("size", [0, 6])
+def test_exact_silhouettes_of_repeated_unlabelled_and_no_entities(spark, tmp_path, size):
+    places, names = [0, 0, -1, 1, 0, None], ["m", "m", "b", "a", None, "a"]
+    sheet = [sheet_row(n, [x, 1, 1, 1]) for n, x in enumerate(places[:size])]
+    labels = [{"entity_id": n, "cluster_name": name} for n, name in enumerate(names)]
+    folder = write_tables(tmp_path, annual_sheet=sheet + sheet[:1], cluster_labels=labels)
+    expected = [(n, "m", "a", 1.0) for n in (0, 0, 1)] + [(2, "b", "m", 0.0), (3, "a", "m", 0.0)]
+    assert_same_rows(queries.silhouette_exact(spark, folder), expected[:size])
+
+
 @pytest.mark.parametrize("shape", ["heavy tails", "one outlier dwarfs the rest"])
 def test_silhouettes_estimated_on_a_coarse_grid_are_close(spark, shape):
     raw = crowd(shape)

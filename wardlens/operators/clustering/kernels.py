silhouette_exact: cut the cost that grows with the number of tiles

Symptom: For ten times the points, silhouette_exact shuffled 16 times as much.
Evidence: Every block copied all points, and every tile sent on one row per point and cluster: 787,554 rows for 41,828 points. That stage also took most of the task time.
Fix: A tile returns one list of totals per block and cluster, and adds distances up in squares ordered by cluster. It needs a third of the memory per point, so blocks are fewer and larger. Every pair is still measured, so the arithmetic stays quadratic.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 761 s, shuffle 1.21 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 65 -> 41 s, peak JVM execution memory of a task 336 -> 123 MB; at 6 GB of input CPU 22639 -> 13279 s, shuffle 22.79 -> 9.17 GB, spill 31.67 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 1855 -> 1045 s, peak JVM execution memory of a task 1577 -> 906 MB; with hot keys, at 1 GB of input CPU 818 -> 721 s, shuffle 1.21 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 336 -> 123 MB.

@@ -5,7 +5,7 @@ executors with the task, so they need not have the package installed.
 """
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_STEPS = 300
 WORTHWHILE_MOVE = 1e-4
-DISTANCES_PER_STRIP = 65_536
+PATCH_SIDE = 256
 TOO_CLOSE = 1e-6
 
 
@@ -59,7 +59,8 @@ def cluster_totals(
 def distance_sums(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each side's total distance to the other side's members of every cluster.
 
-    Distances are computed a cache-sized strip at a time and added up at once, never kept.
+    Distances are computed a cache-sized square at a time and added up at once, never kept.
+    Adding up is fastest if the cells are ordered by cluster.
     """
     # |a - b|² = |a|² + |b|² - 2ab is one matrix product. It loses its digits for points that are
     # much closer to each other than to the origin, so those few are computed again directly.
@@ -69,23 +70,33 @@ def distance_sums(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
     a_terms = np.column_stack([*a, a_norms + left.blur, np.ones_like(a_norms)])
     b_terms = np.array([*(-2 * b), np.ones_like(b_norms), b_norms + right.blur])
 
-    left_sums, right_sums = np.empty_like(left.weights), np.zeros_like(right.weights)
-    width = len(b_norms)
-    step = max(1, DISTANCES_PER_STRIP // max(1, width))
-    for start in range(0, len(a_norms), step):
-        strip = slice(start, start + step)
-        squared = a_terms[strip] @ b_terms
-        close = np.flatnonzero(squared <= TOO_CLOSE * a_norms[strip, None])
-        if close.size:
-            i, j = np.divmod(close + start * width, width)
-            gaps = left.cells[:, i] - right.cells[:, j]
-            squared.flat[close] = (gaps**2).sum(axis=0) + left.blur[i] + right.blur[j]
-        distances = np.sqrt(squared, out=squared)
-        left_sums[strip] = distances @ right.weights
-        right_sums += distances.T @ left.weights[strip]
+    # Within one block, the squares above the diagonal also stand for those below it.
+    one_block, right_runs = left is right, list(_runs(right.weights))
+    left_sums = np.zeros_like(left.weights)
+    right_sums = left_sums if one_block else np.zeros_like(right.weights)
+    for at, (rows, left_clusters, left_weights) in enumerate(_runs(left.weights)):
+        limits = TOO_CLOSE * a_norms[rows, None]
+        for columns, right_clusters, right_weights in right_runs[at:] if one_block else right_runs:
+            squared = a_terms[rows] @ b_terms[:, columns]
+            if squared.min() <= limits.max():
+                i, j = np.divmod(np.flatnonzero(squared <= limits), squared.shape[1])
+                gaps = left.cells[:, rows][:, i] - right.cells[:, columns][:, j]
+                squared[i, j] = (gaps**2).sum(axis=0) + left.blur[rows][i] + right.blur[columns][j]
+            distances = np.sqrt(squared, out=squared)
+            left_sums[rows, right_clusters] += distances @ right_weights
+            if not (one_block and rows == columns):
+                right_sums[columns, left_clusters] += distances.T @ left_weights
     return left_sums, right_sums
 
 
+def _runs(weights: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Short runs of cells, each with the clusters that occur in it and its weights in those."""
+    for start in range(0, len(weights), PATCH_SIDE):
+        run = slice(start, start + PATCH_SIDE)
+        clusters = np.flatnonzero(weights[run].any(axis=0))
+        yield run, clusters, weights[run, clusters]
+
+
 def _place_centres(
     cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:

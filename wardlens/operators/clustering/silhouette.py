@@ -13,25 +13,27 @@ import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardlens.operators.clustering import kernels
 from wardlens.operators.clustering.grid import condense, with_cell
 from wardlens.operators.clustering.published import Centres
 from wardlens.operators.clustering.space import AXES
 from wardlens.operators.frames import group_by_each
-from wardlens.runtime.parallel import deal_out
+from wardlens.runtime.parallel import deal_out, spread
 from wardlens.runtime.workspace import freeze, materialize
-from wardlens.schemas import DOUBLE, struct_of
+from wardlens.schemas import DOUBLE, struct_of, subset
 from wardlens.vocabulary import ALL_LABEL
 
 ALLOWED_ERROR = 0.02
 FIRST_BUDGET = 2_000
 SMALLEST_BLOCK = 1_000
-LARGEST_BLOCK = 16_000
-TILES_PER_CORE = 4
+LARGEST_BLOCK = 48_000
+TILES_PER_CORE = 2
 
 _SCORE = (
     "CASE WHEN {b} IS NULL THEN NULL WHEN {a} IS NULL OR greatest({a}, {b}) = 0 THEN 0"
@@ -107,7 +109,8 @@ def cell_scores(cells: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
     """The silhouette of every weighted cell of a stored table among the cells of its group.
 
     Cells are hashed into blocks, each packed into one row, and each pair of blocks is one tile of
-    bounded size. A tile returns totals per cell and cluster, so no pair of cells becomes a row.
+    bounded size. A tile returns one list of totals per block and cluster. A block is sorted, so a
+    cell has the same place in all its lists, even if a task is run again.
 
     The mean distance between the points of two cells is at least that between the cells' means,
     and at most the root of their mean squared distance. ``error`` is how far the score can move
@@ -116,32 +119,51 @@ def cell_scores(cells: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
     blocks, fields = _block_count(cells, by), [label, "cell", "weight", "scatter", *AXES]
     tiles = (
         cells.groupBy(*by, F.pmod(F.xxhash64("cell", label), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct(*fields)).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("members"))
         .select(*by, "block", *(f"members.{field}" for field in fields))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .withColumn("cell", F.expr("if(block = partner, cell, array())"))
     )
-    key = [*by, label, "cell", "weight"]
-    sums = dict.fromkeys(["least", "most", "size"], DOUBLE)
-    schema = struct_of(cells.select(key).schema, other=cells.schema[label].dataType, **sums)
-    others = f"sum(size) - int(other = {label})"
+    lists = dict.fromkeys(["weight", "least", "most"], ArrayType(DOUBLE))
+    heads = subset(tiles.schema, [*by, "block", "cell"])
+    schema = struct_of(heads, other=cells.schema[label].dataType, size=DOUBLE, **lists)
+    dealt = deal_out(tiles, by, F.expr("high * (high + 1) DIV 2 + low"), "low", "high")
+    totals = dealt.applyInArrow(_tile_totals(by, label), schema)
+
+    # A cell has weight only in its own cluster, where a point is not compared with itself.
+    place = [*by, "block", "pos"]
+    others = "sum(size) - count_if(col.weight > 0)"
     distances = (
-        deal_out(tiles, by, F.expr("high * (high + 1) DIV 2 + low"), "low", "high")
-        .applyInPandas(_tile_totals(key, label, fields), schema)
-        .groupBy(*key, "other")
-        .agg(*(F.expr(f"try_divide(sum({end}), {others}) AS {end}") for end in ("least", "most")))
+        spread(totals, *by, "block", "other")
+        .select(*by, "block", "other", "size", F.posexplode(F.arrays_zip("cell", *lists)))
+        .groupBy(*place, "other")
+        .agg(
+            F.expr("max(col.cell) AS cell"),
+            F.expr("bigint(coalesce(max(col.weight), 0)) AS weight"),
+            F.expr(f"try_divide(sum(col.least), {others}) AS least"),
+            F.expr(f"try_divide(sum(coalesce(col.most, col.least)), {others}) AS most"),
+        )
+        .repartition(*place)
         .withColumn("mean", F.expr(f"least + {_ACROSS}D * (most - least)"))
     )
-    nearest = "min(struct(mean, other, least, most)) FILTER (WHERE other {} " + label + ")"
+    nearest = "min(struct(mean, other, least, most)) FILTER (WHERE {})"
     score, lowest, highest = (
         _SCORE.format(a=f"own.{a}", b=f"next.{b}")
         for a, b in (("mean", "mean"), ("most", "least"), ("least", "most"))
     )
     return (
-        distances.groupBy(key)
-        .agg(F.expr(nearest.format("=")).alias("own"), F.expr(nearest.format("<>")).alias("next"))
+        distances.groupBy(place)
+        .agg(
+            *(F.max(name).alias(name) for name in ("cell", "weight")),
+            F.expr(nearest.format("weight > 0")).alias("own"),
+            F.expr(nearest.format("weight = 0 AND other IS NOT NULL")).alias("next"),
+        )
         .selectExpr(
-            *key,
+            *by,
+            f"own.other AS {label}",
+            "cell",
+            "weight",
             "next.other AS nearest_other",
             f"{score} AS silhouette",
             f"greatest({highest} - {score}, {score} - {lowest}) AS error",
@@ -172,34 +194,52 @@ def _block_count(cells: DataFrame, by: Sequence[str]) -> int:
     return max(1, min(for_cores, largest // SMALLEST_BLOCK), math.ceil(largest / LARGEST_BLOCK))
 
 
-def _tile_totals(
-    key: list[str], label: str, packed: list[str]
-) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The function that gives each cell of a tile its totals against the opposite block."""
-    axes = list(AXES)
-
-    def totals(blocks: pd.DataFrame) -> pd.DataFrame:
-        tile = blocks.drop(columns=packed).loc[blocks.index.repeat(blocks["cell"].map(len))]
-        tile = tile.assign(**{name: np.concatenate(blocks[name].tolist()) for name in packed})
-        codes, clusters = pd.factorize(tile[label])
-        weights = np.eye(len(clusters))[codes] * tile["weight"].to_numpy(float)[:, None]
-        coordinates, scatter = tile[axes].to_numpy().T, tile["scatter"].to_numpy()
-        sides = [np.flatnonzero(tile["block"] == tile[end]) for end in ("low", "high")]
-        left, right = sides
-
-        def summed(blur: np.ndarray) -> np.ndarray:
-            sums = np.empty_like(weights)
-            halves = (kernels.Block(coordinates[:, at], weights[at], blur[at]) for at in sides)
-            sums[left], sums[right] = kernels.distance_sums(*halves)
-            return sums
-
-        most, sizes = summed(scatter), np.empty_like(weights)
-        least = summed(0 * scatter) if scatter.any() else most
-        sizes[left], sizes[right] = weights[right].sum(axis=0), weights[left].sum(axis=0)
-        rows, columns = met = np.nonzero(sizes)
-        scored = tile[key].iloc[rows]
-        return scored.assign(
-            other=clusters.to_numpy()[columns], least=least[met], most=most[met], size=sizes[met]
-        )
+def _tile_totals(by: Sequence[str], label: str) -> Callable[[pa.Table], pa.Table]:
+    """The function that gives each block of a tile one row per cluster of the opposite block.
+
+    ``least`` and ``most`` list the cells' total distances to that cluster, and ``most`` is empty
+    if it would be the same. Only a block's tile with itself lists each ``cell``'s id and its
+    ``weight`` in the cluster.
+    """
+    axes, repeated, doubles = list(AXES), [*by, "block", "cell"], pa.list_(pa.float64())
+
+    def totals(tile: pa.Table) -> pa.Table:
+        clusters = pc.unique(pc.list_flatten(tile[label]))
+
+        def unpacked(row: int) -> kernels.Block:
+            members = {name: tile[name][row].values for name in (label, "weight", "scatter", *axes)}
+            codes = np.asarray(pc.index_in(members[label], clusters))
+            weights = np.zeros((len(codes), len(clusters)))
+            weights[np.arange(len(codes)), codes] = members["weight"]
+            coordinates = np.array([members[axis] for axis in axes])
+            return kernels.Block(coordinates, weights, np.asarray(members["scatter"]))
+
+        order = np.argsort(tile["block"].to_numpy())
+        sides = [unpacked(row) for row in order]
+        left, right = sides[0], sides[-1]
+        least = most = kernels.distance_sums(left, right)
+        if blurred := left.blur.any() or right.blur.any():
+            sharp = [side._replace(blur=0 * side.blur) for side in sides]
+            least = kernels.distance_sums(sharp[0], sharp[-1])
+
+        def packed(side: int) -> pa.Table:
+            sizes = sides[-1 - side].weights.sum(axis=0)
+            met = np.flatnonzero(sizes)
+
+            def listed(values: np.ndarray, needed: bool = True) -> pa.Array:
+                return pa.array([values[:, n] if needed else [] for n in met], doubles)
+
+            return pa.table(
+                {name: pa.repeat(tile[name][order[side]], len(met)) for name in repeated}
+                | {
+                    "other": clusters.take(met),
+                    "size": sizes[met],
+                    "weight": listed(left.weights, left is right),
+                    "least": listed(least[side]),
+                    "most": listed(most[side], blurred),
+                }
+            )
+
+        return pa.concat_tables(map(packed, range(len(sides))))
 
     return totals
